@@ -21,9 +21,10 @@ from holdfast.operators import cleaning, scores
 from holdfast.operators.encoding import Encoder
 from holdfast.operators.sampling import with_holdout
 from holdfast.plans.features import SCORING, TRAINING
-from holdfast.plans.loading import PART_FILE_MIN_ROWS, delivered_lines, labelled_cohort
+from holdfast.plans.loading import labelled_cohort
 from holdfast.session import together
 from holdfast.settings import DEFAULTS, Settings
+from holdfast.sources.deliveries import PART_FILE_MIN_ROWS, delivered_lines
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 from holdfast.warehouse import Warehouse

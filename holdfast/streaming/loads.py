@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.operators.loads import NO_DATA, parse_lines, screen_lines
 from holdfast.operators.quality import load_verdict
 from holdfast.operators.reshape import distinct_by
-from holdfast.plans.loading import PART_FILE_MIN_ROWS
 from holdfast.settings import DEFAULTS, Settings
+from holdfast.sources.deliveries import PART_FILE_MIN_ROWS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import stream_table
 from holdfast.streaming import sinks
