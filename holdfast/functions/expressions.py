@@ -44,6 +44,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def unfused(expression: str) -> str:
+    """SQL for ``expression`` that keeps its projection out of whole-stage code generation.
+
+    Fused, dozens of wide expressions become one Java method that is too long for the JIT compiler and
+    runs several times slower. A projection that holds a lambda is generated as small methods instead.
+    """
+    return f"CASE WHEN forall(array(), nothing -> true) THEN {expression} END"
+
+
 def count_at_most(ascending: Column, size: int, value: Column) -> Column:
     """How many of the ``size`` elements of a sorted array are at most ``value``, by binary search."""
     strides = [1 << power for power in reversed(range(size.bit_length()))]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,7 +63,11 @@ class Contacts:
 
     def cost(self, costs: Costs) -> Column:
         """The total that a retention budget bears: every contact, and every churner missed."""
-        return self.contacted * float(costs.contact) + self.missed * float(costs.miss)
+        # Prices are scaled to whole numbers, so that totals which tie on paper also tie as doubles.
+        prices = [Fraction(str(price)) for price in (costs.contact, costs.miss)]
+        unit = math.lcm(*(price.denominator for price in prices))
+        contact, miss = (float(price * unit) for price in prices)
+        return (self.contacted * contact + self.missed * miss) / float(unit)
 
     def report(self, *figures: str, prefix: str = "") -> list[Column]:
         """The named figures as report columns."""

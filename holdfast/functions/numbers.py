@@ -57,7 +57,11 @@ def logistic(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def on_segment(x: Column, segment: Column) -> Column:
-    """The height at ``x`` of a line from ``(x0, y0)`` to ``(x1, y1)``, level beyond its ends."""
-    x0, y0, x1, y1 = (segment[name] for name in ("x0", "y0", "x1", "y1"))
-    return F.when(x <= x0, y0).when(x >= x1, y1).otherwise(y0 + (y1 - y0) * ((x - x0) / (x1 - x0)))
+def on_ramp(x: str, ramp: str) -> Column:
+    """The height at column ``x`` of the struct ``ramp``: a line from ``x0, y0`` to ``x1, y1``, level beyond."""
+    x0, y0, x1, y1 = (f"{quoted(ramp)}.{corner}" for corner in ("x0", "y0", "x1", "y1"))
+    at = quoted(x)
+    return F.expr(
+        f"""CASE WHEN {at} <= {x0} THEN {y0} WHEN {at} >= {x1} THEN {y1}
+                 ELSE {y0} + ({y1} - {y0}) * (({at} - {x0}) / ({x1} - {x0})) END"""
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import constant, constant_rows, count_at_most, quoted, sql_literal
-from holdfast.functions.numbers import logistic, on_segment
+from holdfast.functions.numbers import logistic, on_ramp
 from holdfast.operators.encoding import Encoder, Scaler, Vocabulary
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
 from holdfast.session import collect_if_small, collect_small, together
@@ -83,21 +83,21 @@ class LinearClassifier:
         )
         return plain.union(self.weights.entries(spark).selectExpr("feature", "category", "0D", "1D", "value"))
 
-    def _margin(self) -> Column:
+    def _margin_sql(self) -> str:
         numbers = (
             f"{sql_literal(weight)} * ({quoted(name)} - {sql_literal(center)}) / {sql_literal(spread)}"
             for name, center, spread, weight in self.numeric
         )
         features = sorted({*self.weights.inline, *self.weights.joined})
         categories = (f"coalesce({self.weights.value_sql(name)}, 0D)" for name in features)
-        return F.expr(" + ".join([sql_literal(self.intercept), *numbers, *categories]))
+        return " + ".join([sql_literal(self.intercept), *numbers, *categories])
 
     def with_margin(self, df: DataFrame, column: str) -> DataFrame:
         """Add the log odds of churning as ``column``."""
-        return self.weights.with_columns(df, {column: self._margin()})
+        return self.weights.with_columns(df, {column: self._margin_sql()})
 
     def predict(self, df: DataFrame, column: str = PROBABILITY) -> DataFrame:
-        return self.weights.with_columns(df, {column: logistic(self._margin())})
+        return self.with_margin(df, column).withColumn(column, logistic(F.col(column)))
 
     def save(self, folder: Folder) -> None:
         folder.write_table("terms", self.terms(folder.spark))
@@ -167,13 +167,12 @@ def importances(spark: SparkSession, member: Member, spec: TableSpec) -> DataFra
     return constant_rows(spark, rows, feature="string", importance="double", importance_rank="int")
 
 
-def through_knots(margin: Column, knots: Knots) -> Column:
-    """The probability on the line through ascending ``(margin, probability)`` knots, level beyond them."""
+def _ramp_at(margin: Column, knots: Knots) -> Column:
+    """The line between the two ascending ``(margin, probability)`` knots that lie around ``margin``."""
     ramps = [{"x0": x0, "y0": y0, "x1": x1, "y1": y1} for (x0, y0), (x1, y1) in pairwise([*knots, knots[-1]])]
     later_starts = [ramp["x0"] for ramp in ramps[1:]]
     index = count_at_most(constant(later_starts, "array<double>"), len(later_starts), margin)
-    found = F.slice(constant(ramps, "array<struct<x0: double, y0: double, x1: double, y1: double>>"), index + 1, 1)
-    return F.transform(found, lambda ramp: on_segment(margin, ramp))[0]
+    return F.get(constant(ramps, "array<struct<x0: double, y0: double, x1: double, y1: double>>"), index)
 
 
 def knots_by_fold(rows: Iterable[Row]) -> dict[int, Knots]:
@@ -192,11 +191,13 @@ class CalibratedClassifier:
 
     def predict(self, df: DataFrame, column: str = PROBABILITY) -> DataFrame:
         """Add the members' mean as ``column``; it is null if there are no members."""
-        columns, total = df.columns, F.lit(0.0)
+        columns, ramps, total = df.columns, {}, F.lit(0.0)
         for number, (member, knots) in enumerate(self.members):
-            df = member.with_margin(df, f"_margin_{number}")
-            total += through_knots(F.col(f"_margin_{number}"), knots)
-        return df.select(*columns, F.try_divide(total, F.lit(len(self.members))).alias(column))
+            margin, ramp = f"_margin_{number}", f"_ramp_{number}"
+            df = member.with_margin(df, margin)
+            ramps[ramp] = _ramp_at(F.col(margin), knots)
+            total += on_ramp(margin, ramp)
+        return df.withColumns(ramps).select(*columns, F.try_divide(total, F.lit(len(self.members))).alias(column))
 
     def save(self, folder: Folder) -> None:
         folds = list(enumerate(self.members, start=1))

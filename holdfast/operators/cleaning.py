@@ -72,7 +72,9 @@ def conformed_features(df: DataFrame, spec: TableSpec = SUBSCRIBERS, strict: boo
 
 
 def _as_number(name: str, stored: str) -> Column:
-    return numeric_text(name) if stored == "string" else finite(name)
+    if stored == "string":
+        return numeric_text(name)
+    return finite(name) if stored in ("float", "double") else F.expr(f"double({quoted(name)})")
 
 
 def _as_category(name: str, stored: str, spec: TableSpec) -> Column:

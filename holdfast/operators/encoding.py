@@ -11,8 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import constant, constant_rows, quoted, sql_literal
-from holdfast.operators.cleaning import Screened
+from holdfast.functions.expressions import constant, constant_rows, quoted, sql_literal, unfused
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
 from holdfast.operators.profiles import category_domains, distinct_categories
 from holdfast.session import collect_if_small, together
@@ -91,29 +90,33 @@ class Vocabulary:
 
     def with_codes(self, df: DataFrame, prefix: str = "") -> DataFrame:
         """Put each feature's code, or null for an unseen value, into the column ``prefix + feature``."""
-        return self.codes.with_columns(df, {prefix + name: F.expr(self.codes.value_sql(name)) for name in self.sizes})
+        return self.codes.with_columns(df, {prefix + name: self.codes.value_sql(name) for name in self.sizes})
 
-    def only_known(self, df: DataFrame, trusted: Column | None = None) -> DataFrame:
-        """The rows whose values all have a code. ``trusted`` rows, such as training rows, are not checked."""
-        known = F.expr(" AND ".join(["true", *(f"{self.codes.value_sql(name)} IS NOT NULL" for name in self.sizes)]))
-        checked = self.codes.with_columns(df, {"_known": known if trusted is None else trusted | known})
-        return checked.where("_known").drop("_known")
+    def only_known(self, df: DataFrame, trusted: str = "false") -> DataFrame:
+        """The rows whose values all have a code. Where the SQL ``trusted`` holds, that is taken for granted."""
+        return self._where(df, f"{trusted} OR {self._all_known_sql}")
 
     def unseen_values(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row with ``keep, feature, category`` for every value that has no code."""
         cells = ", ".join(f"{sql_literal(name)}, {quoted(name)}, {quoted('_code_' + name)}" for name in self.sizes)
         return (
-            self.with_codes(df, "_code_")
+            self.with_codes(self._where(df, f"NOT {self._all_known_sql}"), "_code_")
             .select(*keep, F.expr(f"stack({len(self.sizes)}, {cells}) AS (feature, category, _code)"))
             .where("_code IS NULL")
             .drop("_code")
         )
 
-    def with_hot_slots(self, df: DataFrame) -> DataFrame:
+    def with_hot_slots(self, df: DataFrame, start: int = 0) -> DataFrame:
         """Add ``hot_slots``, the ascending slots of the row's indicators. An unseen value has none."""
-        slots = (f"{first} + {self.codes.value_sql(name)}" for name, first in self.first_slots().items())
-        hot = F.expr(f"array_compact(CAST(array({', '.join(slots)}) AS array<int>))")
-        return self.codes.with_columns(df, {"hot_slots": hot})
+        slots = ", ".join(f"{first} + {self.codes.value_sql(name)}" for name, first in self.first_slots(start).items())
+        return self.codes.with_columns(df, {"hot_slots": f"array_compact(CAST(array({slots}) AS array<int>))"})
+
+    @property
+    def _all_known_sql(self) -> str:
+        return f"({' AND '.join(f'{self.codes.value_sql(name)} IS NOT NULL' for name in self.sizes) or 'true'})"
+
+    def _where(self, df: DataFrame, condition: str) -> DataFrame:
+        return self.codes.with_columns(df, {"_keep": condition}).where("_keep").drop("_keep")
 
 
 @dataclass(frozen=True, eq=False)
@@ -157,6 +160,12 @@ class Encoder:
         indicators = self.vocabulary.codes.entries(spark).withColumn("slot", first + F.col("value"))
         return numbers.unionByName(indicators.drop("value"))
 
+    def packed_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The one-hot matrix for storage: ``numbers`` fill the first slots, and ``hot_slots`` are 1."""
+        numbers = F.expr(f"array({', '.join(map(self.scaler.scaled_sql, self.scaler.features))})")
+        indicated = self.vocabulary.with_hot_slots(df, start=len(self.scaler.features))
+        return indicated.select(*keep, numbers.cast("array<double>").alias("numbers"), "hot_slots")
+
     def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The one-hot matrix as rows of ``slot, feature, value``: every number, and the indicators that are 1."""
         numeric, codes = self.scaler.features, self.vocabulary.codes
@@ -164,8 +173,8 @@ class Encoder:
             name: f"{first} + {codes.value_sql(name)}" for name, first in self.vocabulary.first_slots(len(numeric)).items()
         }
         row = {
-            "_slots": F.expr(f"array({', '.join(slots.values())})"),
-            "_numbers": F.expr(f"array({', '.join(map(self.scaler.scaled_sql, numeric))})"),
+            "_slots": f"array({', '.join(slots.values())})",
+            "_numbers": f"array({', '.join(map(self.scaler.scaled_sql, numeric))})",
         }
         return (
             codes.with_columns(df, row)
@@ -188,7 +197,7 @@ class Encoder:
         for name, size in self.vocabulary.sizes.items():
             code = quoted(codes[name])
             cells += [f"coalesce({code}, -1D)"] if self.ordinal else [f"double({code} <=> {k})" for k in range(size)]
-        vector = array_to_vector(F.expr(f"array({', '.join(cells)})"))
+        vector = array_to_vector(F.expr(unfused(f"array({', '.join(cells)})")))
         sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(cells)}})
         return self.vocabulary.with_codes(df, "_code_").select(*df.columns, sized)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import computed_once, quoted, sql_literal
+from holdfast.functions.expressions import computed_once, quoted, sql_literal, unfused
 from holdfast.functions.numbers import PLAIN_INTEGER, PLAIN_NUMBER
 from holdfast.operators.cleaning import Screened
 from holdfast.operators.quality import load_verdict
@@ -22,6 +22,15 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 NO_DATA = "no_data"
 
 
+def holds_data() -> Column:
+    """False for a file's header and for empty lines."""
+    return F.expr("line_no != 1 AND raw_line != ''")
+
+
+def is_malformed() -> Column:
+    return F.col("problem") != NO_DATA
+
+
 def _split_record(line: Column) -> Column:
     """The unquoted fields of a line, or null if the line is not one record."""
 
@@ -52,14 +61,14 @@ def parse_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
         for index, field in enumerate(spec.fields)
         if field.is_number
     )
-    problem = F.expr(
-        f"""CASE WHEN line_no = 1 OR raw_line = '' THEN '{NO_DATA}'
-                 WHEN _fields IS NULL OR size(_fields) != {len(spec.fields)} THEN 'fields'
-                 WHEN NOT ({numbers_fit or 'true'}) THEN 'number' END"""
+    problem = (
+        F.when(~holds_data(), NO_DATA)
+        .when(~F.size("_fields").eqNullSafe(len(spec.fields)), "fields")
+        .when(~F.expr(numbers_fit or "true"), "number")
     )
     values = (
-        f"CASE WHEN problem IS NULL AND get(_fields, {index}) != '' "
-        f"THEN try_cast(get(_fields, {index}) AS {field.dtype}) END AS {quoted(field.name)}"
+        unfused(f"CASE WHEN problem IS NULL AND _fields[{index}] != '' THEN {field.dtype}(_fields[{index}]) END")
+        + f" AS {quoted(field.name)}"
         for index, field in enumerate(spec.fields)
     )
     return (
@@ -73,7 +82,7 @@ def screen_lines(parsed: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
     """The typed rows of sound lines, and malformed lines with their place and their raw text."""
     return Screened(
         parsed.where("problem IS NULL").select("file_name", "line_no", *spec.columns),
-        parsed.where(F.col("problem") != NO_DATA).select("file_name", "line_no", "problem", "raw_line"),
+        parsed.where(is_malformed()).select("file_name", "line_no", "problem", "raw_line"),
     )
 
 
@@ -81,7 +90,7 @@ def file_checks(parsed: DataFrame, min_rows: int, spec: TableSpec = SUBSCRIBERS)
     """``n_rows, n_malformed, n_customers, verdict`` for each file, even one with nothing but a header."""
     counts = parsed.groupBy("file_name").agg(
         F.count_if(F.isnull("problem")).alias("n_rows"),
-        F.count_if(F.col("problem") != NO_DATA).alias("n_malformed"),
+        F.count_if(is_malformed()).alias("n_malformed"),
         F.count_distinct(spec.key).alias("n_customers"),
     )
     return counts.withColumn("verdict", load_verdict(min_rows))

@@ -7,10 +7,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import constant_rows, quoted, sql_literal
+from holdfast.functions.expressions import constant_rows, quoted, sql_literal, unfused
 from holdfast.session import checkpointed, collect_if_small
 
 INLINE_LIMIT = 1024
@@ -68,14 +68,15 @@ class CategoryLookup:
         values = sql_literal(json.dumps(self.inline.get(feature, {})))
         return f"try_element_at(from_json({values}, 'map<string, {self.dtype}>'), {quoted(feature)})"
 
-    def with_columns(self, df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """``df.withColumns(columns)`` for expressions built from ``value_sql``."""
+    def with_columns(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Add or replace ``columns``, given as SQL that is built from ``value_sql``."""
         for feature in self.joined:
             values = self.table.where(F.col("feature") == feature).select(
                 F.col("category").alias("_category"), F.col("value").alias(_value_column(feature))
             )
             df = df.join(values, F.col(feature) == F.col("_category"), "left").drop("_category")
-        return df.withColumns(columns).drop(*map(_value_column, self.joined))
+        computed = {name: F.expr(unfused(expression)) for name, expression in columns.items()}
+        return df.withColumns(computed).drop(*map(_value_column, self.joined))
 
 
 def _value_column(feature: str) -> str:

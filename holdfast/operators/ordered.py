@@ -7,7 +7,7 @@ exactly those of the plain window wherever the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,18 +49,26 @@ class Ranges:
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], part: Column, order: Sequence[Column | str], **amounts: Column
+    df: DataFrame,
+    by: Sequence[str],
+    part: Column,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    unmerged: DataFrame | None = None,
 ) -> DataFrame:
     """Add each of ``amounts`` up along ``order`` within the groups ``by``, this row included.
 
     ``part`` numbers consecutive stretches of the order, as ``Ranges.index`` does, and ``order`` has
     no ties within a group. Each stretch gets one extra leading row that carries the total so far;
-    that needs no join, so null and hot groups are groups like any other.
+    that needs no join, so null and hot groups are groups like any other. If ``df`` was made by summing
+    the tied rows of ``unmerged``, passing that lets the carries do without a large shuffle.
     """
-    rows = df.withColumns({"_part": part, "_carry": F.lit(False), **amounts})
+    placed = {"_part": part, "_carry": F.lit(False), **amounts}
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*by, "_part")
+        (df if unmerged is None else unmerged)
+        .withColumns(placed)
+        .groupBy(*by, "_part")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({"_carry": F.lit(True), **{name: F.sum(name).over(earlier) for name in amounts}})
     )
@@ -70,7 +78,8 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        df.withColumns(placed)
+        .unionByName(carried, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where("NOT _carry")
         .drop("_part", "_carry")

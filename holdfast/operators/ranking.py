@@ -19,21 +19,30 @@ from holdfast.session import checkpointed
 SCORE_BINS = 1 << 14
 
 
+def _as_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.select(*by, "score", F.expr("1 AS n_rows"), F.expr("label AS n_positive"))
+
+
+def _merged(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*by, "score").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
+
+
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_rows`` and ``n_positive`` for each distinct score. However many rows tie, they become one."""
-    return scored.groupBy(*by, "score").agg(F.count("*").alias("n_rows"), F.sum("label").alias("n_positive"))
+    return _merged(_as_counts(scored, by), by)
 
 
-def ladder_of_counts(counts: DataFrame, by: Sequence[str], ranges: Ranges) -> DataFrame:
-    """``score_counts`` with the rows ``contacted`` and churners ``caught`` at that score or above."""
+def ladder_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``score_ladder`` of rows that each stand for ``n_rows`` customers, ``n_positive`` of them churners."""
     score = F.col("score")
-    return running_totals(
-        counts, by, -ranges.index(score), [score.desc()], contacted=F.col("n_rows"), caught=F.col("n_positive")
-    )
+    part = -Ranges.of(counts, score).index(score)
+    amounts = {"contacted": F.col("n_rows"), "caught": F.col("n_positive")}
+    return running_totals(_merged(counts, by), by, part, [score.desc()], amounts, unmerged=counts)
 
 
 def score_ladder(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return ladder_of_counts(score_counts(scored, by), by, Ranges.of(scored, "score"))
+    """``score_counts`` with the rows ``contacted`` and churners ``caught`` at that score or above."""
+    return ladder_of_counts(_as_counts(scored, by), by)
 
 
 def _areas() -> list[Column]:

@@ -1,12 +1,13 @@
 """Scoring requests: from a raw JSON body to a complete row of features, or to reasons for refusal.
 
-Each declared member is read as a variant, which keeps apart what a typed read would blur: absent and
-null, ``5`` and ``"5"``, ``true`` and ``"true"``. Everything is a column expression, so the same code
-serves a table and a stream.
+Every body is read with its members as text, which is enough to accept nearly all requests. The rest
+are read again as variants, which keep apart what text blurs: absent and null, ``5`` and ``"5"``,
+``true`` and ``"true"``. Everything is a column expression, so tables and streams share the code.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -21,58 +22,78 @@ from holdfast.spec import SUBSCRIBERS, Field, TableSpec
 
 ENVELOPE = ("request_id", "batch_id", "caller", "sent_at")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
+# How the text of a JSON value that is no string can begin; an infinite number comes in quotes.
+_NOT_A_STRING = r'\A(?:[-0-9\[{"]|true|false)'
 
-def _with_members(requests: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the struct ``_sent`` with a variant for each feature; null unless the body is one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the body is read as the
-    first element of an array whose second element is a seal that no sender can know: the seal is
-    found in its place only if the body is exactly one value.
+def _parsed_sql(member_type: str, spec: TableSpec) -> str:
+    """The body as the first of two structs in an array; the second holds the seal.
+
+    Spark's parser stops after the first value and ignores what follows. So the body is followed by a
+    seal that no sender can know, which is found in its place only if the body is exactly one value.
     """
-    seal = f"seal_{uuid.uuid4().hex}"
-    members = ", ".join(f"{quoted(name)} variant" for name in spec.features)
-    sealed = F.concat(F.lit(f'{{"{seal}":['), "body", F.lit(f',{{"{seal}":true}}]}}'))
-    parsed = F.from_json(sealed, f"{seal} array<struct<{members}, {seal} boolean>>, damage string", _STRICT_JSON)
-    intact = f"_parsed.damage IS NULL AND get(_parsed.{seal}, 1).{seal}"
-    sent = F.expr(f"CASE WHEN {intact} THEN get(_parsed.{seal}, 0) END")
-    return requests.withColumn("_parsed", parsed).select(*requests.columns, sent.alias("_sent"))
+    members = ", ".join(f"{quoted(name)} {member_type}" for name in spec.features)
+    schema = sql_literal(f"array<struct<{members}, {_SEAL} boolean>>")
+    return f"""from_json('[' || body || ',{{"{_SEAL}":true}}]', {schema}, {_STRICT_JSON})"""
+
+
+def _text_sql(field: Field) -> str:
+    return f"_sent.{quoted(field.name)}"
 
 
 def _value_sql(field: Field) -> str:
-    """The field's default if it is absent, null if it has the wrong JSON type, and else its value."""
-    member = f"_sent.{quoted(field.name)}"
-    text = f"try_cast({member} AS string)"
-    if field.is_number:
-        typed = f"""CASE schema_of_variant({member})
-            WHEN 'STRING' THEN CASE WHEN {text} RLIKE {sql_literal(PLAIN_NUMBER)} THEN try_cast({text} AS double) END
-            WHEN 'BOOLEAN' THEN NULL
-            ELSE try_cast({member} AS double) END"""
-    else:
-        typed = f"CASE schema_of_variant({member}) WHEN 'STRING' THEN {text} END"
-    return typed if field.default is None else f"if({member} IS NULL, {sql_literal(field.default)}, {typed})"
+    """The field's value, as a double if it is a number, or its default if it has none."""
+    text = _text_sql(field)
+    value = f"try_cast({text} AS double)" if field.is_number else text
+    return value if field.default is None else f"if({text} IS NULL, {sql_literal(field.default)}, {value})"
 
 
-def _problem_sql(field: Field) -> str:
-    """The first of 'missing', 'type' and 'value' that applies to the field, or null."""
+def _in_type_sql(field: Field) -> str:
     value = quoted(field.name)
-    well_typed, permitted = [f"{value} IS NOT NULL"], ["true"]
+    tests = [f"{value} IS NOT NULL"]
     if field.is_number:
-        well_typed.append(finite_sql(value))
+        tests.append(finite_sql(value))
     if field.dtype == "int":
-        well_typed.append(f"{value} = rint({value})")
-        permitted.append(f"try_cast({value} AS int) IS NOT NULL")
+        tests.append(f"{value} = rint({value})")
+    return " AND ".join(tests)
+
+
+def _permitted_sql(field: Field) -> str:
+    value = quoted(field.name)
+    tests = [f"{value} BETWEEN {-(2**31)} AND {2**31 - 1}" if field.dtype == "int" else "true"]
     if field.allowed:
-        permitted.append(f"{value} IN ({', '.join(map(sql_literal, field.allowed))})")
+        tests.append(f"{value} IN ({', '.join(map(sql_literal, field.allowed))})")
     if field.low is not None:
-        permitted.append(f"{value} >= {sql_literal(field.low)}")
+        tests.append(f"{value} >= {sql_literal(field.low)}")
     if field.high is not None:
-        permitted.append(f"{value} <= {sql_literal(field.high)}")
-    missing = f"_sent.{value} IS NULL" if field.default is None else "false"
-    return f"""CASE WHEN {missing} THEN 'missing'
-                    WHEN NOT ({' AND '.join(well_typed)}) THEN 'type'
-                    WHEN NOT ({' AND '.join(permitted)}) THEN 'value' END"""
+        tests.append(f"{value} <= {sql_literal(field.high)}")
+    return " AND ".join(tests)
+
+
+def _plainly_valid_sql(field: Field) -> str:
+    """True if the text alone proves the field valid, provided that the body holds no null."""
+    text = _text_sql(field)
+    if field.is_number:
+        unambiguous = f"{text} RLIKE {sql_literal(PLAIN_NUMBER)}"
+    elif field.allowed and not any(re.match(_NOT_A_STRING, value) for value in field.allowed):
+        unambiguous = "true"
+    else:
+        unambiguous = f"NOT {text} RLIKE {sql_literal(_NOT_A_STRING)}"
+    return f"({text} IS NULL OR {unambiguous}) AND {_in_type_sql(field)} AND {_permitted_sql(field)}"
+
+
+def _problem_sql(field: Field) -> str:
+    """Given the struct of variants ``typed``: the first of 'missing', 'type' and 'value' that applies."""
+    text, member = _text_sql(field), f"typed.{quoted(field.name)}"
+    is_string = f"(schema_of_variant({member}) <=> 'STRING')"
+    right_kind = f"(NOT {is_string} OR {text} RLIKE {sql_literal(PLAIN_NUMBER)})" if field.is_number else is_string
+    problem = f"""CASE WHEN {text} IS NULL AND {member} IS NULL THEN {"'missing'" if field.default is None else "NULL"}
+                       WHEN {text} IS NULL OR NOT ({right_kind} AND {_in_type_sql(field)}) THEN 'type'
+                       WHEN NOT ({_permitted_sql(field)}) THEN 'value' END"""
+    return f"named_struct('field', {sql_literal(field.name)}, 'problem', {problem})"
 
 
 def validate_requests(requests: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
@@ -82,26 +103,20 @@ def validate_requests(requests: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Dat
     are complete, absent ones having taken their request default. Unknown members are ignored, and of
     a repeated name the last counts.
     """
-    fields = spec.feature_fields
-    names = ", ".join(sql_literal(field.name) for field in fields)
-    verdicts = ", ".join(map(_problem_sql, fields))
-    problems = F.expr(
-        f"""CASE WHEN _sent IS NULL THEN array(named_struct('field', 'body', 'problem', 'malformed'))
-                 WHEN array_max(problem) IS NULL THEN array()
-                 ELSE filter(arrays_zip(field, problem), entry -> entry.problem IS NOT NULL) END"""
-    )
-    absent = " + ".join(f"int(_sent.{quoted(field.name)} IS NULL)" for field in fields)
+    fields, given = spec.feature_fields, list(map(quoted, requests.columns))
+    diagnosis = f"filter(array({', '.join(map(_problem_sql, fields))}), found -> found.problem IS NOT NULL)"
+    problems = f"""
+        CASE WHEN _sent IS NULL THEN array(named_struct('field', 'body', 'problem', 'malformed'))
+             WHEN NOT contains(body, 'null') AND {" AND ".join(map(_plainly_valid_sql, fields))} THEN array()
+             ELSE get(transform(slice({_parsed_sql("variant", spec)}, 1, 1), typed -> {diagnosis}), 0) END"""
+    absent = " + ".join(f"int({_text_sql(field)} IS NULL)" for field in fields)
     return (
-        _with_members(requests, spec)
+        requests.selectExpr("*", f"{_parsed_sql('string', spec)} AS _parsed")
+        .selectExpr(*given, f"CASE WHEN get(_parsed, 1).{_SEAL} THEN get(_parsed, 0) END AS _sent")
         .selectExpr("*", *(f"{_value_sql(field)} AS {quoted(field.name)}" for field in fields))
-        .selectExpr("*", f"array({names}) AS field", f"array({verdicts}) AS problem", f"{absent} AS n_defaulted")
-        .withColumn("problems", computed_once(problems))
-        .selectExpr(
-            *map(quoted, requests.columns),
-            *(f"try_cast({quoted(field.name)} AS {field.dtype}) AS {quoted(field.name)}" for field in fields),
-            "n_defaulted",
-            "problems",
-        )
+        .selectExpr(*given, *map(quoted, spec.features), f"{absent} AS n_defaulted", f"{problems} AS problems")
+        .withColumn("problems", computed_once(F.col("problems")))
+        .withColumns({f.name: F.expr(f"try_cast({quoted(f.name)} AS int)") for f in fields if f.dtype == "int"})
     )
 
 

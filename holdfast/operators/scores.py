@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import Contacts
+from holdfast.functions.numbers import ratio
 from holdfast.functions.rules import month_to_month
 from holdfast.operators.cleaning import Screened, labelled
 from holdfast.spec import SUBSCRIBERS, TableSpec
@@ -90,6 +91,6 @@ def classification_report(scored: DataFrame, by: Sequence[str], spec: TableSpec
         entry(spec.stayed, [s for _, s in pairs], stay.positives),
         entry("accuracy", [churn.accuracy] * len(names), churn.rows),
         entry("macro avg", [(c + s) / 2 for c, s in pairs], churn.rows),
-        entry("weighted avg", [(c * churn.positives + s * stay.positives) / churn.rows for c, s in pairs], churn.rows),
+        entry("weighted avg", [ratio(c * churn.positives + s * stay.positives, churn.rows) for c, s in pairs], churn.rows),
     )
     return _likelier_class_counts(scored, by).select(*by, F.inline(entries))

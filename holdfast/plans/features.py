@@ -89,7 +89,7 @@ def ordinal_encode(
     vocabulary = Vocabulary.fit(customers.where(TRAINING), spec.categorical)
     unseen = vocabulary.unseen_values(customers.where(SCORING), keep=[spec.key])
     Folder.for_job(spark, out_dir, "ordinal_encode").write_table("quarantine", unseen)
-    return vocabulary.with_codes(vocabulary.only_known(customers, trusted=F.expr(TRAINING))).drop("label")
+    return vocabulary.with_codes(vocabulary.only_known(customers, trusted=TRAINING)).drop("label")
 
 
 def feature_matrix(
@@ -97,14 +97,14 @@ def feature_matrix(
 ) -> DataFrame:
     """Fit the whole preprocessing on labelled customers, and return the matrix of the new ones by entry.
 
-    Writes the labelled customers' vectors to ``training_matrix`` and the meaning of each slot to ``slots``.
+    Writes the labelled customers' matrix to ``training_matrix`` and the meaning of each slot to ``slots``.
     """
     key = settings.spec.key
     customers = _complete_customers(spark, data_dir, settings)
     encoder = Encoder.fit(customers.where(TRAINING), settings.spec)
     Folder.for_job(spark, out_dir, "feature_matrix").write_all(
         {
-            "training_matrix": encoder.with_vectors(customers.where(TRAINING)).select(key, "label", "features"),
+            "training_matrix": encoder.packed_rows(customers.where(TRAINING), keep=[key, "label"]),
             "slots": encoder.slots(spark),
         }
     )

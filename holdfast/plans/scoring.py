@@ -29,9 +29,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
 
 
+def _validated(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return requests.validate_requests(requests.once_each(_requests(spark, data_dir)), settings.spec)
+
+
 def _valid_requests(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    valid = requests.validate_requests(_requests(spark, data_dir), settings.spec).where(requests.is_valid())
-    return requests.once_each(valid)
+    return requests.screen_requests(_validated(spark, data_dir, settings)).accepted
 
 
 def record_defaults(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,8 +46,7 @@ def record_validation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every reason for rejecting a request; the requests go to the tables ``valid`` and ``rejected``."""
-    validated = requests.validate_requests(_requests(spark, data_dir), settings.spec)
-    with cached(requests.once_each(validated.select(*requests.ENVELOPE, "body", "problems"))) as judged:
+    with cached(_validated(spark, data_dir, settings).select(*requests.ENVELOPE, "body", "problems")) as judged:
         valid, rejected = requests.screen_requests(judged)
         written = Folder.for_job(spark, out_dir, "record_validation").write_all({"valid": valid, "rejected": rejected})
     return written["rejected"].select("request_id", F.inline("problems"))

@@ -67,9 +67,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan that would leave most cores idle among all of them. Larger scans are not shuffled."""
+    """Share a small scan evenly among the cores before costly work on each row.
+
+    With at most one split per core, a few row groups would leave most cores idle. Larger scans are
+    not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() <= cores else df
 
 
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from pathlib import Path
@@ -20,7 +21,7 @@ class Costs:
     miss: float = 8.0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.contact < self.miss:
+        if not 0 <= self.contact < self.miss < math.inf:
             raise SettingsError(
                 f"the miss cost ({self.miss}) must be above the contact cost ({self.contact}), and "
                 "neither negative; otherwise contacting nobody always wins"

@@ -80,6 +80,8 @@ class Folder:
             inferSchema=schema is None,
             enforceSchema=False,
             multiLine=True,
+            # An unquoted empty field is null in any case; by default a quoted empty text would be too.
+            nullValue=uuid.uuid4().hex,
             mode="FAILFAST",
             **CSV_DIALECT,
         )

@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.loads import NO_DATA, parse_lines, screen_lines
+from holdfast.operators.loads import holds_data, is_malformed, parse_lines, screen_lines
 from holdfast.operators.quality import load_verdict
-from holdfast.operators.reshape import distinct_by
+from holdfast.operators.reshape import distinct_by, stacked
+from holdfast.session import spread
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.deliveries import PART_FILE_MIN_ROWS
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import stream_table
+from holdfast.spec import TableSpec
 from holdfast.streaming import sinks
 
 
-def _running_checks(parsed: DataFrame, key: str, min_rows: int) -> DataFrame:
+def _running_checks(lines: DataFrame, min_rows: int, spec: TableSpec) -> DataFrame:
     """Each file's verdict so far. A stream cannot count distinct keys, so it counts their first sightings."""
-    lines = parsed.selectExpr("file_name", "coalesce(problem, 'row') AS event")
-    keys = parsed.select("file_name", key).where(F.isnotnull(key))
-    newcomers = distinct_by(keys, ["file_name", key]).selectExpr("file_name", "'customer' AS event")
-    event = F.col("event")
+    # A micro-batch is often a single file, which one task would have to parse alone.
+    parsed = parse_lines(lines.repartition("file_name", "line_no"), spec)
+    sightings = parsed.select("file_name", spec.key, F.when(is_malformed(), F.col("line_no")).alias("bad_line"))
     counts = (
-        lines.union(newcomers)
+        stacked([lines.select("file_name", holds_data().alias("is_data")), distinct_by(sightings, sightings.columns)])
         .groupBy("file_name")
         .agg(
-            F.count_if(event == "row").alias("n_rows"),
-            F.count_if(~event.isin("row", "customer", NO_DATA)).alias("n_malformed"),
-            F.count_if(event == "customer").alias("n_customers"),
+            (F.count_if("is_data") - F.count("bad_line")).alias("n_rows"),
+            F.count("bad_line").alias("n_malformed"),
+            F.count(spec.key).alias("n_customers"),
         )
     )
     return counts.withColumn("verdict", load_verdict(min_rows))
@@ -48,11 +49,11 @@ def stream_load_check(
     """
     spec, folder = settings.spec, Folder.for_job(spark, out_dir, "stream_load_check")
     lines = stream_table(spark, data_dir, "extract_lines")
-    checks = _running_checks(parse_lines(lines, spec), spec.key, min_rows)
+    checks = _running_checks(lines, min_rows, spec)
     verdicts = sinks.aggregate_table(folder / "verdicts", ["file_name"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = screen_lines(parse_lines(batch, spec), spec)
+        rows = screen_lines(parse_lines(spread(batch, "file_name", "line_no"), spec), spec)
         sinks.append_batch(folder, batch_id, {"staging": rows.accepted, "quarantine": rows.rejected})
 
     sinks.finish(

@@ -17,9 +17,9 @@ from holdfast.streaming import sinks
 
 
 def _answers(spark: SparkSession, data_dir: str, model_dir: str | None, settings: Settings) -> DataFrame:
-    """The model is loaded once, here. Requests are answered before any shuffle, so bodies never move."""
+    """One answer for each request. The model is loaded once, here, and redeliveries are never parsed."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    return answer_requests(stream_table(spark, data_dir, "scoring_requests"), model)
+    return answer_requests(once_each(stream_table(spark, data_dir, "scoring_requests")), model)
 
 
 def stream_scoring(
@@ -36,7 +36,7 @@ def stream_scoring(
     Appends to the table ``answers``, and invalid requests with their reasons to ``quarantine``.
     """
     folder = Folder.for_job(spark, out_dir, "stream_scoring")
-    answers = once_each(_answers(spark, data_dir, model_dir, settings))
+    answers = _answers(spark, data_dir, model_dir, settings)
 
     def published(rows: DataFrame) -> DataFrame:
         return as_reported(rows, "request_id", "accepted")
@@ -64,7 +64,7 @@ def stream_request_monitor(
     """
     folder = Folder.for_job(spark, out_dir, "stream_request_monitor")
     daily = (
-        once_each(_answers(spark, data_dir, model_dir, settings).drop("body", "problems", "model_name"))
+        _answers(spark, data_dir, model_dir, settings)
         .groupBy(F.to_date("sent_at").alias("sent_date"), "caller")
         .agg(
             F.count("*").alias("n_requests"),
