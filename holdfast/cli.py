@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import HoldfastError
+from holdfast.functions.expressions import constant_rows
 from holdfast.jobs import JOBS, Job
 from holdfast.session import build_session
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
-from holdfast.warehouse import Warehouse
+from holdfast.warehouse import LiveProduction, Warehouse
 
 
 def _query_warehouse(spark: SparkSession, data_dir: str, *, query: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,7 +25,19 @@ def _query_warehouse(spark: SparkSession, data_dir: str, *, query: str, settings
     return spark.sql(query)
 
 
-COMMANDS: dict[str, Job] = {**JOBS, "sql": _query_warehouse}
+def _read_result(spark: SparkSession, data_dir: str, *, name: str) -> DataFrame:
+    """Show a table or report, such as reports/summary, that a job wrote into the data folder."""
+    return Folder(spark, data_dir).read(name)
+
+
+def _compact_production(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fold all updates into the production table in the data folder, and list the folders that may go."""
+    table = LiveProduction(Folder(spark, data_dir), settings.spec).table
+    table.compact()
+    return constant_rows(spark, zip(table.superseded()), superseded_folder="string")
+
+
+COMMANDS: dict[str, Job] = {**JOBS, "sql": _query_warehouse, "result": _read_result, "compact": _compact_production}
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
@@ -74,5 +87,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:
-        result.show(show, truncate=40)
+        result.show(show, truncate=200)
     return 0

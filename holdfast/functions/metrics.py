@@ -13,6 +13,17 @@ from holdfast.functions.numbers import ratio, reported
 from holdfast.settings import Costs
 
 
+def class_sizes() -> list[Column]:
+    """Aggregates over labelled rows: ``n_rows``, and ``n_positive`` churners among them."""
+    return [F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_positive")]
+
+
+def flag_counts(flag: Column, prefix: str = "") -> list[Column]:
+    """Aggregates over labelled rows: those ``contacted`` under ``flag``, and the churners ``caught``."""
+    caught = flag & F.expr("label = 1")
+    return [F.count_if(flag).alias(f"{prefix}contacted"), F.count_if(caught).alias(f"{prefix}caught")]
+
+
 @dataclass(frozen=True, eq=False)
 class Contacts:
     """Of ``rows`` customers, ``positives`` left; ``contacted`` were flagged, ``caught`` of them rightly.
@@ -26,10 +37,9 @@ class Contacts:
     caught: Column
 
     @classmethod
-    def of(cls, contacted: Column | str = "contacted", caught: Column | str = "caught") -> Contacts:
-        """Decisions about the customers counted in the columns ``n_rows`` and ``n_positive``."""
-        flags = (F.col(count) if isinstance(count, str) else count for count in (contacted, caught))
-        return cls(F.col("n_rows"), F.col("n_positive"), *flags)
+    def of(cls, prefix: str = "") -> Contacts:
+        """From the columns that ``class_sizes`` and ``flag_counts`` with this ``prefix`` give."""
+        return cls(*map(F.col, ("n_rows", "n_positive", f"{prefix}contacted", f"{prefix}caught")))
 
     @property
     def missed(self) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from holdfast.errors import ModelNotFoundError, SchemaError
 from holdfast.functions.expressions import constant_rows
 from holdfast.functions.rules import month_to_month
+from holdfast.functions.schemas import require_columns, schema_text
 from holdfast.models.classifiers import PROBABILITY, Classifier, load_classifier
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import require_columns, schema_text
 
 DECISION_COLUMNS = (PROBABILITY, "will_churn", "threshold", "model_name", "rule_baseline_would_flag")
 
@@ -44,20 +44,22 @@ class ModelBundle:
 
     def check_input(self, df: DataFrame) -> None:
         """Refuse rows whose features are missing, or typed otherwise than in training."""
-        require_columns(df, self.feature_types, f"the input of model {self.name}")
+        trained = self.feature_types
+        require_columns(df, trained, f"the input of model {self.name}")
         given = {name: "double" if dtype in _WIDEN_TO_DOUBLE else dtype for name, dtype in df.dtypes}
-        if wrong := [f"{name} is {given[name]}, not {dtype}" for name, dtype in self.feature_types.items() if given[name] != dtype]:
+        if wrong := [f"{name} is {given[name]}, not {kind}" for name, kind in trained.items() if given[name] != kind]:
             raise SchemaError(f"the input of model {self.name} must be conformed first: {'; '.join(wrong)}")
 
     def decide(self, df: DataFrame) -> DataFrame:
         """Add the ``DECISION_COLUMNS`` to complete rows. The probability is left unrounded."""
         self.check_input(df)
+        rule = month_to_month() if "contract" in df.columns else F.lit(None).cast("boolean")
         return self.classifier.predict(df).withColumns(
             {
                 "will_churn": F.col(PROBABILITY) >= self.threshold,
                 "threshold": F.lit(self.threshold),
                 "model_name": F.lit(self.name),
-                "rule_baseline_would_flag": month_to_month(),
+                "rule_baseline_would_flag": rule,
             }
         )
 

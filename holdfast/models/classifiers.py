@@ -58,10 +58,15 @@ class LinearClassifier:
     @classmethod
     def of_rows(cls, terms: Sequence[Row], spec: TableSpec) -> LinearClassifier:
         """From rows of ``feature, category, center, spread, weight``. Unknown features add nothing."""
-        numeric = [NumericTerm(t.feature, t.center, t.spread or 1.0, t.weight) for t in terms if t.feature in spec.numeric]
-        weights = [(t.feature, t.category, t.weight) for t in terms if t.feature in spec.categorical and t.category is not None]
-        intercept = math.fsum(t.weight for t in terms if t.feature == INTERCEPT)
-        return cls(intercept, sorted(numeric), CategoryLookup.of_rows("double", weights))
+        constants, numeric, weights = [], [], []
+        for term in terms:
+            if term.feature == INTERCEPT:
+                constants.append(term.weight)
+            elif term.feature in spec.numeric:
+                numeric.append(NumericTerm(term.feature, term.center, term.spread or 1.0, term.weight))
+            elif term.feature in spec.categorical and term.category is not None:
+                weights.append((term.feature, term.category, term.weight))
+        return cls(math.fsum(constants), sorted(numeric), CategoryLookup.of_rows("double", weights))
 
     @classmethod
     def of_terms(cls, terms: DataFrame, spec: TableSpec) -> LinearClassifier:
@@ -199,12 +204,14 @@ class CalibratedClassifier:
             total += on_ramp(margin, ramp)
         return df.withColumns(ramps).select(*columns, F.try_divide(total, F.lit(len(self.members))).alias(column))
 
+    def knots(self, spark: SparkSession) -> DataFrame:
+        """``fold, margin, probability``, the members being numbered from 1."""
+        rows = ((fold, *knot) for fold, (_, knots) in enumerate(self.members, start=1) for knot in knots)
+        return constant_rows(spark, rows, fold="int", margin="double", probability="double")
+
     def save(self, folder: Folder) -> None:
-        folds = list(enumerate(self.members, start=1))
-        rows = ((fold, *knot) for fold, (_, knots) in folds for knot in knots)
-        table = constant_rows(folder.spark, rows, fold="int", margin="double", probability="double")
-        saves = (partial(member.save, folder / f"fold-{fold}") for fold, (member, _) in folds)
-        together(folder.spark, partial(folder.write_table, "knots", table), *saves)
+        saves = (partial(member.save, folder / f"fold-{n}") for n, (member, _) in enumerate(self.members, start=1))
+        together(folder.spark, partial(folder.write_table, "knots", self.knots(folder.spark)), *saves)
 
     @classmethod
     def load(cls, folder: Folder, spec: TableSpec) -> CalibratedClassifier:

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import ModelNotFoundError
+from holdfast.functions.expressions import constant_rows
 from holdfast.functions.numbers import is_finite
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.classifiers import MAX_KNOTS, CalibratedClassifier, Classifier, LinearClassifier, knots_by_fold
 from holdfast.operators.lookup import INLINE_LIMIT
+from holdfast.operators.reshape import stacked
 from holdfast.session import collect_if_small, collect_small, together
 from holdfast.settings import DEFAULTS, Settings
+from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
 PLAIN_FOLD = 0
@@ -80,6 +83,30 @@ class ServedScorecard:
         return ModelBundle(self.bundle.model_name, self.bundle.threshold, classifier, self.settings)
 
 
+def publish(
+    folder: Folder, name: str, threshold: float, plain: LinearClassifier, calibrated: CalibratedClassifier
+) -> DataFrame:
+    """Add a bundle of linear models to the tables in ``folder``, put it in service and return its terms.
+
+    The bundle's own row is written last, so a scoring job never finds a bundle without its parts. An
+    id is never reused, not even that of an attempt that was stopped.
+    """
+    spark = folder.spark
+    last_id = None
+    if folder.has("model_terms.parquet"):
+        last_id = read_table(spark, folder.path, "model_terms").agg(F.max("bundle_id")).first()[0]
+    bundle_id = F.lit((last_id or 0) + 1).cast("long").alias("bundle_id")
+    members = enumerate([plain, *(member for member, _ in calibrated.members)], start=PLAIN_FOLD)
+    tables = {
+        "model_terms": stacked(member.terms(spark).select(F.lit(fold).alias("fold"), "*") for fold, member in members),
+        "model_knots": calibrated.knots(spark),
+        "model_bundles": constant_rows(spark, [(name, threshold)], model_name="string", threshold="double"),
+    }
+    for table, rows in tables.items():
+        rows.select(bundle_id, "*").write.parquet(folder.path_of(f"{table}.parquet"), mode="append")
+    return ServedScorecard.find(spark, folder.path).terms
+
+
 def _read_model_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     try:
         return read_table(spark, data_dir, name)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import quoted, sql_literal
 from holdfast.functions.numbers import finite, finite_sql, numeric_text
-from holdfast.sources.tables import require_columns
+from holdfast.functions.schemas import require_columns
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
+# The two kinds of rows in a ``modelling_frame``.
+TRAINING, SCORING = "label IS NOT NULL", "label IS NULL"
+
 
 class Screened(NamedTuple):
     """Rows that may go on, and rows for the quarantine with what is wrong with them."""

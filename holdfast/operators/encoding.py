@@ -154,9 +154,8 @@ class Encoder:
         """``slot, feature, category`` for each column of the one-hot matrix."""
         numeric = self.scaler.features
         first = constant(self.vocabulary.first_slots(len(numeric)), "map<string, int>")[F.col("feature")]
-        numbers = constant_rows(
-            spark, ((slot, name, None) for slot, name in enumerate(numeric)), slot="int", feature="string", category="string"
-        )
+        rows = ((slot, name, None) for slot, name in enumerate(numeric))
+        numbers = constant_rows(spark, rows, slot="int", feature="string", category="string")
         indicators = self.vocabulary.codes.entries(spark).withColumn("slot", first + F.col("value"))
         return numbers.unionByName(indicators.drop("value"))
 
@@ -169,9 +168,9 @@ class Encoder:
     def entries(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The one-hot matrix as rows of ``slot, feature, value``: every number, and the indicators that are 1."""
         numeric, codes = self.scaler.features, self.vocabulary.codes
-        slots = {name: str(slot) for slot, name in enumerate(numeric)} | {
-            name: f"{first} + {codes.value_sql(name)}" for name, first in self.vocabulary.first_slots(len(numeric)).items()
-        }
+        slots = {name: str(slot) for slot, name in enumerate(numeric)}
+        for name, first in self.vocabulary.first_slots(len(numeric)).items():
+            slots[name] = f"{first} + {codes.value_sql(name)}"
         row = {
             "_slots": f"array({', '.join(slots.values())})",
             "_numbers": f"array({', '.join(map(self.scaler.scaled_sql, numeric))})",

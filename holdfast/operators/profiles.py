@@ -22,6 +22,9 @@ from holdfast.spec import SUBSCRIBERS, TableSpec
 # Two churned-to-stayed ratios that differ by less than this tell the same story.
 TENURE_TOLERANCE = 0.10
 
+# Every scanning task sends its sketches to one merging task, so their number must not grow with the table.
+MAX_SKETCHING_TASKS = 4096
+
 
 def _total(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
@@ -66,7 +69,8 @@ def with_churn_rate(counts: DataFrame) -> DataFrame:
 
 
 def churn_rates(df: DataFrame, by: Sequence[str], spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    return with_churn_rate(churn_counts(df, by, spec))
+    """``churn_counts`` with ``churn_rate_pct``, highest rate first."""
+    return with_churn_rate(churn_counts(df, by, spec)).orderBy(F.desc("churn_rate_pct"), *by)
 
 
 def churn_reasons(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
@@ -198,6 +202,7 @@ def approx_quantiles(
     ]
     return (
         df.withColumns({name: finite(name) for name in columns})
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy(*by)
         .agg(F.array(*summaries).alias("summaries"))
         .select(*by, F.inline("summaries"))

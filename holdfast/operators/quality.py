@@ -11,7 +11,7 @@ from holdfast.errors import DataQualityError, SchemaError
 from holdfast.functions.expressions import constant_rows, quoted, sql_literal
 from holdfast.functions.numbers import finite_sql, reported
 from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql
-from holdfast.operators.profiles import class_mean, explained_by_tenure
+from holdfast.operators.profiles import MAX_SKETCHING_TASKS, class_mean, explained_by_tenure
 from holdfast.operators.reshape import stacked
 from holdfast.spec import INTERNET_BLOCK, SUBSCRIBERS, TableSpec
 
@@ -223,12 +223,11 @@ def schema_violations(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame
     )
 
 
-def require_conformable(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """``conform`` for callers that would rather stop than lose a value; the error names the columns."""
+def require_conformable(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> None:
+    """Refuse a table in which ``conform`` would lose a value, naming the columns and some of the values."""
     if found := schema_violations(df, spec).where("n_violations > 0").collect():
         details = (f"{row.feature} ({row.n_violations} rows: {row.examples or 'no value'})" for row in sorted(found))
         raise SchemaError(f"values do not fit the declared schema: {', '.join(details)}")
-    return conform(df, spec)
 
 
 def feature_differences(copy: DataFrame, master: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
@@ -263,7 +262,7 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
         sketch = f"hll_sketch_agg(CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END, {SKETCH_BITS})"
         return f"struct(count({name}) AS n_nonnull, hll_sketch_estimate({sketch}) AS n_distinct) AS {name}"
 
-    wide = df.selectExpr(*(figures(quoted(name)) for name in df.columns))
+    wide = df.coalesce(MAX_SKETCHING_TASKS).selectExpr(*(figures(quoted(name)) for name in df.columns))
     return wide.unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
 

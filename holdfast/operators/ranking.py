@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.metrics import flag_counts
 from holdfast.functions.numbers import ratio
 from holdfast.operators.ordered import Ranges, running_totals
 from holdfast.operators.reshape import join_groups
@@ -109,9 +110,7 @@ def approx_ranking_metrics(
 
 def recall_matched_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The highest score from which a model catches as many churners as the rule, and the contacts saved."""
-    rule = scored.groupBy(*by).agg(
-        F.expr("count_if(rule_flag) AS rule_contacted"), F.expr("count_if(rule_flag AND label = 1) AS rule_caught")
-    )
+    rule = scored.groupBy(*by).agg(*flag_counts(F.col("rule_flag"), "rule_"))
     return (
         join_groups(score_ladder(scored, by), rule, by)
         .where("caught >= rule_caught")

@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import Contacts
+from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.functions.numbers import ratio
 from holdfast.functions.rules import month_to_month
 from holdfast.operators.cleaning import Screened, labelled
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
+BY_MODEL = ("model_name",)
+
 
 def screen_scores(df: DataFrame, spec: TableSpec = SUBSCRIBERS, rule: Column | None = None) -> Screened:
     """Scored rows from a table of statuses and scores, and the rows whose score is no probability."""
@@ -30,15 +32,11 @@ def screen_scores(df: DataFrame, spec: TableSpec = SUBSCRIBERS, rule: Column | N
     )
 
 
-def squared_error() -> Column:
-    return F.expr("(score - label) * (score - label)")
-
-
 def brier_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The mean squared error of the scores, beside the mean score and the churn rate it should match."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
-        F.avg(squared_error()).alias("brier"),
+        F.expr("avg((score - label) * (score - label)) AS brier"),
         F.avg("score").alias("mean_score"),
         F.avg("label").alias("churn_rate"),
     )
@@ -50,13 +48,7 @@ def likelier_to_churn(probability: str) -> Column:
 
 
 def _likelier_class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    positive, predicted = F.col("label") == 1, likelier_to_churn("score")
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(positive).alias("n_positive"),
-        F.count_if(predicted).alias("contacted"),
-        F.count_if(predicted & positive).alias("caught"),
-    )
+    return scored.groupBy(*by).agg(*class_sizes(), *flag_counts(likelier_to_churn("score")))
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -81,6 +73,7 @@ def classification_report(scored: DataFrame, by: Sequence[str], spec: TableSpec
     stay = churn.left_alone
     names = ("precision", "recall", "f1")
     pairs = [(getattr(churn, name), getattr(stay, name)) for name in names]
+    weighted = [ratio(c * churn.positives + s * stay.positives, churn.rows) for c, s in pairs]
 
     def entry(title: str, figures: Sequence[Column], support: Column) -> Column:
         named = (figure.alias(name) for figure, name in zip(figures, names, strict=True))
@@ -91,6 +84,6 @@ def classification_report(scored: DataFrame, by: Sequence[str], spec: TableSpec
         entry(spec.stayed, [s for _, s in pairs], stay.positives),
         entry("accuracy", [churn.accuracy] * len(names), churn.rows),
         entry("macro avg", [(c + s) / 2 for c, s in pairs], churn.rows),
-        entry("weighted avg", [ratio(c * churn.positives + s * stay.positives, churn.rows) for c, s in pairs], churn.rows),
+        entry("weighted avg", weighted, churn.rows),
     )
     return _likelier_class_counts(scored, by).select(*by, F.inline(entries))

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import constant, quoted
-from holdfast.functions.metrics import Contacts
+from holdfast.functions.expressions import constant
+from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.operators.ordered import first_ranked
 from holdfast.operators.sampling import share_of
 from holdfast.session import checkpointed
@@ -46,29 +46,20 @@ def revenue_at_risk(decided: DataFrame, by: Sequence[str], charge: str = "monthl
 
 def outcome_review(decided: DataFrame, outcomes: DataFrame, key: str, costs: Costs) -> DataFrame:
     """What the model's and the rule's decisions cost, given one ``label`` for each resolved ``key``."""
-    resolved, positive = F.isnotnull("label"), F.col("label") == 1
+    resolved = F.isnotnull("label")
     strategies = (
-        F.struct(
-            F.lit(name).alias("strategy"),
-            F.count_if(F.col(flag) & resolved).alias("contacted"),
-            F.count_if(F.col(flag) & positive).alias("caught"),
-        )
+        F.struct(F.lit(name).alias("strategy"), *flag_counts(F.col(flag) & resolved))
         for name, flag in (("model", "will_churn"), ("rule", "rule_baseline_would_flag"))
     )
     contacts = Contacts.of()
     return (
         decided.join(outcomes.select(key, "label"), key, "left")
-        .agg(
-            F.array(*strategies).alias("strategies"),
-            F.count_if(resolved).alias("n_rows"),
-            F.count_if(~resolved).alias("n_pending"),
-            F.count_if(positive).alias("n_positive"),
-        )
+        .agg(F.array(*strategies).alias("strategies"), *class_sizes(), F.count_if(resolved).alias("n_resolved"))
         .select("*", F.inline("strategies"))
         .select(
             "strategy",
-            contacts.rows.alias("n_resolved"),
-            "n_pending",
+            "n_resolved",
+            F.expr("n_rows - n_resolved AS n_pending"),
             "contacted",
             contacts.missed.alias("missed"),
             contacts.cost(costs).alias("expected_cost"),
@@ -79,9 +70,8 @@ def outcome_review(decided: DataFrame, outcomes: DataFrame, key: str, costs: Cos
 
 def apply_scenarios(scenarios: DataFrame, typical: DataFrame) -> DataFrame:
     """Complete each scenario with the one row of ``typical``, wherever it has a null or no column."""
+    base = constant(typical.first().asDict(), typical.schema)
     overridden = set(scenarios.columns)
-    values = {
-        name: F.expr(f"coalesce({quoted(name)}, _typical.{quoted(name)})" if name in overridden else f"_typical.{quoted(name)}")
-        for name in typical.columns
-    }
-    return scenarios.withColumn("_typical", constant(typical.first().asDict(), typical.schema)).withColumns(values).drop("_typical")
+    return scenarios.withColumns(
+        {name: F.coalesce(name, base[name]) if name in overridden else base[name] for name in typical.columns}
+    )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import Contacts
+from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.functions.numbers import percent
 from holdfast.operators.reshape import join_groups
 from holdfast.settings import Costs
@@ -34,12 +34,7 @@ def step_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # 0.29 * 100 is just under 29 in doubles, so the nearest step is tested rather than trusted.
     nearest = f"int(score * {STEPS} + 0.5)"
     step = F.expr(f"least({nearest} - int(score < {nearest} / {STEPS}), {STEPS - 1})")
-    return scored.groupBy(*by, step.alias("step")).agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(label = 1) AS n_positive"),
-        F.expr("count_if(rule_flag) AS rule_contacted"),
-        F.expr("count_if(rule_flag AND label = 1) AS rule_caught"),
-    )
+    return scored.groupBy(*by, step.alias("step")).agg(*class_sizes(), *flag_counts(F.col("rule_flag"), "rule_"))
 
 
 def _sweep(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -138,7 +133,7 @@ def strategy_comparison(curve: DataFrame, by: Sequence[str], costs: Costs) -> Da
                     'model', contacted, caught) AS (strategy, contacted, caught)"""
     )
     contacts = Contacts.of()
-    cost, rule_cost = contacts.cost(costs), Contacts.of("rule_contacted", "rule_caught").cost(costs)
+    cost, rule_cost = contacts.cost(costs), Contacts.of("rule_").cost(costs)
     return (
         curve.where("is_optimal")
         .select(*by, *_COUNTS, strategies)
@@ -189,6 +184,6 @@ def threshold_transfer(scored: DataFrame, by: Sequence[str], period: str, costs:
             F.min_by("threshold", cheapest_before).alias("threshold"),
             F.min_by("expected_cost", cheapest_before).alias("expected_cost"),
             F.min("expected_cost").alias("best_cost"),
-            F.max(Contacts.of("rule_contacted", "rule_caught").cost(costs)).alias("rule_cost"),
+            F.max(Contacts.of("rule_").cost(costs)).alias("rule_cost"),
         )
     )

@@ -22,7 +22,8 @@ def union_each(template: str, names: Iterable[str]) -> str:
 
 def share(part: str, whole: str, otherwise: str = "0") -> str:
     """A ratio of counts, rounded half up to 4 decimals in whole-number arithmetic."""
-    return f"coalesce(((20000 * ({part})::HUGEINT + ({whole})) // nullif(2 * ({whole}), 0))::DOUBLE / 10000, {otherwise})"
+    ten_thousandths = f"(20000 * ({part})::HUGEINT + ({whole})) // nullif(2 * ({whole}), 0)"
+    return f"coalesce(({ten_thousandths})::DOUBLE / 10000, {otherwise})"
 
 
 def finite(column: str) -> str:

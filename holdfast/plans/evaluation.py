@@ -12,13 +12,12 @@ from holdfast.operators.baselines import equality_rules, rule_scores, tenure_rul
 from holdfast.operators.cleaning import fill_nulls, labelled
 from holdfast.operators.isotonic import isotonic_blocks
 from holdfast.operators.reshape import join_groups
+from holdfast.operators.scores import BY_MODEL
 from holdfast.session import checkpointed, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
-MODEL = ("model_name",)
-
 
 def _labelled(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return labelled(read_table(spark, data_dir, "subscribers", settings.spec), settings.spec)
@@ -29,7 +28,7 @@ def _scored(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 
 
 def _curve(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return thresholds.cost_curve(_scored(spark, data_dir, settings), MODEL, settings.costs)
+    return thresholds.cost_curve(_scored(spark, data_dir, settings), BY_MODEL, settings.costs)
 
 
 def baselines(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,109 +51,109 @@ def tenure_rule_sweep(
 
 def roc_auc(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The exact chance that a model scores a churner above a stayer, ties counting half."""
-    metrics = ranking.ranking_metrics(_scored(spark, data_dir, settings), MODEL)
-    return metrics.selectExpr(*MODEL, "n_positive", "n_rows - n_positive AS n_negative", "roc_auc")
+    metrics = ranking.ranking_metrics(_scored(spark, data_dir, settings), BY_MODEL)
+    return metrics.selectExpr(*BY_MODEL, "n_positive", "n_rows - n_positive AS n_negative", "roc_auc")
 
 
 def average_precision(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's exact precision, averaged over all levels of recall."""
-    metrics = ranking.ranking_metrics(_scored(spark, data_dir, settings), MODEL)
-    return metrics.select(*MODEL, "n_positive", "n_scores", "pr_auc")
+    metrics = ranking.ranking_metrics(_scored(spark, data_dir, settings), BY_MODEL)
+    return metrics.select(*BY_MODEL, "n_positive", "n_scores", "pr_auc")
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate ROC-AUC to within 0.002 and average precision to within 0.005, without a sort."""
-    return ranking.approx_ranking_metrics(_scored(spark, data_dir, settings), MODEL)
+    return ranking.approx_ranking_metrics(_scored(spark, data_dir, settings), BY_MODEL)
 
 
 def brier_score(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how close each model's probabilities come to the outcomes."""
-    return scores.brier_scores(_scored(spark, data_dir, settings), MODEL)
+    return scores.brier_scores(_scored(spark, data_dir, settings), BY_MODEL)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each model's right and wrong calls when it predicts the likelier class."""
-    return scores.confusion_matrix(_scored(spark, data_dir, settings), MODEL)
+    return scores.confusion_matrix(_scored(spark, data_dir, settings), BY_MODEL)
 
 
 def classification_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Report each model's precision, recall, F1 and support per class, with accuracy and averages."""
-    return scores.classification_report(_scored(spark, data_dir, settings), MODEL, settings.spec)
+    return scores.classification_report(_scored(spark, data_dir, settings), BY_MODEL, settings.spec)
 
 
 def leaderboard(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare all models on ten figures, at the threshold 0.5 and at each one's cheapest threshold."""
     scored = _scored(spark, data_dir, settings)
-    return comparison.leaderboard(scored, thresholds.cost_curve(scored, MODEL, settings.costs), MODEL)
+    return comparison.leaderboard(scored, thresholds.cost_curve(scored, BY_MODEL, settings.costs), BY_MODEL)
 
 
 def score_at_threshold(
     spark: SparkSession, data_dir: str, *, threshold: float | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every model's ten figures at one threshold: by default where a contact costs just what it saves."""
-    break_even = settings.costs.contact / settings.costs.miss
-    scored = _scored(spark, data_dir, settings)
-    return comparison.scores_at_threshold(scored, MODEL, break_even if threshold is None else threshold, settings.costs)
+    if threshold is None:
+        threshold = settings.costs.contact / settings.costs.miss
+    return comparison.scores_at_threshold(_scored(spark, data_dir, settings), BY_MODEL, threshold, settings.costs)
 
 
 def segment_scores(
     spark: SparkSession, data_dir: str, *, segment: str = "state", settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Evaluate every model in every segment, and show what sharing one threshold costs there."""
-    scored, groups = _scored(spark, data_dir, settings), [*MODEL, segment]
-    costs = thresholds.segment_thresholds(scored, MODEL, segment, settings.costs)
+    scored, groups = _scored(spark, data_dir, settings), [*BY_MODEL, segment]
+    costs = thresholds.segment_thresholds(scored, BY_MODEL, segment, settings.costs)
     return join_groups(costs, ranking.ranking_metrics(scored, groups).select(*groups, "roc_auc"), groups)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace every model's cost, reach and recall across the 99 thresholds."""
-    return thresholds.curve_report(_curve(spark, data_dir, settings), MODEL)
+    return thresholds.curve_report(_curve(spark, data_dir, settings), BY_MODEL)
 
 
 def optimal_threshold(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose each model's contact threshold with the least expected cost under ``settings.costs``."""
-    return thresholds.optimum(_curve(spark, data_dir, settings), MODEL)
+    return thresholds.optimum(_curve(spark, data_dir, settings), BY_MODEL)
 
 
 def cost_sensitivity(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each model's best threshold moves with the assumed cost of a missed churner."""
-    return thresholds.cost_sensitivity(_curve(spark, data_dir, settings), MODEL)
+    return thresholds.cost_sensitivity(_curve(spark, data_dir, settings), BY_MODEL)
 
 
 def threshold_stability(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Say whether each model's recommended threshold survives doubt about the cost ratio."""
-    return thresholds.threshold_stability(cost_sensitivity(spark, data_dir, settings=settings), MODEL)
+    return thresholds.threshold_stability(cost_sensitivity(spark, data_dir, settings=settings), BY_MODEL)
 
 
 def strategy_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Does a model cost less than contacting nobody, everybody, or every month-to-month customer?"""
-    return thresholds.strategy_comparison(_curve(spark, data_dir, settings), MODEL, settings.costs)
+    return thresholds.strategy_comparison(_curve(spark, data_dir, settings), BY_MODEL, settings.costs)
 
 
 def recall_matched_threshold(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find how many contacts each model saves when it need only catch as many churners as the rule."""
-    return ranking.recall_matched_threshold(_scored(spark, data_dir, settings), MODEL)
+    return ranking.recall_matched_threshold(_scored(spark, data_dir, settings), BY_MODEL)
 
 
 def threshold_transfer(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check whether a threshold tuned on earlier months still pays on the next month's customers."""
     monthly = _scored(spark, data_dir, settings).withColumn("month_start", F.trunc(F.to_date("scored_at"), "month"))
-    return thresholds.threshold_transfer(monthly, MODEL, "month_start", settings.costs)
+    return thresholds.threshold_transfer(monthly, BY_MODEL, "month_start", settings.costs)
 
 
 def isotonic_map(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit each model's monotone map from raw score to observed churn rate."""
-    return isotonic_blocks(_scored(spark, data_dir, settings), MODEL)
+    return isotonic_blocks(_scored(spark, data_dir, settings), BY_MODEL)
 
 
 def check_rule_dominance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the claim that no model catches more churners than the contract rule with fewer contacts."""
-    return comparison.rule_dominance(_curve(spark, data_dir, settings), MODEL)
+    return comparison.rule_dominance(_curve(spark, data_dir, settings), BY_MODEL)
 
 
 def check_threshold_shift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the claim that the threshold 0.5 misses many churners and the best one lies far from it."""
-    return comparison.threshold_shift(_curve(spark, data_dir, settings), MODEL)
+    return comparison.threshold_shift(_curve(spark, data_dir, settings), BY_MODEL)
 
 
 def check_calibration(
@@ -165,7 +164,7 @@ def check_calibration(
     The maps are fitted on scores from before ``fit_before`` (UTC) and judged on the later ones.
     """
     earlier = F.col("scored_at") < F.lit(fit_before).cast("timestamp_ntz")
-    return comparison.calibration_effect(_scored(spark, data_dir, settings), MODEL, earlier)
+    return comparison.calibration_effect(_scored(spark, data_dir, settings), BY_MODEL, earlier)
 
 
 def evaluation_reports(
@@ -178,20 +177,20 @@ def evaluation_reports(
     """
     folder = Folder.for_job(spark, out_dir, "evaluation_reports")
     scored, unusable = scores.screen_scores(read_table(spark, data_dir, "holdout_scores", settings.spec), settings.spec)
-    curve = checkpointed(thresholds.cost_curve(scored, MODEL, settings.costs))
+    curve = checkpointed(thresholds.cost_curve(scored, BY_MODEL, settings.costs))
     *_, summary = together(
         spark,
         lambda: folder.write_table("quarantine", unusable),
-        lambda: folder.write_csv("leaderboard", comparison.leaderboard(scored, curve, MODEL)),
+        lambda: folder.write_csv("leaderboard", comparison.leaderboard(scored, curve, BY_MODEL)),
         lambda: _report_winner(scored, curve, folder),
     )
     return summary
 
 
 def _report_winner(scored: DataFrame, curve: DataFrame, folder: Folder) -> DataFrame:
-    is_winner = F.col("model_name") == comparison.cheapest_model(curve, "model_name")
+    is_winner = F.col("model_name") == comparison.cheapest_model(curve)
     own_curve = curve.where(is_winner)
-    sensitivity = thresholds.cost_sensitivity(own_curve, MODEL)
+    sensitivity = thresholds.cost_sensitivity(own_curve, BY_MODEL)
     figures = ("precision", "recall", "flagged_share")
     summary = own_curve.where("is_optimal").select(
         F.col("model_name").alias("best_model"),
@@ -200,12 +199,12 @@ def _report_winner(scored: DataFrame, curve: DataFrame, folder: Folder) -> DataF
         "threshold",
         "expected_cost",
         *Contacts.of().report(*figures),
-        *Contacts.of("rule_contacted", "rule_caught").report(*figures, prefix="rule_"),
+        *Contacts.of("rule_").report(*figures, prefix="rule_"),
         thresholds.threshold_stability(sensitivity, []).select("stable").scalar().alias("threshold_stable"),
     )
     tables = {
         "baselines": rule_scores(scored.where(is_winner)),
-        "threshold_curve": thresholds.curve_report(own_curve, MODEL).sortWithinPartitions("step"),
+        "threshold_curve": thresholds.curve_report(own_curve, BY_MODEL).sortWithinPartitions("step"),
         "cost_sensitivity": sensitivity,
     }
     return folder.write_all(csv=tables, json={"summary": summary})["summary"]

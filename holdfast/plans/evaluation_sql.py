@@ -171,7 +171,8 @@ SELECT model_name AS best_model, n_rows, {share("n_positive", "n_rows")} AS chur
 FROM curve JOIN stability USING (model_name) WHERE is_optimal ORDER BY expected_cost, model_name LIMIT 1
 """
 
-_STRATEGY_FLAG = "CASE strategy WHEN 'rule' THEN rule WHEN 'model' THEN score >= threshold ELSE strategy = 'everyone' END"
+_STRATEGY_FLAG = """CASE strategy WHEN 'rule' THEN rule WHEN 'model' THEN score >= threshold
+                    ELSE strategy = 'everyone' END"""
 
 STRATEGY_COMPARISON = f"""{SCORED}, strategies AS (
     SELECT model_name, strategy, {_counts(_STRATEGY_FLAG)}

@@ -8,17 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, sampling
+from holdfast.operators.cleaning import SCORING, TRAINING
 from holdfast.operators.encoding import Encoder, Scaler, Vocabulary
+from holdfast.operators.quality import require_conformable
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 
-TRAINING, SCORING = "label IS NOT NULL", "label IS NULL"
+
+def coerce_schema(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Conform ``subscriber_dump``, typed by another reader, to the schema that models are trained on.
+
+    A value that does not fit becomes null and is named in ``bad_columns``; with ``strict`` it stops the job.
+    """
+    export = read_table(spark, data_dir, "subscriber_dump", settings.spec)
+    if strict:
+        require_conformable(export, settings.spec)
+    return cleaning.coerce(export, settings.spec)
 
 
-def coerce_schema(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Conform ``subscriber_dump``, typed by another reader, to the schema that models are trained on."""
-    return cleaning.coerce(read_table(spark, data_dir, "subscriber_dump", settings.spec), settings.spec)
+def inference_frame(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give the rows of ``subscriber_dump`` exactly the features of training; the rest go to ``quarantine``."""
+    frame = cleaning.inference_frame(read_table(spark, data_dir, "subscriber_dump", settings.spec), settings.spec)
+    Folder.for_job(spark, out_dir, "inference_frame").write_table("quarantine", frame.rejected)
+    return frame.accepted
 
 
 def training_frame(

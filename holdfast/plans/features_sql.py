@@ -3,6 +3,7 @@
 from holdfast.plans.common_sql import (
     CHURNED,
     COMPLETE_CUSTOMERS,
+    IS_COMPLETE,
     JOINED,
     LABELLED,
     SPEC,
@@ -20,6 +21,8 @@ SELECT customer_id, {", ".join(f"{conformed(name, 'd')} AS {name}" for name in S
 FROM subscriber_dump d
 """
 
+INFERENCE_FRAME = f"SELECT * EXCLUDE (bad_columns) FROM ({COERCE_SCHEMA}) WHERE {IS_COMPLETE}"
+
 TRAINING_FRAME = f"""
 SELECT customer_id, {each("@::DOUBLE AS @", SPEC.numeric)}, {each("@", SPEC.categorical)}, ({CHURNED})::INT AS label
 FROM {COMPLETE_CUSTOMERS} WHERE {LABELLED}
@@ -64,7 +67,8 @@ FROM coded GROUP BY customer_id HAVING count(code) = count(*)
 """
 
 FEATURE_MATRIX = f"""{_PREPROCESSING}
-SELECT customer_id, list_position({list(SPEC.numeric)}, feature) - 1 AS slot, feature, value FROM scaled WHERE NOT trains
+SELECT customer_id, list_position({list(SPEC.numeric)}, feature) - 1 AS slot, feature, value
+FROM scaled WHERE NOT trains
 UNION ALL
 SELECT customer_id, slot + {len(SPEC.numeric)}, feature, 1 FROM coded WHERE NOT trains AND slot IS NOT NULL
 """

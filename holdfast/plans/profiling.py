@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.operators import profiles
 from holdfast.operators.cleaning import fill_nulls, labelled, with_status
@@ -37,8 +36,7 @@ def profile_status_revenue(spark: SparkSession, data_dir: str, *, settings: Sett
 
 def churn_rate_by_contract(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which contract type loses customers fastest, highest rate first."""
-    rates = profiles.churn_rates(_staging(spark, data_dir, settings), ["contract"], settings.spec)
-    return rates.orderBy(F.desc("churn_rate_pct"), "contract")
+    return profiles.churn_rates(_staging(spark, data_dir, settings), ["contract"], settings.spec)
 
 
 def churn_reasons(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

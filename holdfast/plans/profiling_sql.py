@@ -42,7 +42,8 @@ FROM {filled("subscribers")} WHERE {CHURNED} GROUP BY churn_category, churn_reas
 """
 
 CHURN_SEGMENT_TOTALS = f"""
-SELECT coalesce(nullif(concat_ws(',', {each("CASE WHEN grouping(@) = 0 THEN '@' END", _FILTERS)}), ''), 'all') AS grouped_by,
+SELECT coalesce(nullif(concat_ws(',', {each("CASE WHEN grouping(@) = 0 THEN '@' END", _FILTERS)}), ''), 'all')
+           AS grouped_by,
        {each("@", _FILTERS)}, count(*) AS customers, count(*) FILTER ({JOINED}) AS joined,
        count(*) FILTER ({CHURNED}) AS churned, count(*) FILTER ({STAYED}) AS stayed,
        100 * churned / nullif(churned + stayed, 0) AS churn_rate_pct,

@@ -72,7 +72,8 @@ def score_requests(
     """
     model = serving_model(spark, data_dir, model_dir, settings)
     with cached(requests.once_each(answer_requests(_requests(spark, data_dir), model))) as answers:
-        tables = {"predictions": as_reported(answers.where("accepted"), "request_id"), "quarantine": rejections(answers)}
+        predictions = as_reported(answers.where("accepted"), "request_id")
+        tables = {"predictions": predictions, "quarantine": rejections(answers)}
         return Folder.for_job(spark, out_dir, "score_requests").write_all(tables)["predictions"]
 
 

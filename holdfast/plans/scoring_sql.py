@@ -21,7 +21,8 @@ from holdfast.spec import Field
 
 def _rule_row(field: Field) -> str:
     default, low, high = ("NULL" if value is None else f"'{value}'" for value in (field.default, field.low, field.high))
-    return f"('{field.name}', '{field.dtype}', {default}, {list(field.allowed)}::VARCHAR[], {low}::DOUBLE, {high}::DOUBLE)"
+    allowed = f"{list(field.allowed)}::VARCHAR[]"
+    return f"('{field.name}', '{field.dtype}', {default}, {allowed}, {low}::DOUBLE, {high}::DOUBLE)"
 
 
 _FEATURE_VALUES = ", ".join(

@@ -9,20 +9,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import DataQualityError
 from holdfast.functions.expressions import constant_rows
 from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models import candidates as presets
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
-from holdfast.models.candidates import Candidate, training_set
-from holdfast.models.classifiers import PROBABILITY, Member, importances
+from holdfast.models.candidates import Candidate, TrainingSet
+from holdfast.models.classifiers import PROBABILITY, CalibratedClassifier, Member, importances
+from holdfast.models.registry import publish
 from holdfast.models.selection import cheapest_threshold, holdout_frame, train
 from holdfast.operators import cleaning, scores
+from holdfast.operators.cleaning import SCORING, TRAINING
 from holdfast.operators.encoding import Encoder
+from holdfast.operators.reshape import stacked
 from holdfast.operators.sampling import with_holdout
-from holdfast.plans.features import SCORING, TRAINING
 from holdfast.plans.loading import labelled_cohort
-from holdfast.session import together
+from holdfast.session import spread, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.deliveries import PART_FILE_MIN_ROWS, delivered_lines
 from holdfast.sources.folder import Folder
@@ -89,26 +92,54 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
     """
     spec = settings.spec
     frame = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
-    with training_set(frame, spec) as data:
-        terms = presets.LOGISTIC_REGRESSION.fit(data, settings.split.seed).terms(spark)
+    data = TrainingSet.of(frame, spec)
+    terms = presets.LOGISTIC_REGRESSION.fit(data, settings.split.seed).terms(spark)
     return terms.selectExpr("feature", "category", "weight AS coefficient").where(F.lit(len(data.counts) == 2))
 
 
+def _plain_and_calibrated(
+    candidate: Candidate, rows: DataFrame, settings: Settings
+) -> tuple[Member, CalibratedClassifier]:
+    training = rows.where("NOT is_test")
+    plain, calibrated = together(
+        rows.sparkSession,
+        lambda: candidate.fit_frame(training, settings.spec, settings.split.seed),
+        lambda: fit_calibrated(candidate, training, settings),
+    )
+    return plain, calibrated
+
+
 def isotonic_calibration(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Calibrate the linear classifier over folds, and show raw and calibrated probabilities side by side."""
-    spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
-    customers = read_table(spark, data_dir, "subscribers", spec)
+    customers = read_table(spark, data_dir, "subscribers", settings.spec)
     rows = holdout_frame(customers, Folder.for_job(spark, out_dir, "isotonic_calibration"), settings)
-    training = rows.where("NOT is_test")
-    raw, calibrated = together(
-        spark,
-        lambda: candidate.fit_frame(training, spec, settings.split.seed),
-        lambda: fit_calibrated(candidate, training, settings),
-    )
+    raw, calibrated = _plain_and_calibrated(presets.LOGISTIC_REGRESSION, rows, settings)
     both = calibrated.predict(raw.predict(rows, "raw_probability"))
-    return both.select(spec.key, "label", "is_test", "raw_probability", PROBABILITY)
+    return both.select(settings.spec.key, "label", "is_test", "raw_probability", PROBABILITY)
+
+
+def publish_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    name: str = "scorecard",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Train and calibrate a linear model, and put it in service in the model tables in ``out_dir``.
+
+    It is fitted without class weights, so that one threshold suits the plain and the calibrated form.
+    Returns the new bundle's terms.
+    """
+    folder = Folder.for_job(spark, out_dir, "publish_scorecard")
+    rows = holdout_frame(read_table(spark, data_dir, "subscribers", settings.spec), folder, settings)
+    plain, calibrated = _plain_and_calibrated(replace(presets.LOGISTIC_REGRESSION, balanced=False), rows, settings)
+    if not calibrated.members:
+        raise DataQualityError("there are no complete labelled customers to train on")
+    threshold = cheapest_threshold(calibrated, rows.where("is_test"), settings.costs)
+    return publish(folder, name, threshold, plain, calibrated)
 
 
 def model_roundtrip(
@@ -130,13 +161,14 @@ def model_roundtrip(
 def _coded_forest(known: DataFrame, settings: Settings) -> tuple[DataFrame, Encoder, Member]:
     """Code the categories of all ``known`` rows, split them without strata, and fit the plain forest."""
     spec, split = settings.spec, replace(settings.split, stratify=False)
+    known = spread(known, spec.key, reused=True)
     rows, encoder = together(
         known.sparkSession,
         lambda: with_holdout(known, spec.key, split),
         lambda: Encoder.fit_ordinal(known, spec),
     )
-    with training_set(rows.where("NOT is_test"), spec, encoder) as data:
-        return rows, encoder, presets.RANDOM_FOREST.fit(data, split.seed)
+    data = TrainingSet.of(rows.where("NOT is_test"), spec, encoder)
+    return rows, encoder, presets.RANDOM_FOREST.fit(data, split.seed)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -162,7 +194,7 @@ def forest_target_list(
 
     new = customers.where(SCORING)
     cohort = F.expr("CASE WHEN label IS NULL THEN 'joined' WHEN is_test THEN 'test' ELSE 'train' END")
-    predictions = forest.predict(known.unionByName(encoder.vocabulary.only_known(new), allowMissingColumns=True)).select(
+    predictions = forest.predict(stacked([known, encoder.vocabulary.only_known(new)])).select(
         spec.key,
         "label",
         cohort.alias("cohort"),
@@ -239,8 +271,7 @@ def load_and_train(
     trained = _digest(loaded, settings, list(candidates))
 
     def run_training() -> None:
-        cohort = labelled_cohort(spark, data_dir, warehouse_dir=warehouse.folder.path, settings=settings)
-        rows = holdout_frame(out.write_table("cohort", cohort), out, settings)
+        rows = holdout_frame(warehouse.customers(), out, settings)
         train(rows, candidates, settings, out, trials=out / "trials" / trained)
 
     _once(out, "train", trained, run_training)

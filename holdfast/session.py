@@ -23,6 +23,7 @@ def build_session(master: str | None = None, options: Mapping[str, Any] | None =
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every column slows the planning of wide tables.
@@ -66,14 +67,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a small scan evenly among the cores before costly work on each row.
+def spread(df: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
+    """Share a small scan evenly among the cores before costly work on each row; once, if it is ``reused``.
 
-    With at most one split per core, a few row groups would leave most cores idle. Larger scans are
-    not shuffled.
+    With at most one split per core, a few row groups would leave most cores idle. A larger scan is
+    returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() <= cores else df
+    if df.rdd.getNumPartitions() > cores:
+        return df
+    even = df.repartition(cores, *keys)
+    return checkpointed(even) if reused else even
 
 
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:

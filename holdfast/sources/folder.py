@@ -69,6 +69,11 @@ class Folder:
             writes |= {name: partial(write, name, df) for name, df in (results or {}).items()}
         return dict(zip(writes, together(self.spark, *writes.values()), strict=True))
 
+    def read(self, name: str) -> DataFrame:
+        """Result ``name``, in whichever format it was written."""
+        formats = {entry.rpartition(".")[2] for entry in (self / name).names()}
+        return (self.read_csv if "csv" in formats else self.read_json if "json" in formats else self.read_table)(name)
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(name))
 

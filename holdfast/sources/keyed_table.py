@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from holdfast.operators.versions import latest, merge_latest
 from holdfast.sources.folder import Folder
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# A numbered folder holds the whole table, one set of changes, or all changes since the snapshot.
+SNAPSHOT, CHANGES, ROLLUP = "snapshot", "changes", "rollup"
+
+# The table is rewritten only once the changes amount to this share of its rows.
+REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The newest snapshot and the sets of changes written after it, merged when they are read.
+    """The newest snapshot and the changes written after it, merged when they are read.
 
     An upsert writes only the changed rows, into a new numbered folder that readers ignore until it is
     complete. A stop at any moment therefore leaves the earlier table readable. The row that is
-    greatest in ``order`` wins, so changes may be applied twice or out of order. Once ``max_pending``
-    sets have piled up they are folded into a new snapshot. There may be one writer at a time.
+    greatest in ``order`` wins, so changes may be applied twice or out of order. After ``max_pending``
+    upserts the changes are folded together. There may be one writer at a time.
     """
 
     folder: Folder
@@ -31,6 +35,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live())
 
+    def read(self) -> DataFrame:
+        snapshot, changes = self._parts()
+        return snapshot if changes is None else merge_latest(snapshot, changes, self.key, self.order)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one for each key, the whole table."""
         self._commit(SNAPSHOT, rows)
@@ -40,40 +48,44 @@ class KeyedTable:
         live = self._live()
         self._commit(CHANGES if live else SNAPSHOT, latest(rows, self.key, self.order))
         if len(live) >= self.max_pending:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes into a snapshot, so that reading needs no merge."""
-        if len(self._live()) > 1:
+            self.compact(REWRITE_SHARE)
+
+    def compact(self, rewrite_share: float = 0.0) -> None:
+        """Fold the changes into a new snapshot, or into one set if they are under that share of the rows."""
+        snapshot, changes = self._parts()
+        if changes is None:
+            return
+        if changes.count() < rewrite_share * snapshot.count():
+            self._commit(ROLLUP, latest(changes, self.key, self.order))
+        else:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        paths = [self.folder.path_of(name) for name in self._live()]
-        if not paths:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        spark = self.folder.spark
-        snapshot = spark.read.parquet(paths[0])
-        if len(paths) == 1:
-            return snapshot
-        return merge_latest(snapshot, spark.read.schema(snapshot.schema).parquet(*paths[1:]), self.key, self.order)
-
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need. When they go is for the table's owner to decide."""
         live = self._live()
-        return [self.folder.path_of(name) for name in self._commits() if live and name < live[0]]
+        return [self.folder.path_of(name) for name in self._commits() if live and name < live[-1] and name not in live]
 
     def _commits(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith((SNAPSHOT, CHANGES))]
+        return [name for name in self.folder.names() if name.endswith((SNAPSHOT, CHANGES, ROLLUP))]
 
     def _live(self) -> list[str]:
-        """The newest complete snapshot, then the complete sets of changes after it."""
-        live = []
+        """The newest complete snapshot, then the complete changes that have to be laid over it."""
+        later: list[str] = []
         for name in filter(self.folder.has, reversed(self._commits())):
-            live.insert(0, name)
             if name.endswith(SNAPSHOT):
-                return live
+                return [name, *reversed(later)]
+            if not (later and later[-1].endswith(ROLLUP)):
+                later.append(name)
         return []
 
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        paths = [self.folder.path_of(name) for name in self._live()]
+        if not paths:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        spark = self.folder.spark
+        snapshot = spark.read.parquet(paths[0])
+        return snapshot, spark.read.schema(snapshot.schema).parquet(*paths[1:]) if paths[1:] else None
+
     def _commit(self, kind: str, rows: DataFrame) -> None:
         number = max((int(name.partition("-")[0]) for name in self._commits()), default=0) + 1
         self.folder.write_table(f"{number:09d}-{kind}", rows)

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.errors import SchemaError
-from holdfast.functions.expressions import quoted
+from holdfast.functions.schemas import require_columns, schema_text
 from holdfast.sources.folder import Folder
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
@@ -55,16 +53,6 @@ def declared_types(name: str, spec: TableSpec = SUBSCRIBERS) -> dict[str, str]:
     }[name]
 
 
-def schema_text(types: dict[str, str]) -> str:
-    return ", ".join(f"{quoted(name)} {dtype}" for name, dtype in types.items())
-
-
-def require_columns(df: DataFrame, columns: Iterable[str], what: str = "the table") -> None:
-    present = set(df.columns)
-    if missing := [name for name in columns if name not in present]:
-        raise SchemaError(f"{what} lacks the declared columns {missing}")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """Table ``name`` as it is stored. A missing column is refused instead of being read as nulls."""
     path = f"{data_dir}/{name}.parquet"

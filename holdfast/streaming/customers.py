@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.profiles import churn_counts, with_churn_rate
 from holdfast.operators.reshape import stacked
 from holdfast.operators.versions import latest
-from holdfast.session import checkpointed, together
+from holdfast.session import cached, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
@@ -59,7 +59,8 @@ class LiveChurnRates:
 
     @classmethod
     def at(cls, folder: Folder, by: Sequence[str], spec: TableSpec) -> LiveChurnRates:
-        return cls(customer_versions(folder / "versions", spec), sinks.aggregate_table(folder / "rates", list(by)), spec)
+        rates = sinks.aggregate_table(folder / "rates", list(by))
+        return cls(customer_versions(folder / "versions", spec), rates, spec)
 
     @property
     def _tracked(self) -> list[str]:
@@ -76,27 +77,29 @@ class LiveChurnRates:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Rates are written first and carry the batch id, so a replay never moves a customer twice."""
-        key = self.spec.key
-        keyed = screen_updates(updates, self.spec).accepted.select(*self._tracked, *VERSION_ORDER)
-        arrivals = checkpointed(latest(keyed, [key], VERSION_ORDER))
+        arrivals = screen_updates(updates, self.spec).accepted.select(*self._tracked, *VERSION_ORDER)
         rates = self.rates.read()
         if rates.where(F.col(sinks.BATCH) == batch_id).isEmpty():
-            before = checkpointed(self.versions.read().join(arrivals, key, "left_semi"))
-            after = latest(before.unionByName(arrivals), [key], VERSION_ORDER)
-            departures = self._counts(before).withColumns({name: -F.col(name) for name in ("customers", "churned")})
-            totals = stacked([rates, departures, self._counts(after)]).groupBy(*self.rates.key)
-            self._publish(totals.agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned")), batch_id)
+            touched = arrivals.select(self.spec.key).distinct()
+            with cached(self.versions.read().join(touched, self.spec.key, "left_semi")) as before:
+                after = latest(before.unionByName(arrivals), [self.spec.key], VERSION_ORDER)
+                self._publish(self._moved(rates, before, after), batch_id)
         self.versions.upsert(arrivals)
 
     def read(self) -> DataFrame:
         return self.rates.read().drop(sinks.BATCH)
 
+    def _moved(self, rates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        measures = ("customers", "churned")
+        departures = self._counts(before).withColumns({name: -F.col(name) for name in measures})
+        groups = stacked([rates, departures, self._counts(after)]).groupBy(*self.rates.key)
+        return groups.agg(*(F.sum(name).alias(name) for name in measures))
+
     def _counts(self, customers: DataFrame) -> DataFrame:
         return churn_counts(customers, self.rates.key, self.spec)
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        occupied = with_churn_rate(counts.where("customers > 0"))
-        self.rates.replace(occupied.withColumn(sinks.BATCH, F.lit(batch_id).cast("long")))
+        self.rates.replace(sinks.stamped(with_churn_rate(counts.where("customers > 0")), batch_id))
 
 
 def stream_churn_rate(

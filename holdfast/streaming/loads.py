@@ -56,8 +56,9 @@ def stream_load_check(
         rows = screen_lines(parse_lines(spread(batch, "file_name", "line_no"), spec), spec)
         sinks.append_batch(folder, batch_id, {"staging": rows.accepted, "quarantine": rows.rejected})
 
+    progress = folder / "checkpoint"
     sinks.finish(
-        sinks.start(lines, store, folder / "checkpoint/rows", every),
-        sinks.start(checks, sinks.upsert_into(verdicts), folder / "checkpoint/verdicts", every, "update", large_state=True),
+        sinks.start(lines, store, progress / "rows", every),
+        sinks.start(checks, sinks.upsert_into(verdicts), progress / "verdicts", every, "update", large_state=True),
     )
     return sinks.read_stored(verdicts, like=checks)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.scores import screen_scores
+from holdfast.operators.scores import BY_MODEL, screen_scores
 from holdfast.operators.thresholds import curve_of_counts, step_counts
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import stream_table
 from holdfast.streaming import sinks
 
-MODEL = ("model_name",)
-
 
 def stream_threshold_curve(
     spark: SparkSession,
@@ -28,13 +26,16 @@ def stream_threshold_curve(
     """
     folder = Folder.for_job(spark, out_dir, "stream_threshold_curve")
     outcomes = stream_table(spark, data_dir, "holdout_scores", settings.spec)
-    counts = step_counts(screen_scores(outcomes, settings.spec).accepted, MODEL)
-    stored = sinks.aggregate_table(folder / "curve", [*MODEL, "step"])
+    counts = step_counts(screen_scores(outcomes, settings.spec).accepted, BY_MODEL)
+    stored = sinks.aggregate_table(folder / "curve", [*BY_MODEL, "step"])
 
     def curve(so_far: DataFrame) -> DataFrame:
-        return curve_of_counts(so_far, MODEL, settings.costs).select(
-            *MODEL, "step", "threshold", "contacted", "missed", "expected_cost", "is_optimal"
+        return curve_of_counts(so_far, BY_MODEL, settings.costs).select(
+            *BY_MODEL, "step", "threshold", "contacted", "missed", "expected_cost", "is_optimal"
         )
 
-    sinks.finish(sinks.start(counts, lambda so_far, _: stored.replace(curve(so_far)), folder / "checkpoint", every, "complete"))
-    return stored.read() if stored.exists() else curve(spark.createDataFrame([], counts.schema))
+    def publish(so_far: DataFrame, batch_id: int) -> None:
+        stored.replace(sinks.stamped(curve(so_far), batch_id))
+
+    sinks.finish(sinks.start(counts, publish, folder / "checkpoint", every, "complete"))
+    return sinks.read_stored(stored, like=curve(counts))

@@ -43,6 +43,8 @@ def stream_scoring(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Fill the cache first, so that the two writes cannot both advance the stream's state.
+            batch.count()
             sinks.append_batch(folder, batch_id, {"answers": published(batch), "quarantine": rejections(batch)})
 
     sinks.finish(sinks.start(answers, store, folder / "checkpoint", every, large_state=True))
@@ -75,5 +77,6 @@ def stream_request_monitor(
         )
     )
     traffic = sinks.aggregate_table(folder / "traffic", ["sent_date", "caller"])
-    sinks.finish(sinks.start(daily, sinks.upsert_into(traffic), folder / "checkpoint", every, "update", large_state=True))
+    query = sinks.start(daily, sinks.upsert_into(traffic), folder / "checkpoint", every, "update", large_state=True)
+    sinks.finish(query)
     return sinks.read_stored(traffic, like=daily)

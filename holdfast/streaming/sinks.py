@@ -14,9 +14,11 @@ from holdfast.sources.keyed_table import KeyedTable
 BATCH = "micro_batch"
 
 # State that remembers every key belongs on disk, not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -69,9 +71,13 @@ def aggregate_table(folder: Folder, key: list[str]) -> KeyedTable:
     return KeyedTable(folder, key, [BATCH])
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+
+
 def upsert_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     """A sink for update mode that writes only the groups that changed into an ``aggregate_table``."""
-    return lambda changed, batch_id: table.upsert(changed.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    return lambda changed, batch_id: table.upsert(stamped(changed, batch_id))
 
 
 def read_stored(table: KeyedTable, like: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from holdfast.functions.expressions import quoted
 from holdfast.operators import profiles, quality
 from holdfast.operators.cleaning import Screened, fill_nulls, labelled_cohort, scoring_cohort
 from holdfast.operators.loads import file_checks, parse_lines, screen_lines
-from holdfast.session import spread, together
+from holdfast.operators.versions import latest
+from holdfast.session import checkpointed, spread, together
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.spec import SUBSCRIBERS, TableSpec
@@ -78,6 +79,16 @@ class Warehouse:
     def production(self) -> DataFrame:
         return self.folder.read_table("production")
 
+    def customers(self) -> DataFrame:
+        """Production with each customer once, as the last file by name delivered them.
+
+        A customer who came in two loads must not be trained on twice, or be both new and labelled.
+        """
+        production = self.production()
+        if "file_name" not in production.columns:
+            return production
+        return checkpointed(latest(production, [self.spec.key], ["file_name"]).drop("file_name"))
+
     def register_views(self, prefix: str = VIEW_PREFIX) -> list[str]:
         """Make the tables and views available to ``spark.sql`` in this session, and return their names."""
         return self._register(*map(self.folder.read_table, ("staging", "production", "load_check")), prefix)
@@ -90,7 +101,7 @@ class Warehouse:
             "load_check": checks,
             **{f"profile_{column}": profiles.distribution(staging, column) for column in PROFILED},
             "profile_status_revenue": profiles.status_revenue(staging, spec).orderBy(F.desc("total_count")),
-            "churn_rate_by_contract": profiles.churn_rates(staging, ["contract"], spec).orderBy(F.desc("churn_rate_pct")),
+            "churn_rate_by_contract": profiles.churn_rates(staging, ["contract"], spec),
             "null_counts": quality.null_counts(staging.select(*spec.columns)),
             "labelled_cohort": labelled_cohort(production, spec),
             "scoring_cohort": scoring_cohort(production, spec),
@@ -136,7 +147,9 @@ class LiveProduction:
         """Merge whole new versions of customers. Those without a key go to the table ``quarantine``."""
         keyed, keyless = screen_updates(updates, self.spec)
         versions = fill_nulls(keyed.select(*self.spec.columns, *VERSION_ORDER), self.spec)
-        together(self.folder.spark, lambda: self.table.upsert(versions), lambda: self.folder.write_table(quarantine, keyless))
+        together(
+            self.folder.spark, lambda: self.table.upsert(versions), lambda: self.folder.write_table(quarantine, keyless)
+        )
 
     def read(self) -> DataFrame:
         """Every customer's current row, with the ``update_id`` that it came from, if any."""

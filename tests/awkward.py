@@ -14,12 +14,15 @@ from holdfast.spec import SUBSCRIBERS
 from tests.support import MODEL_TABLES, TABLES, load, store
 
 # The last two sort one way by code point and the other way in UTF-16.
-TEXTS = ["", " ", "None", "yes", "No ", "#1", 'a,"b"\\', "l1\nl2", "l1\r\nl2", "l1\rl2", '"', "it's ${x}", "Ａ", "\U0001f600"]
+TEXTS = ["", " ", "None", "yes", "No ", "#1", 'a,"b"\\', "l1\nl2", "l1\r\nl2", "l1\rl2", '"', "it's ${x}"]
+TEXTS += ["\ufeffbom", "nul\x00", "Ａ", "\U0001f600"]
 NUMBER_TEXTS = [" 41 ", "+41", "4.1e1", "41.", ".5", "", "NaN", "Infinity", "1e999", "12,50", "55d", "41\n", "٤١", "."]
 NUMBERS = [math.nan, math.inf, -math.inf, -0.0, 0.0, -12.5]
 SCORES = [None, math.nan, math.inf, -0.01, 1.01, -0.0, 0.0, 1.0, 0.5, 0.29, 0.57, 0.58, math.nextafter(0.3, 0), 5e-324]
-JSON_VALUES = [None, True, "", "Yes", "yes", "7", "7.0", "7.", "+7", " 7", "7e0", 7, 7.5, 52.0, -1, 1e3, 1e30, [1], {"age": 3}]
-CELLS = ["", "1e3", "+1", "1.", ".5", " 1", "2147483648", "-2147483648", "-0", "007", "1.50", "NaN", 'say "hi"', "a,b", "\\"]
+JSON_VALUES = [None, True, "", "Yes", "yes", "7", "7.0", "7.", "+7", " 7", "7e0"]
+JSON_VALUES += [7, 7.5, 52.0, -1, 1e3, 1e30, [1], {"age": 3}]
+CELLS = ["", "1e3", "+1", "1.", ".5", " 1", "2147483648", "-2147483648", "-0", "007", "1.50", "NaN"]
+CELLS += ['say "hi"', "a,b", "\\"]
 
 
 def _smudge(rng: random.Random, table: pa.Table, spared: tuple[str, ...], rate: float = 0.01) -> list[dict]:
@@ -79,8 +82,9 @@ def _scoring_requests(rng: random.Random, table: pa.Table) -> list[dict]:
     names = ("age", "monthly_charge", "total_refunds", "number_of_referrals", "married", "state", "contract", "Age")
     bodies = [json.dumps(sound | {name: value}) for name in names for value in JSON_VALUES]
     bodies += [json.dumps(sound | {"state": state}) for state in TEXTS]
-    bodies += [f"{text} x", text * 2, f"{text},{text}", f"[{text}]", f"{text}]}}", f" \n{text}\t", text.replace('"', "'")]
-    bodies += ['{"age": 3, ' + text[1:], text[:-1] + ', "age": 3}', text[:-1] + ', "age": null}', "{}", "null", "7", '"x"']
+    bodies += [f"{text} x", text * 2, f"{text},{text}", f"[{text}]", f"{text}]}}", f" \n{text}\t"]
+    bodies += ['{"age": 3, ' + text[1:], text[:-1] + ', "age": 3}', text[:-1] + ', "age": null}']
+    bodies += [text.replace('"', "'"), "{}", "null", "7", '"x"']
     bodies += [text.replace("age", "\\u0061ge"), text[:-1] + ', "x": {"y": 1, "y": 2}, "damage": "x", "body": 1}']
     envelope = {"caller": None, "sent_at": datetime(2026, 7, 31, 23, 59, 59, 999999)}
     rows = [envelope | {"request_id": -n, "batch_id": -(n // 7) or None, "body": body} for n, body in enumerate(bodies)]
@@ -98,7 +102,8 @@ def _holdout_scores(rng: random.Random, table: pa.Table) -> list[dict]:
         "january": {"scored_at": datetime(2026, 1, 31, 23, 59, 59)},
         "may": {"scored_at": datetime(2026, 5, 1)},
     }
-    return rows + [row | change | {"model_name": name} for name, change in special.items() for row in rng.sample(rows, 40)]
+    extras = [row | change | {"model_name": name} for name, change in special.items() for row in rng.sample(rows, 40)]
+    return rows + extras
 
 
 def _model_terms(rng: random.Random, table: pa.Table) -> list[dict]:
@@ -108,9 +113,11 @@ def _model_terms(rng: random.Random, table: pa.Table) -> list[dict]:
             row["spread"] = 0.0
         elif row["feature"] == "total_refunds" or rng.random() < 0.02:
             row[rng.choice(["center", "spread", "weight"])] = rng.choice([math.nan, math.inf])
-    extras = [("shoe_size", None), ("churn_reason", "Others"), ("gender", None), *(("state", text) for text in TEXTS[::2])]
+    extras = [("shoe_size", None), ("churn_reason", "Others"), ("gender", None)]
+    extras += [("state", text) for text in TEXTS[::2]]
     intercepts = [row for row in table.to_pylist() if row["feature"] == "intercept"]
-    return rows + [row | {"feature": name, "category": value, "weight": 0.7} for row in intercepts for name, value in extras]
+    rows += [row | {"feature": name, "category": value, "weight": 0.7} for row in intercepts for name, value in extras]
+    return rows
 
 
 def _model_knots(rng: random.Random, table: pa.Table) -> list[dict]:

@@ -20,7 +20,8 @@ def test_booleans_and_number_texts_give_the_same_training_frame(staging):
     # A spelling such as 'No ' has no boolean form, so rows that hold one have no second typing.
     staging = staging.where(F.forall(F.array_compact(F.array(*yes_no)), lambda value: value.isin("Yes", "No")))
     retyped = staging.withColumns(
-        {name: F.col(name) == "Yes" for name in yes_no} | {name: F.col(name).cast("string") for name in SUBSCRIBERS.numeric}
+        {name: F.col(name) == "Yes" for name in yes_no}
+        | {name: F.col(name).cast("string") for name in SUBSCRIBERS.numeric}
     )
     assert len(yes_no) == 13
     assert_same_rows(cleaning.training_frame(retyped).accepted, cleaning.training_frame(staging).accepted)
@@ -50,7 +51,7 @@ def test_a_missing_feature_is_refused_by_name(spark, staging, tiny_data, tmp_pat
 
 def test_the_strict_path_names_column_and_value(staging):
     complete = cleaning.training_frame(staging).accepted
-    assert quality.require_conformable(complete).columns == complete.columns
+    quality.require_conformable(complete)
     with pytest.raises(SchemaError, match="monthly_charge.*seventy"):
         quality.require_conformable(complete.withColumn("monthly_charge", F.lit("seventy")))
 

@@ -31,15 +31,38 @@ def test_a_built_warehouse_answers_sql(tiny_data, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("command", "written"),
-    [("data_audit", "baselines"), ("score_requests", "predictions"), ("stream_scoring", "answers"), ("target_list", "target_list")],
+    [
+        ("data_audit", "baselines"),
+        ("data_audit", "data_audit"),
+        ("score_requests", "predictions"),
+        ("stream_scoring", "answers"),
+        ("target_list", "target_list"),
+    ],
 )
 def test_commands_write_into_their_output_folder(tiny_data, tmp_path, command, written):
     (tmp_path / "notes.txt").write_text("not the job's to replace")
     assert main([command, "--data-dir", tiny_data, "--out-dir", str(tmp_path)]) == 0
-    assert (tmp_path / written).is_dir()
+    assert main(["result", "--data-dir", str(tmp_path), "--name", written]) == 0
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_compacting_lists_the_folders_that_may_go(tiny_data, tmp_path, capsys):
+    main(["production_upsert", "--data-dir", tiny_data, "--out-dir", str(tmp_path), "--show", "0"])
+    main(["compact", "--data-dir", str(tmp_path)])
+    *old, newest = sorted((tmp_path / "live_production").iterdir())
+    printed = capsys.readouterr().out
+    assert [path.name in printed for path in (*old, newest)] == [True, True, False]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [(["coerce_schema", "--strict"], "do not fit"), (["fill_defaults", "--min-rows", "6000"], "too_few_rows")],
+)
+def test_strict_options_stop_a_job(tiny_data, capsys, arguments, message):
+    assert main([*arguments, "--data-dir", tiny_data]) == 1
+    assert message in capsys.readouterr().err
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(tmp_path, capsys):
     assert main(["score_requests", "--data-dir", str(tmp_path)]) == 1
     assert "publish a model first" in capsys.readouterr().err

@@ -39,7 +39,13 @@ def test_baselines_on_ten_customers(spark):
 
 @pytest.mark.parametrize(
     ("flagged", "costs", "total"),
-    [([0, 2], Costs(), 10), ([], Costs(), 16), ([0, 1, 2, 3], Costs(), 4), ([0], Costs(1, 2), 3), ([0], Costs(1.5, 20), 21.5)],
+    [
+        ([0, 2], Costs(), 10),
+        ([], Costs(), 16),
+        ([0, 1, 2, 3], Costs(), 4),
+        ([0], Costs(1, 2), 3),
+        ([0], Costs(1.5, 20), 21.5),
+    ],
 )
 def test_cost_is_every_contact_plus_every_missed_churner(spark, flagged, costs, total):
     two_of_four_leave = spark.range(4).selectExpr("id", "int(id < 2) AS label")
@@ -48,7 +54,8 @@ def test_cost_is_every_contact_plus_every_missed_churner(spark, flagged, costs,
 
 
 def test_reported_shares_round_halves_up(spark):
-    counts = spark.createDataFrame([(32, 1, 1, 1), (20000, 3, 3, 3)], "n_rows int, n_positive int, contacted int, caught int")
+    rows = [(32, 1, 1, 1), (20000, 3, 3, 3)]
+    counts = spark.createDataFrame(rows, "n_rows int, n_positive int, contacted int, caught int")
     assert counts.select(*Contacts.of().report("flagged_share")).collect() == [(0.0313,), (0.0002,)]
 
 
@@ -90,8 +97,9 @@ def test_a_tie_is_not_broken_by_a_floating_point_error(spark):
     assert thresholds.optimum(curve, BY).select("threshold", "n_tied").collect() == [(0.01, 99)]
 
 
-@pytest.mark.parametrize(("steps", "stable"), [([10, 10, 10, 25, 40, 40, 40], False), ([11, 10, 10, 25, 40, 40, 40], True)])
-def test_a_deviation_right_at_the_limit_is_not_stable(spark, steps, stable):
+@pytest.mark.parametrize(("lowest", "stable"), [(10, False), (11, True)])
+def test_a_deviation_right_at_the_limit_is_not_stable(spark, lowest, stable):
+    steps = [lowest, 10, 10, 25, 40, 40, 40]
     sensitivity = spark.createDataFrame([(step / 100,) for step in steps], "optimal_threshold double")
     assert thresholds.threshold_stability(sensitivity, []).first().stable is stable
 

@@ -31,6 +31,15 @@ def test_the_greatest_version_wins_across_compactions(spark, table):
     assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
 
 
+def test_few_changes_never_rewrite_a_large_table(spark, table, tmp_path):
+    table.replace(spark.createDataFrame([(str(n), None, "first") for n in range(100)], SCHEMA))
+    for n in range(7):
+        table.upsert(spark.createDataFrame([(str(n), 1, "second")], SCHEMA))
+    assert dict(table.read().groupBy("value").count().collect()) == {"first": 93, "second": 7}
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= table.max_pending
+
+
 def test_a_merge_that_stops_leaves_the_earlier_table(spark, table, tmp_path):
     table.replace(spark.createDataFrame([("a", None, "first")], SCHEMA))
     update = spark.createDataFrame([("a", 1, "second")], SCHEMA)

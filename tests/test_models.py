@@ -17,7 +17,7 @@ from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
-from tests.support import SMALL_CANDIDATES, assert_same_rows, least_cost
+from tests.support import SMALL_CANDIDATES, least_cost
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,8 @@ def test_the_coefficients_minimise_the_penalised_log_loss(spark, awkward_data, f
             return (rows[feature] - rows[feature].mean()) / rows[feature].std(ddof=0)
         return np.ones(len(rows)) if feature == "intercept" else rows[feature] == category
 
-    x, y, weights = np.column_stack([column(*term[:2]) for term in terms]), rows.label.to_numpy(), balanced_weights(rows.label)
+    x = np.column_stack([column(term.feature, term.category) for term in terms])
+    y, weights = rows.label.to_numpy(), balanced_weights(rows.label)
     penalised = np.array([float(term.feature != "intercept") for term in terms])
 
     def objective(beta: np.ndarray) -> float:

@@ -35,7 +35,8 @@ def test_no_column_escapes_the_null_audit(spark):
 
 
 def test_a_column_that_only_one_class_has_is_exposed(spark):
-    rows = [("Churned", "Price", None, "x"), ("Churned", "", None, None), ("Stayed", None, "y", None), ("Joined", "z", None, None)]
+    rows = [("Churned", "Price", None, "x"), ("Churned", "", None, None)]
+    rows += [("Stayed", None, "y", None), ("Joined", "z", None, None)]
     table = spark.createDataFrame(rows, "customer_status string, reason string, renewal string, note string")
     profile = by_key(quality.leakage_profile(table), "column_name")
     assert {name: tuple(row[1:]) for name, row in profile.items()} == {

@@ -36,17 +36,19 @@ CASES = {
     with_member('"married": null, "married": "Yes"'): {},
     with_member('"age": 3'): {"age": "value"},
     body(contract="Weekly", married="yes"): {"contract": "value", "married": "value"},
-    body(age=7, monthly_charge=1000.01, total_refunds=-0.01): dict.fromkeys(["age", "monthly_charge", "total_refunds"], "value"),
-    body(age=10**30): {"age": "value"},
-    body(age=40.5, monthly_charge="7e1", total_charges=True): dict.fromkeys(["age", "monthly_charge", "total_charges"], "type"),
-    body(state=12, value_deal=True, married=True, gender=["Male"]): dict.fromkeys(["state", "value_deal", "married", "gender"], "type"),
+    body(age=7, monthly_charge=1000.01): {"age": "value", "monthly_charge": "value"},
+    body(age=10**30, total_refunds=-0.01): {"age": "value", "total_refunds": "value"},
+    body(age=40.5, monthly_charge="7e1"): {"age": "type", "monthly_charge": "type"},
+    body(state=12, gender=["Male"]): {"state": "type", "gender": "type"},
+    **{body(**{name: True}): {name: "type"} for name in ("total_charges", "value_deal", "married")},
     body(age=None, internet_type=None): {"age": "type", "internet_type": "type"},
     with_member('"total_revenue": 1e999'): {"total_revenue": "type"},
     with_member('"state": -1e999'): {"state": "type"},
     with_member('"state": {"a": 1, "a": 2}'): {"state": "type"},
     "{}": dict.fromkeys(SOUND, "missing"),
     **dict.fromkeys([None, "", "null", "[]", f"[{body()}]", body()[:-1], body() + "]", body() * 2], MALFORMED),
-    **dict.fromkeys([f"{body()},{body()}", body().replace('"', "'"), body(age=float("nan")), with_member("")], MALFORMED),
+    **dict.fromkeys([f"{body()},{body()}", body().replace('"', "'")], MALFORMED),
+    **dict.fromkeys([body(age=float("nan")), with_member("")], MALFORMED),
 }
 
 

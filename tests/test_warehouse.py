@@ -29,7 +29,8 @@ LINES = {
     ',-2147483648,3,""""': (None, -2147483648, 3.0, '"'),
     'a,1,2,"' + 'x"",' * 50_000 + '"': ("a", 1, 2.0, 'x",' * 50_000),
     **dict.fromkeys(["a,1,2", "a,1,2,x,", 'a,1,2,"x', 'a"b,1,2,x', '"a"b,1,2,x', ' "a",1,2,x', " "], "fields"),
-    **dict.fromkeys(["a,1.0,2,x", "a,2147483648,2,x", "a,+1,2,x", "a,1,1e3,x", "a,1,.5,x", "a,1,NaN,x", "a, 1,2,x"], "number"),
+    **dict.fromkeys(["a,1.0,2,x", "a,2147483648,2,x", "a,+1,2,x"], "number"),
+    **dict.fromkeys(["a,1,1e3,x", "a,1,.5,x", "a,1,NaN,x", "a, 1,2,x"], "number"),
     "customer_id,age,charge,customer_status": "number",
     "": "no_data",
 }
@@ -54,7 +55,8 @@ def test_every_refusal_and_every_bad_line_is_recorded(warehouse, sample_data):
     assert {row.verdict for row in checks.collect()} == {"ok", "not_unique", "too_few_rows"}
     assert_same_rows(checks, run_sql(STREAM_LOAD_CHECK, sample_data))
     bad_lines = f"""SELECT file_name, line_no, problem, raw_line
-                    FROM ({loading_sql.CSV_INGEST}) JOIN extract_lines USING (file_name, line_no) WHERE problem IS NOT NULL"""
+                    FROM ({loading_sql.CSV_INGEST}) JOIN extract_lines USING (file_name, line_no)
+                    WHERE problem IS NOT NULL"""
     assert_same_rows(warehouse.folder.read_table("quarantine"), run_sql(bad_lines, sample_data))
 
 
@@ -105,7 +107,8 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, sample_data, t
     assert sorted((path.rpartition("/")[2], *line) for path, *line in found) == sorted(
         (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
     )
-    assert_same_rows(production.drop("file_name"), run_sql(loading_sql.WAREHOUSE_BUILD, sample_data).drop_columns("file_name"))
+    expected = run_sql(loading_sql.WAREHOUSE_BUILD, sample_data)
+    assert_same_rows(production.drop("file_name"), expected.drop_columns("file_name"))
 
 
 def test_an_export_survives_its_own_and_a_foreign_reader(spark, awkward_data, tmp_path):
