@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import DataQualityError, SchemaError
 from holdfast.functions.expressions import constant_rows, quoted, sql_literal
 from holdfast.functions.numbers import finite_sql, reported
+from holdfast.functions.schemas import require_columns
 from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql
 from holdfast.operators.profiles import MAX_SKETCHING_TASKS, class_mean, explained_by_tenure
 from holdfast.operators.reshape import stacked
@@ -152,6 +153,7 @@ def structural_nulls(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
 
 def audit(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """One row on an unfilled table: sizes, duplicates, base rate, leakage, null blocks and revenue gap."""
+    require_columns(df, spec.columns)
     label = F.col("label")
     classes = {"churned": 1, "stayed": 0}
     presence = {

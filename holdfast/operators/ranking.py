@@ -15,7 +15,7 @@ from holdfast.functions.metrics import flag_counts
 from holdfast.functions.numbers import ratio
 from holdfast.operators.ordered import Ranges, running_totals
 from holdfast.operators.reshape import join_groups
-from holdfast.session import checkpointed
+from holdfast.session import broadcast_if_small, checkpointed
 
 SCORE_BINS = 1 << 14
 
@@ -104,13 +104,13 @@ def approx_ranking_metrics(
     settled, crowded = estimates.where("close_enough").drop("close_enough"), estimates.where("NOT close_enough")
     if crowded.isEmpty():
         return settled
-    rest = join_groups(scored, crowded.select(*by), by, "left_semi") if by else scored
+    rest = join_groups(scored, broadcast_if_small(crowded.select(*by)), by, "left_semi") if by else scored
     return settled.unionByName(ranking_metrics(rest, by).select(*settled.columns))
 
 
 def recall_matched_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The highest score from which a model catches as many churners as the rule, and the contacts saved."""
-    rule = scored.groupBy(*by).agg(*flag_counts(F.col("rule_flag"), "rule_"))
+    rule = broadcast_if_small(scored.groupBy(*by).agg(*flag_counts(F.col("rule_flag"), "rule_")))
     return (
         join_groups(score_ladder(scored, by), rule, by)
         .where("caught >= rule_caught")

@@ -124,8 +124,9 @@ def is_valid() -> Column:
     return F.size("problems") == 0
 
 
-def screen_requests(validated: DataFrame) -> Screened:
-    """The valid rows of ``validate_requests``, and the others with their raw body and their problems."""
+def screen_requests(requests: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
+    """The valid requests with their features, and the others with their raw body and their problems."""
+    validated = validate_requests(requests, spec)
     return Screened(
         validated.where(is_valid()).drop("problems"), validated.where(~is_valid()).select(*ENVELOPE, "body", "problems")
     )

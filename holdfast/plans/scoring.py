@@ -26,15 +26,11 @@ from holdfast.warehouse import VERSION_ORDER
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "scoring_requests"), "request_id")
-
-
-def _validated(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return requests.validate_requests(requests.once_each(_requests(spark, data_dir)), settings.spec)
+    return read_table(spark, data_dir, "scoring_requests")
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return requests.screen_requests(_validated(spark, data_dir, settings)).accepted
+    return requests.screen_requests(requests.once_each(_requests(spark, data_dir)), settings.spec).accepted
 
 
 def record_defaults(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,10 +42,11 @@ def record_validation(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List every reason for rejecting a request; the requests go to the tables ``valid`` and ``rejected``."""
-    with cached(_validated(spark, data_dir, settings).select(*requests.ENVELOPE, "body", "problems")) as judged:
-        valid, rejected = requests.screen_requests(judged)
-        written = Folder.for_job(spark, out_dir, "record_validation").write_all({"valid": valid, "rejected": rejected})
-    return written["rejected"].select("request_id", F.inline("problems"))
+    folder, sent = Folder.for_job(spark, out_dir, "record_validation"), _requests(spark, data_dir)
+    invalid = requests.screen_requests(spread(sent), settings.spec).rejected
+    rejected = folder.write_table("rejected", requests.once_each(invalid))
+    folder.write_table("valid", requests.once_each(sent).join(rejected, "request_id", "left_anti"))
+    return rejected.select("request_id", F.inline("problems"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,7 +68,7 @@ def score_requests(
     Replaces the tables ``predictions`` and ``quarantine``. A bad request never affects another.
     """
     model = serving_model(spark, data_dir, model_dir, settings)
-    with cached(requests.once_each(answer_requests(_requests(spark, data_dir), model))) as answers:
+    with cached(requests.once_each(answer_requests(spread(_requests(spark, data_dir)), model))) as answers:
         predictions = as_reported(answers.where("accepted"), "request_id")
         tables = {"predictions": predictions, "quarantine": rejections(answers)}
         return Folder.for_job(spark, out_dir, "score_requests").write_all(tables)["predictions"]
@@ -90,7 +87,7 @@ def batch_summary(
     Writes each valid record's probability to ``probabilities`` and the counts to ``batches``.
     """
     model = serving_model(spark, data_dir, model_dir, settings)
-    answers = answer_requests(_requests(spark, data_dir).where("batch_id IS NOT NULL"), model)
+    answers = answer_requests(spread(_requests(spark, data_dir).where("batch_id IS NOT NULL")), model)
     narrow = answers.select("batch_id", "request_id", PROBABILITY, "accepted", "will_churn")
     with cached(requests.once_each(narrow)) as records:
         batches = records.groupBy("batch_id").agg(

@@ -10,10 +10,12 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError, SizeLimitError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 1_000_000
 
 
 def build_session(master: str | None = None, options: Mapping[str, Any] | None = None) -> SparkSession:
@@ -34,6 +36,10 @@ def build_session(master: str | None = None, options: Mapping[str, Any] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 
@@ -44,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
     if not in_use:
@@ -71,7 +77,7 @@ def spread(df: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
     """Share a small scan evenly among the cores before costly work on each row; once, if it is ``reused``.
 
     With at most one split per core, a few row groups would leave most cores idle. A larger scan is
-    returned as it is.
+    returned as it is. ``df`` should hold no shuffle, which counting its partitions would run.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() > cores:
@@ -80,6 +86,15 @@ def spread(df: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
     return checkpointed(even) if reused else even
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a narrow join side once, and have it broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    A larger one is joined by a shuffle, in which Spark's adaptive skew join splits the hot keys.
+    """
+    side = checkpointed(df)
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+
+
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
     """All rows of ``df``, or None if it has more than ``limit``."""
     rows = df.take(limit + 1)

@@ -19,7 +19,7 @@ def declared_types(name: str, spec: TableSpec = SUBSCRIBERS) -> dict[str, str]:
     model_part = {"bundle_id": "bigint", "fold": "int"}
     return {
         "subscribers": spec.types,
-        "subscriber_dump": spec.types,
+        "subscriber_dump": {name: spec.types[name] for name in (spec.key, *spec.features)},
         "subscriber_updates": {"update_id": "bigint", "changed_at": "timestamp_ntz", **spec.types},
         "extract_lines": {"file_name": "string", "line_no": "bigint", "raw_line": "string"},
         "scoring_requests": {

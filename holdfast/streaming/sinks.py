@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import is_local
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 
@@ -31,17 +32,21 @@ def start(
     large_state: bool = False,
 ) -> StreamingQuery:
     """Start feeding ``sink``. With ``large_state`` RocksDB holds the state, unless the session says otherwise."""
-    conf = stream.sparkSession.conf
-    added = [name for name in _DISK_STATE if large_state and conf.get(name, None) is None]
+    spark = stream.sparkSession
+    defaults = dict(_DISK_STATE) if large_state else {}
+    if is_local(spark):
+        # Partitions that hold state are never merged, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path).foreachBatch(sink)
     try:
         # A query takes its own copy of the settings when it starts.
-        for name in added:
-            conf.set(name, _DISK_STATE[name])
+        for name, value in added.items():
+            spark.conf.set(name, value)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     finally:
         for name in added:
-            conf.unset(name)
+            spark.conf.unset(name)
 
 
 def finish(*queries: StreamingQuery) -> None:

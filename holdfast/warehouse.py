@@ -11,9 +11,9 @@ from holdfast.errors import DataQualityError
 from holdfast.functions.expressions import quoted
 from holdfast.operators import profiles, quality
 from holdfast.operators.cleaning import Screened, fill_nulls, labelled_cohort, scoring_cohort
-from holdfast.operators.loads import file_checks, parse_lines, screen_lines
+from holdfast.operators.loads import file_checks, is_malformed, parse_lines, screen_lines
 from holdfast.operators.versions import latest
-from holdfast.session import checkpointed, spread, together
+from holdfast.session import broadcast_if_small, checkpointed, together
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.spec import SUBSCRIBERS, TableSpec
@@ -25,12 +25,6 @@ VIEW_PREFIX = "warehouse_"
 VERSION_ORDER = ("changed_at", "update_id")
 
 
-def land_lines(lines: DataFrame, folder: Folder, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """Parse delivered lines once into the table ``landing``. Only bad lines keep their raw text."""
-    parsed = parse_lines(spread(lines, "file_name", "line_no"), spec)
-    return folder.write_table("landing", parsed.withColumn("raw_line", F.expr("if(problem IS NULL, NULL, raw_line)")))
-
-
 def write_production(staging: DataFrame, folder: Folder, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """Write the filled table ``production``, counting on the way that no filled column has a null."""
     nulls = Observation()
@@ -52,16 +46,16 @@ class Warehouse:
     def build(self, lines: DataFrame, min_rows: int = quality.MIN_ROWS) -> DataFrame:
         """Replace all tables from rows of ``file_name, line_no, raw_line``, and return production.
 
-        Each file is one load. It is checked before anything of it is published, and refused whole if a
-        key is missing or repeated or if it has fewer than ``min_rows`` sound lines.
+        All lines are parsed once, into the table ``landing``. Each file is one load, which is checked
+        there and refused whole if a key is missing or repeated or it has under ``min_rows`` sound lines.
         """
         folder, spec = self.folder, self.spec
-        landed = land_lines(lines, folder, spec)
+        parsed = parse_lines(lines, spec).withColumn("raw_line", F.when(is_malformed(), F.col("raw_line")))
+        landed = folder.write_table("landing", parsed)
         rows = screen_lines(landed, spec)
         written = folder.write_all({"load_check": file_checks(landed, min_rows, spec), "quarantine": rows.rejected})
-        # The checks are stored, so Spark knows their size and broadcasts them only while they are small.
-        accepted = written["load_check"].where(F.col("verdict") == quality.LOAD_OK)
-        loaded = rows.accepted.join(accepted, "file_name", "left_semi").drop("line_no")
+        refused = written["load_check"].where(F.col("verdict") != quality.LOAD_OK).select("file_name")
+        loaded = rows.accepted.join(broadcast_if_small(refused), "file_name", "left_anti").drop("line_no")
         staging, production = together(
             folder.spark, lambda: folder.write_table("staging", loaded), lambda: write_production(loaded, folder, spec)
         )

@@ -34,6 +34,12 @@ def test_conforming_and_filling_twice_change_nothing(spark, awkward_data):
     assert_same_rows(cleaning.fill_nulls(filled), filled)
 
 
+def test_the_coerced_table_can_be_coerced_again(spark, awkward_data, tmp_path):
+    once = features.coerce_schema(spark, awkward_data)
+    twice = features.coerce_schema(spark, store(tmp_path, subscriber_dump=once.toArrow()))
+    assert_same_rows(twice.drop("bad_columns"), once.drop("bad_columns"))
+
+
 def test_only_numeric_text_becomes_a_number(spark):
     numbers = {" 41 ": 41.0, "+41": 41.0, "41e0": 41.0, "-.5": -0.5}
     others = dict.fromkeys(["", "NaN", "Infinity", "12,50", "55d", "1e999", "41\n", "0x1F"])

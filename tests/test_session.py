@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast import SettingsError, SizeLimitError
-from holdfast.session import cached, collect_small, shared_folder, spread, together
+from holdfast.session import broadcast_if_small, cached, collect_small, shared_folder, spread, together
 from holdfast.sources.folder import Folder
+from tests.support import configured, physical_plan
 
 
 def stand_in_session(master: str, options: dict[str, str]) -> SimpleNamespace:
@@ -49,3 +50,11 @@ def test_only_small_scans_are_spread(spark):
     large = spark.range(0, 1000, 1, cores + 1)
     assert spread(large, "id") is large
     assert spread(spark.range(0, 1000, 1, 1), "id").rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize(("n_rows", "broadcast"), [(10, True), (11, False)])
+def test_a_join_side_is_broadcast_only_within_the_limit(spark, monkeypatch, n_rows, broadcast):
+    monkeypatch.setattr("holdfast.session.BROADCAST_ROWS", 10)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows)), "id")
+        assert ("Broadcast" in physical_plan(joined), joined.count()) == (broadcast, n_rows)
