@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import ratio, reported
 from holdfast.settings import Costs
 
+FLAG_FIGURES = ("accuracy", "precision", "recall", "f1", "flagged_share")
+
 
 def class_sizes() -> list[Column]:
     """Aggregates over labelled rows: ``n_rows``, and ``n_positive`` churners among them."""

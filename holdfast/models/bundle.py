@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ModelNotFoundError, SchemaError
-from holdfast.functions.expressions import constant_rows
+from holdfast.functions.expressions import computed_once, constant_rows
 from holdfast.functions.rules import month_to_month
 from holdfast.functions.schemas import require_columns, schema_text
 from holdfast.models.classifiers import PROBABILITY, Classifier, load_classifier
@@ -54,7 +54,8 @@ class ModelBundle:
         """Add the ``DECISION_COLUMNS`` to complete rows. The probability is left unrounded."""
         self.check_input(df)
         rule = month_to_month() if "contract" in df.columns else F.lit(None).cast("boolean")
-        return self.classifier.predict(df).withColumns(
+        predicted = self.classifier.predict(df).withColumn(PROBABILITY, computed_once(F.col(PROBABILITY)))
+        return predicted.withColumns(
             {
                 "will_churn": F.col(PROBABILITY) >= self.threshold,
                 "threshold": F.lit(self.threshold),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import quoted, sql_literal
-from holdfast.functions.numbers import finite, finite_sql, numeric_text
+from holdfast.functions.numbers import finite, numeric_text
 from holdfast.functions.schemas import require_columns
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
@@ -98,6 +98,11 @@ def conform_checked(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     return df.withColumns({**conformed_features(df, spec), "stored": F.struct(*spec.numeric)})
 
 
+def as_stored(checked: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
+    """Give rows from ``conform_checked`` their stored numbers back."""
+    return checked.withColumns({name: F.expr(f"stored.{quoted(name)}") for name in spec.numeric}).drop("stored")
+
+
 def violation_sql(name: str, spec: TableSpec) -> str:
     """SQL over ``conform_checked``: the category is missing, or a value was given that is no number."""
     missing = f"{quoted(name)} IS NULL"
@@ -110,21 +115,16 @@ def coerce(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     return conform_checked(df, spec).select(spec.key, *spec.model_features, violations.alias("bad_columns"))
 
 
-def _usable_sql(name: str, spec: TableSpec) -> str:
-    present = f"{quoted(name)} IS NOT NULL"
-    return f"{present} AND {finite_sql(quoted(name))}" if name in spec.numeric else present
-
-
 def is_complete(spec: TableSpec = SUBSCRIBERS) -> Column:
-    """Whether a filled row has no null, NaN or infinite feature."""
-    return F.expr(" AND ".join(_usable_sql(name, spec) for name in spec.model_features))
+    """Whether a conformed row has every feature."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in spec.model_features))
 
 
-def screen_complete(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
-    """The complete rows of a filled table, and the others with their ``bad_columns``."""
+def screen_complete(conformed: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
+    """The complete rows of a conformed table, and the others with their ``bad_columns``."""
     complete = is_complete(spec)
-    offenders = _names_where({name: f"NOT ({_usable_sql(name, spec)})" for name in spec.model_features})
-    return Screened(df.where(complete), df.where(~complete).withColumn("bad_columns", offenders))
+    offenders = _names_where({name: f"{quoted(name)} IS NULL" for name in spec.model_features})
+    return Screened(conformed.where(complete), conformed.where(~complete).withColumn("bad_columns", offenders))
 
 
 def _names_where(conditions: dict[str, str]) -> Column:

@@ -45,7 +45,8 @@ class CategoryLookup:
         if rows is not None:
             return cls.of_rows(dtype, rows)
         table = checkpointed(table)
-        large = sorted(name for name, size in table.groupBy("feature").count().collect() if size > INLINE_LIMIT)
+        sizes = dict(table.groupBy("feature").count().collect())
+        large = sorted(name for name, size in sizes.items() if size > INLINE_LIMIT)
         small = cls.of_rows(dtype, table.where(~F.col("feature").isin(large)).collect())
         return replace(small, joined=tuple(large), table=table)
 

@@ -100,12 +100,16 @@ def batch_summary(
         return Folder.for_job(spark, out_dir, "batch_summary").write_all(tables)["batches"]
 
 
-def _active_customers(spark: SparkSession, data_dir: str, model: ModelBundle) -> cleaning.Screened:
-    """The decisions on complete customers who have not left, and the incomplete ones."""
+def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only: bool = False) -> cleaning.Screened:
+    """The decisions on complete customers who have not left, and the incomplete ones.
+
+    The struct ``stored`` holds the numeric features as they were before they were conformed.
+    """
     spec = model.settings.spec
-    active = cleaning.with_status(read_table(spark, data_dir, "subscribers", spec), spec, spec.stayed, spec.joined)
-    complete, incomplete = cleaning.screen_complete(cleaning.conform(active, spec), spec)
-    return cleaning.Screened(model.decide(complete), incomplete)
+    statuses = [spec.joined] if new_only else [spec.stayed, spec.joined]
+    active = cleaning.with_status(read_table(spark, data_dir, "subscribers", spec), spec, *statuses)
+    complete, incomplete = cleaning.screen_complete(cleaning.conform_checked(active, spec), spec)
+    return cleaning.Screened(model.decide(complete), cleaning.as_stored(incomplete, spec))
 
 
 def calibrated_scoring(
@@ -118,7 +122,7 @@ def calibrated_scoring(
 ) -> DataFrame:
     """Score all active customers with the calibrated model; replaces ``scores`` and ``quarantine``."""
     model = serving_model(spark, data_dir, model_dir, settings, calibrated=True)
-    decided, incomplete = _active_customers(spark, data_dir, model)
+    decided, incomplete = _customers(spark, data_dir, model)
     tables = {"scores": as_reported(decided, model.settings.spec.key), "quarantine": incomplete}
     return Folder.for_job(spark, out_dir, "calibrated_scoring").write_all(tables)["scores"]
 
@@ -128,7 +132,7 @@ def rule_disagreement(
 ) -> DataFrame:
     """List the active customers for whom the model changes the contract rule's decision."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    changed = _active_customers(spark, data_dir, model).accepted.where(targeting.disagrees_with_rule())
+    changed = _customers(spark, data_dir, model).accepted.where(targeting.disagrees_with_rule())
     probability = reported(PROBABILITY).alias(PROBABILITY)
     return changed.select(model.settings.spec.key, "contract", probability, "will_churn", "rule_baseline_would_flag")
 
@@ -143,7 +147,7 @@ def budget_target_list(
 ) -> DataFrame:
     """Rank the riskiest ``share`` of active customers, for a team whose budget sets its reach."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    return targeting.within_budget(_active_customers(spark, data_dir, model).accepted, model.settings.spec.key, share)
+    return targeting.within_budget(_customers(spark, data_dir, model).accepted, model.settings.spec.key, share)
 
 
 def revenue_at_risk(
@@ -151,15 +155,7 @@ def revenue_at_risk(
 ) -> DataFrame:
     """Estimate the monthly revenue that churn puts at risk, by state and contract."""
     model = serving_model(spark, data_dir, model_dir, settings)
-    return targeting.revenue_at_risk(_active_customers(spark, data_dir, model).accepted, ["state", "contract"])
-
-
-def _new_customers(spark: SparkSession, data_dir: str, model: ModelBundle) -> cleaning.Screened:
-    """The decisions on complete new customers, who keep their stored types, and the incomplete ones."""
-    spec = model.settings.spec
-    new = cleaning.scoring_cohort(read_table(spark, data_dir, "subscribers", spec), spec, keep_outcome=True)
-    complete, incomplete = cleaning.screen_complete(new, spec)
-    return cleaning.Screened(model.decide(complete), incomplete)
+    return targeting.revenue_at_risk(_customers(spark, data_dir, model).accepted, ["state", "contract"])
 
 
 def target_list(
@@ -175,10 +171,10 @@ def target_list(
     Replaces the CSV export ``target_list`` and the table ``quarantine``.
     """
     model = serving_model(spark, data_dir, model_dir, settings)
-    decided, incomplete = _new_customers(spark, data_dir, model)
-    leaving = decided.where(likelier_to_churn(PROBABILITY)).select(
-        *model.settings.spec.columns, F.lit(1).alias("customer_status_predicted")
-    )
+    decided, incomplete = _customers(spark, data_dir, model, new_only=True)
+    spec = model.settings.spec
+    originals = cleaning.fill_nulls(cleaning.as_stored(decided.where(likelier_to_churn(PROBABILITY)), spec), spec)
+    leaving = originals.select(*spec.columns, F.lit(1).alias("customer_status_predicted"))
     Folder.for_job(spark, out_dir, "target_list").write_all({"quarantine": incomplete}, csv={"target_list": leaving})
     return leaving
 
@@ -191,7 +187,8 @@ def joined_outcome_review(
     spec = model.settings.spec
     statuses = read_table(spark, data_dir, "subscriber_updates", spec).select(spec.key, spec.status, *VERSION_ORDER)
     outcomes = cleaning.labelled(latest(statuses, [spec.key], VERSION_ORDER), spec)
-    return targeting.outcome_review(_new_customers(spark, data_dir, model).accepted, outcomes, spec.key, settings.costs)
+    decided = _customers(spark, data_dir, model, new_only=True).accepted
+    return targeting.outcome_review(decided, outcomes, spec.key, settings.costs)
 
 
 def what_if_scoring(

@@ -1,16 +1,14 @@
-"""Jobs that fit classifiers. All preprocessing is learned from training rows alone."""
+"""Jobs that fit classifiers. A fit depends on the rows and the seed, not on how the rows are stored."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataQualityError
-from holdfast.functions.expressions import constant_rows
 from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models import candidates as presets
 from holdfast.models.bundle import ModelBundle
@@ -18,6 +16,7 @@ from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import Candidate, TrainingSet
 from holdfast.models.classifiers import PROBABILITY, CalibratedClassifier, Member, importances
 from holdfast.models.registry import publish
+from holdfast.models.reports import read_headline
 from holdfast.models.selection import cheapest_threshold, holdout_frame, train
 from holdfast.operators import cleaning, scores
 from holdfast.operators.cleaning import SCORING, TRAINING
@@ -29,6 +28,7 @@ from holdfast.session import spread, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.deliveries import PART_FILE_MIN_ROWS, delivered_lines
 from holdfast.sources.folder import Folder
+from holdfast.sources.progress import digest, run_once
 from holdfast.sources.tables import read_table
 from holdfast.warehouse import Warehouse
 
@@ -263,40 +263,15 @@ def load_and_train(
     """
     out = Folder.for_job(spark, out_dir, "load_and_train")
     lines = delivered_lines(spark, data_dir, csv_path)
-    content = tuple(lines.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name", "line_no", "raw_line"))).first())
     warehouse = Warehouse(out / "warehouse", settings.spec)
-    loaded = _digest(content, min_rows, settings.spec)
-    _once(out, "load", loaded, lambda: warehouse.build(lines, min_rows))
-
-    trained = _digest(loaded, settings, list(candidates))
+    load_inputs = digest(lines, min_rows, settings.spec)
+    training_inputs = digest(load_inputs, settings, *candidates)
 
     def run_training() -> None:
         rows = holdout_frame(warehouse.customers(), out, settings)
-        train(rows, candidates, settings, out, trials=out / "trials" / trained)
-
-    _once(out, "train", trained, run_training)
-    counts = warehouse.folder.read_json("row_counts").select(F.struct("*")).scalar()
-    return (
-        out.read_json("reports/summary")
-        .withColumn("counts", counts)
-        .select("counts.n_staging", F.col("n_rows").alias("n_modelled"), "churn_rate", "best_model", "test_scores.*")
-    )
-
-
-def _digest(*inputs: object) -> str:
-    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
-
-
-def _once(out: Folder, stage: str, digest: str, run: Callable[[], object]) -> None:
-    """Run a stage unless its results in ``out`` were completed from inputs with this ``digest``."""
-    marker = f"progress/{stage}"
-
-    def record(finished: str | None) -> None:
-        out.write_json(marker, constant_rows(out.spark, [(finished,)], finished="string"))
+        train(rows, candidates, settings, out, trials=out / "trials" / training_inputs)
 
-    if out.has(marker):
-        if out.read_json(marker, "finished string").first().finished == digest:
-            return
-        record(None)
-    run()
-    record(digest)
+    run_once(out, "load", load_inputs, lambda: warehouse.build(lines, min_rows))
+    run_once(out, "train", training_inputs, run_training)
+    n_staging = warehouse.row_counts().select("n_staging").scalar()
+    return read_headline(out / "reports").select(n_staging.alias("n_staging"), "*")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.session import shared_folder, together
@@ -22,6 +22,11 @@ CSV_DIALECT = {
 }
 
 
+def _writer(df: DataFrame) -> DataFrameWriter:
+    """Ask for the ``_SUCCESS`` marker, by which a finished result is known, even where it is off by default."""
+    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 @dataclass(frozen=True)
 class Folder:
     """Named results under one path.
@@ -46,15 +51,15 @@ class Folder:
         return f"{self.path}/{name}"
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(self.path_of(name), mode="overwrite")
+        _writer(df).parquet(self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.csv(self.path_of(name), mode="overwrite", **CSV_DIALECT)
+        _writer(df).csv(self.path_of(name), **CSV_DIALECT)
         return self.read_csv(name, df.schema)
 
     def write_json(self, name: str, df: DataFrame) -> DataFrame:
-        df.write.json(self.path_of(name), mode="overwrite", ignoreNullFields=False)
+        _writer(df).json(self.path_of(name), ignoreNullFields=False)
         return self.read_json(name, df.schema)
 
     def write_all(

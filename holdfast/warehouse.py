@@ -73,6 +73,9 @@ class Warehouse:
     def production(self) -> DataFrame:
         return self.folder.read_table("production")
 
+    def row_counts(self) -> DataFrame:
+        return self.folder.read_json("row_counts", "n_staging bigint, n_labelled bigint, n_scoring bigint")
+
     def customers(self) -> DataFrame:
         """Production with each customer once, as the last file by name delivered them.
 

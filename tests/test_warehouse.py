@@ -76,7 +76,7 @@ def test_a_new_session_can_query_the_views(spark, warehouse, tmp_path):
             FROM ({profiling_sql.PROFILE_DISTRIBUTIONS}) WHERE column_name = 'internet_type'""",
     }.items():
         assert_same_rows(session.table(f"warehouse_{view}").drop("file_name"), run_sql(statement, staged))
-    counts = warehouse.folder.read_json("row_counts").first()
+    counts = warehouse.row_counts().first()
     sizes = [session.table(f"warehouse_{name}").count() for name in ("staging", "labelled_cohort", "scoring_cohort")]
     assert [counts.n_staging, counts.n_labelled, counts.n_scoring] == sizes
 
