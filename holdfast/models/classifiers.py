@@ -142,10 +142,8 @@ class TreeClassifier:
         return {name: float(block.sum()) for name, block in zip(widths, blocks, strict=True)}
 
     def save(self, folder: Folder) -> None:
-        scaler, spark = self.encoder.scaler, folder.spark
-        layout = constant_rows(
-            spark, [(json.dumps(asdict(scaler)), self.encoder.ordinal)], scaler="string", ordinal="boolean"
-        )
+        spark, row = folder.spark, (json.dumps(asdict(self.encoder.scaler)), self.encoder.ordinal)
+        layout = constant_rows(spark, [row], scaler="string", ordinal="array<string>")
         together(
             spark,
             lambda: folder.write_all({"encoder": layout, "codes": self.encoder.vocabulary.codes.entries(spark)}),
@@ -156,7 +154,7 @@ class TreeClassifier:
     def load(cls, folder: Folder, spec: TableSpec) -> TreeClassifier:
         layout = folder.read_table("encoder").first()
         vocabulary = Vocabulary.of(spec.categorical, CategoryLookup.of_table(folder.read_table("codes")))
-        encoder = Encoder(Scaler(**json.loads(layout.scaler)), vocabulary, layout.ordinal)
+        encoder = Encoder(Scaler(**json.loads(layout.scaler)), vocabulary, tuple(layout.ordinal))
         return cls(encoder, PipelineModel.load(folder.path_of("trees")).stages[0])
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -20,6 +20,11 @@ from holdfast.spec import SUBSCRIBERS, TableSpec
 # Up to this many slots a dense vector is cheaper to build than a sparse one is to store.
 DENSE_LIMIT = 128
 
+# MLlib's trees keep every slot of every row, zeros included, so they cannot afford more for one feature.
+TREE_INDICATOR_LIMIT = 256
+
+_CODE = "_code_"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -98,9 +103,9 @@ class Vocabulary:
 
     def unseen_values(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row with ``keep, feature, category`` for every value that has no code."""
-        cells = ", ".join(f"{sql_literal(name)}, {quoted(name)}, {quoted('_code_' + name)}" for name in self.sizes)
+        cells = ", ".join(f"{sql_literal(name)}, {quoted(name)}, {quoted(_CODE + name)}" for name in self.sizes)
         return (
-            self.with_codes(self._where(df, f"NOT {self._all_known_sql}"), "_code_")
+            self.with_codes(self._where(df, f"NOT {self._all_known_sql}"), _CODE)
             .select(*keep, F.expr(f"stack({len(self.sizes)}, {cells}) AS (feature, category, _code)"))
             .where("_code IS NULL")
             .drop("_code")
@@ -123,13 +128,13 @@ class Vocabulary:
 class Encoder:
     """The model matrix: scaled numbers first, then one indicator for every category, none dropped.
 
-    With ``ordinal`` each categorical feature takes a single slot that holds its code, or -1 for an
-    unseen value. That suits trees only.
+    In vectors, a feature that is listed in ``ordinal`` takes a single slot instead, which holds its
+    code, or -1 for an unseen value. That suits trees only.
     """
 
     scaler: Scaler
     vocabulary: Vocabulary
-    ordinal: bool = False
+    ordinal: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, train: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Encoder:
@@ -142,12 +147,18 @@ class Encoder:
     def fit_ordinal(cls, train: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Encoder:
         """Codes for the categories, and the numbers as they are."""
         unscaled = Scaler(dict.fromkeys(spec.numeric, 0.0), dict.fromkeys(spec.numeric, 1.0), n_rows=0)
-        return cls(unscaled, Vocabulary.fit(train, spec.categorical), ordinal=True)
+        return cls(unscaled, Vocabulary.fit(train, spec.categorical), ordinal=spec.categorical)
+
+    def for_trees(self) -> Encoder:
+        """The same encoder, with codes for the features that have too many categories for indicators."""
+        sizes = self.vocabulary.sizes
+        coded = (name for name in sizes if name in self.ordinal or sizes[name] > TREE_INDICATOR_LIMIT)
+        return replace(self, ordinal=tuple(coded))
 
     @property
     def widths(self) -> dict[str, int]:
         """The number of slots of each feature, in slot order."""
-        categories = {name: 1 if self.ordinal else size for name, size in self.vocabulary.sizes.items()}
+        categories = {name: 1 if name in self.ordinal else size for name, size in self.vocabulary.sizes.items()}
         return dict.fromkeys(self.scaler.features, 1) | categories
 
     def slots(self, spark: SparkSession) -> DataFrame:
@@ -189,30 +200,37 @@ class Encoder:
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Add each row of the matrix as the MLlib vector ``features``."""
-        if not self.ordinal and sum(self.widths.values()) > DENSE_LIMIT:
-            return self._with_sparse_vectors(df)
-        codes = {name: f"_code_{name}" for name in self.vocabulary.features}
-        cells = [self.scaler.scaled_sql(name) for name in self.scaler.features]
-        for name, size in self.vocabulary.sizes.items():
-            code = quoted(codes[name])
-            cells += [f"coalesce({code}, -1D)"] if self.ordinal else [f"double({code} <=> {k})" for k in range(size)]
+        coded = self.vocabulary.with_codes(df, _CODE)
+        build = self._with_sparse_vectors if sum(self.widths.values()) > DENSE_LIMIT else self._with_dense_vectors
+        return build(coded).select(*df.columns, "features")
+
+    def _single_slots(self) -> dict[str, str]:
+        """SQL for the features that take one slot each."""
+        numbers = {name: self.scaler.scaled_sql(name) for name in self.scaler.features}
+        return numbers | {name: f"coalesce({quoted(_CODE + name)}, -1D)" for name in self.ordinal}
+
+    def _with_dense_vectors(self, coded: DataFrame) -> DataFrame:
+        singles, cells = self._single_slots(), []
+        for name, width in self.widths.items():
+            indicators = (f"double({quoted(_CODE + name)} <=> {code})" for code in range(width))
+            cells += [singles[name]] if name in singles else indicators
         vector = array_to_vector(F.expr(unfused(f"array({', '.join(cells)})")))
-        sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(cells)}})
-        return self.vocabulary.with_codes(df, "_code_").select(*df.columns, sized)
+        return coded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(cells)}}))
 
-    def _with_sparse_vectors(self, df: DataFrame) -> DataFrame:
-        sizes = self.vocabulary.sizes
+    def _with_sparse_vectors(self, coded: DataFrame) -> DataFrame:
+        singles = self._single_slots()
+        sizes = {name: width for name, width in self.widths.items() if name not in singles}
         # An unseen value takes one further code, whose indicator is dropped. The sizes in the metadata
         # spare the encoder a pass over the rows, which also lets it work on a stream.
-        levels = {
-            f"_level_{name}": (F.coalesce(f"_code_{name}", F.lit(size)), {"type": "nominal", "num_vals": size + 1})
+        levels = (
+            F.coalesce(_CODE + name, F.lit(size)).alias(
+                f"_level_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            )
             for name, size in sizes.items()
-        }
-        numbers = {f"_scaled_{name}": F.expr(self.scaler.scaled_sql(name)) for name in self.scaler.features}
-        prepared = self.vocabulary.with_codes(df.withColumns(numbers), "_code_").select(
-            "*", *(level.alias(name, metadata={"ml_attr": kind}) for name, (level, kind) in levels.items())
         )
-        blocks = [f"_block_{name}" for name in sizes]
-        one_hot = OneHotEncoder(inputCols=list(levels), outputCols=blocks, dropLast=True).fit(prepared)
-        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
-        return assembler.transform(one_hot.transform(prepared)).select(*df.columns, "features")
+        rows = coded.select("*", *levels, *(F.expr(sql).alias(f"_slots_{name}") for name, sql in singles.items()))
+        one_hot = OneHotEncoder(
+            inputCols=[f"_level_{name}" for name in sizes], outputCols=[f"_slots_{name}" for name in sizes]
+        )
+        assembler = VectorAssembler(inputCols=[f"_slots_{name}" for name in self.widths], outputCol="features")
+        return assembler.transform(one_hot.fit(rows).transform(rows))

@@ -90,10 +90,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
 
     Numeric features are standardised, so their coefficients compare. Without both labels there are none.
     """
-    spec = settings.spec
+    spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
     frame = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
-    data = TrainingSet.of(frame, spec)
-    terms = presets.LOGISTIC_REGRESSION.fit(data, settings.split.seed).terms(spark)
+    data = TrainingSet.of(frame, spec.key, candidate.adapt(Encoder.fit(frame, spec)))
+    terms = candidate.fit(data, settings.split.seed).terms(spark)
     return terms.selectExpr("feature", "category", "weight AS coefficient").where(F.lit(len(data.counts) == 2))
 
 
@@ -167,7 +167,7 @@ def _coded_forest(known: DataFrame, settings: Settings) -> tuple[DataFrame, Enco
         lambda: with_holdout(known, spec.key, split),
         lambda: Encoder.fit_ordinal(known, spec),
     )
-    data = TrainingSet.of(rows.where("NOT is_test"), spec, encoder)
+    data = TrainingSet.of(rows.where("NOT is_test"), spec.key, encoder)
     return rows, encoder, presets.RANDOM_FOREST.fit(data, split.seed)
 
 
