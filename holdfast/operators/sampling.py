@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import Any, NamedTuple
 
@@ -24,7 +24,8 @@ HASH_BITS = 64
 BITS_PER_PASS = 10
 SMALL_CELL = 2048
 
-Positions = Callable[[Mapping[int, int]], Mapping[int, Sequence[int]]]
+# The sorted cells and their row counts, for each stratum and enclosing cell.
+_Census = Mapping[tuple[int, int], Sequence[tuple[Any, int]]]
 
 
 class _Cut(NamedTuple):
@@ -35,6 +36,60 @@ class _Cut(NamedTuple):
     offset: int
     size: int
 
+    def narrowed(self, census: _Census) -> _Cut:
+        offset = self.offset
+        for cell, size in census[self.stratum, self.cell]:
+            if offset < size:
+                return _Cut(self.stratum, cell, offset, size)
+            offset -= size
+        raise RuntimeError("the table changed while it was being split")
+
+
+class _RandomOrder:
+    """The rows of each stratum in the order of their hash. A cell is all rows that share its leading bits."""
+
+    def __init__(self, df: DataFrame, key: str, stratum: Column, seed: int) -> None:
+        self._rows, self._stratum = df, stratum
+        self._draw = F.xxhash64(F.lit(seed), key)
+        self._place = F.struct(self._draw.alias("draw"), F.col(key).alias("key"))
+        self._coarsest = self._census(df, F.lit(0), self._cell(BITS_PER_PASS))
+        self.sizes = {value: sum(size for _, size in cells) for (value, _), cells in self._coarsest.items()}
+
+    def positions_reached(self, positions: Iterable[tuple[int, int]]) -> Column:
+        """How many of the pairs of stratum and position, counted from 0, a row stands at or behind."""
+        cuts = [_Cut(value, 0, at, self.sizes[value]) for value, at in positions if at < self.sizes[value]]
+        reached = F.lit(0)
+        for cut in self._pinned(cuts) if cuts else ():
+            place = F.struct(F.lit(cut.cell.draw).alias("draw"), F.lit(cut.cell.key).alias("key"))
+            reached += ((self._stratum == cut.stratum) & (self._place >= place)).cast("int")
+        return reached
+
+    def _pinned(self, cuts: list[_Cut]) -> list[_Cut]:
+        """Narrow the cuts until their cells are small, and then to the one key that stands there."""
+        cuts, bits = [cut.narrowed(self._coarsest) for cut in cuts], BITS_PER_PASS
+        while any(cut.size > SMALL_CELL for cut in cuts) and bits + BITS_PER_PASS <= HASH_BITS:
+            cuts = self._refined(cuts, bits, self._cell(bits + BITS_PER_PASS))
+            bits += BITS_PER_PASS
+        return self._refined(cuts, bits, self._place)
+
+    def _refined(self, cuts: list[_Cut], bits: int, finer: Column) -> list[_Cut]:
+        enclosing, searched = self._cell(bits), F.lit(False)
+        for cut in cuts:
+            searched |= (self._stratum == cut.stratum) & (enclosing == cut.cell)
+        census = self._census(self._rows.where(searched), enclosing, finer)
+        return [cut.narrowed(census) for cut in cuts]
+
+    def _cell(self, bits: int) -> Column:
+        return F.shiftright(self._draw, HASH_BITS - bits)
+
+    def _census(self, rows: DataFrame, enclosing: Column, cell: Column) -> _Census:
+        """Collects at most 2 ** BITS_PER_PASS counts, or SMALL_CELL keys, for each enclosing cell."""
+        counts = rows.groupBy(self._stratum.alias("stratum"), enclosing.alias("enclosing"), cell.alias("cell")).count()
+        census = defaultdict(list)
+        for row in sorted(counts.collect()):
+            census[row.stratum, row.enclosing].append((row.cell, row["count"]))
+        return census
+
 
 def share_of(n_rows: int, share: float) -> int:
     """``share`` of ``n_rows``, rounded up; exact where ``0.1 * 30`` in doubles would not be."""
@@ -54,21 +109,16 @@ def holdout_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
 
 def with_holdout(df: DataFrame, key: str, split: Split) -> DataFrame:
     """Add ``is_test``, true for ``split.test_share`` of the rows, and of each ``label`` if stratified."""
-
-    def positions(sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        return {stratum: [quota] for stratum, quota in holdout_quotas(sizes, split.test_share).items()}
-
-    stratum = F.col("label") if split.stratify else F.lit(0)
-    return df.withColumn("is_test", _cuts_passed(df, key, stratum, split.seed, positions) == 0)
+    order = _RandomOrder(df, key, F.col("label") if split.stratify else F.lit(0), split.seed)
+    first_training_rows = holdout_quotas(order.sizes, split.test_share).items()
+    return df.withColumn("is_test", order.positions_reached(first_training_rows) == 0)
 
 
 def with_folds(df: DataFrame, key: str, split: Split) -> DataFrame:
     """Add ``fold``, from 1. Within each ``label`` the folds differ in size by at most one row."""
-
-    def positions(sizes: Mapping[int, int]) -> dict[int, list[int]]:
-        return {label: [size * k // split.folds for k in range(1, split.folds)] for label, size in sizes.items()}
-
-    return df.withColumn("fold", _cuts_passed(df, key, F.col("label"), split.seed, positions) + 1)
+    order = _RandomOrder(df, key, F.col("label"), split.seed)
+    starts = [(label, size * k // split.folds) for label, size in order.sizes.items() for k in range(1, split.folds)]
+    return df.withColumn("fold", order.positions_reached(starts) + 1)
 
 
 def label_counts(df: DataFrame) -> dict[int, int]:
@@ -79,52 +129,3 @@ def balanced_weight(counts: Mapping[int, int]) -> Column:
     """The row weight that gives each label half of the total, given ``label_counts``."""
     stayer, churner = (sum(counts.values()) / (2 * counts.get(label, 1)) for label in (0, 1))
     return F.when(F.col("label") == 1, churner).otherwise(stayer)
-
-
-def _cuts_passed(df: DataFrame, key: str, stratum: Column, seed: int, positions: Positions) -> Column:
-    """How many of its stratum's ``positions``, counted from 0, a row stands at or behind."""
-    draw = F.xxhash64(F.lit(seed), key)
-    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-
-    def census(rows: DataFrame, parent: Column, cell: Column) -> dict[tuple[int, int], list[tuple[Any, int]]]:
-        cells = defaultdict(list)
-        counts = rows.groupBy(stratum.alias("stratum"), parent.alias("parent"), cell.alias("cell")).count()
-        for row in sorted(counts.collect()):
-            cells[row.stratum, row.parent].append((row.cell, row["count"]))
-        return cells
-
-    shift = HASH_BITS - BITS_PER_PASS
-    cells = census(df, F.lit(0), F.shiftright(draw, shift))
-    sizes = {value: sum(size for _, size in found) for (value, _), found in cells.items()}
-    cuts = [
-        _narrowed(_Cut(value, 0, position, sizes[value]), cells)
-        for value, wanted in positions(sizes).items()
-        for position in wanted
-        if position < sizes[value]
-    ]
-    # A pass returns at most 2 ** BITS_PER_PASS counts per cut and stratum, the last one SMALL_CELL keys.
-    found = not cuts
-    while not found:
-        parent = F.shiftright(draw, shift)
-        shift -= BITS_PER_PASS
-        found = shift < 0 or all(cut.size <= SMALL_CELL for cut in cuts)
-        searched = F.lit(False)
-        for value in sizes:
-            searched |= (stratum == value) & parent.isin([cut.cell for cut in cuts if cut.stratum == value])
-        cells = census(df.where(searched), parent, place if found else F.shiftright(draw, shift))
-        cuts = [_narrowed(cut, cells) for cut in cuts]
-
-    passed = F.lit(0)
-    for cut in cuts:
-        at = F.struct(F.lit(cut.cell.draw).alias("draw"), F.lit(cut.cell.key).alias("key"))
-        passed += ((stratum == cut.stratum) & (place >= at)).cast("int")
-    return passed
-
-
-def _narrowed(cut: _Cut, cells: Mapping[tuple[int, int], Sequence[tuple[Any, int]]]) -> _Cut:
-    offset = cut.offset
-    for cell, size in cells[cut.stratum, cut.cell]:
-        if offset < size:
-            return _Cut(cut.stratum, cell, offset, size)
-        offset -= size
-    raise RuntimeError("the table changed while it was being split")

@@ -1,4 +1,4 @@
-"""Jobs that fit classifiers. A fit depends on the rows and the seed, not on how the rows are stored."""
+"""Jobs that fit classifiers. Up to rounding, a fit depends on the rows and the seed alone."""
 
 from __future__ import annotations
 

@@ -75,9 +75,12 @@ class LiveChurnRates:
                 lambda: self._publish(self._counts(staging), batch_id=-1),
             )
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
+    def relevant(self, updates: DataFrame) -> DataFrame:
+        """The rows and columns that ``apply`` takes. Inside a micro-batch the scan can no longer be pruned."""
+        return screen_updates(updates, self.spec).accepted.select(*self._tracked, *VERSION_ORDER)
+
+    def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Rates are written first and carry the batch id, so a replay never moves a customer twice."""
-        arrivals = screen_updates(updates, self.spec).accepted.select(*self._tracked, *VERSION_ORDER)
         rates = self.rates.read()
         if rates.where(F.col(sinks.BATCH) == batch_id).isEmpty():
             touched = arrivals.select(self.spec.key).distinct()
@@ -114,6 +117,6 @@ def stream_churn_rate(
     folder = Folder.for_job(spark, out_dir, "stream_churn_rate")
     live = LiveChurnRates.at(folder, ["contract"], settings.spec)
     live.start_from(read_table(spark, data_dir, "subscribers", settings.spec))
-    updates = stream_table(spark, data_dir, "subscriber_updates", settings.spec)
+    updates = live.relevant(stream_table(spark, data_dir, "subscriber_updates", settings.spec))
     sinks.finish(sinks.start(updates, live.apply, folder / "checkpoint", every))
     return live.read()
