@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import reported
 from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models.bundle import ModelBundle
-from holdfast.models.classifiers import PROBABILITY
+from holdfast.models.classifiers import PROBABILITY, LinearClassifier
 from holdfast.models.registry import ServedScorecard
 from holdfast.models.serving import answer_requests, as_reported, rejections, serving_model
 from holdfast.operators import cleaning, profiles, requests, targeting
 from holdfast.operators.scores import likelier_to_churn
 from holdfast.operators.versions import latest
-from holdfast.session import cached, spread, together
+from holdfast.session import checkpointed, spread, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
@@ -68,10 +68,9 @@ def score_requests(
     Replaces the tables ``predictions`` and ``quarantine``. A bad request never affects another.
     """
     model = serving_model(spark, data_dir, model_dir, settings)
-    with cached(requests.once_each(answer_requests(spread(_requests(spark, data_dir)), model))) as answers:
-        predictions = as_reported(answers.where("accepted"), "request_id")
-        tables = {"predictions": predictions, "quarantine": rejections(answers)}
-        return Folder.for_job(spark, out_dir, "score_requests").write_all(tables)["predictions"]
+    answers = checkpointed(requests.once_each(answer_requests(spread(_requests(spark, data_dir)), model)))
+    tables = {"predictions": as_reported(answers.where("accepted"), "request_id"), "quarantine": rejections(answers)}
+    return Folder.for_job(spark, out_dir, "score_requests").write_all(tables)["predictions"]
 
 
 def batch_summary(
@@ -89,15 +88,15 @@ def batch_summary(
     model = serving_model(spark, data_dir, model_dir, settings)
     answers = answer_requests(spread(_requests(spark, data_dir).where("batch_id IS NOT NULL")), model)
     narrow = answers.select("batch_id", "request_id", PROBABILITY, "accepted", "will_churn")
-    with cached(requests.once_each(narrow)) as records:
-        batches = records.groupBy("batch_id").agg(
-            F.count_if("accepted").alias("n"),
-            F.count_if(~F.col("accepted")).alias("n_rejected"),
-            F.count_if("will_churn").alias("n_flagged"),
-            F.lit(model.threshold).alias("threshold"),
-        )
-        tables = {"probabilities": records.where("accepted").drop("accepted", "will_churn"), "batches": batches}
-        return Folder.for_job(spark, out_dir, "batch_summary").write_all(tables)["batches"]
+    records = checkpointed(requests.once_each(narrow))
+    batches = records.groupBy("batch_id").agg(
+        F.count_if("accepted").alias("n"),
+        F.count_if(~F.col("accepted")).alias("n_rejected"),
+        F.count_if("will_churn").alias("n_flagged"),
+        F.lit(model.threshold).alias("threshold"),
+    )
+    tables = {"probabilities": records.where("accepted").drop("accepted", "will_churn"), "batches": batches}
+    return Folder.for_job(spark, out_dir, "batch_summary").write_all(tables)["batches"]
 
 
 def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only: bool = False) -> cleaning.Screened:
@@ -109,6 +108,8 @@ def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only:
     statuses = [spec.joined] if new_only else [spec.stayed, spec.joined]
     active = cleaning.with_status(read_table(spark, data_dir, "subscribers", spec), spec, *statuses)
     complete, incomplete = cleaning.screen_complete(cleaning.conform_checked(active, spec), spec)
+    if not isinstance(model.classifier, LinearClassifier):
+        complete = spread(complete, spec.key)
     return cleaning.Screened(model.decide(complete), cleaning.as_stored(incomplete, spec))
 
 
