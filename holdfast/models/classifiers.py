@@ -88,18 +88,25 @@ class LinearClassifier:
         )
         return plain.union(self.weights.entries(spark).selectExpr("feature", "category", "0D", "1D", "value"))
 
-    def _margin_sql(self) -> str:
+    def _terms_sql(self) -> list[tuple[str, str]]:
+        """Pairs of a feature and SQL for something that it adds to the margin."""
         numbers = (
-            f"{sql_literal(weight)} * ({quoted(name)} - {sql_literal(center)}) / {sql_literal(spread)}"
+            (name, f"{sql_literal(weight)} * ({quoted(name)} - {sql_literal(center)}) / {sql_literal(spread)}")
             for name, center, spread, weight in self.numeric
         )
         features = sorted({*self.weights.inline, *self.weights.joined})
-        categories = (f"coalesce({self.weights.value_sql(name)}, 0D)" for name in features)
-        return " + ".join([sql_literal(self.intercept), *numbers, *categories])
+        return [*numbers, *((name, f"coalesce({self.weights.value_sql(name)}, 0D)") for name in features)]
 
     def with_margin(self, df: DataFrame, column: str) -> DataFrame:
         """Add the log odds of churning as ``column``."""
-        return self.weights.with_columns(df, {column: self._margin_sql()})
+        margin = " + ".join([sql_literal(self.intercept), *(sql for _, sql in self._terms_sql())])
+        return self.weights.with_columns(df, {column: margin})
+
+    def with_terms(self, df: DataFrame, features: Sequence[str], column: str) -> DataFrame:
+        """Add as ``column`` an array with each of ``features``' own part of the margin."""
+        terms = self._terms_sql()
+        parts = (" + ".join(sql for name, sql in terms if name == feature) or "0D" for feature in features)
+        return self.weights.with_columns(df, {column: f"array({', '.join(parts)})"})
 
     def predict(self, df: DataFrame, column: str = PROBABILITY) -> DataFrame:
         return self.with_margin(df, column).withColumn(column, logistic(F.col(column)))

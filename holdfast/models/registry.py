@@ -6,7 +6,7 @@ folds that have knots are the members of the calibrated one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -47,6 +47,15 @@ class ServedScorecard:
             raise ModelNotFoundError(f"model_bundles in {data_dir} is empty; publish a model first")
         return cls(data_dir, bundle, terms.where(F.col("bundle_id") == bundle.bundle_id), settings)
 
+    def predecessor(self) -> ServedScorecard | None:
+        """The bundle that was in service before this one, if there was any."""
+        read = partial(_read_model_table, self.terms.sparkSession, self.data_dir)
+        earlier = read("model_bundles").where(F.col("bundle_id") < self.bundle.bundle_id)
+        bundle = earlier.orderBy(F.desc("bundle_id")).first()
+        if bundle is None:
+            return None
+        return replace(self, bundle=bundle, terms=read("model_terms").where(F.col("bundle_id") == bundle.bundle_id))
+
     def known_categories(self) -> DataFrame:
         """``feature, category`` for every value that the plain model has a term for."""
         return self.terms.where(F.col("fold") == PLAIN_FOLD).select("feature", "category")

@@ -8,13 +8,14 @@ from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import constant, constant_rows, quoted, sql_literal, unfused
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
-from holdfast.operators.profiles import category_domains, distinct_categories
-from holdfast.session import collect_if_small, together
+from holdfast.operators.profiles import category_domains, distinct_categories, numbered_categories
+from holdfast.operators.reshape import category_rows
+from holdfast.session import checkpointed, collect_if_small, together
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
 # Up to this many slots a dense vector is cheaper to build than a sparse one is to store.
@@ -26,6 +27,16 @@ TREE_INDICATOR_LIMIT = 256
 _CODE = "_code_"
 
 
+def _moments(features: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows, then the pair of center and spread of each feature."""
+
+    def pair(name: str) -> Column:
+        varied = f"array(avg({name}), stddev_pop({name}))"
+        return F.expr(f"if(min({name}) < max({name}), {varied}, array(coalesce(min({name}), 0D), 1D))")
+
+    return [F.count("*"), *(pair(quoted(name)) for name in features)]
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Each numeric feature's mean and population deviation. A constant feature is divided by 1."""
@@ -36,11 +47,23 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaler:
-        def statistics(name: str) -> str:
-            varied = f"array(avg({name}), stddev_pop({name}))"
-            return f"if(min({name}) < max({name}), {varied}, array(coalesce(min({name}), 0D), 1D))"
+        return cls._of_moments(features, *train.agg(*_moments(features)).first())
+
+    @classmethod
+    def fit_folds(cls, dealt: DataFrame, features: Sequence[str], folds: Sequence[int]) -> list[Scaler]:
+        """For each of ``folds``, the scaler of the rows in any other ``fold``; all from one pass."""
+        omitted = F.explode(F.array_remove(constant(list(folds), "array<int>"), F.col("fold")))
+        groups = dealt.withColumn("_omitted", omitted).groupBy("_omitted").agg(*_moments(features))
+        found = {fold: cls._of_moments(features, *moments) for fold, *moments in groups.collect()}
+        return [found.get(fold, cls.identity(features)) for fold in folds]
+
+    @classmethod
+    def identity(cls, features: Sequence[str]) -> Scaler:
+        """The scaler that has seen no rows and leaves every number as it is."""
+        return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0), n_rows=0)
 
-        n_rows, *found = train.selectExpr("count(*)", *(statistics(quoted(name)) for name in features)).first()
+    @classmethod
+    def _of_moments(cls, features: Sequence[str], n_rows: int, *found: Sequence[float]) -> Scaler:
         center = {name: mean for name, (mean, _) in zip(features, found, strict=True)}
         spread = {name: deviation or 1.0 for name, (_, deviation) in zip(features, found, strict=True)}
         return cls(center, spread, n_rows)
@@ -72,8 +95,33 @@ class Vocabulary:
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Vocabulary:
         seen = collect_if_small(distinct_categories(train, features), INLINE_LIMIT) if features else []
         if seen is None:
-            numbered = category_domains(train, features).selectExpr("feature", "category", "position - 1 AS value")
-            return cls.of(features, CategoryLookup.of_table(numbered))
+            return cls._of_domains(features, category_domains(train, features))
+        return cls._of_rows(features, seen)
+
+    @classmethod
+    def fit_folds(cls, dealt: DataFrame, features: Sequence[str], folds: Sequence[int]) -> list[Vocabulary]:
+        """For each of ``folds``, the vocabulary of the rows in any other ``fold``; all from one pass."""
+        if not features:
+            return [cls._of_rows(features, []) for _ in folds]
+        values = checkpointed(
+            category_rows(dealt, features, keep=["fold"])
+            .where("category IS NOT NULL")
+            .groupBy("feature", "category")
+            .agg(F.expr("if(min(fold) = max(fold), min(fold), NULL) AS only_in"))
+        )
+        seen = collect_if_small(values, INLINE_LIMIT)
+        if seen is None:
+            elsewhere = (values.where(~F.col("only_in").eqNullSafe(fold)) for fold in folds)
+            return [cls._of_domains(features, numbered_categories(known)) for known in elsewhere]
+        return [cls._of_rows(features, [row for row in seen if row.only_in != fold]) for fold in folds]
+
+    @classmethod
+    def _of_domains(cls, features: Sequence[str], domains: DataFrame) -> Vocabulary:
+        codes = domains.selectExpr("feature", "category", "position - 1 AS value")
+        return cls.of(features, CategoryLookup.of_table(codes))
+
+    @classmethod
+    def _of_rows(cls, features: Sequence[str], seen: Sequence[Row]) -> Vocabulary:
         rows = (
             (name, category, code)
             for name in features
@@ -143,11 +191,20 @@ class Encoder:
         )
         return cls(*parts)
 
+    @classmethod
+    def fit_folds(cls, dealt: DataFrame, folds: Sequence[int], spec: TableSpec = SUBSCRIBERS) -> list[Encoder]:
+        """For each of ``folds``, what ``fit`` learns from the rows in any other ``fold``, at the price of one fit."""
+        scalers, vocabularies = together(
+            dealt.sparkSession,
+            lambda: Scaler.fit_folds(dealt, spec.numeric, folds),
+            lambda: Vocabulary.fit_folds(dealt, spec.categorical, folds),
+        )
+        return list(map(cls, scalers, vocabularies))
+
     @classmethod
     def fit_ordinal(cls, train: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Encoder:
         """Codes for the categories, and the numbers as they are."""
-        unscaled = Scaler(dict.fromkeys(spec.numeric, 0.0), dict.fromkeys(spec.numeric, 1.0), n_rows=0)
-        return cls(unscaled, Vocabulary.fit(train, spec.categorical), ordinal=spec.categorical)
+        return cls(Scaler.identity(spec.numeric), Vocabulary.fit(train, spec.categorical), ordinal=spec.categorical)
 
     def for_trees(self) -> Encoder:
         """The same encoder, with codes for the features that have too many categories for indicators."""

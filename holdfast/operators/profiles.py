@@ -147,7 +147,11 @@ def distinct_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def category_domains(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature, category, position``: each feature's values, numbered from 1 in code point order."""
-    values = checkpointed(distinct_categories(df, features))
+    return numbered_categories(checkpointed(distinct_categories(df, features)))
+
+
+def numbered_categories(values: DataFrame) -> DataFrame:
+    """``category_domains`` from the ``distinct_categories``, which are read several times."""
     part = Ranges.of(values, "category").index(F.col("category"))
     numbered = running_totals(values, ["feature"], part, ["category"], {"position": F.lit(1)})
     return numbered.withColumn("position", F.col("position").cast("int"))

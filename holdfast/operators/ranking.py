@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.metrics import flag_counts
+from holdfast.functions.metrics import Contacts, flag_counts
 from holdfast.functions.numbers import ratio
 from holdfast.operators.ordered import Ranges, running_totals
 from holdfast.operators.reshape import join_groups
@@ -118,3 +118,28 @@ def recall_matched_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.max("score").alias("threshold"), F.min("contacted").alias("contacted"), F.min("caught").alias("caught"))
         .withColumn("contacts_saved", F.expr("rule_contacted - contacted"))
     )
+
+
+def budget_gains(scored: DataFrame, by: Sequence[str], n_budgets: int = 10) -> DataFrame:
+    """What contacting the riskiest ``budget_share`` of the rows achieves, for ``n_budgets`` even steps.
+
+    A budget, rounded up, may run out among rows that tie at ``lowest_score``. Those count in proportion,
+    so ``caught`` is what a random choice among them would catch on average. ``lift`` compares it with
+    contacting as many rows blindly.
+    """
+    sizes = broadcast_if_small(scored.groupBy(*by).agg(F.count("*").alias("n"), F.sum("label").alias("churners")))
+    first, last = (F.expr(f"({rows}) * {n_budgets} div n") for rows in ("contacted - n_rows", "contacted"))
+    ends = join_groups(score_ladder(scored, by), sizes, by).where(first < last)
+    budget = F.expr(f"(_step * n + {n_budgets - 1}) div {n_budgets}")
+    caught = F.col("caught") - F.col("n_positive") * ((F.col("contacted") - budget) / F.col("n_rows"))
+    contacts = Contacts(F.col("n"), F.col("churners"), budget, caught)
+    return ends.withColumn("_step", F.explode(F.sequence(first + 1, last))).select(
+        *by,
+        F.expr(f"_step / {n_budgets} AS budget_share"),
+        F.col("score").alias("lowest_score"),
+        budget.alias("contacted"),
+        caught.alias("caught"),
+        contacts.precision.alias("precision"),
+        contacts.recall.alias("recall"),
+        (contacts.recall / contacts.flagged_share).alias("lift"),
+    )

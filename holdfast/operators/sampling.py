@@ -121,6 +121,16 @@ def with_folds(df: DataFrame, key: str, split: Split) -> DataFrame:
     return df.withColumn("fold", order.positions_reached(starts) + 1)
 
 
+def hashed_fold(key: str, split: Split) -> Column:
+    """A fold, from 1, that follows from the key alone, so that a customer keeps it in every table.
+
+    It needs no pass over the rows, but the folds are only about equally large. The hash is MD5, which
+    any other tool can repeat.
+    """
+    digest = F.md5(F.concat_ws(":", F.lit(str(split.seed)), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % split.folds + 1
+
+
 def label_counts(df: DataFrame) -> dict[int, int]:
     return dict(df.groupBy("label").count().collect())
 

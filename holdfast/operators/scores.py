@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
@@ -42,6 +42,24 @@ def brier_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def score_band(n_bands: int) -> Column:
+    """The highest k below ``n_bands`` with ``score >= k / n_bands``."""
+    # 0.29 * 100 is just under 29 in doubles, so the nearest k is tested rather than trusted.
+    nearest = f"int(score * {n_bands} + 0.5)"
+    return F.expr(f"least({nearest} - int(score < {nearest} / {n_bands}), {n_bands - 1})")
+
+
+def calibration_curve(scored: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """The claimed and the observed churn rate in each occupied band of scores, which starts at ``score_from``.
+
+    ``calibration_error`` is the group's mean distance between the two, each band counting by its rows.
+    """
+    bands = brier_scores(scored.withColumn("score_from", score_band(n_bands) / n_bands), [*by, "score_from"])
+    group = Window.partitionBy(*by)
+    error = F.expr("sum(n_rows * abs(mean_score - churn_rate))").over(group) / F.sum("n_rows").over(group)
+    return bands.drop("brier").withColumn("calibration_error", error)
+
+
 def likelier_to_churn(probability: str) -> Column:
     """The likelier of the two classes; at exactly even odds the customer is expected to stay."""
     return F.col(probability) > 0.5

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import SettingsError
 from holdfast.functions.expressions import constant
 from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.operators.ordered import first_ranked
@@ -26,13 +27,45 @@ def disagrees_with_rule() -> Column:
 def within_budget(decided: DataFrame, key: str, share: float) -> DataFrame:
     """The riskiest ``share`` of the customers, rounded up, with their ``contact_rank``; ties by key."""
     if not 0 <= share <= 1:
-        raise ValueError(f"the budget is a share between 0 and 1, not {share}")
+        raise SettingsError(f"the budget is a share between 0 and 1, not {share}")
     risks = checkpointed(decided.select(key, "churn_probability"))
     n_rows = risks.count()
     urgency = F.struct((-F.col("churn_probability")).alias("safety"), key)
     return first_ranked(risks, urgency, share_of(n_rows, share), "contact_rank", n_rows)
 
 
+def worth_an_offer(decided: DataFrame, key: str, value_saved: Column, offer_cost: float) -> DataFrame:
+    """The customers for whom an offer is expected to pay, if one made to a churner saves ``value_saved``.
+
+    One threshold for all assumes that every customer is worth the same. Here each has a ``break_even``
+    probability of their own; ``will_churn`` shows what the shared threshold would have decided.
+    """
+    if not offer_cost > 0:
+        raise SettingsError(f"an offer must cost more than nothing, not {offer_cost}")
+    gain = F.col("churn_probability") * value_saved - offer_cost
+    return decided.where(gain > 0).select(
+        key,
+        "churn_probability",
+        (offer_cost / value_saved).alias("break_even"),
+        gain.alias("expected_gain"),
+        "will_churn",
+    )
+
+
+def decision_changes(decided: DataFrame, by: Sequence[str], earlier: str, earlier_threshold: float) -> DataFrame:
+    """For each group, how the decisions differ from those of a model whose probability is in ``earlier``."""
+    before, now = F.col(earlier) >= earlier_threshold, F.col("will_churn")
+    shift = F.col("churn_probability") - F.col(earlier)
+    return decided.groupBy(*by).agg(
+        F.count("*").alias("customers"),
+        F.count_if(before & now).alias("still_flagged"),
+        F.count_if(~before & now).alias("newly_flagged"),
+        F.count_if(before & ~now).alias("no_longer_flagged"),
+        F.avg(shift).alias("mean_shift"),
+        F.max(F.abs(shift)).alias("largest_shift"),
+    )
+
+
 def revenue_at_risk(decided: DataFrame, by: Sequence[str], charge: str = "monthly_charge") -> DataFrame:
     """Monthly revenue for each group: in all, of flagged customers, and weighted by their risk."""
     return decided.groupBy(*by).agg(

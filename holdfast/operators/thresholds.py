@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.functions.numbers import percent
 from holdfast.operators.reshape import join_groups
+from holdfast.operators.scores import score_band
+from holdfast.session import checkpointed
 from holdfast.settings import Costs
 
 STEPS = 100
@@ -26,15 +28,16 @@ DEFAULT_STEP = 50
 COST_RATIOS = (2, 4, 6, 8, 10, 15, 20)
 STABLE_DEVIATION = 0.15
 
+# A saving of this many standard errors arises by chance in one case out of forty.
+CONVINCING_ERRORS = 1.96
+
 _COUNTS = ("n_rows", "n_positive", "rule_contacted", "rule_caught")
 
 
 def step_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows, churners and the rule's decisions at each ``step``, the highest k with score >= k / 100."""
-    # 0.29 * 100 is just under 29 in doubles, so the nearest step is tested rather than trusted.
-    nearest = f"int(score * {STEPS} + 0.5)"
-    step = F.expr(f"least({nearest} - int(score < {nearest} / {STEPS}), {STEPS - 1})")
-    return scored.groupBy(*by, step.alias("step")).agg(*class_sizes(), *flag_counts(F.col("rule_flag"), "rule_"))
+    step = score_band(STEPS).alias("step")
+    return scored.groupBy(*by, step).agg(*class_sizes(), *flag_counts(F.col("rule_flag"), "rule_"))
 
 
 def _sweep(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -187,3 +190,49 @@ def threshold_transfer(scored: DataFrame, by: Sequence[str], period: str, costs:
             F.max(Contacts.of("rule_").cost(costs)).alias("rule_cost"),
         )
     )
+
+
+def cross_validated_saving(scored: DataFrame, by: Sequence[str], fold: str, costs: Costs) -> DataFrame:
+    """What the model saves against the rule when no row has a say in the threshold that it is judged by.
+
+    Each ``fold`` is flagged at the threshold that is cheapest for all the others, which costs
+    ``held_out_cost``; ``tuned_cost`` is the optimistic cost at the best threshold of all rows. Model and
+    rule are compared row by row, so only rows on which they disagree add to the ``standard_error``.
+    """
+    counts = checkpointed(step_counts(scored, [*by, fold]))
+    names = ("n_rows", "n_positive", "contacted", "caught")
+    totals = [F.sum(name).over(Window.partitionBy(*by, "step")) for name in names]
+    others = Contacts(*(total - F.col(name) for total, name in zip(totals, names, strict=True)))
+    chosen = (
+        _sweep(counts, [*by, fold])
+        .withColumns({"others_cost": others.cost(costs), "pooled_cost": Contacts(*totals).cost(costs)})
+        .groupBy(*by, fold)
+        .agg(F.min_by("step", F.struct("others_cost", "step")).alias("chosen"), F.min("pooled_cost").alias("tuned"))
+    )
+
+    def split_sum(flagged: str, unflagged: str = "0") -> Column:
+        return F.expr(f"sum(if(step >= chosen, {flagged}, {unflagged}))")
+
+    decisions = join_groups(counts, chosen, [*by, fold]).groupBy(*by)
+    tallies = decisions.agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        split_sum("n_rows").alias("contacted"),
+        split_sum("n_positive").alias("caught"),
+        split_sum("n_rows - rule_contacted", "rule_contacted").alias("disputed"),
+        split_sum("n_positive - rule_caught", "rule_caught").alias("disputed_churners"),
+        F.max("tuned").alias("tuned_cost"),
+    )
+    n, cost, rule_cost = F.col("n_rows"), Contacts.of().cost(costs), Contacts.of("rule_").cost(costs)
+    saving, churners = rule_cost - cost, F.col("disputed_churners")
+    squares = (F.col("disputed") - churners) * costs.contact**2 + churners * (costs.miss - costs.contact) ** 2
+    error = F.sqrt(F.greatest(squares - saving * saving / n, F.lit(0.0)) * F.try_divide(n, n - 1))
+    return tallies.select(
+        *by,
+        "n_rows",
+        "tuned_cost",
+        cost.alias("held_out_cost"),
+        rule_cost.alias("rule_cost"),
+        saving.alias("saving"),
+        error.alias("standard_error"),
+        F.coalesce(saving > CONVINCING_ERRORS * error, F.lit(False)).alias("beats_rule"),
+    )

@@ -12,6 +12,7 @@ from holdfast.operators.baselines import equality_rules, rule_scores, tenure_rul
 from holdfast.operators.cleaning import fill_nulls, labelled
 from holdfast.operators.isotonic import isotonic_blocks
 from holdfast.operators.reshape import join_groups
+from holdfast.operators.sampling import hashed_fold
 from holdfast.operators.scores import BY_MODEL
 from holdfast.session import checkpointed, together
 from holdfast.settings import DEFAULTS, Settings
@@ -71,6 +72,11 @@ def brier_score(spark: SparkSession, data_dir: str, *, settings: Settings = DEFA
     return scores.brier_scores(_scored(spark, data_dir, settings), BY_MODEL)
 
 
+def calibration_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show for each tenth of the score range whether a model's claimed churn rate comes true."""
+    return scores.calibration_curve(_scored(spark, data_dir, settings), BY_MODEL)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each model's right and wrong calls when it predicts the likelier class."""
     return scores.confusion_matrix(_scored(spark, data_dir, settings), BY_MODEL)
@@ -130,6 +136,17 @@ def strategy_comparison(spark: SparkSession, data_dir: str, *, settings: Setting
     return thresholds.strategy_comparison(_curve(spark, data_dir, settings), BY_MODEL, settings.costs)
 
 
+def cross_validated_saving(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test whether a model's saving against the rule is more than luck and a threshold tuned in hindsight."""
+    dealt = _scored(spark, data_dir, settings).withColumn("fold", hashed_fold(settings.spec.key, settings.split))
+    return thresholds.cross_validated_saving(dealt, BY_MODEL, "fold", settings.costs)
+
+
+def budget_gains(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many churners each model reaches with a budget for one tenth of the customers, two, and so on."""
+    return ranking.budget_gains(_scored(spark, data_dir, settings), BY_MODEL)
+
+
 def recall_matched_threshold(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find how many contacts each model saves when it need only catch as many churners as the rule."""
     return ranking.recall_matched_threshold(_scored(spark, data_dir, settings), BY_MODEL)

@@ -90,6 +90,42 @@ SELECT model_name, count(*) AS n_rows, avg((score - label) ** 2) AS brier, avg(s
 FROM scored GROUP BY model_name
 """
 
+CALIBRATION_CURVE = f"""{SCORED}, bands AS (
+    SELECT model_name, k / 10 AS score_from, count(*) AS n_rows, avg(score) AS mean_score, avg(label) AS churn_rate
+    FROM scored, range(10) tenths(k) WHERE score >= k / 10 AND (score < (k + 1) / 10 OR k = 9) GROUP BY model_name, k
+)
+SELECT *, sum(n_rows * abs(mean_score - churn_rate)) OVER model / sum(n_rows) OVER model AS calibration_error
+FROM bands WINDOW model AS (PARTITION BY model_name)
+"""
+
+BUDGET_GAINS = f"""{SCORED}, queue AS (
+    SELECT model_name, score, avg(label) OVER (PARTITION BY model_name, score) AS chance,
+           row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS place,
+           count(*) OVER (PARTITION BY model_name) AS n, sum(label) OVER (PARTITION BY model_name) AS churners
+    FROM scored
+)
+SELECT model_name, k / 10 AS budget_share, min(score) AS lowest_score, count(*) AS contacted, sum(chance) AS caught,
+       avg(chance) AS precision, coalesce(caught / nullif(churners, 0), 0) AS recall, recall * n / contacted AS lift
+FROM queue, range(1, 11) tenths(k) WHERE place <= (k * n + 9) // 10 GROUP BY model_name, k, n, churners
+"""
+
+CROSS_VALIDATED_SAVING = f"""{SCORED}, dealt AS (
+    SELECT *, ('0x' || md5(concat_ws(':', '42', customer_id))[:8])::BIGINT % 5 AS fold FROM scored
+), others AS (SELECT * FROM dealt, range(5) folds(omitted) WHERE fold != omitted),
+chosen AS (SELECT model_name, omitted AS fold, threshold FROM {_curve("model_name, omitted", "others")}
+           WHERE is_optimal
+), bills AS (
+    SELECT model_name, if(score >= coalesce(threshold, 0.01), 1, 8 * label)::DOUBLE AS by_model,
+           if(rule, 1, 8 * label)::DOUBLE AS by_rule
+    FROM dealt LEFT JOIN chosen USING (model_name, fold)
+)
+SELECT model_name, count(*) AS n_rows, tuned_cost, sum(by_model) AS held_out_cost, sum(by_rule) AS rule_cost,
+       sum(by_rule - by_model) AS saving, sqrt(count(*) * var_samp(by_rule - by_model)) AS standard_error,
+       coalesce(saving > 1.96 * standard_error, false) AS beats_rule
+FROM bills JOIN (SELECT model_name, expected_cost AS tuned_cost FROM curve WHERE is_optimal) USING (model_name)
+GROUP BY model_name, tuned_cost
+"""
+
 CONFUSION_MATRIX = f"""{SCORED}
 SELECT model_name, actual, predicted, count(*) FILTER (label = actual AND (score > 0.5)::INT = predicted) AS n_rows
 FROM scored, (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) cells(actual, predicted) GROUP BY ALL

@@ -9,19 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import SettingsError
 from holdfast.functions.numbers import reported
 from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.classifiers import PROBABILITY, LinearClassifier
+from holdfast.models.reasons import main_reasons
 from holdfast.models.registry import ServedScorecard
 from holdfast.models.serving import answer_requests, as_reported, rejections, serving_model
-from holdfast.operators import cleaning, profiles, requests, targeting
+from holdfast.operators import cleaning, drift, profiles, requests, targeting
 from holdfast.operators.scores import likelier_to_churn
 from holdfast.operators.versions import latest
 from holdfast.session import checkpointed, spread, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
+from holdfast.spec import TableSpec
 from holdfast.warehouse import VERSION_ORDER
 
 
@@ -55,6 +58,16 @@ def unseen_categories(spark: SparkSession, data_dir: str, *, settings: Settings
     return requests.unseen_categories(_valid_requests(spark, data_dir, settings), known, settings.spec)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find the features on which scoring traffic no longer looks like the customers that models learn from.
+
+    Requests count as a model sees them, so a field that callers often leave to its default stands out.
+    """
+    spec = settings.spec
+    known = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
+    return drift.feature_drift(known, _valid_requests(spark, data_dir, settings), spec)
+
+
 def score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -99,15 +112,21 @@ def batch_summary(
     return Folder.for_job(spark, out_dir, "batch_summary").write_all(tables)["batches"]
 
 
-def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only: bool = False) -> cleaning.Screened:
-    """The decisions on complete customers who have not left, and the incomplete ones.
+def _active(spark: SparkSession, data_dir: str, spec: TableSpec, new_only: bool = False) -> cleaning.Screened:
+    """The complete and the incomplete customers who have not left, conformed.
 
-    The struct ``stored`` holds the numeric features as they were before they were conformed.
+    The struct ``stored`` holds the numeric features as they were before.
     """
-    spec = model.settings.spec
     statuses = [spec.joined] if new_only else [spec.stayed, spec.joined]
     active = cleaning.with_status(read_table(spark, data_dir, "subscribers", spec), spec, *statuses)
-    complete, incomplete = cleaning.screen_complete(cleaning.conform_checked(active, spec), spec)
+    return cleaning.screen_complete(cleaning.conform_checked(active, spec), spec)
+
+
+def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only: bool = False) -> cleaning.Screened:
+    """The model's decisions on complete active customers, and the incomplete ones as they were stored."""
+    spec = model.settings.spec
+    complete, incomplete = _active(spark, data_dir, spec, new_only)
+    # A single scorecard is applied faster than a row is shuffled.
     if not isinstance(model.classifier, LinearClassifier):
         complete = spread(complete, spec.key)
     return cleaning.Screened(model.decide(complete), cleaning.as_stored(incomplete, spec))
@@ -151,6 +170,49 @@ def budget_target_list(
     return targeting.within_budget(_customers(spark, data_dir, model).accepted, model.settings.spec.key, share)
 
 
+def value_target_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    offer_cost: float = 25.0,
+    save_rate: float = 0.25,
+    months: int = 12,
+    model_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List the active customers whose own bill makes a retention offer worth its cost.
+
+    An offer keeps ``save_rate`` of the churners who get it, who then pay for another ``months``. At the
+    defaults, a churner with a bill of 67 is worth eight offers, as in the default costs.
+    """
+    if not (0 < save_rate <= 1 and months > 0):
+        raise SettingsError(f"an offer must keep a share of churners for some months, not {save_rate} for {months}")
+    model = serving_model(spark, data_dir, model_dir, settings, calibrated=True)
+    decided = _customers(spark, data_dir, model).accepted
+    value_saved = F.col("monthly_charge") * (save_rate * months)
+    return targeting.worth_an_offer(decided, model.settings.spec.key, value_saved, offer_cost)
+
+
+def score_reasons(
+    spark: SparkSession, data_dir: str, *, n_reasons: int = 3, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Name for each flagged active customer the features that make them riskier than the average one."""
+    model = ServedScorecard.find(spark, data_dir, settings).plain()
+    active = _active(spark, data_dir, settings.spec).accepted
+    return main_reasons(model.classifier, model.decide(active).where("will_churn"), active, settings.spec, n_reasons)
+
+
+def model_changeover(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show by contract which decisions the scorecard in service changes against the one before it.
+
+    A first scorecard is compared with itself, and so changes nothing.
+    """
+    served = ServedScorecard.find(spark, data_dir, settings)
+    model, earlier = together(spark, served.plain, lambda: (served.predecessor() or served).plain())
+    both = earlier.classifier.predict(_customers(spark, data_dir, model).accepted, "earlier_probability")
+    return targeting.decision_changes(both, ["contract"], "earlier_probability", earlier.threshold)
+
+
 def revenue_at_risk(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -57,22 +57,24 @@ requests AS (
     FROM fields ANTI JOIN problems USING (request_id) GROUP BY request_id
 )"""
 
-_SERVED = """served AS (SELECT * FROM model_bundles ORDER BY bundle_id DESC LIMIT 1),
-terms AS (SELECT * FROM model_terms SEMI JOIN served USING (bundle_id))"""
+_TERMS = "terms AS (SELECT * FROM model_terms SEMI JOIN served USING (bundle_id))"
+_NEWEST_FIRST = "SELECT * FROM model_bundles ORDER BY bundle_id DESC"
+_SERVED = f"served AS ({_NEWEST_FIRST} LIMIT 1), {_TERMS}"
+_SERVED_BEFORE = f"served AS (SELECT * FROM ({_NEWEST_FIRST} LIMIT 2) ORDER BY bundle_id LIMIT 1), {_TERMS}"
 
 
-def _decisions(rows: str, key: str) -> str:
+def _decisions(rows: str, key: str, served: str = _SERVED) -> str:
     """``margins`` of every fold, and ``decided``: the ``rows`` with the plain model's decision."""
     numbers = union_each(f"SELECT {key}, '@', NULL, @::DOUBLE FROM {rows}", SPEC.numeric)
     texts = union_each(f"SELECT {key}, '@', @, NULL FROM {rows}", SPEC.categorical)
-    return f"""{_SERVED}, cells({key}, feature, text, number) AS (
+    return f"""{served}, cells({key}, feature, text, number) AS (
     SELECT {key}, 'intercept', NULL::VARCHAR, NULL::DOUBLE FROM {rows} UNION ALL {numbers} UNION ALL {texts}
+), addends AS (
+    SELECT *, CASE WHEN feature = 'intercept' OR text = category THEN weight
+                   ELSE coalesce(weight * (number - center) / if(spread = 0, 1, spread), 0) END AS addend
+    FROM cells JOIN terms USING (feature) WHERE isfinite(center) AND isfinite(spread) AND isfinite(weight)
 ), margins AS (
-    SELECT {key}, fold,
-           sum(CASE WHEN feature = 'intercept' OR text = category THEN weight
-                    ELSE coalesce(weight * (number - center) / if(spread = 0, 1, spread), 0) END
-               ORDER BY feature, category) AS margin
-    FROM cells JOIN terms USING (feature) WHERE isfinite(center) AND isfinite(spread) AND isfinite(weight) GROUP BY ALL
+    SELECT {key}, fold, sum(addend ORDER BY feature, category) AS margin FROM addends GROUP BY ALL
 ), decided AS (
     SELECT {rows}.*, 1 / (1 + exp(-coalesce(margin, 0))) AS probability, probability >= threshold AS will_churn,
            threshold, model_name, {RULE} AS rule_baseline_would_flag
@@ -93,6 +95,33 @@ FROM ({union_each("SELECT '@' AS feature, @ AS category FROM records", SPEC.cate
 ANTI JOIN (SELECT * FROM terms WHERE fold = 0) USING (feature, category) GROUP BY feature, category
 """
 
+_MOMENTS = union_each(
+    """SELECT '@' AS feature, if(min(@) < max(@), avg(@), min(@)) AS mean, nullif(stddev_pop(@), 0) AS deviation
+       FROM known""",
+    SPEC.numeric,
+)
+
+FEATURE_DRIFT = f"""{REQUESTS}, known AS (SELECT * FROM {COMPLETE_CUSTOMERS} WHERE {LABELLED}),
+sides AS (SELECT *, true AS trained FROM known UNION ALL BY NAME SELECT *, false AS trained FROM records),
+cells AS (
+    {union_each("SELECT trained, '@' AS feature, @ AS category FROM sides", SPEC.categorical)}
+    UNION ALL
+    SELECT trained, feature,
+           greatest(-7, least(6, floor((number - coalesce(mean, 0)) / coalesce(deviation, 1) * 2)))::INT::VARCHAR
+    FROM ({union_each("SELECT trained, '@' AS feature, @::DOUBLE AS number FROM sides", SPEC.numeric)})
+    JOIN ({_MOMENTS}) USING (feature)
+), shares AS (
+    SELECT *, (a + 0.5) / sum(a + 0.5) OVER same AS p, (b + 0.5) / sum(b + 0.5) OVER same AS q
+    FROM (SELECT feature, count(*) FILTER (trained) AS a, count(*) - a AS b FROM cells GROUP BY feature, category)
+    WINDOW same AS (PARTITION BY feature)
+)
+SELECT feature, sum(a)::BIGINT AS n_training, sum(b)::BIGINT AS n_served,
+       CASE WHEN n_training > 0 AND n_served > 0 THEN sum((p - q) * ln(p / q)) END AS stability_index,
+       CASE WHEN stability_index < 0.1 THEN 'stable' WHEN stability_index < 0.25 THEN 'drifting'
+            WHEN stability_index >= 0.25 THEN 'shifted' END AS verdict
+FROM shares GROUP BY feature
+"""
+
 SCORE_REQUESTS = f"{DECIDED_REQUESTS} SELECT request_id, {ANSWER} FROM decided"
 
 BATCH_SUMMARY = f"""{DECIDED_REQUESTS}
@@ -101,10 +130,10 @@ SELECT batch_id, count(probability) AS n, count(*) - count(probability) AS n_rej
 FROM requests LEFT JOIN decided USING (request_id) WHERE batch_id IS NOT NULL GROUP BY batch_id
 """
 
-_ACTIVE = f"""
-WITH active AS (SELECT * FROM {COMPLETE_CUSTOMERS} WHERE {STAYED} OR {JOINED}), {_decisions("active", "customer_id")}"""
+_NOT_GONE = f"WITH active AS (SELECT * FROM {COMPLETE_CUSTOMERS} WHERE {STAYED} OR {JOINED})"
+_ACTIVE = f"{_NOT_GONE}, {_decisions('active', 'customer_id')}"
 
-CALIBRATED_SCORING = f"""{_ACTIVE}, knots AS (
+_CALIBRATED = f"""{_ACTIVE}, knots AS (
     SELECT fold, margin AS x, probability AS y FROM model_knots SEMI JOIN served USING (bundle_id)
     WHERE isfinite(margin) AND isfinite(probability)
 ), members AS (
@@ -116,7 +145,9 @@ CALIBRATED_SCORING = f"""{_ACTIVE}, knots AS (
     FROM members ASOF LEFT JOIN knots lo ON members.fold = lo.fold AND margin >= lo.x
                  ASOF LEFT JOIN knots hi ON members.fold = hi.fold AND margin < hi.x
     GROUP BY customer_id
-)
+)"""
+
+CALIBRATED_SCORING = f"""{_CALIBRATED}
 SELECT customer_id, round(mean, 4) AS churn_probability, mean >= threshold AS will_churn, threshold, model_name,
        rule_baseline_would_flag
 FROM decided LEFT JOIN means USING (customer_id)
@@ -133,6 +164,36 @@ SELECT customer_id, probability AS churn_probability,
 FROM decided QUALIFY contact_rank <= (count(*) OVER () + 9) // 10
 """
 
+VALUE_TARGET_LIST = f"""{_CALIBRATED}
+SELECT customer_id, mean AS churn_probability, 25 / (3 * monthly_charge) AS break_even,
+       mean * (3 * monthly_charge) - 25 AS expected_gain, mean >= threshold AS will_churn
+FROM decided JOIN means USING (customer_id) WHERE expected_gain > 0
+"""
+
+SCORE_REASONS = f"""{_ACTIVE}, parts AS (
+    SELECT customer_id, feature, text AS category, number,
+           coalesce(part, 0) - avg(coalesce(part, 0)) OVER (PARTITION BY feature) AS added_log_odds
+    FROM cells LEFT JOIN (SELECT customer_id, feature, sum(addend) AS part FROM addends WHERE fold = 0 GROUP BY ALL)
+    USING (customer_id, feature)
+)
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY added_log_odds DESC, feature)::INT AS reason_rank,
+       feature, category, number, added_log_odds
+FROM parts SEMI JOIN (SELECT * FROM decided WHERE will_churn) USING (customer_id)
+WHERE added_log_odds > 1e-9 QUALIFY reason_rank <= 3
+"""
+
+MODEL_CHANGEOVER = f"""
+SELECT now.contract, count(*) AS customers, count(*) FILTER (past.will_churn AND now.will_churn) AS still_flagged,
+       count(*) FILTER (past.will_churn < now.will_churn) AS newly_flagged,
+       count(*) FILTER (past.will_churn > now.will_churn) AS no_longer_flagged,
+       avg(now.probability - past.probability) AS mean_shift,
+       max(abs(now.probability - past.probability)) AS largest_shift
+FROM ({_ACTIVE} SELECT * FROM decided) now
+JOIN ({_NOT_GONE}, {_decisions("active", "customer_id", _SERVED_BEFORE)} SELECT * FROM decided) past USING (customer_id)
+GROUP BY now.contract
+"""
+
 REVENUE_AT_RISK = f"""{_ACTIVE}
 SELECT state, contract, count(*) AS customers, count(*) FILTER (will_churn) AS flagged,
        sum(monthly_charge) AS monthly_revenue, coalesce(sum(monthly_charge) FILTER (will_churn), 0) AS flagged_revenue,

@@ -13,7 +13,7 @@ from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models import candidates as presets
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
-from holdfast.models.candidates import Candidate, TrainingSet
+from holdfast.models.candidates import Candidate, TrainingSet, in_key_order
 from holdfast.models.classifiers import PROBABILITY, CalibratedClassifier, Member, importances
 from holdfast.models.registry import publish
 from holdfast.models.reports import read_headline
@@ -24,7 +24,7 @@ from holdfast.operators.encoding import Encoder
 from holdfast.operators.reshape import stacked
 from holdfast.operators.sampling import with_holdout
 from holdfast.plans.loading import labelled_cohort
-from holdfast.session import spread, together
+from holdfast.session import together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.deliveries import PART_FILE_MIN_ROWS, delivered_lines
 from holdfast.sources.folder import Folder
@@ -39,7 +39,7 @@ def _fit_and_score(
     """Fit on the training rows of a holdout and score both sides; incomplete rows go to ``quarantine``."""
     customers = read_table(spark, data_dir, "subscribers", settings.spec)
     rows = holdout_frame(customers, Folder.for_job(spark, out_dir, candidate.name), settings)
-    classifier = candidate.fit_frame(rows.where("NOT is_test"), settings.spec, settings.split.seed)
+    classifier = candidate.fit_ordered(rows.where("NOT is_test"), settings.spec, settings.split.seed)
     return classifier.predict(rows).select(settings.spec.key, "label", "is_test", PROBABILITY)
 
 
@@ -92,7 +92,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
     """
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
     frame = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
-    data = TrainingSet.of(frame, spec.key, candidate.adapt(Encoder.fit(frame, spec)))
+    rows = in_key_order(frame, spec.key)
+    data = TrainingSet.of(rows, candidate.adapt(Encoder.fit(rows, spec)))
     terms = candidate.fit(data, settings.split.seed).terms(spark)
     return terms.selectExpr("feature", "category", "weight AS coefficient").where(F.lit(len(data.counts) == 2))
 
@@ -103,7 +104,7 @@ def _plain_and_calibrated(
     training = rows.where("NOT is_test")
     plain, calibrated = together(
         rows.sparkSession,
-        lambda: candidate.fit_frame(training, settings.spec, settings.split.seed),
+        lambda: candidate.fit_ordered(training, settings.spec, settings.split.seed),
         lambda: fit_calibrated(candidate, training, settings),
     )
     return plain, calibrated
@@ -148,8 +149,9 @@ def model_roundtrip(
     """Save a linear model with its threshold to ``model``, load it, and score new customers with both."""
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
     customers = cleaning.modelling_frame(read_table(spark, data_dir, "subscribers", spec), spec, RULE_COLUMNS).accepted
-    fitted = candidate.fit_frame(customers.where(TRAINING), spec, settings.split.seed)
-    threshold = cheapest_threshold(fitted, customers.where(TRAINING), settings.costs)
+    known = customers.where(TRAINING)
+    fitted = candidate.fit_frame(known, spec, settings.split.seed)
+    threshold = cheapest_threshold(fitted, known, settings.costs)
     store = Folder.for_job(spark, out_dir, "model_roundtrip") / "model"
     ModelBundle(candidate.name, threshold, fitted, settings).save(store)
 
@@ -161,13 +163,13 @@ def model_roundtrip(
 def _coded_forest(known: DataFrame, settings: Settings) -> tuple[DataFrame, Encoder, Member]:
     """Code the categories of all ``known`` rows, split them without strata, and fit the plain forest."""
     spec, split = settings.spec, replace(settings.split, stratify=False)
-    known = spread(known, spec.key, reused=True)
+    known = in_key_order(known, spec.key)
     rows, encoder = together(
         known.sparkSession,
         lambda: with_holdout(known, spec.key, split),
         lambda: Encoder.fit_ordinal(known, spec),
     )
-    data = TrainingSet.of(rows.where("NOT is_test"), spec.key, encoder)
+    data = TrainingSet.of(rows.where("NOT is_test"), encoder)
     return rows, encoder, presets.RANDOM_FOREST.fit(data, split.seed)
 
 

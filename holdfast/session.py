@@ -73,17 +73,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
-    """Share a small scan evenly among the cores before costly work on each row; once, if it is ``reused``.
+def splits_per_core(scan: DataFrame) -> float:
+    """How well ``scan`` fills the cluster. It should hold no shuffle, which counting its splits would run."""
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
 
-    With at most one split per core, a few row groups would leave most cores idle. A larger scan is
-    returned as it is. ``df`` should hold no shuffle, which counting its partitions would run.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > cores:
-        return df
-    even = df.repartition(cores, *keys)
-    return checkpointed(even) if reused else even
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work on each row, share out a scan that would leave half of the cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if splits_per_core(scan) > 0.5 else scan.repartition(cores, *keys)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from holdfast import Costs, Settings
 from holdfast.functions.metrics import Contacts
 from holdfast.operators import comparison, ranking, thresholds
 from holdfast.operators.baselines import rule_counts, rule_scores
+from holdfast.operators.scores import calibration_curve
 from holdfast.plans import evaluation
 from holdfast.sources.folder import Folder
 from tests.support import assert_same_rows, by_key
@@ -146,3 +147,27 @@ def test_a_rerun_replaces_the_evaluation_reports(spark, tiny_data, awkward_data,
         assert_same_rows(reports.read_csv(name, expected.schema), expected)
     assert by_key(reports.read_csv("baselines"), "name")["rule_month_to_month"].recall == summary.rule_recall
     assert {row.problem for row in reports.read_table("quarantine").collect()} == {"null", "nan", "out_of_range"}
+
+
+def test_a_budget_that_ends_among_ties_takes_them_in_proportion(spark):
+    gains = ranking.budget_gains(scored(spark, [0.9, 0.5], [0.5, 0.5, 0.5, 0.1]), BY, n_budgets=3)
+    assert sorted(gains.drop(*BY).collect()) == [
+        pytest.approx((1 / 3, 0.5, 2, 1.25, 0.625, 0.625, 1.875)),
+        pytest.approx((2 / 3, 0.5, 4, 1.75, 0.4375, 0.875, 1.3125)),
+        pytest.approx((1.0, 0.1, 6, 2.0, 1 / 3, 1.0, 1.0)),
+    ]
+
+
+def test_scores_on_the_edge_of_a_band_belong_to_the_higher_one(spark):
+    curve = calibration_curve(scored(spark, [0.3, 1.0], [0.3, 0.0]), BY).drop(*BY)
+    assert sorted(curve.collect()) == [
+        pytest.approx(band) for band in [(0.0, 1, 0.0, 0.0, 0.1), (0.3, 2, 0.3, 0.5, 0.1), (0.9, 1, 1.0, 1.0, 0.1)]
+    ]
+
+
+def test_a_fold_is_judged_by_the_threshold_of_the_others(spark):
+    high, low = scored(spark, [0.8], [0.6]), scored(spark, [0.3], [0.1])
+    dealt = high.withColumn("fold", F.lit(1)).union(low.withColumn("fold", F.lit(2)))
+    (result,) = thresholds.cross_validated_saving(dealt, BY, "fold", Costs()).collect()
+    # The first fold is flagged whole and the second not at all: its rows save 7, -1, 0 and 0.
+    assert result[1:] == (4, 3.0, 10.0, 16.0, 6.0, pytest.approx((4 * 41 / 3) ** 0.5), False)

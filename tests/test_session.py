@@ -47,8 +47,9 @@ def test_the_cache_is_released_after_a_failure(spark):
 
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    large = spark.range(0, 1000, 1, cores + 1)
-    assert spread(large, "id") is large
+    for splits in (cores, cores + 1):
+        large = spark.range(0, 1000, 1, splits)
+        assert spread(large, "id") is large
     assert spread(spark.range(0, 1000, 1, 1), "id").rdd.getNumPartitions() == cores
 
 
