@@ -27,6 +27,8 @@ from holdfast.sources.tables import read_table
 
 PLAIN_FOLD = 0
 
+_TABLES = ("model_bundles", "model_terms", "model_knots")
+
 
 @dataclass(frozen=True, eq=False)
 class ServedScorecard:
@@ -101,9 +103,8 @@ def publish(
     id is never reused, not even that of an attempt that was stopped.
     """
     spark = folder.spark
-    last_id = None
-    if folder.has("model_terms.parquet"):
-        last_id = read_table(spark, folder.path, "model_terms").agg(F.max("bundle_id")).first()[0]
+    stored = [folder.path_of(name) for name in folder.names() if name.removesuffix(".parquet") in _TABLES]
+    last_id = spark.read.schema("bundle_id bigint").parquet(*stored).agg(F.max("bundle_id")).first()[0] if stored else 0
     bundle_id = F.lit((last_id or 0) + 1).cast("long").alias("bundle_id")
     members = enumerate([plain, *(member for member, _ in calibrated.members)], start=PLAIN_FOLD)
     tables = {

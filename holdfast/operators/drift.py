@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.encoding import Scaler
-from holdfast.operators.reshape import category_rows, stacked
+from holdfast.operators.reshape import by_category, stacked
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
 # A number is counted in bands of half a training deviation; all beyond three deviations share a band.
@@ -35,13 +35,12 @@ def feature_drift(training: DataFrame, served: DataFrame, spec: TableSpec = SUBS
     """
     scaler = Scaler.fit(training, spec.numeric)
     bands = {name: _band(scaler, name) for name in spec.numeric}
-
-    def counted(rows: DataFrame, count: str) -> DataFrame:
-        values = category_rows(rows.withColumns(bands), spec.features)
-        return values.groupBy("feature", "category").agg(F.count("*").alias(count))
-
+    sides = (
+        by_category(training.withColumns(bands), spec.features, n_training=F.count("*")),
+        by_category(served.withColumns(bands), spec.features, n_served=F.count("*")),
+    )
     counts = (
-        stacked([counted(training, "n_training"), counted(served, "n_served")])
+        stacked(sides)
         .groupBy("feature", "category")
         .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("n_training", "n_served")))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.expressions import constant, constant_rows, quoted, sql_literal, unfused
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
 from holdfast.operators.profiles import category_domains, distinct_categories, numbered_categories
-from holdfast.operators.reshape import category_rows
+from holdfast.operators.reshape import by_category
 from holdfast.session import checkpointed, collect_if_small, together
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
@@ -103,12 +103,8 @@ class Vocabulary:
         """For each of ``folds``, the vocabulary of the rows in any other ``fold``; all from one pass."""
         if not features:
             return [cls._of_rows(features, []) for _ in folds]
-        values = checkpointed(
-            category_rows(dealt, features, keep=["fold"])
-            .where("category IS NOT NULL")
-            .groupBy("feature", "category")
-            .agg(F.expr("if(min(fold) = max(fold), min(fold), NULL) AS only_in"))
-        )
+        sole_fold = F.expr("if(min(fold) = max(fold), min(fold), NULL)")
+        values = checkpointed(by_category(dealt, features, only_in=sole_fold).where("category IS NOT NULL"))
         seen = collect_if_small(values, INLINE_LIMIT)
         if seen is None:
             elsewhere = (values.where(~F.col("only_in").eqNullSafe(fold)) for fold in folds)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import constant, quoted
-from holdfast.functions.numbers import finite, finite_sql, percent
+from holdfast.functions.expressions import constant, quoted, sql_literal
+from holdfast.functions.numbers import finite, percent
 from holdfast.operators.cleaning import fill_nulls, labelled, with_status
 from holdfast.operators.ordered import Ranges, running_totals
-from holdfast.operators.reshape import category_rows
+from holdfast.operators.reshape import by_category, stacked
 from holdfast.session import checkpointed
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
@@ -36,11 +36,9 @@ def distributions(df: DataFrame, columns: Sequence[str], count_nulls: bool = Tru
     Null is a category. With ``count_nulls`` off it keeps its row but counts 0, as SQL's
     ``COUNT(column)`` would have it, and the percentages then add up to less than 100.
     """
-    counts = (
-        category_rows(df, columns)
-        .groupBy(F.col("feature").alias("column_name"), "category")
-        .agg(F.count("*" if count_nulls else "category").alias("total_count"))
-    )
+    counts = by_category(df, columns, total_count=F.count("*")).withColumnRenamed("feature", "column_name")
+    if not count_nulls:
+        counts = counts.withColumn("total_count", F.expr("if(category IS NULL, 0, total_count)"))
     return counts.withColumn("percentage", percent(F.col("total_count"), _total(df, F.count("*"))))
 
 
@@ -117,32 +115,23 @@ def modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggregate holds every distinct value of a column in the memory of one task.
     """
     types = dict(df.dtypes)
-    is_number = {name: types[name] not in ("string", "boolean") for name in columns}
-    cells = (
-        f"{index}, string(null), double({quoted(name)})"
-        if is_number[name]
-        else f"{index}, string({quoted(name)}), double(null)"
-        for index, name in enumerate(columns)
-    )
-    winners = (
-        df.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (position, text, number)")
-        .where(f"text IS NOT NULL OR {finite_sql('number')}")
-        .groupBy("position", "text", "number")
-        .count()
-        .groupBy("position")
-        .agg(F.min(F.struct(-F.col("count"), "text", "number")).alias("mode"))
-    )
-    by_position = winners.agg(F.map_from_entries(F.collect_list(F.struct("position", "mode"))).alias("modes"))
-    return by_position.selectExpr(
-        *(
-            f"CAST(modes[{index}].{'number' if is_number[name] else 'text'} AS {types[name]}) AS {quoted(name)}"
-            for index, name in enumerate(columns)
-        )
+    kinds = {name: "string" if types[name] in ("string", "boolean") else "double" for name in columns}
+
+    def winners(kind: str) -> DataFrame:
+        names = [name for name in columns if kinds[name] == kind]
+        values = df.withColumns({name: finite(name) if kind == "double" else F.col(name).cast(kind) for name in names})
+        counts = by_category(values, names, n=F.count("*")).where("category IS NOT NULL")
+        return counts.groupBy("feature").agg(F.expr("min(struct(-n, category)).category").alias(kind))
+
+    found = stacked(map(winners, dict.fromkeys(kinds.values())))
+    by_name = found.agg(F.map_from_entries(F.collect_list(F.struct("feature", F.struct("*")))).alias("modes"))
+    return by_name.selectExpr(
+        *(f"CAST(modes[{sql_literal(name)}].{kinds[name]} AS {types[name]}) AS {quoted(name)}" for name in columns)
     )
 
 
 def distinct_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return category_rows(df, features).where("category IS NOT NULL").distinct()
+    return by_category(df, features, n=F.count("*")).where("category IS NOT NULL").drop("n")
 
 
 def category_domains(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.expressions import computed_once, quoted, sql_literal
 from holdfast.functions.numbers import PLAIN_NUMBER, finite_sql
 from holdfast.operators.cleaning import Screened
-from holdfast.operators.reshape import category_rows, distinct_by
+from holdfast.operators.reshape import by_category, distinct_by
 from holdfast.session import checkpointed
 from holdfast.spec import SUBSCRIBERS, Field, TableSpec
 
@@ -139,8 +139,6 @@ def once_each(requests: DataFrame) -> DataFrame:
 
 def unseen_categories(valid: DataFrame, known: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """The values in valid requests that ``known`` has no ``feature, category`` for, with their share."""
-    counts = checkpointed(
-        category_rows(valid, spec.categorical).groupBy("feature", "category").agg(F.count("*").alias("n_requests"))
-    )
+    counts = checkpointed(by_category(valid, spec.categorical, n_requests=F.count("*")))
     n_valid = counts.agg(F.sum("n_requests") / len(spec.categorical)).scalar()
     return counts.join(known, ["feature", "category"], "left_anti").withColumn("share", F.col("n_requests") / n_valid)

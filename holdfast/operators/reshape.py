@@ -1,13 +1,15 @@
-"""Joins, unions and de-duplication in the forms that the other operators need."""
+"""Joins, unions, counts and de-duplication in the forms that the other operators need."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.expressions import constant
+
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the columns ``by`` the way ``groupBy`` compares them: null matches null."""
@@ -23,9 +25,16 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def category_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``feature, category`` row for each row and feature, null categories included."""
-    return df.unpivot(list(keep), list(features), "feature", "category")
+def by_category(df: DataFrame, features: Sequence[str], **aggregates: Column) -> DataFrame:
+    """``feature, category`` and the ``aggregates`` of its rows, for every value of ``features``, null included.
+
+    The features share a type, and one scan serves them all. Until the rows are aggregated a feature goes
+    by its position, which is cheaper to hash than the name that ``unpivot`` would give it.
+    """
+    cells = df.select("*", F.posexplode(F.array(*features)).alias("_position", "_value"))
+    groups = cells.groupBy("_position", "_value").agg(*(value.alias(name) for name, value in aggregates.items()))
+    feature = F.get(constant(list(features), "array<string>"), "_position")
+    return groups.select(feature.alias("feature"), F.col("_value").alias("category"), *aggregates)
 
 
 def distinct_by(df: DataFrame, key: Sequence[str]) -> DataFrame:

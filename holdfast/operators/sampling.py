@@ -107,11 +107,23 @@ def holdout_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
     return quotas
 
 
+def _drawn(df: DataFrame, key: str, split: Split, share: float) -> Column:
+    """True for the first ``share`` of the rows of ``df`` in their random order."""
+    order = _RandomOrder(df, key, F.col("label") if split.stratify else F.lit(0), split.seed)
+    return order.positions_reached(holdout_quotas(order.sizes, share).items()) == 0
+
+
 def with_holdout(df: DataFrame, key: str, split: Split) -> DataFrame:
     """Add ``is_test``, true for ``split.test_share`` of the rows, and of each ``label`` if stratified."""
-    order = _RandomOrder(df, key, F.col("label") if split.stratify else F.lit(0), split.seed)
-    first_training_rows = holdout_quotas(order.sizes, split.test_share).items()
-    return df.withColumn("is_test", order.positions_reached(first_training_rows) == 0)
+    return df.withColumn("is_test", _drawn(df, key, split, split.test_share))
+
+
+def with_tuning_rows(df: DataFrame, key: str, split: Split) -> DataFrame:
+    """Add ``is_tuning`` to a holdout: ``split.tuning_share`` of the other rows, or without one the test rows."""
+    is_test = F.col("is_test")
+    if not split.tuning_share:
+        return df.withColumn("is_tuning", is_test)
+    return df.withColumn("is_tuning", ~is_test & _drawn(df.where(~is_test), key, split, split.tuning_share))
 
 
 def with_folds(df: DataFrame, key: str, split: Split) -> DataFrame:

@@ -89,6 +89,11 @@ def cost_curve(scored: DataFrame, by: Sequence[str], costs: Costs) -> DataFrame:
     return curve_of_counts(step_counts(scored, by), by, costs)
 
 
+def tuned_on(curve: DataFrame, other: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``curve`` with ``is_optimal`` moved to the threshold that is cheapest on the curve of ``other`` rows."""
+    return join_groups(curve.drop("is_optimal"), other.select(*by, "step", "is_optimal"), [*by, "step"])
+
+
 def curve_report(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """The curve as it is plotted: cost, reach and recall against the threshold, unrounded."""
     contacts = Contacts.of()

@@ -30,16 +30,23 @@ class Costs:
 
 @dataclass(frozen=True)
 class Split:
-    """How labelled customers are divided into test rows and calibration folds."""
+    """How labelled customers are divided into test rows, tuning rows and calibration folds.
+
+    A training run sets ``tuning_share`` of the rows outside the test aside to choose its winner and its
+    threshold. At 0 it chooses on the test rows, which spares rows but makes the reported cost optimistic.
+    """
 
     test_share: float = 0.2
     seed: int = 42
     stratify: bool = True
     folds: int = 5
+    tuning_share: float = 0.0
 
     def __post_init__(self) -> None:
         if not 0 < self.test_share < 1:
             raise SettingsError(f"the test share must lie between 0 and 1, not {self.test_share}")
+        if not 0 <= self.tuning_share < 1:
+            raise SettingsError(f"the tuning share must be at least 0 and below 1, not {self.tuning_share}")
         if self.folds < 2:
             raise SettingsError(f"calibration needs at least two folds, not {self.folds}")
 
