@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
@@ -75,6 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A deliberate refusal is printed without a traceback and gives the exit status 1."""
     options = vars(build_parser().parse_args(arguments))
     command, data_dir, save, show = (options.pop(name) for name in ("command", "data_dir", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         if "settings" in options:
             options["settings"] = Settings.from_file(options["settings"])

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError, SizeLimitError
+from holdfast.functions.expressions import quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXT_BYTES = 64 << 20
 
 
 def build_session(master: str | None = None, options: Mapping[str, Any] | None = None) -> SparkSession:
@@ -85,12 +87,14 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a narrow join side once, and have it broadcast if it has at most ``BROADCAST_ROWS`` rows.
+    """Compute a join side of a few plain columns once, and have it broadcast if its rows and its text are few.
 
     A larger one is joined by a shuffle, in which Spark's adaptive skew join splits the hot keys.
     """
     side = checkpointed(df)
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+    lengths = (f"zeroifnull(sum(octet_length({quoted(name)})))" for name, dtype in side.dtypes if dtype == "string")
+    n_rows, *text_bytes = side.selectExpr("count(*)", *lengths).first()
+    return F.broadcast(side) if n_rows <= BROADCAST_ROWS and sum(text_bytes) <= BROADCAST_TEXT_BYTES else side
 
 
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:

@@ -75,6 +75,8 @@ class Settings:
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:
         """Read a JSON file, or a YAML file if PyYAML is installed."""
+        if not Path(path).is_file():
+            raise SettingsError(f"there is no settings file {path}")
         text = Path(path).read_text(encoding="utf-8")
         if Path(path).suffix == ".json":
             return cls.from_mapping(json.loads(text))

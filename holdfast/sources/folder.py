@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.session import shared_folder, together
 
+_log = logging.getLogger(__name__)
+
 # RFC 4180 with nothing trimmed or translated: quotes are doubled and a backslash is an ordinary character.
 CSV_DIALECT = {
     "header": True,
@@ -42,7 +45,9 @@ class Folder:
     @classmethod
     def for_job(cls, spark: SparkSession, path: str | None, job: str) -> Folder:
         """The folder at ``path``, or a new one in the cluster's shared folder if there is no path."""
-        return cls(spark, str(path or f"{shared_folder(spark)}/holdfast/{job}-{uuid.uuid4().hex}"))
+        folder = cls(spark, str(path or f"{shared_folder(spark)}/holdfast/{job}-{uuid.uuid4().hex}"))
+        _log.info("%s: writing to %s", job, folder.path)
+        return folder
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, self.path_of(name))

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from holdfast.operators.reshape import join_groups
 from holdfast.operators.versions import latest, merge_latest
+from holdfast.session import broadcast_if_small
 from holdfast.sources.folder import Folder
 
 # A numbered folder holds the whole table, one set of changes, or all changes since the snapshot.
@@ -39,6 +41,13 @@ class KeyedTable:
         snapshot, changes = self._parts()
         return snapshot if changes is None else merge_latest(snapshot, changes, self.key, self.order)
 
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``rows``. If those are few, all others are dropped in the scan."""
+        snapshot, changes = self._parts()
+        stored = snapshot if changes is None else snapshot.unionByName(changes)
+        wanted = broadcast_if_small(rows.select(*self.key).distinct())
+        return latest(join_groups(stored, wanted, self.key, "left_semi"), self.key, self.order)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one for each key, the whole table."""
         self._commit(SNAPSHOT, rows)

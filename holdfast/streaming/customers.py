@@ -83,8 +83,7 @@ class LiveChurnRates:
         """Rates are written first and carry the batch id, so a replay never moves a customer twice."""
         rates = self.rates.read()
         if rates.where(F.col(sinks.BATCH) == batch_id).isEmpty():
-            touched = arrivals.select(self.spec.key).distinct()
-            with cached(self.versions.read().join(touched, self.spec.key, "left_semi")) as before:
+            with cached(self.versions.lookup(arrivals)) as before:
                 after = latest(before.unionByName(arrivals), [self.spec.key], VERSION_ORDER)
                 self._publish(self._moved(rates, before, after), batch_id)
         self.versions.upsert(arrivals)

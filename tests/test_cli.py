@@ -66,3 +66,14 @@ def test_strict_options_stop_a_job(tiny_data, capsys, arguments, message):
 def test_a_refusal_is_a_message_and_an_exit_status(tmp_path, capsys):
     assert main(["score_requests", "--data-dir", str(tmp_path)]) == 1
     assert "publish a model first" in capsys.readouterr().err
+
+
+def test_a_job_without_an_output_folder_says_where_it_wrote(tiny_data, caplog):
+    main(["data_audit", "--data-dir", tiny_data, "--show", "0"])
+    (message,) = (text for text in caplog.messages if text.startswith("data_audit: writing to "))
+    assert main(["result", "--data-dir", message.rpartition(" ")[2], "--name", "data_audit"]) == 0
+
+
+def test_a_missing_settings_file_is_named(tiny_data, tmp_path, capsys):
+    assert main(["base_rate", "--data-dir", tiny_data, "--settings", str(tmp_path / "absent.yaml")]) == 1
+    assert "absent.yaml" in capsys.readouterr().err

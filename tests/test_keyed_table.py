@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.plans import loading, loading_sql
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, physical_plan, run_sql
 
 SCHEMA = "name string, version int, value string"
 
@@ -40,6 +40,18 @@ def test_few_changes_never_rewrite_a_large_table(spark, table, tmp_path):
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= table.max_pending
 
 
+def test_looking_up_a_few_keys_shuffles_no_other_row(spark, table):
+    table.replace(spark.createDataFrame([(name, None, "first") for name in (None, *"abc")], SCHEMA))
+    for version in (2, 1):
+        table.upsert(spark.createDataFrame([(name, version, "later") for name in "acd"], SCHEMA))
+    keys = spark.createDataFrame([(name,) for name in (None, *"aabdz")], "name string")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.lookup(keys)
+        assert "SortMergeJoin" not in physical_plan(found)
+    expected = [(None, None, "first"), ("a", 2, "later"), ("b", None, "first"), ("d", 2, "later")]
+    assert_same_rows(found, spark.createDataFrame(expected, SCHEMA))
+
+
 def test_a_merge_that_stops_leaves_the_earlier_table(spark, table, tmp_path):
     table.replace(spark.createDataFrame([("a", None, "first")], SCHEMA))
     update = spark.createDataFrame([("a", 1, "second")], SCHEMA)

@@ -59,3 +59,11 @@ def test_a_join_side_is_broadcast_only_within_the_limit(spark, monkeypatch, n_ro
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(100).join(broadcast_if_small(spark.range(n_rows)), "id")
         assert ("Broadcast" in physical_plan(joined), joined.count()) == (broadcast, n_rows)
+
+
+@pytest.mark.parametrize(("length", "broadcast"), [(50, True), (51, False)])
+def test_a_few_long_texts_are_not_broadcast_either(spark, monkeypatch, length, broadcast):
+    monkeypatch.setattr("holdfast.session.BROADCAST_TEXT_BYTES", 100)
+    side = spark.range(2).selectExpr("id", f"repeat('x', {length}) AS text", "string(null) AS blank")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("Broadcast" in physical_plan(spark.range(100).join(broadcast_if_small(side), "id"))) == broadcast
