@@ -21,6 +21,7 @@ from holdfast.functions.expressions import constant, constant_rows, count_at_mos
 from holdfast.functions.numbers import logistic, on_ramp
 from holdfast.operators.encoding import Encoder, Scaler, Vocabulary
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
+from holdfast.operators.reshape import stacked
 from holdfast.session import collect_if_small, collect_small, together
 from holdfast.sources.folder import Folder
 from holdfast.spec import TableSpec
@@ -36,6 +37,9 @@ class Classifier(Protocol):
     def predict(self, df: DataFrame, column: str = PROBABILITY) -> DataFrame:
         """Add each row's probability of churning as ``column``."""
 
+    def known_categories(self, spark: SparkSession) -> DataFrame:
+        """``feature, category`` for every value that was seen in training."""
+
     def save(self, folder: Folder) -> None:
         """Write everything that ``load`` needs into ``folder``."""
 
@@ -111,6 +115,9 @@ class LinearClassifier:
     def predict(self, df: DataFrame, column: str = PROBABILITY) -> DataFrame:
         return self.with_margin(df, column).withColumn(column, logistic(F.col(column)))
 
+    def known_categories(self, spark: SparkSession) -> DataFrame:
+        return self.weights.entries(spark).drop("value")
+
     def save(self, folder: Folder) -> None:
         folder.write_table("terms", self.terms(folder.spark))
 
@@ -148,6 +155,9 @@ class TreeClassifier:
         blocks = np.split(self.trees.featureImportances.toArray(), np.cumsum(list(widths.values()))[:-1])
         return {name: float(block.sum()) for name, block in zip(widths, blocks, strict=True)}
 
+    def known_categories(self, spark: SparkSession) -> DataFrame:
+        return self.encoder.vocabulary.codes.entries(spark).drop("value")
+
     def save(self, folder: Folder) -> None:
         spark, row = folder.spark, (json.dumps(asdict(self.encoder.scaler)), self.encoder.ordinal)
         layout = constant_rows(spark, [row], scaler="string", ordinal="array<string>")
@@ -214,6 +224,9 @@ class CalibratedClassifier:
         rows = ((fold, *knot) for fold, (_, knots) in enumerate(self.members, start=1) for knot in knots)
         return constant_rows(spark, rows, fold="int", margin="double", probability="double")
 
+    def known_categories(self, spark: SparkSession) -> DataFrame:
+        return stacked(member.known_categories(spark) for member, _ in self.members).distinct()
+
     def save(self, folder: Folder) -> None:
         saves = (partial(member.save, folder / f"fold-{n}") for n, (member, _) in enumerate(self.members, start=1))
         together(folder.spark, partial(folder.write_table, "knots", self.knots(folder.spark)), *saves)

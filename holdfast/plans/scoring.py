@@ -52,9 +52,15 @@ def record_validation(
     return rejected.select("request_id", F.inline("problems"))
 
 
-def unseen_categories(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the values in scoring traffic that the scorecard in service never saw and silently ignores."""
-    known = ServedScorecard.find(spark, data_dir, settings).known_categories()
+def unseen_categories(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the values in scoring traffic that the saved model never saw and silently ignores."""
+    if model_dir:
+        model = serving_model(spark, data_dir, model_dir, settings)
+        known, settings = model.classifier.known_categories(spark), model.settings
+    else:
+        known = ServedScorecard.find(spark, data_dir, settings).known_categories()
     return requests.unseen_categories(_valid_requests(spark, data_dir, settings), known, settings.spec)
 
 
