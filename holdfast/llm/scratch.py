@@ -16,13 +16,15 @@ _PARQUET = {"compression": "zstd", "parquet.enable.dictionary": "false", "parque
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    """Unless the session says otherwise, have Spark drop a query's shuffle files as soon as it ends."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 class Scratch:
