@@ -8,7 +8,7 @@ from holdfast.errors import (
     SettingsError,
     SizeLimitError,
 )
-from holdfast.settings import Costs, Settings, Split
+from holdfast.settings import Costs, Fitting, Settings, Split
 from holdfast.spec import SUBSCRIBERS, Field, TableSpec
 
 __version__ = "0.1.0"
@@ -18,6 +18,7 @@ __all__ = [
     "Costs",
     "DataQualityError",
     "Field",
+    "Fitting",
     "LeakageError",
     "ModelNotFoundError",
     "SchemaError",

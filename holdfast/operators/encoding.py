@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -11,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import DataQualityError
 from holdfast.functions.expressions import constant, constant_rows, quoted, sql_literal, unfused
 from holdfast.operators.lookup import INLINE_LIMIT, CategoryLookup
 from holdfast.operators.profiles import category_domains, distinct_categories, numbered_categories
@@ -18,12 +20,9 @@ from holdfast.operators.reshape import by_category
 from holdfast.session import checkpointed, collect_if_small, together
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
-# Up to this many slots a dense vector is cheaper to build than a sparse one is to store.
+# Up to this many slots a dense vector is cheaper to build than a sparse one is to store. A learner sees no difference.
 DENSE_LIMIT = 128
 
-# MLlib's trees keep every slot of every row, zeros included, so they cannot afford more for one feature.
-TREE_INDICATOR_LIMIT = 256
-
 _CODE = "_code_"
 
 
@@ -66,6 +65,8 @@ class Scaler:
     def _of_moments(cls, features: Sequence[str], n_rows: int, *found: Sequence[float]) -> Scaler:
         center = {name: mean for name, (mean, _) in zip(features, found, strict=True)}
         spread = {name: deviation or 1.0 for name, (_, deviation) in zip(features, found, strict=True)}
+        if vast := [name for name in features if not math.isfinite(center[name] + spread[name])]:
+            raise DataQualityError(f"the values of {vast} are too large to have a finite mean and deviation")
         return cls(center, spread, n_rows)
 
     @property
@@ -202,12 +203,6 @@ class Encoder:
         """Codes for the categories, and the numbers as they are."""
         return cls(Scaler.identity(spec.numeric), Vocabulary.fit(train, spec.categorical), ordinal=spec.categorical)
 
-    def for_trees(self) -> Encoder:
-        """The same encoder, with codes for the features that have too many categories for indicators."""
-        sizes = self.vocabulary.sizes
-        coded = (name for name in sizes if name in self.ordinal or sizes[name] > TREE_INDICATOR_LIMIT)
-        return replace(self, ordinal=tuple(coded))
-
     @property
     def widths(self) -> dict[str, int]:
         """The number of slots of each feature, in slot order."""
@@ -263,12 +258,15 @@ class Encoder:
         return numbers | {name: f"coalesce({quoted(_CODE + name)}, -1D)" for name in self.ordinal}
 
     def _with_dense_vectors(self, coded: DataFrame) -> DataFrame:
-        singles, cells = self._single_slots(), []
+        singles, cells, kinds = self._single_slots(), [], {"numeric": [], "binary": []}
         for name, width in self.widths.items():
+            # Trees seek the splits of a numeric slot in a sample, which a rare category may be missing from.
+            kinds["numeric" if name in singles else "binary"] += ({"idx": len(cells) + n} for n in range(width))
             indicators = (f"double({quoted(_CODE + name)} <=> {code})" for code in range(width))
             cells += [singles[name]] if name in singles else indicators
         vector = array_to_vector(F.expr(unfused(f"array({', '.join(cells)})")))
-        return coded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(cells)}}))
+        layout = {"attrs": {kind: slots for kind, slots in kinds.items() if slots}, "num_attrs": len(cells)}
+        return coded.select("*", vector.alias("features", metadata={"ml_attr": layout}))
 
     def _with_sparse_vectors(self, coded: DataFrame) -> DataFrame:
         singles = self._single_slots()

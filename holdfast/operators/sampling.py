@@ -91,12 +91,12 @@ class _RandomOrder:
         return census
 
 
-def share_of(n_rows: int, share: float) -> int:
+def share_of(n_rows: int, share: float | Fraction) -> int:
     """``share`` of ``n_rows``, rounded up; exact where ``0.1 * 30`` in doubles would not be."""
     return math.ceil(n_rows * Fraction(str(share)))
 
 
-def holdout_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
+def holdout_quotas(sizes: Mapping[int, int], share: float | Fraction) -> dict[int, int]:
     """Divide the holdout among strata in proportion; leftover rows go to the largest remainders."""
     total = sum(sizes.values())
     wanted = share_of(total, share)
@@ -126,6 +126,15 @@ def with_tuning_rows(df: DataFrame, key: str, split: Split) -> DataFrame:
     return df.withColumn("is_tuning", ~is_test & _drawn(df.where(~is_test), key, split, split.tuning_share))
 
 
+def stratified_sample(df: DataFrame, key: str, n_rows: int, seed: int) -> DataFrame:
+    """``n_rows`` rows with each ``label`` in its proportion, or ``df`` itself if it has no more."""
+    order = _RandomOrder(df, key, F.col("label"), seed)
+    total = sum(order.sizes.values())
+    if total <= n_rows:
+        return df
+    return df.where(order.positions_reached(holdout_quotas(order.sizes, Fraction(n_rows, total)).items()) == 0)
+
+
 def with_folds(df: DataFrame, key: str, split: Split) -> DataFrame:
     """Add ``fold``, from 1. Within each ``label`` the folds differ in size by at most one row."""
     order = _RandomOrder(df, key, F.col("label"), split.seed)

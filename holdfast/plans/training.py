@@ -13,7 +13,7 @@ from holdfast.functions.rules import RULE_COLUMNS
 from holdfast.models import candidates as presets
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
-from holdfast.models.candidates import Candidate, TrainingSet, in_key_order
+from holdfast.models.candidates import Candidate, TrainingSet, in_key_order, rows_to_fit
 from holdfast.models.classifiers import PROBABILITY, CalibratedClassifier, Member, importances
 from holdfast.models.registry import publish
 from holdfast.models.reports import read_headline
@@ -39,7 +39,8 @@ def _fit_and_score(
     """Fit on the training rows of a holdout and score both sides; incomplete rows go to ``quarantine``."""
     customers = read_table(spark, data_dir, "subscribers", settings.spec)
     rows = holdout_frame(customers, Folder.for_job(spark, out_dir, candidate.name), settings)
-    classifier = candidate.fit_ordered(rows.where("NOT is_test"), settings.spec, settings.split.seed)
+    training = rows_to_fit(rows.where("NOT is_test"), settings)
+    classifier = candidate.fit_ordered(training, settings.spec, settings.split.seed)
     return classifier.predict(rows).select(settings.spec.key, "label", "is_test", PROBABILITY)
 
 
@@ -92,8 +93,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
     """
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
     frame = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
-    rows = in_key_order(frame, spec.key)
-    data = TrainingSet.of(rows, candidate.adapt(Encoder.fit(rows, spec)))
+    rows = rows_to_fit(in_key_order(frame, spec.key), settings)
+    data = TrainingSet.of(rows, candidate.checked(Encoder.fit(rows, spec)))
     terms = candidate.fit(data, settings.split.seed).terms(spark)
     return terms.selectExpr("feature", "category", "weight AS coefficient").where(F.lit(len(data.counts) == 2))
 
@@ -101,13 +102,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
 def _plain_and_calibrated(
     candidate: Candidate, rows: DataFrame, settings: Settings
 ) -> tuple[Member, CalibratedClassifier]:
-    training = rows.where("NOT is_test")
-    plain, calibrated = together(
-        rows.sparkSession,
-        lambda: candidate.fit_ordered(training, settings.spec, settings.split.seed),
-        lambda: fit_calibrated(candidate, training, settings),
-    )
-    return plain, calibrated
+    training = rows_to_fit(rows.where("NOT is_test"), settings)
+    plain = candidate.fit_ordered(training, settings.spec, settings.split.seed)
+    return plain, fit_calibrated(candidate, training, settings)
 
 
 def isotonic_calibration(
@@ -150,7 +147,7 @@ def model_roundtrip(
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
     customers = cleaning.modelling_frame(read_table(spark, data_dir, "subscribers", spec), spec, RULE_COLUMNS).accepted
     known = customers.where(TRAINING)
-    fitted = candidate.fit_frame(known, spec, settings.split.seed)
+    fitted = candidate.fit_ordered(rows_to_fit(in_key_order(known, spec.key), settings), spec, settings.split.seed)
     threshold = cheapest_threshold(fitted, known, settings.costs)
     store = Folder.for_job(spark, out_dir, "model_roundtrip") / "model"
     ModelBundle(candidate.name, threshold, fitted, settings).save(store)
@@ -169,7 +166,7 @@ def _coded_forest(known: DataFrame, settings: Settings) -> tuple[DataFrame, Enco
         lambda: with_holdout(known, spec.key, split),
         lambda: Encoder.fit_ordinal(known, spec),
     )
-    data = TrainingSet.of(rows.where("NOT is_test"), encoder)
+    data = TrainingSet.of(rows_to_fit(rows.where("NOT is_test"), settings), encoder)
     return rows, encoder, presets.RANDOM_FOREST.fit(data, split.seed)
 
 

@@ -111,8 +111,8 @@ def collect_small(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions, all or ``at_once`` at a time, and return their results in order."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -51,6 +51,23 @@ class Split:
             raise SettingsError(f"calibration needs at least two folds, not {self.folds}")
 
 
+@dataclass(frozen=True)
+class Fitting:
+    """What training may cost.
+
+    Every fit caches its own copy of its rows, and at most ``max_concurrent`` candidates or folds run at once.
+    With ``max_fit_rows``, models learn from a seeded, stratified sample of that many training rows; by default
+    they learn from all. Every row is scored either way.
+    """
+
+    max_concurrent: int = 5
+    max_fit_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_concurrent < 1 or (self.max_fit_rows is not None and self.max_fit_rows < 1):
+            raise SettingsError(f"training needs at least one fit at a time and one row, not {self}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a run depends on besides its data. It is saved with each trained model."""
@@ -58,6 +75,7 @@ class Settings:
     spec: TableSpec = SUBSCRIBERS
     costs: Costs = Costs()
     split: Split = Split()
+    fitting: Fitting = Fitting()
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
@@ -68,7 +86,9 @@ class Settings:
         rest = dict(values)
         try:
             spec = _table_spec(rest.pop("spec", {}), rest.pop("fills", {}))
-            return cls(spec, Costs(**rest.pop("costs", {})), Split(**rest.pop("split", {})), **rest)
+            kinds = {"costs": Costs, "split": Split, "fitting": Fitting}
+            parts = {name: kind(**rest.pop(name, {})) for name, kind in kinds.items()}
+            return cls(spec, **parts, **rest)
         except TypeError as error:
             raise SettingsError(f"unknown or mistyped setting: {error}") from error
 

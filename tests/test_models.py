@@ -5,9 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, Costs, SchemaError, Settings, Split
+from holdfast.jobs import JOBS
 from holdfast.models import candidates
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
@@ -80,6 +82,36 @@ def test_a_fit_ignores_the_layout_and_survives_saving(spark, frame, tmp_path, ca
     assert (first - second).abs().max() < 1e-6
 
 
+FOREST = {"maxDepth": 12, "featureSubsetStrategy": "sqrt", "bootstrap": True}
+BOOSTED = {"lossType": "logistic", "weightCol": None}
+
+
+@pytest.mark.parametrize(
+    ("name", "promised"),
+    {
+        "decision_tree": {"maxDepth": 6, "weightCol": "weight"},
+        "random_forest": FOREST | {"numTrees": 100, "weightCol": None},
+        "random_forest_balanced": FOREST | {"numTrees": 400, "weightCol": "weight"},
+        "gradient_boosting": BOOSTED | {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1},
+        "subsampled_boosting": BOOSTED
+        | {"maxIter": 400, "maxDepth": 5, "stepSize": 0.05, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
+    }.items(),
+)
+def test_each_job_asks_for_the_promised_trees(spark, tiny_data, monkeypatch, name, promised):
+    asked, fit = {}, Estimator.fit
+
+    def fit_a_few_stumps(learner, rows):
+        asked.update({param.name: value for param, value in learner.extractParamMap().items()})
+        fewer = {"numTrees": 10, "maxIter": 3, "maxDepth": 1}
+        return fit(learner, rows, {learner.getParam(key): n for key, n in fewer.items() if learner.hasParam(key)})
+
+    monkeypatch.setattr(Estimator, "fit", fit_a_few_stumps)
+    rows = JOBS[name](spark, tiny_data).toPandas()
+    assert {setting: asked.get(setting) for setting in promised} == promised
+    mean = np.average(rows.churn_probability, weights=balanced_weights(rows.label) if promised["weightCol"] else None)
+    assert mean == pytest.approx(0.5 if promised["weightCol"] else rows.label.mean(), abs=0.05)
+
+
 def test_a_single_label_is_simply_predicted(frame):
     for label in (0, 1):
         constant = candidates.GRADIENT_BOOSTING.fit_frame(frame.where(F.col("label") == label), SUBSCRIBERS, seed=1)
