@@ -24,8 +24,16 @@ def sql_literal(value: str | float) -> str:
 
 
 def constant(value: Sequence[Any] | Mapping[str, Any], dtype: DataType | str) -> Column:
-    """A list or a dict as one constant of type ``dtype``; ``lit`` would send it element by element."""
-    return F.from_json(F.lit(json.dumps(value)), dtype)
+    """A list or a dict as one constant of type ``dtype``; ``lit`` would send it element by element.
+
+    A value that cannot be read back, such as a dict with a very long key, stops the job instead of becoming null.
+    """
+    return F.from_json(F.lit(json.dumps(value)), dtype, {"mode": "FAILFAST"})
+
+
+def list_sql(values: Iterable[Any], element_type: str) -> str:
+    """A ``constant`` list as it is written in SQL."""
+    return f"from_json({sql_literal(json.dumps(list(values)))}, 'array<{element_type}>', map('mode', 'FAILFAST'))"
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], **types: str) -> DataFrame:

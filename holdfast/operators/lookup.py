@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -10,10 +9,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.expressions import constant_rows, quoted, sql_literal, unfused
+from holdfast.functions.expressions import constant_rows, list_sql, quoted, unfused
 from holdfast.session import checkpointed, collect_if_small
 
 INLINE_LIMIT = 1024
+STREAM_SALTS = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,8 +66,9 @@ class CategoryLookup:
         """SQL, for use in ``with_columns``, for the value of a row's category; null if it is unknown."""
         if feature in self.joined:
             return quoted(_value_column(feature))
-        values = sql_literal(json.dumps(self.inline.get(feature, {})))
-        return f"try_element_at(from_json({values}, 'map<string, {self.dtype}>'), {quoted(feature)})"
+        known = self.inline.get(feature, {})
+        categories, values = list_sql(known, "string"), list_sql(known.values(), self.dtype)
+        return f"try_element_at(map_from_arrays({categories}, {values}), {quoted(feature)})"
 
     def with_columns(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add or replace ``columns``, given as SQL that is built from ``value_sql``."""
@@ -75,10 +76,19 @@ class CategoryLookup:
             values = self.table.where(F.col("feature") == feature).select(
                 F.col("category").alias("_category"), F.col("value").alias(_value_column(feature))
             )
-            df = df.join(values, F.col(feature) == F.col("_category"), "left").drop("_category")
+            df = _join_categories(df, feature, values)
         computed = {name: F.expr(unfused(expression)) for name, expression in columns.items()}
         return df.withColumns(computed).drop(*map(_value_column, self.joined))
 
 
+def _join_categories(df: DataFrame, feature: str, values: DataFrame) -> DataFrame:
+    """A stream has no adaptive skew join, so there each category's rows are dealt out to ``STREAM_SALTS`` tasks."""
+    matches = F.col(feature) == F.col("_category")
+    if df.isStreaming:
+        values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+        matches &= F.pmod(F.hash(*map(quoted, df.columns)), STREAM_SALTS) == F.col("_salt")
+    return df.join(values, matches, "left").drop("_category", "_salt")
+
+
 def _value_column(feature: str) -> str:
     return f"_value_of_{feature}"
