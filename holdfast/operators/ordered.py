@@ -49,25 +49,18 @@ class Ranges:
 
 
 def running_totals(
-    df: DataFrame,
-    by: Sequence[str],
-    part: Column,
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-    unmerged: DataFrame | None = None,
+    df: DataFrame, by: Sequence[str], part: Column, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add each of ``amounts`` up along ``order`` within the groups ``by``, this row included.
 
     ``part`` numbers consecutive stretches of the order, as ``Ranges.index`` does, and ``order`` has
     no ties within a group. Each stretch gets one extra leading row that carries the total so far;
-    that needs no join, so null and hot groups are groups like any other. If ``df`` was made by summing
-    the tied rows of ``unmerged``, passing that lets the carries do without a large shuffle.
+    that needs no join, so null and hot groups are groups like any other.
     """
     placed = {"_part": part, "_carry": F.lit(False), **amounts}
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        (df if unmerged is None else unmerged)
-        .withColumns(placed)
+        df.withColumns(placed)
         .groupBy(*by, "_part")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumns({"_carry": F.lit(True), **{name: F.sum(name).over(earlier) for name in amounts}})

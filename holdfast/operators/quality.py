@@ -12,7 +12,7 @@ from holdfast.functions.expressions import constant_rows, quoted, sql_literal
 from holdfast.functions.numbers import finite_sql, reported
 from holdfast.functions.schemas import require_columns
 from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql
-from holdfast.operators.profiles import MAX_SKETCHING_TASKS, class_mean, explained_by_tenure
+from holdfast.operators.profiles import class_mean, explained_by_tenure
 from holdfast.operators.reshape import stacked
 from holdfast.spec import INTERNET_BLOCK, SUBSCRIBERS, TableSpec
 
@@ -23,6 +23,7 @@ MAX_EXAMPLES = 5
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+SKETCH_LANES = 1024
 
 
 def load_verdict(min_rows: int) -> Column:
@@ -257,14 +258,20 @@ def feature_differences(copy: DataFrame, master: DataFrame, spec: TableSpec = SU
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and estimated number of distinct ones, in one pass.
 
-    Values are hashed first, since the sketch takes few types and would skip the empty text.
+    Values are hashed first, since the sketch takes few types and would skip the empty text. The sketches of
+    all tasks are merged in two levels, so that no task has to read them all.
     """
 
-    def figures(name: str) -> str:
+    def sketched(name: str) -> Column:
         sketch = f"hll_sketch_agg(CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END, {SKETCH_BITS})"
-        return f"struct(count({name}) AS n_nonnull, hll_sketch_estimate({sketch}) AS n_distinct) AS {name}"
+        return F.expr(f"struct(count({name}) AS n, {sketch} AS sketch) AS {name}")
 
-    wide = df.coalesce(MAX_SKETCHING_TASKS).selectExpr(*(figures(quoted(name)) for name in df.columns))
+    def merged(name: str) -> str:
+        estimate = f"hll_sketch_estimate(hll_union_agg({name}.sketch))"
+        return f"struct(zeroifnull(sum({name}.n)) AS n_nonnull, {estimate} AS n_distinct) AS {name}"
+
+    names, lanes = list(map(quoted, df.columns)), df.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
+    wide = lanes.groupBy("_lane").agg(*map(sketched, names)).selectExpr(*map(merged, names))
     return wide.unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
 

@@ -34,11 +34,14 @@ def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def ladder_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``score_ladder`` of rows that each stand for ``n_rows`` customers, ``n_positive`` of them churners."""
-    score = F.col("score")
-    part = -Ranges.of(counts, score).index(score)
+    """``score_ladder`` of rows that each stand for ``n_rows`` customers, ``n_positive`` of them churners.
+
+    They are read once: the ranges, their carries and the ladder all come from the stored counts of each score.
+    """
+    merged, score = checkpointed(_merged(counts, by)), F.col("score")
+    part = -Ranges.of(merged, score).index(score)
     amounts = {"contacted": F.col("n_rows"), "caught": F.col("n_positive")}
-    return running_totals(_merged(counts, by), by, part, [score.desc()], amounts, unmerged=counts)
+    return running_totals(merged, by, part, [score.desc()], amounts)
 
 
 def score_ladder(scored: DataFrame, by: Sequence[str]) -> DataFrame:
