@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import finite
 from holdfast.operators import profiles
 from holdfast.operators.cleaning import fill_nulls, labelled, with_status
+from holdfast.operators.lifetimes import with_expected_months
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.tables import read_table
 from holdfast.warehouse import PROFILED
@@ -71,3 +74,17 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str, *, settings: Se
     spec = settings.spec
     customers = with_status(_staging(spark, data_dir, settings), spec, *spec.statuses)
     return profiles.approx_quantiles(customers, [spec.status], spec.numeric, PERCENTILES)
+
+
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, *, horizon_months: int = 36, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Estimate how long each active customer will stay and what they will pay, to check the cost of a miss.
+
+    It rests on the tenures at which others on the same contract left. Nothing is discounted.
+    """
+    spec, tenure = settings.spec, "tenure_in_months"
+    known = with_status(read_table(spark, data_dir, "subscribers", spec), spec, *spec.statuses).where(F.col(tenure) >= 0)
+    active = with_expected_months(known, ["contract"], tenure, F.col(spec.status) == spec.churned, horizon_months)
+    value = F.col("expected_months") * finite("monthly_charge")
+    return active.select(spec.key, "contract", tenure, "expected_months", value.alias("lifetime_value"))

@@ -82,3 +82,18 @@ CATEGORY_DOMAINS = union_each(
         FROM subscribers WHERE {LABELLED} AND @ IS NOT NULL GROUP BY @""",
     SPEC.categorical,
 )
+
+CUSTOMER_LIFETIME_VALUE = f"""
+WITH known AS (SELECT * FROM subscribers WHERE ({LABELLED} OR {JOINED}) AND tenure_in_months >= 0), hazards AS (
+    SELECT plan, month, avg(({CHURNED} AND tenure_in_months = month)::INT) AS hazard
+    FROM (SELECT DISTINCT contract AS plan, tenure_in_months AS month FROM known)
+    JOIN known ON contract IS NOT DISTINCT FROM plan AND tenure_in_months >= month GROUP BY ALL
+), chances AS (
+    SELECT *, product(1 - coalesce(hazard, 0)) OVER (PARTITION BY customer_id ORDER BY k) AS chance
+    FROM (SELECT *, unnest(range(1, 37)) AS k FROM known WHERE NOT {CHURNED})
+    LEFT JOIN hazards ON contract IS NOT DISTINCT FROM plan AND month = tenure_in_months + k
+)
+SELECT customer_id, contract, tenure_in_months, sum(chance) AS expected_months,
+       expected_months * any_value({finite("monthly_charge")}) AS lifetime_value
+FROM chances GROUP BY customer_id, contract, tenure_in_months
+"""
