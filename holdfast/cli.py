@@ -17,7 +17,7 @@ from holdfast.jobs import JOBS, Job
 from holdfast.session import build_session
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
-from holdfast.warehouse import LiveProduction, Warehouse
+from holdfast.warehouse import Warehouse
 
 
 def _query_warehouse(spark: SparkSession, data_dir: str, *, query: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,7 +33,7 @@ def _read_result(spark: SparkSession, data_dir: str, *, name: str) -> DataFrame:
 
 def _compact_production(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fold all updates into the production table in the data folder, and list the folders that may go."""
-    table = LiveProduction(Folder(spark, data_dir), settings.spec).table
+    table = Warehouse(Folder(spark, data_dir), settings.spec).table
     table.compact()
     return constant_rows(spark, zip(table.superseded()), superseded_folder="string")
 

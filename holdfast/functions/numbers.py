@@ -65,3 +65,10 @@ def on_ramp(x: str, ramp: str) -> Column:
         f"""CASE WHEN {at} <= {x0} THEN {y0} WHEN {at} >= {x1} THEN {y1}
                  ELSE {y0} + ({y1} - {y0}) * (({at} - {x0}) / ({x1} - {x0})) END"""
     )
+
+
+def plain_text(name: str) -> Column:
+    """A double as the digits that identify it, without the exponent that Spark gives large and small ones."""
+    text = F.col(quoted(name)).cast("string")
+    written_out = F.regexp_replace(F.format_string("%.330f", quoted(name)), r"\.?0+\z", "")
+    return F.when(text.contains("E"), written_out).otherwise(text)

@@ -80,7 +80,7 @@ class ModelBundle:
 
         The card is written last, so a job that loads in the meantime never sees half of each model.
         """
-        target = folder / f"{max(map(int, _versions(folder)), default=0) + 1:06d}"
+        target = folder.next_version()
         self.classifier.save(target)
         types, spark = self.feature_types, folder.spark
         card = (self.name, self.threshold, self.settings.to_json(), list(types), types, spark.version)
@@ -89,13 +89,9 @@ class ModelBundle:
     @classmethod
     def load(cls, folder: Folder) -> ModelBundle:
         """The newest complete version in ``folder``, with the settings that it was trained under."""
-        source = next((folder / name for name in reversed(_versions(folder)) if folder.has(f"{name}/card")), None)
+        source = folder.newest_version("card")
         if source is None:
             raise ModelNotFoundError(f"there is no saved model in {folder.path}; train one first")
         card = source.read_json("card", schema_text(_CARD)).first()
         settings = Settings.from_mapping(json.loads(card.settings))
         return cls(card.model_name, card.threshold, load_classifier(source, settings.spec), settings)
-
-
-def _versions(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.isdigit()]

@@ -1,7 +1,8 @@
 """Scorecards that are published as tables: ``model_bundles``, ``model_terms`` and ``model_knots``.
 
 The bundle with the highest id is the one in service. Fold 0 of its terms is the plain model; the
-folds that have knots are the members of the calibrated one.
+folds that have knots are the members of the calibrated one. Tables that are single files cannot grow, so
+the first bundle published beside them takes them along into the subfolder ``published``, which then counts.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import ModelNotFoundError
 from holdfast.functions.expressions import constant_rows
 from holdfast.functions.numbers import is_finite
+from holdfast.functions.schemas import schema_text
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.classifiers import MAX_KNOTS, CalibratedClassifier, Classifier, LinearClassifier, knots_by_fold
 from holdfast.operators.lookup import INLINE_LIMIT
@@ -23,11 +25,14 @@ from holdfast.operators.reshape import stacked
 from holdfast.session import collect_if_small, collect_small, together
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import declared_types, read_table
 
 PLAIN_FOLD = 0
 
-_TABLES = ("model_bundles", "model_terms", "model_knots")
+PUBLISHED = "published"
+
+# In the order in which they are written, so that a scoring job never finds a bundle without its parts.
+_TABLES = ("model_terms", "model_knots", "model_bundles")
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,6 +46,7 @@ class ServedScorecard:
 
     @classmethod
     def find(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> ServedScorecard:
+        data_dir = (model_tables(Folder(spark, str(data_dir))) or Folder(spark, str(data_dir))).path
         read = partial(_read_model_table, spark, data_dir)
         bundle, terms = together(
             spark, lambda: read("model_bundles").orderBy(F.desc("bundle_id")).first(), lambda: read("model_terms")
@@ -94,26 +100,51 @@ class ServedScorecard:
         return ModelBundle(self.bundle.model_name, self.bundle.threshold, classifier, self.settings)
 
 
+def model_tables(folder: Folder) -> Folder | None:
+    """Where in ``folder`` the model tables that count are, if it has any."""
+    if folder.has(f"{PUBLISHED}/model_bundles.parquet"):
+        return folder / PUBLISHED
+    parts = (folder / "model_bundles.parquet").names()
+    return folder if any(not name.startswith(("_", ".")) for name in parts) else None
+
+
+def _stored(folder: Folder | None, table: str) -> list[DataFrame]:
+    if folder is None or f"{table}.parquet" not in folder.names():
+        return []
+    return [folder.spark.read.schema(schema_text(declared_types(table))).parquet(folder.path_of(f"{table}.parquet"))]
+
+
 def publish(
-    folder: Folder, name: str, threshold: float, plain: LinearClassifier, calibrated: CalibratedClassifier
+    folder: Folder,
+    name: str,
+    threshold: float,
+    plain: LinearClassifier,
+    calibrated: CalibratedClassifier,
+    earlier: Folder | None = None,
 ) -> DataFrame:
     """Add a bundle of linear models to the tables in ``folder``, put it in service and return its terms.
 
-    The bundle's own row is written last, so a scoring job never finds a bundle without its parts. An
-    id is never reused, not even that of an attempt that was stopped.
+    The bundles of the data folder ``earlier`` that ``folder`` lacks are copied with it, and the new one is numbered
+    above them all. An id is never reused, not even that of an attempt that was stopped.
     """
-    spark = folder.spark
-    stored = [folder.path_of(name) for name in folder.names() if name.removesuffix(".parquet") in _TABLES]
-    last_id = spark.read.schema("bundle_id bigint").parquet(*stored).agg(F.max("bundle_id")).first()[0] if stored else 0
-    bundle_id = F.lit((last_id or 0) + 1).cast("long").alias("bundle_id")
+    spark, files = folder.spark, [f"{table}.parquet" for table in _TABLES]
+    can_grow = all(folder.has_folder(file) for file in folder.names() if file in files)
+    target = folder if can_grow and not folder.has_folder(PUBLISHED) else folder / PUBLISHED
+    sources = dict.fromkeys([target, model_tables(folder), earlier and model_tables(earlier)])
+    ids = [rows.select("bundle_id") for source in sources for table in _TABLES for rows in _stored(source, table)]
+    last_id = stacked(ids).agg(F.max("bundle_id")).first()[0] if ids else None
     members = enumerate([plain, *(member for member, _ in calibrated.members)], start=PLAIN_FOLD)
-    tables = {
+    new = {
         "model_terms": stacked(member.terms(spark).select(F.lit(fold).alias("fold"), "*") for fold, member in members),
         "model_knots": calibrated.knots(spark),
         "model_bundles": constant_rows(spark, [(name, threshold)], model_name="string", threshold="double"),
     }
-    for table, rows in tables.items():
-        rows.select(bundle_id, "*").write.parquet(folder.path_of(f"{table}.parquet"), mode="append")
+    for table in _TABLES:
+        added = new[table].select(F.lit((last_id or 0) + 1).cast("long").alias("bundle_id"), "*")
+        for rows in (rows for source in sources if source != target for rows in _stored(source, table)):
+            present = stacked([added, *_stored(target, table)]).select("bundle_id").distinct()
+            added = added.unionByName(rows.join(present, "bundle_id", "left_anti"))
+        added.write.parquet(target.path_of(f"{table}.parquet"), mode="append")
     return ServedScorecard.find(spark, folder.path).terms
 
 

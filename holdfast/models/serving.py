@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import reported
 from holdfast.models.bundle import DECISION_COLUMNS, ModelBundle
 from holdfast.models.classifiers import PROBABILITY
-from holdfast.models.registry import ServedScorecard
+from holdfast.models.registry import ServedScorecard, model_tables
 from holdfast.operators.requests import ENVELOPE, is_valid, validate_requests
 from holdfast.settings import Settings
 from holdfast.sources.folder import Folder
@@ -17,10 +17,10 @@ from holdfast.sources.folder import Folder
 def serving_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, settings: Settings, calibrated: bool = False
 ) -> ModelBundle:
-    """The trained model saved in ``model_dir`` if one is named, and else the scorecard in service."""
-    if model_dir:
+    """The scorecard in service in ``model_dir`` or the model saved there; by default that of the data folder."""
+    if model_dir and not model_tables(Folder(spark, str(model_dir))):
         return ModelBundle.load(Folder(spark, str(model_dir)))
-    scorecard = ServedScorecard.find(spark, data_dir, settings)
+    scorecard = ServedScorecard.find(spark, model_dir or data_dir, settings)
     return scorecard.calibrated() if calibrated else scorecard.plain()
 
 

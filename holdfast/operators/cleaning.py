@@ -93,6 +93,11 @@ def conform(df: DataFrame, spec: TableSpec = SUBSCRIBERS, strict: bool = True) -
     return df.withColumns(conformed_features(df, spec, strict))
 
 
+def with_numbers(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
+    """``df`` with its numeric features as finite doubles or null, and all else as it is, nulls included."""
+    return df.withColumns({name: _as_number(name, stored) for name, stored in df.dtypes if name in spec.numeric})
+
+
 def conform_checked(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """``conform``, keeping the numeric features as they were stored in the struct ``stored``."""
     return df.withColumns({**conformed_features(df, spec), "stored": F.struct(*spec.numeric)})

@@ -6,6 +6,8 @@ damaged line from a sound one. Lines are matched against RFC 4180 instead, with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from holdfast.spec import SUBSCRIBERS, Field, TableSpec
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-NO_DATA = "no_data"
+# A line that ends inside a quoted field, and one that begins inside it and completes the record.
+OPENS_FIELD = rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z'
+CLOSES_FIELD = rf'\A[^"]*+(?:""[^"]*+)*+"(?:,{_FIELD})*+\r?\z'
+
+NO_DATA, BAD_HEADER = "no_data", "bad_header"
 
 
 def holds_data() -> Column:
@@ -49,48 +55,70 @@ def _is_plain_number(text: str, field: Field) -> str:
     return f"{text} RLIKE {sql_literal(PLAIN_NUMBER)}"
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
+def header_positions(header: Column, spec: TableSpec = SUBSCRIBERS) -> Column:
+    """Where each declared column stands, from 0; null unless the header names exactly those, in any case."""
+    names = _split_record(F.lower(header))
+    positions = F.transform(F.lit([name.lower() for name in spec.columns]), lambda name: F.array_position(names, name) - 1)
+    return F.when((F.size(names) == len(spec.columns)) & (F.array_min(positions) >= 0), positions.cast("array<int>"))
+
+
+def _with_fields(lines: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
+    """The lines with their ``_fields`` in the declared order, and an open ``when`` for what keeps them from it."""
+    problem, split = F.when(~holds_data(), NO_DATA), lines.withColumn("_fields", _split_record(F.col("raw_line")))
+    is_whole = F.size("_fields").eqNullSafe(len(spec.fields))
+    if "positions" in lines.columns:
+        problem = F.when(F.isnull("positions"), BAD_HEADER).when(~holds_data(), NO_DATA)
+        split = split.withColumn("_fields", F.when(is_whole, F.transform("positions", lambda at: F.get("_fields", at))))
+    return split, problem.when(~is_whole, "fields")
+
+
+def split_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
+    """``parse_lines`` for an audit: every column stays text, so what a number field holds is no problem."""
+    split, problem = _with_fields(lines, spec)
+    fields = {name: F.expr(f"if(problem IS NULL, nullif(_fields[{n}], ''), NULL)") for n, name in enumerate(spec.columns)}
+    return split.withColumn("problem", computed_once(problem)).withColumns(fields).drop("_fields", "positions", "raw_line")
+
+
+def parse_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS, keep_sound_text: bool = True) -> DataFrame:
     """Add ``problem`` and the declared, typed columns to rows of ``file_name, line_no, raw_line``.
 
-    ``problem`` is 'no_data' for the header and for empty lines, 'fields' if the line is not one record
-    of the declared length, 'number' if a number field holds anything but a plain number, and null for
-    a sound line. Only sound lines have values; an empty field is null, and nothing is trimmed.
+    Fields count by position, or by the ``positions`` that their file's header gives them if the lines have that
+    column. ``problem`` is 'bad_header' for all lines under a wrong header, 'no_data' for a header and for empty
+    lines, 'fields' if the line is not one record of the declared length, 'number' if a number field holds anything
+    but a plain number, and null for a sound line. Only sound lines have values; an empty field is null, and nothing
+    is trimmed. Without ``keep_sound_text`` their ``raw_line`` is null, which halves what there is to store.
     """
     numbers_fit = " AND ".join(
         f"(_fields[{index}] = '' OR {_is_plain_number(f'_fields[{index}]', field)})"
         for index, field in enumerate(spec.fields)
         if field.is_number
     )
-    problem = (
-        F.when(~holds_data(), NO_DATA)
-        .when(~F.size("_fields").eqNullSafe(len(spec.fields)), "fields")
-        .when(~F.expr(numbers_fit or "true"), "number")
-    )
+    split, problem = _with_fields(lines, spec)
     values = (
         unfused(f"CASE WHEN problem IS NULL AND _fields[{index}] != '' THEN {field.dtype}(_fields[{index}]) END")
         + f" AS {quoted(field.name)}"
         for index, field in enumerate(spec.fields)
     )
-    return (
-        lines.withColumn("_fields", _split_record(F.col("raw_line")))
-        .withColumn("problem", computed_once(problem))
-        .selectExpr(*map(quoted, lines.columns), "problem", *values)
-    )
+    judged = split.withColumn("problem", computed_once(problem.when(~F.expr(numbers_fit or "true"), "number")))
+    parsed = judged.selectExpr("*", *values).drop("_fields", "positions")
+    return parsed if keep_sound_text else parsed.withColumn("raw_line", F.when(is_malformed(), F.col("raw_line")))
 
 
 def screen_lines(parsed: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
     """The typed rows of sound lines, and malformed lines with their place and their raw text."""
+    place = [name for name in parsed.columns if name not in ("raw_line", "problem", *spec.columns)]
     return Screened(
-        parsed.where("problem IS NULL").select("file_name", "line_no", *spec.columns),
-        parsed.where(is_malformed()).select("file_name", "line_no", "problem", "raw_line"),
+        parsed.where("problem IS NULL").select(*place, *spec.columns),
+        parsed.where(is_malformed()).select(*place, "problem", "raw_line"),
     )
 
 
-def file_checks(parsed: DataFrame, min_rows: int, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """``n_rows, n_malformed, n_customers, verdict`` for each file, even one with nothing but a header."""
-    counts = parsed.groupBy("file_name").agg(
+def load_checks(parsed: DataFrame, by: Sequence[str], min_rows: int, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
+    """``n_rows, n_malformed, n_customers, verdict`` for each load ``by``, even one with nothing but a header."""
+    counts = parsed.groupBy(*by).agg(
         F.count_if(F.isnull("problem")).alias("n_rows"),
         F.count_if(is_malformed()).alias("n_malformed"),
         F.count_distinct(spec.key).alias("n_customers"),
+        F.when(F.bool_or(F.col("problem") == BAD_HEADER), BAD_HEADER).alias("verdict"),
     )
-    return counts.withColumn("verdict", load_verdict(min_rows))
+    return counts.withColumn("verdict", F.coalesce("verdict", load_verdict(min_rows)))

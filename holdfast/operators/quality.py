@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import DataQualityError, SchemaError
 from holdfast.functions.expressions import constant_rows, quoted, sql_literal
-from holdfast.functions.numbers import finite_sql, reported
+from holdfast.functions.numbers import finite_sql, numeric_text, reported
 from holdfast.functions.schemas import require_columns
-from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql
+from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql, with_numbers
 from holdfast.operators.profiles import class_mean, explained_by_tenure
 from holdfast.operators.reshape import stacked
 from holdfast.spec import INTERNET_BLOCK, SUBSCRIBERS, TableSpec
@@ -25,6 +25,11 @@ MAX_EXAMPLES = 5
 SKETCH_BITS = 14
 SKETCH_LANES = 1024
 
+_CLASS_SHARES = {
+    "churn_rate": "try_divide(n_churned, n_churned + n_stayed)",
+    "majority_class_accuracy": "try_divide(n_stayed, n_churned + n_stayed)",
+}
+
 
 def load_verdict(min_rows: int) -> Column:
     """From ``n_rows`` and ``n_customers``: whether a load is duplicated, cut off or fit for use."""
@@ -76,13 +81,6 @@ def _cohort_sizes(spec: TableSpec) -> list[Column]:
     return [F.count("*").alias("n_rows"), *sizes]
 
 
-def _class_shares() -> list[Column]:
-    return [
-        reported(F.expr("try_divide(n_churned, n_churned + n_stayed)")).alias("churn_rate"),
-        reported(F.expr("try_divide(n_stayed, n_churned + n_stayed)")).alias("majority_class_accuracy"),
-    ]
-
-
 def base_rate(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """Cohort sizes, the churn rate, and the accuracy of predicting that nobody leaves."""
     return df.agg(*_cohort_sizes(spec)).select(
@@ -90,7 +88,7 @@ def base_rate(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
         F.expr("n_churned + n_stayed AS n_labelled"),
         "n_scoring",
         F.expr("n_rows - n_churned - n_stayed - n_scoring AS n_unassigned"),
-        *_class_shares(),
+        *(reported(F.expr(share)).alias(name) for name, share in _CLASS_SHARES.items()),
     )
 
 
@@ -152,8 +150,20 @@ def structural_nulls(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     )
 
 
-def audit(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """One row on an unfilled table: sizes, duplicates, base rate, leakage, null blocks and revenue gap."""
+def has_bad_number(spec: TableSpec = SUBSCRIBERS) -> Column:
+    """Whether one of a row's numeric features, all stored as text, holds something that is no number."""
+    offences = (F.isnotnull(name) & numeric_text(name).isNull() for name in spec.numeric)
+    return F.array_contains(F.array(F.lit(False), *offences), True)
+
+
+def audit(
+    df: DataFrame, spec: TableSpec = SUBSCRIBERS, by: Sequence[str] = (), groups: DataFrame | None = None
+) -> DataFrame:
+    """Sizes, duplicates, base rate, leakage, null blocks and revenue gap of an unfilled table, unrounded.
+
+    There is one row, or one for each group ``by``. ``groups`` may add further groups, which have no rows, and further
+    columns. Numbers may be stored as text; the means skip any that is no number.
+    """
     require_columns(df, spec.columns)
     label = F.col("label")
     classes = {"churned": 1, "stayed": 0}
@@ -171,20 +181,25 @@ def audit(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
         for measure, column in (("tenure", "tenure_in_months"), ("revenue", "total_revenue"))
         for name, value in classes.items()
     }
-    figures = df.withColumn("label", outcome_label(spec)).agg(
-        *_cohort_sizes(spec), *(figure.alias(name) for name, figure in (presence | gaps | means).items())
-    )
-    n_keys, n_versions = (rows.distinct().agg(F.count("*")).scalar() for rows in (df.select(spec.key), df))
-    return figures.select(
+    aggregates = (figure.alias(name) for name, figure in (presence | gaps | means).items())
+    parts = [
+        with_numbers(df, spec).withColumn("label", outcome_label(spec)).groupBy(*by).agg(*_cohort_sizes(spec), *aggregates),
+        df.select(*by, spec.key).distinct().groupBy(*by).agg(F.count("*").alias("n_keys")),
+        df.distinct().groupBy(*by).agg(F.count("*").alias("n_versions")),
+    ]
+    figures = stacked(parts if groups is None else [groups, *parts])
+    merged = figures.groupBy(*by).agg(*(F.max(name).alias(name) for name in figures.columns if name not in by))
+    return merged.fillna(0, [name for name, dtype in merged.dtypes if dtype == "bigint" and name not in by]).select(
+        *(by if groups is None else groups.columns),
         F.col("n_rows").alias("n_rows_raw"),
         F.expr("n_churned + n_stayed AS n_rows_modelling"),
         F.col("n_scoring").alias("n_rows_scoring"),
-        (F.col("n_rows") - n_keys).alias("duplicate_customer_ids"),
-        (F.col("n_rows") - n_versions).alias("exact_duplicate_rows"),
-        *_class_shares(),
-        *(reported(name).alias(name) for name in presence),
+        F.expr("n_rows - n_keys AS duplicate_customer_ids"),
+        F.expr("n_rows - n_versions AS exact_duplicate_rows"),
+        *(F.expr(share).alias(name) for name, share in _CLASS_SHARES.items()),
+        *presence,
         *gaps,
-        *(F.round(name, 2).alias(name) for name in means),
+        *means,
         explained_by_tenure(
             F.try_divide("mean_revenue_churned", "mean_revenue_stayed"),
             F.try_divide("mean_tenure_churned", "mean_tenure_stayed"),
@@ -192,6 +207,12 @@ def audit(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     )
 
 
+def audit_report(figures: DataFrame) -> DataFrame:
+    """An ``audit`` as people read it: means to two decimals and shares to four."""
+    doubles = (name for name, dtype in figures.dtypes if dtype == "double")
+    return figures.withColumns({name: F.round(name, 2) if name.startswith("mean_") else reported(name) for name in doubles})
+
+
 def schema_violations(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """For each feature, how many values cannot be conformed, with the smallest offending texts."""
     types = dict(df.dtypes)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.batches import first_rows
 from holdfast.functions.expressions import constant
 
 
@@ -40,10 +41,10 @@ def by_category(df: DataFrame, features: Sequence[str], **aggregates: Column) ->
 def distinct_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key``, of a table or a stream, even if one key makes up most of the rows.
 
-    A table merges copies before it shuffles them. A stream cannot, so there they are first dropped
-    for each input split; the task that owns a key then sees at most one copy from each. A copy may
-    come after any delay, so a stream remembers all keys and sets no watermark.
+    A table merges copies before it shuffles them. A stream cannot, so there each task first drops the
+    copies within each batch of rows that it reads, which needs no state. A copy may come after any
+    delay, so the stream then remembers all keys and sets no watermark.
     """
     if df.isStreaming:
-        df = df.withColumn("_split", F.spark_partition_id()).dropDuplicates([*key, "_split"]).drop("_split")
+        df = df.mapInArrow(lambda batches: (rows.take(first_rows(rows, key)) for rows in batches), df.schema)
     return df.dropDuplicates(list(key))

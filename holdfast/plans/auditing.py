@@ -1,18 +1,29 @@
-"""Jobs that check the snapshot ``subscribers`` and the unchecked export ``subscriber_dump``."""
+"""Jobs that check the snapshot ``subscribers``, the unchecked export ``subscriber_dump`` and delivered files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import SchemaError
 from holdfast.operators import quality
 from holdfast.operators.baselines import rule_scores
-from holdfast.operators.cleaning import labelled
+from holdfast.operators.cleaning import labelled, with_numbers
+from holdfast.operators.loads import BAD_HEADER, is_malformed, split_lines
 from holdfast.operators.reshape import stacked
+from holdfast.session import checkpointed
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.deliveries import read_customers
+from holdfast.sources.deliveries import delivered_lines, read_records
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
+from holdfast.spec import TableSpec
+
+
+def _exported_rows(spark: SparkSession, csv_path: str, spec: TableSpec) -> DataFrame:
+    lines = checkpointed(split_lines(read_records(spark, csv_path, spec), spec))
+    if misnamed := lines.where(F.col("problem") == BAD_HEADER).first():
+        raise SchemaError(f"the header of {misnamed.file_name} does not name the declared columns")
+    return lines.where("problem IS NULL").select(*spec.columns)
 
 
 def data_audit(
@@ -25,17 +36,47 @@ def data_audit(
 ) -> DataFrame:
     """Audit an export for duplicates, base rate, leakage, structural nulls and the revenue gap.
 
-    The export is ``subscriber_dump``, or the CSV files at ``csv_path``. Writes the record as JSON to
-    ``data_audit``, and what the rules achieve without any model as CSV to ``baselines``.
+    The export is ``subscriber_dump``, or the records of the CSV files at ``csv_path``, whatever their number
+    fields hold. Writes the record as JSON to ``data_audit``, and what the rules achieve without any model as
+    CSV to ``baselines``.
     """
     spec = settings.spec
-    export = read_customers(spark, csv_path, spec) if csv_path else read_table(spark, data_dir, "subscriber_dump", spec)
+    export = _exported_rows(spark, csv_path, spec) if csv_path else read_table(spark, data_dir, "subscriber_dump", spec)
     reports = Folder.for_job(spark, out_dir, "data_audit").write_all(
-        json={"data_audit": quality.audit(export, spec)}, csv={"baselines": rule_scores(labelled(export, spec))}
+        json={"data_audit": quality.audit_report(quality.audit(export, spec))},
+        csv={"baselines": rule_scores(labelled(with_numbers(export, spec), spec))},
     )
     return reports["data_audit"]
 
 
+def delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    csv_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Audit each delivered CSV file before it is loaded, even one that the load would refuse.
+
+    Every record of the right length counts as a row, and other lines as unreadable. Returns the figures of
+    ``data_audit`` for each file, unrounded, and writes them rounded to ``delivery_audit``, with ``baselines``.
+    """
+    spec, by = settings.spec, ["file_name"]
+    lines = checkpointed(split_lines(delivered_lines(spark, data_dir, csv_path, spec), spec))
+    files = lines.groupBy(*by).agg(
+        F.count_if(is_malformed()).alias("n_unreadable"),
+        F.count_if(quality.has_bad_number(spec)).alias("n_bad_number_rows"),
+    )
+    rows = lines.where("problem IS NULL").select(*by, *spec.columns)
+    figures = checkpointed(quality.audit(rows, spec, by, files))
+    Folder.for_job(spark, out_dir, "delivery_audit").write_all(
+        json={"delivery_audit": quality.audit_report(figures)},
+        csv={"baselines": rule_scores(labelled(with_numbers(rows, spec), spec), by=by)},
+    )
+    return figures
+
+
 def staging_check(
     spark: SparkSession, data_dir: str, *, min_rows: int = quality.MIN_ROWS, settings: Settings = DEFAULTS
 ) -> DataFrame:

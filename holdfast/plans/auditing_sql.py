@@ -12,10 +12,12 @@ from holdfast.plans.common_sql import (
     each,
     filled,
     finite,
+    numeric_text,
     share,
     union_each,
     violates,
 )
+from holdfast.plans.loading_sql import SPLIT_LINES
 from holdfast.spec import INTERNET_BLOCK
 
 
@@ -60,6 +62,36 @@ SELECT count(*) AS n_rows_raw, count(*) FILTER ({LABELLED}) AS n_rows_modelling,
 FROM subscriber_dump
 """
 
+_CELLS = ", ".join(f"cells[{n}] AS {name}" for n, name in enumerate(SPEC.columns, start=1))
+_CLASSES = {"churned": CHURNED, "stayed": STAYED}
+_MEASURES = {"tenure": numeric_text("tenure_in_months"), "revenue": numeric_text("total_revenue")}
+_PRESENCES = ", ".join(
+    f"avg(({column} IS NOT NULL)::INT) FILTER ({status}) AS {column}_nonnull_when_{name}"
+    for column in SPEC.outcome
+    for name, status in _CLASSES.items()
+)
+_MEANS = ", ".join(
+    f"{_mean(value, status)} AS mean_{measure}_{name}"
+    for measure, value in _MEASURES.items()
+    for name, status in _CLASSES.items()
+)
+_BAD_NUMBER = each(f"(@ IS NOT NULL AND {finite(numeric_text('@'))} IS NULL)", SPEC.numeric, " OR ")
+
+DELIVERY_AUDIT = f"""{SPLIT_LINES}
+SELECT file_name, count(*) FILTER (NOT is_record) AS n_unreadable, count(*) FILTER ({_BAD_NUMBER}) AS n_bad_number_rows,
+       count(cells) AS n_rows_raw, count(*) FILTER ({LABELLED}) AS n_rows_modelling,
+       count(*) FILTER ({JOINED}) AS n_rows_scoring, n_rows_raw - count(DISTINCT cells[:1]) AS duplicate_customer_ids,
+       n_rows_raw - count(DISTINCT cells) AS exact_duplicate_rows,
+       avg(({CHURNED})::INT) FILTER ({LABELLED}) AS churn_rate,
+       avg(({STAYED})::INT) FILTER ({LABELLED}) AS majority_class_accuracy, {_PRESENCES},
+       count(*) FILTER ({LABELLED} AND {each("@ IS NULL", INTERNET_BLOCK, " AND ")}) AS internet_block_null_rows,
+       count(*) FILTER ({LABELLED} AND value_deal IS NULL) AS value_deal_null_rows, {_MEANS},
+       coalesce(abs({" - ".join(map(_gap, _MEASURES.values()))}) < 0.10, false) AS revenue_gap_explained_by_tenure
+FROM (SELECT DISTINCT file_name FROM extract_lines)
+LEFT JOIN (SELECT *, {_CELLS} FROM (SELECT * REPLACE (if(is_record, cells, NULL) AS cells) FROM split)) USING (file_name)
+GROUP BY file_name
+"""
+
 STAGING_CHECK = union_each(
     """SELECT '@' AS table_name, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
               n_rows = n_customers AS customer_id_is_unique,

@@ -52,12 +52,16 @@ NUMBERS_AS_TEXT = ("age", "monthly_charge", "total_charges")
 _BOOLEANS = [field.name for field in SPEC.fields if field.allowed == ("Yes", "No")]
 
 
+def numeric_text(text: str) -> str:
+    pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(trim({text}) AS DOUBLE) END)"
+
+
 def conformed(name: str, table: str) -> str:
     """A feature of ``subscriber_dump``, known as ``table``, in its model type."""
     value = f"{table}.{name}"
     if name in NUMBERS_AS_TEXT:
-        pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
-        value = f"(CASE WHEN regexp_full_match({value}, '{pattern}') THEN try_cast(trim({value}) AS DOUBLE) END)"
+        value = numeric_text(value)
     if name in SPEC.numeric:
         return f"({finite(value)})::DOUBLE"
     if name in _BOOLEANS:

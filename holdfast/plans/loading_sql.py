@@ -17,14 +17,16 @@ _TYPED = ", ".join(
     for n, field in enumerate(SPEC.fields, start=1)
 )
 
-CSV_INGEST = f"""
+SPLIT_LINES = f"""
 WITH split AS (
     SELECT file_name, line_no,
            regexp_full_match(raw_line, '{_FIELD}(,{_FIELD}){{{len(SPEC.fields) - 1}}}') AS is_record,
            [nullif(CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END, '')
             FOR cell IN regexp_extract_all(raw_line || ',', '{_FIELD},', 1)] AS cells
     FROM extract_lines WHERE line_no != 1 AND raw_line != ''
-), judged AS (
+)"""
+
+CSV_INGEST = f"""{SPLIT_LINES}, judged AS (
     SELECT *, CASE WHEN NOT is_record THEN 'fields' WHEN {_BAD_NUMBER} THEN 'number' END AS problem FROM split
 )
 SELECT file_name, line_no, problem, {_TYPED} FROM judged

@@ -1,7 +1,8 @@
 """Jobs that apply a saved model to requests, customers and scenarios.
 
-By default the model is the scorecard in service in the data folder. ``model_dir`` names the ``model``
-folder of a training run instead, and the run's own settings then decide what a feature is.
+By default the model is the scorecard in service in the data folder. ``model_dir`` names a folder that
+scorecards were published to instead, or the ``model`` folder of a training run, whose own settings then
+decide what a feature is. Customers are the ``current_customers``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 from holdfast.spec import TableSpec
-from holdfast.warehouse import VERSION_ORDER
+from holdfast.warehouse import VERSION_ORDER, current_customers
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def feature_drift(spark: SparkSession, data_dir: str, *, settings: Settings = DE
     Requests count as a model sees them, so a field that callers often leave to its default stands out.
     """
     spec = settings.spec
-    known = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
+    known = cleaning.training_frame(current_customers(spark, data_dir, spec), spec).accepted
     return drift.feature_drift(known, _valid_requests(spark, data_dir, settings), spec)
 
 
@@ -118,20 +119,20 @@ def batch_summary(
     return Folder.for_job(spark, out_dir, "batch_summary").write_all(tables)["batches"]
 
 
-def _active(spark: SparkSession, data_dir: str, spec: TableSpec, new_only: bool = False) -> cleaning.Screened:
+def _active(customers: DataFrame, spec: TableSpec, new_only: bool = False) -> cleaning.Screened:
     """The complete and the incomplete customers who have not left, conformed.
 
     The struct ``stored`` holds the numeric features as they were before.
     """
     statuses = [spec.joined] if new_only else [spec.stayed, spec.joined]
-    active = cleaning.with_status(read_table(spark, data_dir, "subscribers", spec), spec, *statuses)
+    active = cleaning.with_status(customers, spec, *statuses)
     return cleaning.screen_complete(cleaning.conform_checked(active, spec), spec)
 
 
 def _customers(spark: SparkSession, data_dir: str, model: ModelBundle, new_only: bool = False) -> cleaning.Screened:
     """The model's decisions on complete active customers, and the incomplete ones as they were stored."""
     spec = model.settings.spec
-    complete, incomplete = _active(spark, data_dir, spec, new_only)
+    complete, incomplete = _active(current_customers(spark, data_dir, spec), spec, new_only)
     # A single scorecard is applied faster than a row is shuffled.
     if not isinstance(model.classifier, LinearClassifier):
         complete = spread(complete, spec.key)
@@ -200,20 +201,27 @@ def value_target_list(
 
 
 def score_reasons(
-    spark: SparkSession, data_dir: str, *, n_reasons: int = 3, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_reasons: int = 3,
+    model_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Name for each flagged active customer the features that make them riskier than the average one."""
-    model = ServedScorecard.find(spark, data_dir, settings).plain()
-    active = _active(spark, data_dir, settings.spec).accepted
+    model = ServedScorecard.find(spark, model_dir or data_dir, settings).plain()
+    active = _active(current_customers(spark, data_dir, settings.spec), settings.spec).accepted
     return main_reasons(model.classifier, model.decide(active).where("will_churn"), active, settings.spec, n_reasons)
 
 
-def model_changeover(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def model_changeover(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show by contract which decisions the scorecard in service changes against the one before it.
 
     A first scorecard is compared with itself, and so changes nothing.
     """
-    served = ServedScorecard.find(spark, data_dir, settings)
+    served = ServedScorecard.find(spark, model_dir or data_dir, settings)
     model, earlier = together(spark, served.plain, lambda: (served.predecessor() or served).plain())
     both = earlier.classifier.predict(_customers(spark, data_dir, model).accepted, "earlier_probability")
     return targeting.decision_changes(both, ["contract"], "earlier_probability", earlier.threshold)
@@ -256,8 +264,9 @@ def joined_outcome_review(
     spec = model.settings.spec
     statuses = read_table(spark, data_dir, "subscriber_updates", spec).select(spec.key, spec.status, *VERSION_ORDER)
     outcomes = cleaning.labelled(latest(statuses, [spec.key], VERSION_ORDER), spec)
-    decided = _customers(spark, data_dir, model, new_only=True).accepted
-    return targeting.outcome_review(decided, outcomes, spec.key, settings.costs)
+    # The snapshot, not production, in which the updates have replaced the rows that were scored.
+    joined = _active(read_table(spark, data_dir, "subscribers", spec), spec, new_only=True).accepted
+    return targeting.outcome_review(model.decide(joined), outcomes, spec.key, settings.costs)
 
 
 def what_if_scoring(
@@ -270,7 +279,7 @@ def what_if_scoring(
         lambda: read_table(spark, data_dir, "what_if_scenarios"),
     )
     spec = model.settings.spec
-    known = cleaning.labelled(read_table(spark, data_dir, "subscribers", spec), spec)
+    known = cleaning.labelled(current_customers(spark, data_dir, spec), spec)
     typical = profiles.modes(known, list(dict.fromkeys((*spec.features, *RULE_COLUMNS))))
     customers = cleaning.conform(targeting.apply_scenarios(scenarios, typical), spec)
     decided = model.decide_where(customers, cleaning.is_complete(spec))

@@ -133,7 +133,7 @@ FROM requests LEFT JOIN decided USING (request_id) WHERE batch_id IS NOT NULL GR
 _NOT_GONE = f"WITH active AS (SELECT * FROM {COMPLETE_CUSTOMERS} WHERE {STAYED} OR {JOINED})"
 _ACTIVE = f"{_NOT_GONE}, {_decisions('active', 'customer_id')}"
 
-_CALIBRATED = f"""{_ACTIVE}, knots AS (
+_MEANS = """knots AS (
     SELECT fold, margin AS x, probability AS y FROM model_knots SEMI JOIN served USING (bundle_id)
     WHERE isfinite(margin) AND isfinite(probability)
 ), members AS (
@@ -147,6 +147,16 @@ _CALIBRATED = f"""{_ACTIVE}, knots AS (
     GROUP BY customer_id
 )"""
 
+_CALIBRATED = f"{_ACTIVE}, {_MEANS}"
+
+
+def flagged_among(customers: str) -> str:
+    """The complete, active rows of the filled table ``customers`` that the calibrated model flags, with its ``mean``."""
+    active = f"active AS (SELECT * FROM {customers} WHERE {IS_COMPLETE} AND ({STAYED} OR {JOINED}))"
+    return f"""(WITH {active}, {_decisions("active", "customer_id")}, {_MEANS}
+    SELECT * FROM decided JOIN means USING (customer_id) WHERE mean >= threshold)"""
+
+
 CALIBRATED_SCORING = f"""{_CALIBRATED}
 SELECT customer_id, round(mean, 4) AS churn_probability, mean >= threshold AS will_churn, threshold, model_name,
        rule_baseline_would_flag

@@ -1,4 +1,4 @@
-"""Jobs that fit classifiers. Up to rounding, a fit depends on the rows and the seed alone."""
+"""Jobs that fit classifiers on the ``current_customers``. Up to rounding, a fit depends on them and the seed alone."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import Candidate, TrainingSet, in_key_order, rows_to_fit
 from holdfast.models.classifiers import PROBABILITY, CalibratedClassifier, Member, importances
+from holdfast.models.promotion import challenge
 from holdfast.models.registry import publish
 from holdfast.models.reports import read_headline
 from holdfast.models.selection import cheapest_threshold, holdout_frame, train
@@ -30,14 +31,14 @@ from holdfast.sources.deliveries import PART_FILE_MIN_ROWS, delivered_lines
 from holdfast.sources.folder import Folder
 from holdfast.sources.progress import digest, run_once
 from holdfast.sources.tables import read_table
-from holdfast.warehouse import Warehouse
+from holdfast.warehouse import Warehouse, current_customers
 
 
 def _fit_and_score(
     candidate: Candidate, spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings
 ) -> DataFrame:
     """Fit on the training rows of a holdout and score both sides; incomplete rows go to ``quarantine``."""
-    customers = read_table(spark, data_dir, "subscribers", settings.spec)
+    customers = current_customers(spark, data_dir, settings.spec)
     rows = holdout_frame(customers, Folder.for_job(spark, out_dir, candidate.name), settings)
     training = rows_to_fit(rows.where("NOT is_test"), settings)
     classifier = candidate.fit_ordered(training, settings.spec, settings.split.seed)
@@ -92,7 +93,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Setti
     Numeric features are standardised, so their coefficients compare. Without both labels there are none.
     """
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
-    frame = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
+    frame = cleaning.training_frame(current_customers(spark, data_dir, spec), spec).accepted
     rows = rows_to_fit(in_key_order(frame, spec.key), settings)
     data = TrainingSet.of(rows, candidate.checked(Encoder.fit(rows, spec)))
     terms = candidate.fit(data, settings.split.seed).terms(spark)
@@ -111,7 +112,7 @@ def isotonic_calibration(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Calibrate the linear classifier over folds, and show raw and calibrated probabilities side by side."""
-    customers = read_table(spark, data_dir, "subscribers", settings.spec)
+    customers = current_customers(spark, data_dir, settings.spec)
     rows = holdout_frame(customers, Folder.for_job(spark, out_dir, "isotonic_calibration"), settings)
     raw, calibrated = _plain_and_calibrated(presets.LOGISTIC_REGRESSION, rows, settings)
     both = calibrated.predict(raw.predict(rows, "raw_probability"))
@@ -128,16 +129,36 @@ def publish_scorecard(
 ) -> DataFrame:
     """Train and calibrate a linear model, and put it in service in the model tables in ``out_dir``.
 
-    It is fitted without class weights, so that one threshold suits the plain and the calibrated form.
-    Returns the new bundle's terms.
+    The bundles of the data folder are carried along, and the new one is numbered above them. Scoring jobs find
+    it there as their data folder or their ``model_dir``. Returns the new bundle's terms.
     """
     folder = Folder.for_job(spark, out_dir, "publish_scorecard")
-    rows = holdout_frame(read_table(spark, data_dir, "subscribers", settings.spec), folder, settings)
-    plain, calibrated = _plain_and_calibrated(replace(presets.LOGISTIC_REGRESSION, balanced=False), rows, settings)
+    rows = holdout_frame(current_customers(spark, data_dir, settings.spec), folder, settings)
+    plain, calibrated = _plain_and_calibrated(presets.SCORECARD, rows, settings)
     if not calibrated.members:
         raise DataQualityError("there are no complete labelled customers to train on")
     threshold = cheapest_threshold(calibrated, rows.where("is_test"), settings.costs)
-    return publish(folder, name, threshold, plain, calibrated)
+    return publish(folder, name, threshold, plain, calibrated, earlier=Folder(spark, str(data_dir)))
+
+
+def refresh_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Merge the updates into production, retrain, and promote the new model only if it costs less than the served one.
+
+    The warehouse is ``warehouse_dir``, by default ``warehouse`` in ``out_dir``, and a winner is published in
+    ``out_dir``. Returns both probabilities of every complete labelled customer, with both costs and the decision.
+    """
+    out = Folder.for_job(spark, out_dir, "refresh_and_retrain")
+    warehouse = Warehouse(Folder(spark, str(warehouse_dir)) if warehouse_dir else out / "warehouse", settings.spec)
+    warehouse.start_from(data_dir)
+    warehouse.merge(read_table(spark, data_dir, "subscriber_updates", settings.spec))
+    return challenge(warehouse.production(), Folder(spark, str(data_dir)), out, settings)
 
 
 def model_roundtrip(
@@ -145,7 +166,7 @@ def model_roundtrip(
 ) -> DataFrame:
     """Save a linear model with its threshold to ``model``, load it, and score new customers with both."""
     spec, candidate = settings.spec, presets.LOGISTIC_REGRESSION
-    customers = cleaning.modelling_frame(read_table(spark, data_dir, "subscribers", spec), spec, RULE_COLUMNS).accepted
+    customers = cleaning.modelling_frame(current_customers(spark, data_dir, spec), spec, RULE_COLUMNS).accepted
     known = customers.where(TRAINING)
     fitted = candidate.fit_ordered(rows_to_fit(in_key_order(known, spec.key), settings), spec, settings.split.seed)
     threshold = cheapest_threshold(fitted, known, settings.costs)
@@ -173,7 +194,7 @@ def _coded_forest(known: DataFrame, settings: Settings) -> tuple[DataFrame, Enco
 def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the features by how much a random forest relies on them."""
     spec = settings.spec
-    known = cleaning.training_frame(read_table(spark, data_dir, "subscribers", spec), spec).accepted
+    known = cleaning.training_frame(current_customers(spark, data_dir, spec), spec).accepted
     *_, forest = _coded_forest(known, settings)
     return importances(spark, forest, spec)
 
@@ -187,7 +208,7 @@ def forest_target_list(
     ``target_list`` of new customers as CSV; and the customers it had to leave out under ``quarantine``.
     """
     spec, folder = settings.spec, Folder.for_job(spark, out_dir, "forest_target_list")
-    staging = read_table(spark, data_dir, "subscribers", spec)
+    staging = current_customers(spark, data_dir, spec)
     customers, incomplete = cleaning.modelling_frame(staging, spec)
     known, encoder, forest = _coded_forest(customers.where(TRAINING), settings)
 
@@ -258,19 +279,18 @@ def load_and_train(
     """Go from delivered CSV files through the checked warehouse to a saved model and its reports.
 
     Run again on the same ``out_dir``, it skips the load, the candidates or the whole training as far as
-    they were finished for the very same lines and settings. Returns the headline figures of the run.
+    they were finished for the very same lines, customers and settings. Returns the headline figures of the run.
     """
     out = Folder.for_job(spark, out_dir, "load_and_train")
-    lines = delivered_lines(spark, data_dir, csv_path)
+    lines = delivered_lines(spark, data_dir, csv_path, settings.spec)
     warehouse = Warehouse(out / "warehouse", settings.spec)
-    load_inputs = digest(lines, min_rows, settings.spec)
-    training_inputs = digest(load_inputs, settings, *candidates)
+    run_once(out, "load", digest(lines, min_rows, settings.spec), lambda: warehouse.build(lines, min_rows))
+    training_inputs = digest(warehouse.production(), settings, *candidates)
 
     def run_training() -> None:
-        rows = holdout_frame(warehouse.customers(), out, settings)
+        rows = holdout_frame(warehouse.production(), out, settings)
         train(rows, candidates, settings, out, trials=out / "trials" / training_inputs)
 
-    run_once(out, "load", load_inputs, lambda: warehouse.build(lines, min_rows))
     run_once(out, "train", training_inputs, run_training)
     n_staging = warehouse.row_counts().select("n_staging").scalar()
     return read_headline(out / "reports").select(n_staging.alias("n_staging"), "*")

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.numbers import plain_text
 from holdfast.session import shared_folder, together
 
 _log = logging.getLogger(__name__)
@@ -60,7 +61,9 @@ class Folder:
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
-        _writer(df).csv(self.path_of(name), **CSV_DIALECT)
+        """Numbers are written without exponents, which a checked load would refuse."""
+        plain = df.withColumns({column: plain_text(column) for column, dtype in df.dtypes if dtype == "double"})
+        _writer(plain).csv(self.path_of(name), **CSV_DIALECT)
         return self.read_csv(name, df.schema)
 
     def write_json(self, name: str, df: DataFrame) -> DataFrame:
@@ -113,6 +116,17 @@ class Folder:
         files, path = self._locate(name)
         return files.isDirectory(path)
 
+    def next_version(self) -> Folder:
+        """A new numbered subfolder, above all that were ever begun."""
+        return self / f"{max(map(int, self._versions()), default=0) + 1:06d}"
+
+    def newest_version(self, last_result: str) -> Folder | None:
+        """The highest numbered subfolder that is complete, which shows in the result that is written last."""
+        return next((self / name for name in reversed(self._versions()) if self.has(f"{name}/{last_result}")), None)
+
+    def _versions(self) -> list[str]:
+        return [name for name in self.names() if name.isdigit()]
+
     def names(self) -> list[str]:
         """The folder's entries, sorted, finished or not."""
         files, path = self._locate("")

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.models.bundle import ModelBundle
+from holdfast.models.classifiers import PROBABILITY
+from holdfast.models.serving import serving_model
+from holdfast.operators import cleaning
 from holdfast.operators.profiles import churn_counts, with_churn_rate
 from holdfast.operators.reshape import stacked
 from holdfast.operators.versions import latest
@@ -18,7 +22,14 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.spec import TableSpec
 from holdfast.streaming import sinks
-from holdfast.warehouse import VERSION_ORDER, LiveProduction, as_first_versions, customer_versions, screen_updates
+from holdfast.warehouse import (
+    VERSION_ORDER,
+    Warehouse,
+    as_first_versions,
+    customer_versions,
+    screen_updates,
+    update_quarantine,
+)
 
 
 def stream_production_upsert(
@@ -31,18 +42,13 @@ def stream_production_upsert(
 ) -> DataFrame:
     """Keep the production table current; a micro-batch writes only the customers that it changes.
 
-    Updates without a key are appended to ``quarantine``.
+    ``out_dir`` is the warehouse, as in ``production_upsert``. Updates without a key gather in ``update_quarantine``.
     """
-    folder = Folder.for_job(spark, out_dir, "stream_production_upsert")
-    production = LiveProduction(folder, settings.spec)
-    production.start_from(read_table(spark, data_dir, "subscribers", settings.spec))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        production.merge(batch, quarantine=f"quarantine/{sinks.BATCH}={batch_id}")
-
+    warehouse = Warehouse(Folder.for_job(spark, out_dir, "stream_production_upsert"), settings.spec)
+    warehouse.start_from(data_dir)
     updates = stream_table(spark, data_dir, "subscriber_updates", settings.spec)
-    sinks.finish(sinks.start(updates, merge, folder / "checkpoint", every))
-    return production.read()
+    sinks.finish(sinks.start(updates, lambda batch, _: warehouse.merge(batch), warehouse.folder / "checkpoint", every))
+    return warehouse.production("update_id")
 
 
 @dataclass(frozen=True)
@@ -119,3 +125,48 @@ def stream_churn_rate(
     updates = live.relevant(stream_table(spark, data_dir, "subscriber_updates", settings.spec))
     sinks.finish(sinks.start(updates, live.apply, folder / "checkpoint", every))
     return live.read()
+
+
+def _listings(versions: DataFrame, model: ModelBundle) -> DataFrame:
+    """Each version's probability, and whether it is ``listed``: active, complete and flagged by the model."""
+    spec = model.settings.spec
+    usable = F.col(spec.status).isin(spec.stayed, spec.joined) & cleaning.is_complete(spec)
+    decided = model.decide_where(cleaning.conform(versions, spec), usable)
+    return decided.select(spec.key, *VERSION_ORDER, PROBABILITY, F.col("will_churn").eqNullSafe(True).alias("listed"))
+
+
+def stream_contact_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep the list of customers to contact current in ``contacts``, rescoring each one whose row changes.
+
+    A customer who leaves the list stays in the table as not ``listed``, so that a late, older update cannot bring
+    them back. Updates that lack a key or a feature gather in ``update_quarantine``; the latter also delist.
+    """
+    model = serving_model(spark, data_dir, model_dir, settings, calibrated=True)
+    spec, folder = model.settings.spec, Folder.for_job(spark, out_dir, "stream_contact_list")
+    contacts = customer_versions(folder / "contacts", spec)
+    if not contacts.exists():
+        snapshot = as_first_versions(read_table(spark, data_dir, "subscribers", spec).select(*spec.columns))
+        contacts.replace(folder.write_table("first_list", _listings(snapshot, model).where("listed")))
+
+    def rescore(batch: DataFrame, _batch_id: int) -> None:
+        keyed, keyless = screen_updates(batch, spec)
+        incomplete = cleaning.screen_complete(cleaning.conform_checked(keyed, spec), spec).rejected
+        together(
+            batch.sparkSession,
+            lambda: contacts.upsert(_listings(latest(keyed, [spec.key], VERSION_ORDER), model)),
+            lambda: update_quarantine(folder).upsert(stacked([keyless, cleaning.as_stored(incomplete, spec)])),
+        )
+
+    updates = stream_table(spark, data_dir, "subscriber_updates", spec)
+    sinks.finish(sinks.start(updates, rescore, folder / "checkpoint", every))
+    first = folder.read_table("first_list").select(spec.key, F.col("listed").alias("was_listed"))
+    current = contacts.read().where("listed").join(first, spec.key, "left")
+    return current.select(spec.key, "update_id", PROBABILITY, F.isnull("was_listed").alias("newly_listed"))

@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.loads import holds_data, is_malformed, parse_lines, screen_lines
-from holdfast.operators.quality import load_verdict
-from holdfast.operators.reshape import distinct_by, stacked
-from holdfast.session import spread
+from holdfast.operators.loads import NO_DATA, load_checks, parse_lines, screen_lines
+from holdfast.operators.reshape import stacked
+from holdfast.session import broadcast_if_small, cached, spread
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.deliveries import PART_FILE_MIN_ROWS
 from holdfast.sources.folder import Folder
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.tables import stream_table
 from holdfast.spec import TableSpec
 from holdfast.streaming import sinks
 
 
-def _running_checks(lines: DataFrame, min_rows: int, spec: TableSpec) -> DataFrame:
-    """Each file's verdict so far. A stream cannot count distinct keys, so it counts their first sightings."""
-    # A micro-batch is often a single file, which one task would have to parse alone.
-    parsed = parse_lines(lines.repartition("file_name", "line_no"), spec)
-    sightings = parsed.select("file_name", spec.key, F.when(is_malformed(), F.col("line_no")).alias("bad_line"))
-    counts = (
-        stacked([lines.select("file_name", holds_data().alias("is_data")), distinct_by(sightings, sightings.columns)])
-        .groupBy("file_name")
-        .agg(
-            (F.count_if("is_data") - F.count("bad_line")).alias("n_rows"),
-            F.count("bad_line").alias("n_malformed"),
-            F.count(spec.key).alias("n_customers"),
-        )
-    )
-    return counts.withColumn("verdict", load_verdict(min_rows))
+@dataclass(frozen=True)
+class LiveLoadCheck:
+    """Verdicts that follow the lines of their files. The stored lines are all the state there is.
+
+    A micro-batch parses its lines once and appends them. The files that it touches are then checked anew on
+    their stored keys, from the micro-batch in which the oldest of them began. A replay gives the same result.
+    """
+
+    folder: Folder
+    min_rows: int
+    spec: TableSpec
+
+    @property
+    def verdicts(self) -> KeyedTable:
+        return sinks.aggregate_table(self.folder / "verdicts", ["file_name"])
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        with cached(parse_lines(spread(lines, "file_name", "line_no"), self.spec, keep_sound_text=False)) as parsed:
+            files = self._with_first_batch(broadcast_if_small(parsed.select("file_name").distinct()), batch_id)
+            tables = dict(zip(("staging", "quarantine"), screen_lines(parsed, self.spec), strict=True))
+            sinks.append_batch(self.folder, batch_id, tables)
+        since = files.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
+        stored = stacked(sinks.read_appended(self.folder, name, rows, since) for name, rows in tables.items())
+        so_far = stacked([stored.join(files, "file_name"), files.withColumn("problem", F.lit(NO_DATA))])
+        checks = load_checks(so_far, ["file_name", "first_batch"], self.min_rows, self.spec)
+        self.verdicts.upsert(sinks.stamped(checks, batch_id))
+
+    def _with_first_batch(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        arrived = touched.withColumn("first_batch", F.lit(batch_id).cast("long"))
+        if not self.verdicts.exists():
+            return arrived
+        sightings = stacked([arrived, self.verdicts.lookup(touched)])
+        return broadcast_if_small(sightings.groupBy("file_name").agg(F.min("first_batch").alias("first_batch")))
 
 
 def stream_load_check(
@@ -48,17 +68,6 @@ def stream_load_check(
     Appends sound rows to ``staging`` and malformed lines to ``quarantine``, and keeps ``verdicts`` current.
     """
     spec, folder = settings.spec, Folder.for_job(spark, out_dir, "stream_load_check")
-    lines = stream_table(spark, data_dir, "extract_lines")
-    checks = _running_checks(lines, min_rows, spec)
-    verdicts = sinks.aggregate_table(folder / "verdicts", ["file_name"])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = screen_lines(parse_lines(spread(batch, "file_name", "line_no"), spec), spec)
-        sinks.append_batch(folder, batch_id, {"staging": rows.accepted, "quarantine": rows.rejected})
-
-    progress = folder / "checkpoint"
-    sinks.finish(
-        sinks.start(lines, store, progress / "rows", every),
-        sinks.start(checks, sinks.upsert_into(verdicts), progress / "verdicts", every, "update", large_state=True),
-    )
-    return sinks.read_stored(verdicts, like=checks)
+    live, lines = LiveLoadCheck(folder, min_rows, spec), stream_table(spark, data_dir, "extract_lines")
+    sinks.finish(sinks.start(lines, live.apply, folder / "checkpoint", every))
+    return sinks.read_stored(live.verdicts, like=load_checks(parse_lines(lines, spec), ["file_name"], min_rows, spec))

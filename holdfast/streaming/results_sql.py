@@ -1,9 +1,9 @@
 """What the streaming jobs have stored once all rows have arrived, in DuckDB SQL."""
 
 from holdfast.plans.evaluation_sql import SCORED
-from holdfast.plans.loading_sql import CSV_INGEST, PRODUCTION_UPSERT
+from holdfast.plans.loading_sql import CSV_INGEST, FILL_DEFAULTS, PRODUCTION_UPSERT
 from holdfast.plans.profiling_sql import churn_rate_by_contract
-from holdfast.plans.scoring_sql import ANSWER, DECIDED_REQUESTS
+from holdfast.plans.scoring_sql import ANSWER, DECIDED_REQUESTS, flagged_among
 
 STREAM_SCORING = f"""{DECIDED_REQUESTS}
 SELECT request_id, probability IS NOT NULL AS accepted, {ANSWER} FROM requests LEFT JOIN decided USING (request_id)
@@ -27,6 +27,12 @@ STREAM_PRODUCTION_UPSERT = PRODUCTION_UPSERT
 
 STREAM_CHURN_RATE = churn_rate_by_contract(f"({PRODUCTION_UPSERT})")
 
+STREAM_CONTACT_LIST = f"""
+SELECT customer_id, update_id, mean AS churn_probability,
+       customer_id NOT IN (SELECT customer_id FROM {flagged_among(f"({FILL_DEFAULTS})")}) AS newly_listed
+FROM {flagged_among(f"({PRODUCTION_UPSERT})")}
+"""
+
 STREAM_THRESHOLD_CURVE = f"""{SCORED}
 SELECT model_name, step, threshold, contacted, missed, expected_cost, is_optimal FROM curve
 """

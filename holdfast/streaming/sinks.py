@@ -64,11 +64,12 @@ def append_batch(folder: Folder, batch_id: int, tables: Mapping[str, DataFrame])
     folder.write_all({f"{name}/{BATCH}={batch_id}": rows for name, rows in tables.items()})
 
 
-def read_appended(folder: Folder, name: str, like: DataFrame) -> DataFrame:
-    """All micro-batches of a table that has the columns of ``like``."""
+def read_appended(folder: Folder, name: str, like: DataFrame, since: int = 0) -> DataFrame:
+    """The micro-batches from ``since`` on of a table that has the columns of ``like``."""
     if not folder.has_folder(name):
         return folder.spark.createDataFrame([], like.schema)
-    return folder.spark.read.schema(like.schema).parquet(folder.path_of(name)).select(*like.columns)
+    stored = folder.spark.read.schema(stamped(like, 0).schema).parquet(folder.path_of(name))
+    return stored.where(F.col(BATCH) >= since).select(*like.columns)
 
 
 def aggregate_table(folder: Folder, key: list[str]) -> KeyedTable:

@@ -1,21 +1,22 @@
-"""The warehouse: checked loads, the staging and production tables, and the views over them."""
+"""The warehouse: checked loads, the one production table that loads and updates share, and the views over them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import DataQualityError
 from holdfast.functions.expressions import quoted
 from holdfast.operators import profiles, quality
 from holdfast.operators.cleaning import Screened, fill_nulls, labelled_cohort, scoring_cohort
-from holdfast.operators.loads import file_checks, is_malformed, parse_lines, screen_lines
+from holdfast.operators.loads import load_checks, parse_lines, screen_lines
 from holdfast.operators.versions import latest
-from holdfast.session import broadcast_if_small, checkpointed, together
+from holdfast.session import broadcast_if_small, together
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.tables import read_table
 from holdfast.spec import SUBSCRIBERS, TableSpec
 
 PROFILED = ("gender", "contract", "state", "internet_type")
@@ -25,129 +26,136 @@ VIEW_PREFIX = "warehouse_"
 VERSION_ORDER = ("changed_at", "update_id")
 
 
-def write_production(staging: DataFrame, folder: Folder, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
-    """Write the filled table ``production``, counting on the way that no filled column has a null."""
-    nulls = Observation()
-    counts = (F.expr(f"count_if({quoted(name)} IS NULL) AS {quoted(name)}") for name in spec.fills)
-    filled = fill_nulls(staging, spec)
-    production = folder.write_table("production", filled.observe(nulls, *counts) if spec.fills else filled)
-    if unfilled := [name for name in spec.fills if nulls.get[name]]:
-        raise DataQualityError(f"nulls remain in the filled columns {unfilled}; are they stored as text?")
-    return production
+def customer_versions(folder: Folder, spec: TableSpec = SUBSCRIBERS) -> KeyedTable:
+    """A stored table that holds each customer's current version."""
+    return KeyedTable(folder, [spec.key], VERSION_ORDER)
+
+
+def update_quarantine(folder: Folder) -> KeyedTable:
+    """The table ``update_quarantine`` in ``folder``. It keeps the refused updates of all deliveries, once each."""
+    return KeyedTable(folder / "update_quarantine", ["update_id"], ["changed_at"])
+
+
+def as_first_versions(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows as versions that any update replaces."""
+    return snapshot.selectExpr("*", "CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
+
+
+def screen_updates(updates: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
+    """Updates that name a customer, and those without a key."""
+    return Screened(updates.where(F.isnotnull(spec.key)), updates.where(F.isnull(spec.key)))
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with the tables ``staging``, ``production``, ``load_check``, ``quarantine`` and ``row_counts``."""
+    """A folder with the table ``production``, the numbered ``loads`` and the ``update_quarantine``.
+
+    Production holds one filled row for each customer. A load or a snapshot replaces it and updates are merged
+    into it; cohorts, views, exports and training all read it. Nothing is overwritten: each change goes into a
+    new folder that counts once it is complete, so a stop at any moment leaves the earlier tables readable.
+    """
 
     folder: Folder
     spec: TableSpec = SUBSCRIBERS
 
-    def build(self, lines: DataFrame, min_rows: int = quality.MIN_ROWS) -> DataFrame:
-        """Replace all tables from rows of ``file_name, line_no, raw_line``, and return production.
-
-        All lines are parsed once, into the table ``landing``. Each file is one load, which is checked
-        there and refused whole if a key is missing or repeated or it has under ``min_rows`` sound lines.
-        """
-        folder, spec = self.folder, self.spec
-        parsed = parse_lines(lines, spec).withColumn("raw_line", F.when(is_malformed(), F.col("raw_line")))
-        landed = folder.write_table("landing", parsed)
-        rows = screen_lines(landed, spec)
-        written = folder.write_all({"load_check": file_checks(landed, min_rows, spec), "quarantine": rows.rejected})
-        refused = written["load_check"].where(F.col("verdict") != quality.LOAD_OK).select("file_name")
-        loaded = rows.accepted.join(broadcast_if_small(refused), "file_name", "left_anti").drop("line_no")
-        staging, production = together(
-            folder.spark, lambda: folder.write_table("staging", loaded), lambda: write_production(loaded, folder, spec)
-        )
-        counts = quality.base_rate(staging, spec).selectExpr("n_rows AS n_staging", "n_labelled", "n_scoring")
-        together(
-            folder.spark,
-            lambda: folder.write_json("row_counts", counts),
-            lambda: self._register(staging, production, written["load_check"], VIEW_PREFIX),
-        )
-        return production
+    @property
+    def table(self) -> KeyedTable:
+        return customer_versions(self.folder / "production", self.spec)
 
     def is_published(self) -> bool:
-        return self.folder.has("production")
+        return self.table.exists()
+
+    def production(self, *extra: str) -> DataFrame:
+        """Every customer's current row. ``extra`` may name the ``update_id`` and ``changed_at`` that it came with."""
+        return self.table.read().select(*self.spec.columns, *extra)
 
-    def production(self) -> DataFrame:
-        return self.folder.read_table("production")
+    def last_load(self) -> Folder | None:
+        """The newest finished load, with ``landing``, ``staging``, ``load_check``, ``quarantine`` and ``row_counts``."""
+        return (self.folder / "loads").newest_version("row_counts")
 
     def row_counts(self) -> DataFrame:
-        return self.folder.read_json("row_counts", "n_staging bigint, n_labelled bigint, n_scoring bigint")
+        return self.last_load().read_json("row_counts", "n_staging bigint, n_labelled bigint, n_scoring bigint")
 
-    def customers(self) -> DataFrame:
-        """Production with each customer once, as the last file by name delivered them.
+    def publish(self, customers: DataFrame) -> None:
+        """Replace production by ``customers``, filled, unless a null would remain in a filled column."""
+        filled = fill_nulls(customers.select(*self.spec.columns), self.spec)
+        if not filled.where(" OR ".join(f"{quoted(name)} IS NULL" for name in self.spec.fills) or "false").isEmpty():
+            raise DataQualityError(f"nulls remain among {list(self.spec.fills)}; are they all stored as text?")
+        self.table.replace(as_first_versions(filled))
 
-        A customer who came in two loads must not be trained on twice, or be both new and labelled.
+    def build(self, lines: DataFrame, min_rows: int = quality.MIN_ROWS, load: str = "file_name") -> DataFrame:
+        """Replace production from rows of ``file_name, line_no, raw_line``, and return all rows loaded, filled.
+
+        All lines are parsed once, into the table ``landing``. Each value of the column ``load`` is checked there
+        and refused whole if its header is wrong, a key is missing or repeated, or it has under ``min_rows`` sound
+        lines. A customer who came in several loads is published as the last of them by name has them.
         """
-        production = self.production()
-        if "file_name" not in production.columns:
-            return production
-        return checkpointed(latest(production, [self.spec.key], ["file_name"]).drop("file_name"))
+        folder, spec = (self.folder / "loads").next_version(), self.spec
+        landed = folder.write_table("landing", parse_lines(lines, spec, keep_sound_text=False))
+        rows, checks = screen_lines(landed, spec), load_checks(landed, [load], min_rows, spec)
+        checks = folder.write_all({"load_check": checks, "quarantine": rows.rejected})["load_check"]
+        refused = broadcast_if_small(checks.where(F.col("verdict") != quality.LOAD_OK).select(load))
+        staging = folder.write_table("staging", rows.accepted.join(refused, load, "left_anti").select(load, *spec.columns))
+        self.publish(latest(staging, [spec.key], [load]))
+        production, n_staging = self.production(), staging.agg(F.count("*")).scalar().alias("n_staging")
+        counts = quality.base_rate(production, spec).select(n_staging, "n_labelled", "n_scoring")
+        together(
+            folder.spark,
+            lambda: folder.write_json("row_counts", counts),
+            lambda: _register(self._production_views(production) | self._load_views(staging, checks), VIEW_PREFIX),
+        )
+        return fill_nulls(staging, spec)
+
+    def start_from(self, data_dir: str) -> None:
+        """Publish the table ``subscribers`` of a data folder, unless there is a production table already."""
+        if not self.is_published():
+            self.publish(read_table(self.folder.spark, data_dir, "subscribers", self.spec))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Merge whole new versions of customers. Those without a key go to the ``update_quarantine``."""
+        keyed, keyless = screen_updates(updates, self.spec)
+        versions = fill_nulls(keyed.select(*self.spec.columns, *VERSION_ORDER), self.spec)
+        refused = update_quarantine(self.folder)
+        together(self.folder.spark, lambda: self.table.upsert(versions), lambda: refused.upsert(keyless))
 
     def register_views(self, prefix: str = VIEW_PREFIX) -> list[str]:
-        """Make the tables and views available to ``spark.sql`` in this session, and return their names."""
-        return self._register(*map(self.folder.read_table, ("staging", "production", "load_check")), prefix)
+        """Make the tables as they are now, and the views over them, available to ``spark.sql``; return their names."""
+        views = self._production_views(self.production())
+        if load := self.last_load():
+            views |= self._load_views(load.read_table("staging"), load.read_table("load_check"))
+        return _register(views, prefix)
+
+    def _production_views(self, production: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "production": production,
+            "labelled_cohort": labelled_cohort(production, self.spec),
+            "scoring_cohort": scoring_cohort(production, self.spec),
+            "churn_reasons": profiles.churn_reasons(production, self.spec).orderBy(F.desc("customers")),
+        }
 
-    def _register(self, staging: DataFrame, production: DataFrame, checks: DataFrame, prefix: str) -> list[str]:
-        spec = self.spec
-        views = {
+    def _load_views(self, staging: DataFrame, checks: DataFrame) -> dict[str, DataFrame]:
+        return {
             "staging": staging,
-            "production": production,
             "load_check": checks,
             **{f"profile_{column}": profiles.distribution(staging, column) for column in PROFILED},
-            "profile_status_revenue": profiles.status_revenue(staging, spec).orderBy(F.desc("total_count")),
-            "churn_rate_by_contract": profiles.churn_rates(staging, ["contract"], spec),
-            "null_counts": quality.null_counts(staging.select(*spec.columns)),
-            "labelled_cohort": labelled_cohort(production, spec),
-            "scoring_cohort": scoring_cohort(production, spec),
-            "churn_reasons": profiles.churn_reasons(production, spec).orderBy(F.desc("customers")),
+            "profile_status_revenue": profiles.status_revenue(staging, self.spec).orderBy(F.desc("total_count")),
+            "churn_rate_by_contract": profiles.churn_rates(staging, ["contract"], self.spec),
+            "null_counts": quality.null_counts(staging.select(*self.spec.columns)),
         }
-        for name, view in views.items():
-            view.createOrReplaceTempView(prefix + name)
-        return [prefix + name for name in views]
-
-
-def customer_versions(folder: Folder, spec: TableSpec = SUBSCRIBERS) -> KeyedTable:
-    """A stored table that holds each customer's current version."""
-    return KeyedTable(folder, [spec.key], VERSION_ORDER)
-
-
-def as_first_versions(snapshot: DataFrame) -> DataFrame:
-    """Snapshot rows as versions that any update replaces."""
-    return snapshot.selectExpr("*", "CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at")
 
 
-def screen_updates(updates: DataFrame, spec: TableSpec = SUBSCRIBERS) -> Screened:
-    """Updates that name a customer, and those without a key."""
-    return Screened(updates.where(F.isnotnull(spec.key)), updates.where(F.isnull(spec.key)))
-
-
-@dataclass(frozen=True)
-class LiveProduction:
-    """The production table as it is refreshed by updates instead of being loaded anew."""
-
-    folder: Folder
-    spec: TableSpec = SUBSCRIBERS
-
-    @property
-    def table(self) -> KeyedTable:
-        return customer_versions(self.folder / "live_production", self.spec)
+def _register(views: dict[str, DataFrame], prefix: str) -> list[str]:
+    for name, view in views.items():
+        view.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]
 
-    def start_from(self, staging: DataFrame) -> None:
-        """Store the filled snapshot, unless the table has been started before."""
-        if not self.table.exists():
-            self.table.replace(as_first_versions(fill_nulls(staging.select(*self.spec.columns), self.spec)))
 
-    def merge(self, updates: DataFrame, quarantine: str = "quarantine") -> None:
-        """Merge whole new versions of customers. Those without a key go to the table ``quarantine``."""
-        keyed, keyless = screen_updates(updates, self.spec)
-        versions = fill_nulls(keyed.select(*self.spec.columns, *VERSION_ORDER), self.spec)
-        together(
-            self.folder.spark, lambda: self.table.upsert(versions), lambda: self.folder.write_table(quarantine, keyless)
-        )
+def current_customers(
+    spark: SparkSession, data_dir: str, spec: TableSpec = SUBSCRIBERS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """One row for each customer, from the production table if one is published and else from ``subscribers``.
 
-    def read(self) -> DataFrame:
-        """Every customer's current row, with the ``update_id`` that it came from, if any."""
-        return self.table.read().select(*self.spec.columns, "update_id")
+    The warehouse is the one in ``warehouse_dir``, by default ``warehouse`` in the data folder.
+    """
+    warehouse = Warehouse(Folder(spark, str(warehouse_dir or f"{data_dir}/warehouse")), spec)
+    return warehouse.production() if warehouse.is_published() else read_table(spark, data_dir, "subscribers", spec)

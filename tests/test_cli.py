@@ -49,7 +49,7 @@ def test_commands_write_into_their_output_folder(tiny_data, tmp_path, command, w
 def test_compacting_lists_the_folders_that_may_go(tiny_data, tmp_path, capsys):
     main(["production_upsert", "--data-dir", tiny_data, "--out-dir", str(tmp_path), "--show", "0"])
     main(["compact", "--data-dir", str(tmp_path)])
-    *old, newest = sorted((tmp_path / "live_production").iterdir())
+    *old, newest = sorted((tmp_path / "production").iterdir())
     printed = capsys.readouterr().out
     assert [path.name in printed for path in (*old, newest)] == [True, True, False]
 

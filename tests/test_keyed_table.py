@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from holdfast.plans import loading, loading_sql
 from holdfast.sources.folder import Folder
 from holdfast.sources.keyed_table import KeyedTable
+from holdfast.warehouse import update_quarantine
 from tests.support import assert_same_rows, configured, physical_plan, run_sql
 
 SCHEMA = "name string, version int, value string"
@@ -72,6 +73,6 @@ def test_applying_the_same_updates_again_changes_nothing(spark, awkward_data, tm
     for _ in range(2):
         production = loading.production_upsert(spark, awkward_data, out_dir=str(tmp_path))
         assert_same_rows(production, run_sql(loading_sql.PRODUCTION_UPSERT, awkward_data))
-    keyless = run_sql("SELECT * FROM subscriber_updates WHERE customer_id IS NULL", awkward_data)
+    keyless = run_sql("SELECT DISTINCT * FROM subscriber_updates WHERE customer_id IS NULL", awkward_data)
     assert len(keyless)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), keyless)
+    assert_same_rows(update_quarantine(Folder(spark, str(tmp_path))).read(), keyless)

@@ -3,16 +3,19 @@ import io
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from holdfast import SUBSCRIBERS, Field, TableSpec
+from holdfast import SUBSCRIBERS, Field, SchemaError, TableSpec
+from holdfast.functions.numbers import finite
 from holdfast.operators.loads import parse_lines
-from holdfast.plans import auditing_sql, loading, loading_sql, profiling_sql
-from holdfast.sources.deliveries import read_customers, read_lines
+from holdfast.plans import auditing, auditing_sql, features_sql, loading, loading_sql, profiling_sql, training
+from holdfast.sources.deliveries import read_records
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
 from holdfast.streaming.results_sql import STREAM_LOAD_CHECK
-from holdfast.warehouse import Warehouse
-from tests.support import assert_same_rows, configured, load, run_sql, store
+from holdfast.warehouse import Warehouse, update_quarantine
+from tests.support import assert_same_rows, configured, load, physical_plan, run_sql, store
 
 SMALL = TableSpec(
     fields=(Field("customer_id"), Field("age", "int"), Field("charge", "double"), Field("customer_status")),
@@ -51,31 +54,38 @@ def test_lines_are_parsed_strictly(spark):
 
 
 def test_every_refusal_and_every_bad_line_is_recorded(warehouse, sample_data):
-    checks = warehouse.folder.read_table("load_check")
+    checks = warehouse.last_load().read_table("load_check")
     assert {row.verdict for row in checks.collect()} == {"ok", "not_unique", "too_few_rows"}
     assert_same_rows(checks, run_sql(STREAM_LOAD_CHECK, sample_data))
     bad_lines = f"""SELECT file_name, line_no, problem, raw_line
                     FROM ({loading_sql.CSV_INGEST}) JOIN extract_lines USING (file_name, line_no)
                     WHERE problem IS NOT NULL"""
-    assert_same_rows(warehouse.folder.read_table("quarantine"), run_sql(bad_lines, sample_data))
+    assert_same_rows(warehouse.last_load().read_table("quarantine"), run_sql(bad_lines, sample_data))
 
 
 def test_a_new_session_can_query_the_views(spark, warehouse, tmp_path):
     session = spark.newSession()
     assert len(Warehouse(Folder(session, warehouse.folder.path)).register_views()) == 13
     staged = store(tmp_path, subscribers=session.table("warehouse_staging").drop("file_name").toArrow())
+    last_delivered = """SELECT * EXCLUDE (file_name) FROM subscribers
+                        QUALIFY file_name = max(file_name) OVER (PARTITION BY customer_id)"""
+    loaded = store(tmp_path / "loaded", subscribers=session.table("warehouse_staging").toArrow())
+    current = store(tmp_path / "current", subscribers=run_sql(last_delivered, loaded))
     for view, statement in {
         "production": loading_sql.FILL_DEFAULTS,
         "labelled_cohort": loading_sql.LABELLED_COHORT,
         "scoring_cohort": loading_sql.SCORING_COHORT,
-        "null_counts": auditing_sql.NULL_COUNTS,
         "churn_reasons": profiling_sql.CHURN_REASONS,
+    }.items():
+        assert_same_rows(session.table(f"warehouse_{view}"), run_sql(statement, current))
+    for view, statement in {
+        "null_counts": auditing_sql.NULL_COUNTS,
         "churn_rate_by_contract": profiling_sql.CHURN_RATE_BY_CONTRACT,
         "profile_status_revenue": profiling_sql.PROFILE_STATUS_REVENUE,
         "profile_internet_type": f"""SELECT category AS internet_type, total_count, percentage
             FROM ({profiling_sql.PROFILE_DISTRIBUTIONS}) WHERE column_name = 'internet_type'""",
     }.items():
-        assert_same_rows(session.table(f"warehouse_{view}").drop("file_name"), run_sql(statement, staged))
+        assert_same_rows(session.table(f"warehouse_{view}"), run_sql(statement, staged))
     counts = warehouse.row_counts().first()
     sizes = [session.table(f"warehouse_{name}").count() for name in ("staging", "labelled_cohort", "scoring_cohort")]
     assert [counts.n_staging, counts.n_labelled, counts.n_scoring] == sizes
@@ -85,6 +95,40 @@ def test_the_published_cohort_is_preferred_to_staging(spark, warehouse, tiny_dat
     cohort = loading.labelled_cohort(spark, tiny_data, warehouse_dir=warehouse.folder.path)
     published = warehouse.production().where("customer_status IN ('Churned', 'Stayed')")
     assert_same_rows(cohort.select("customer_id"), published.select("customer_id").distinct())
+    assert "Exchange" not in physical_plan(cohort)
+    assert "PushedFilters: [In(customer_status" in physical_plan(cohort)
+
+
+def test_merged_updates_reach_cohorts_views_exports_and_training(spark, awkward_data, tmp_path):
+    data_dir, updates = str(tmp_path), load(awkward_data, "subscriber_updates")
+    warehouse = Warehouse(Folder(spark, data_dir) / "warehouse")
+    loading.warehouse_build(spark, awkward_data, out_dir=warehouse.folder.path, min_rows=1)
+    bad_lines = warehouse.last_load().read_table("quarantine").count()
+    before = store(tmp_path / "before", subscribers=warehouse.production().toArrow(), subscriber_updates=updates)
+    for delivery in (updates[: len(updates) // 2], updates[len(updates) // 2 :], updates[:1]):
+        loading.production_upsert(spark, store(tmp_path, subscriber_updates=delivery), out_dir=warehouse.folder.path)
+
+    after = store(tmp_path / "after", subscribers=run_sql(loading_sql.PRODUCTION_UPSERT, before).drop(["update_id"]))
+    warehouse.register_views()
+    for cohort in (loading.labelled_cohort(spark, data_dir), spark.table("warehouse_labelled_cohort")):
+        assert_same_rows(cohort, run_sql(loading_sql.LABELLED_COHORT, after))
+    assert_same_rows(loading.bi_export(spark, data_dir), run_sql(loading_sql.BI_EXPORT, after))
+    trained = training.decision_tree(spark, data_dir).select("customer_id", "label")
+    assert_same_rows(trained, run_sql(features_sql.TRAINING_FRAME, after).select(trained.columns))
+    keyless = run_sql("SELECT DISTINCT * FROM subscriber_updates WHERE customer_id IS NULL", before)
+    assert_same_rows(update_quarantine(warehouse.folder).read(), keyless)
+    assert warehouse.last_load().read_table("quarantine").count() == bad_lines > 0
+
+
+def test_a_stopped_rebuild_leaves_the_earlier_tables(spark, tiny_data, sample_data, tmp_path, monkeypatch):
+    loading.warehouse_build(spark, tiny_data, out_dir=str(tmp_path), min_rows=1)
+    warehouse = Warehouse(Folder(spark, str(tmp_path)))
+    before = warehouse.production().toArrow(), warehouse.last_load()
+    stop = F.raise_error("stopped").cast("int")
+    monkeypatch.setattr("holdfast.warehouse.as_first_versions", lambda rows: rows.withColumn("age", stop))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        loading.warehouse_build(spark, sample_data, out_dir=str(tmp_path))
+    assert len(before[0]) and (warehouse.production().toArrow(), warehouse.last_load()) == before
 
 
 def test_the_cohort_is_the_same_by_either_route(spark, awkward_data, tmp_path):
@@ -102,7 +146,7 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, sample_data, t
     for number, (name, lines) in enumerate(files.items()):
         (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8", newline=("\n", "\r\n")[number % 2])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
-        found = read_lines(spark, str(tmp_path)).collect()
+        found = read_records(spark, str(tmp_path)).drop("positions").collect()
     production = loading.warehouse_build(spark, "", csv_path=str(tmp_path))
     assert sorted((path.rpartition("/")[2], *line) for path, *line in found) == sorted(
         (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
@@ -114,8 +158,59 @@ def test_files_read_in_many_splits_keep_their_line_numbers(spark, sample_data, t
 def test_an_export_survives_its_own_and_a_foreign_reader(spark, awkward_data, tmp_path):
     staging = read_table(spark, awkward_data, "subscribers")
     assert_same_rows(Folder(spark, str(tmp_path)).write_csv("export", staging), staging)
-    assert_same_rows(read_customers(spark, str(tmp_path / "export")), staging.replace("", None))
     texts = [name for name, dtype in SUBSCRIBERS.types.items() if dtype == "string"]
     parts = (io.StringIO(path.read_bytes().decode(), newline="") for path in (tmp_path / "export").glob("*.csv"))
     records = [tuple(record[name] for name in texts) for part in parts for record in csv.DictReader(part)]
     assert sorted(records) == sorted(staging.select(*texts).fillna("").collect())
+
+
+def test_quoted_line_breaks_are_kept_and_stray_quotes_take_no_other_line(spark, tmp_path):
+    # Made-up records with their last field, or their problem.
+    records = {
+        'a,1,2,"x\ny"': "x\ny",
+        'b,1,2,"cut off': "fields",
+        "c,1,2,plain": "plain",
+        'd,1,2,"p\r\n\n""q"",\rz\n"': 'p\r\n\n"q",\rz\n',
+        'e,1,2,st"ray': "fields",
+        '"f\n",1,2,"\nf,"': "\nf,",
+        'g,1,2,"\ng,"': "\ng,",
+        'h,1,2,"\n"': "\n",
+    }
+    (tmp_path / "part.csv").write_bytes("\r\n".join(["\ufeff" + ",".join(SMALL.columns), *records]).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "15", "spark.sql.files.openCostInBytes": "0"}):
+        parsed = parse_lines(read_records(spark, str(tmp_path), SMALL), SMALL).orderBy("line_no").collect()
+    assert [row.problem or row.customer_status for row in parsed] == ["no_data", *records.values()]
+
+
+def test_columns_are_bound_by_name_and_a_wrong_header_is_refused(spark, tmp_path):
+    files = {
+        "swapped": 'AGE,customer_status,"charge",customer_id\n30,Stayed,1.5,a\n',
+        "misnamed": "customer_id,age,fee,customer_status\nb,30,1.5,Stayed\n",
+        "twice": "customer_id,age,charge,customer_status,age\n",
+        "headless": "c,30,1.5,Stayed\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    warehouse = Warehouse(Folder(spark, str(tmp_path / "warehouse")), SMALL)
+    parsed = parse_lines(read_records(spark, str(tmp_path / "*.csv"), SMALL), SMALL)
+    assert parsed.where("problem IS NULL").select(*SMALL.columns).collect() == [("a", 30, 1.5, "Stayed")]
+    loading.warehouse_build(spark, "", out_dir=warehouse.folder.path, csv_path=str(tmp_path / "*.csv"))
+    assert [row.verdict for row in warehouse.last_load().read_table("load_check").collect()] == ["bad_header"] * 4
+    with pytest.raises(SchemaError, match="header"):
+        auditing.data_audit(spark, "", csv_path=str(tmp_path / "misnamed.csv"))
+
+
+def test_an_exported_production_table_reloads_without_losing_a_row(spark, awkward_data, tmp_path):
+    rows = read_table(spark, awkward_data, "subscribers").replace("", None)
+    rows = rows.withColumns({name: finite(name) for name, dtype in rows.dtypes if dtype == "double"})
+    extremes = {"total_revenue": F.col("total_revenue") * 1.1e20, "total_charges": F.col("total_charges") * 1.1e-30}
+    data_dir = store(tmp_path, subscribers=rows.withColumns(extremes).toArrow())
+    loading.bi_export(spark, data_dir, out_dir=str(tmp_path / "export"))
+    reloaded = loading.warehouse_build(spark, "", csv_path=str(tmp_path / "export" / "production"), by_folder=True)
+    assert_same_rows(reloaded.drop("delivery"), run_sql(loading_sql.FILL_DEFAULTS, data_dir))
+
+
+def test_a_dirty_export_is_audited_alike_as_csv(spark, sample_data, tmp_path):
+    Folder(spark, str(tmp_path)).write_csv("dump", read_table(spark, sample_data, "subscriber_dump"))
+    audited = auditing.data_audit(spark, "", csv_path=str(tmp_path / "dump"))
+    assert_same_rows(audited, run_sql(auditing_sql.DATA_AUDIT, sample_data))
