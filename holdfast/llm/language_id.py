@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.schemas import require_columns
 from holdfast.llm.arrays import from_binaries, offsets_of, owners, padded, ranges, sum_rows
 from holdfast.llm.frames import Columns, balanced_sample, block_column, core
 from holdfast.llm.gru import PAD, gradients, initial_weights, label_positions
@@ -58,6 +59,7 @@ def fit_language_identifier(
     Each gives ``EXAMPLE_BYTES`` from a place that its hash picks. Rows with a null ``lang`` or without a letter are
     not learned from; if no row is left, the model knows no language. Give many languages more units and steps.
     """
+    require_columns(labelled, ("text", "lang"), "the labelled documents")
     raw = F.col("text").cast("string").cast("binary")
     start = F.pmod(F.xxhash64(raw), F.greatest(F.length(raw) - EXAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
@@ -104,7 +106,12 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageIdentifier, min_score: float = 0.4, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows that reach ``min_score`` for one of ``languages``, by default any that the model knows."""
+    """The rows that reach ``min_score`` for one of ``languages``, by default any that the model knows.
+
+    Texts without a letter always go. A model that knows no language has no grounds to reject any other.
+    """
+    if not model.languages and languages is None:
+        return docs.where(_has_letter())
     found = language_of(model)
     wanted = list(model.languages if languages is None else languages)
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

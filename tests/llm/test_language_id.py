@@ -12,7 +12,8 @@ from tests.llm.gradients import assert_is_gradient
 
 def in_language(name: str, seed: int, n_words: int) -> str:
     """Two made-up languages with the same letters, which only their order tells apart."""
-    return prose(seed, n_words, "12").translate(str.maketrans({"up": {"1": "abc", "2": "de"}, "down": {"1": "cba", "2": "ed"}}[name]))
+    syllables = {"up": {"1": "abc", "2": "de"}, "down": {"1": "cba", "2": "ed"}}[name]
+    return prose(seed, n_words, "12").translate(str.maketrans(syllables))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,9 @@ def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
 
 
 def test_nothing_to_learn_from(odd_docs, no_docs):
-    assert {row[1:] for row in identify_languages(odd_docs, fit_language_identifier(odd_docs)).collect()} == {("und", 0)}
+    untaught = fit_language_identifier(odd_docs)
+    assert {row[1:] for row in identify_languages(odd_docs, untaught).collect()} == {("und", 0)}
+    assert keep_identified(odd_docs, untaught).count() == len(ODD_ROWS) - 5
     assert identify_languages(no_docs, fit_language_identifier(no_docs)).collect() == []
 
 
