@@ -7,7 +7,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +57,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=kind, required=required, help=remark)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Subscriber retention analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
@@ -72,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A deliberate refusal is printed without a traceback and gives the exit status 1."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS) -> int:
+    """Run one of ``jobs``. A deliberate refusal is printed without a traceback and gives the exit status 1."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     command, data_dir, save, show = (options.pop(name) for name in ("command", "data_dir", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
@@ -82,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if "settings" in options:
             options["settings"] = Settings.from_file(options["settings"])
         spark = SparkSession.getActiveSession() or build_session()
-        result = COMMANDS[command](spark, data_dir, **options)
+        result = jobs[command](spark, data_dir, **options)
     except HoldfastError as refusal:
         print(f"holdfast {command}: {refusal}", file=sys.stderr)
         return 1

@@ -57,8 +57,8 @@ def _is_plain_number(text: str, field: Field) -> str:
 
 def header_positions(header: Column, spec: TableSpec = SUBSCRIBERS) -> Column:
     """Where each declared column stands, from 0; null unless the header names exactly those, in any case."""
-    names = _split_record(F.lower(header))
-    positions = F.transform(F.lit([name.lower() for name in spec.columns]), lambda name: F.array_position(names, name) - 1)
+    names, declared = _split_record(F.lower(header)), F.lit([name.lower() for name in spec.columns])
+    positions = F.transform(declared, lambda name: F.array_position(names, name) - 1)
     return F.when((F.size(names) == len(spec.columns)) & (F.array_min(positions) >= 0), positions.cast("array<int>"))
 
 
@@ -75,8 +75,12 @@ def _with_fields(lines: DataFrame, spec: TableSpec) -> tuple[DataFrame, Column]:
 def split_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:
     """``parse_lines`` for an audit: every column stays text, so what a number field holds is no problem."""
     split, problem = _with_fields(lines, spec)
-    fields = {name: F.expr(f"if(problem IS NULL, nullif(_fields[{n}], ''), NULL)") for n, name in enumerate(spec.columns)}
-    return split.withColumn("problem", computed_once(problem)).withColumns(fields).drop("_fields", "positions", "raw_line")
+    fields = (
+        f"if(problem IS NULL, nullif(_fields[{index}], ''), NULL) AS {quoted(name)}"
+        for index, name in enumerate(spec.columns)
+    )
+    judged = split.withColumn("problem", computed_once(problem))
+    return judged.selectExpr("*", *fields).drop("_fields", "positions", "raw_line")
 
 
 def parse_lines(lines: DataFrame, spec: TableSpec = SUBSCRIBERS, keep_sound_text: bool = True) -> DataFrame:

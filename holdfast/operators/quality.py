@@ -182,8 +182,9 @@ def audit(
         for name, value in classes.items()
     }
     aggregates = (figure.alias(name) for name, figure in (presence | gaps | means).items())
+    measured = with_numbers(df, spec).withColumn("label", outcome_label(spec))
     parts = [
-        with_numbers(df, spec).withColumn("label", outcome_label(spec)).groupBy(*by).agg(*_cohort_sizes(spec), *aggregates),
+        measured.groupBy(*by).agg(*_cohort_sizes(spec), *aggregates),
         df.select(*by, spec.key).distinct().groupBy(*by).agg(F.count("*").alias("n_keys")),
         df.distinct().groupBy(*by).agg(F.count("*").alias("n_versions")),
     ]
@@ -210,7 +211,8 @@ def audit(
 def audit_report(figures: DataFrame) -> DataFrame:
     """An ``audit`` as people read it: means to two decimals and shares to four."""
     doubles = (name for name, dtype in figures.dtypes if dtype == "double")
-    return figures.withColumns({name: F.round(name, 2) if name.startswith("mean_") else reported(name) for name in doubles})
+    rounded = {name: F.round(name, 2) if name.startswith("mean_") else reported(name) for name in doubles}
+    return figures.withColumns(rounded)
 
 
 def schema_violations(df: DataFrame, spec: TableSpec = SUBSCRIBERS) -> DataFrame:

@@ -88,8 +88,8 @@ SELECT file_name, count(*) FILTER (NOT is_record) AS n_unreadable, count(*) FILT
        count(*) FILTER ({LABELLED} AND value_deal IS NULL) AS value_deal_null_rows, {_MEANS},
        coalesce(abs({" - ".join(map(_gap, _MEASURES.values()))}) < 0.10, false) AS revenue_gap_explained_by_tenure
 FROM (SELECT DISTINCT file_name FROM extract_lines)
-LEFT JOIN (SELECT *, {_CELLS} FROM (SELECT * REPLACE (if(is_record, cells, NULL) AS cells) FROM split)) USING (file_name)
-GROUP BY file_name
+LEFT JOIN (SELECT *, {_CELLS} FROM (SELECT * REPLACE (if(is_record, cells, NULL) AS cells) FROM split))
+USING (file_name) GROUP BY file_name
 """
 
 STAGING_CHECK = union_each(

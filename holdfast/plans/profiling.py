@@ -84,7 +84,8 @@ def customer_lifetime_value(
     It rests on the tenures at which others on the same contract left. Nothing is discounted.
     """
     spec, tenure = settings.spec, "tenure_in_months"
-    known = with_status(read_table(spark, data_dir, "subscribers", spec), spec, *spec.statuses).where(F.col(tenure) >= 0)
+    customers = read_table(spark, data_dir, "subscribers", spec)
+    known = with_status(customers, spec, *spec.statuses).where(F.col(tenure) >= 0)
     active = with_expected_months(known, ["contract"], tenure, F.col(spec.status) == spec.churned, horizon_months)
     value = F.col("expected_months") * finite("monthly_charge")
     return active.select(spec.key, "contract", tenure, "expected_months", value.alias("lifetime_value"))

@@ -151,7 +151,7 @@ _CALIBRATED = f"{_ACTIVE}, {_MEANS}"
 
 
 def flagged_among(customers: str) -> str:
-    """The complete, active rows of the filled table ``customers`` that the calibrated model flags, with its ``mean``."""
+    """The complete, active rows of the filled ``customers`` that the calibrated model flags, with its ``mean``."""
     active = f"active AS (SELECT * FROM {customers} WHERE {IS_COMPLETE} AND ({STAYED} OR {JOINED}))"
     return f"""(WITH {active}, {_decisions("active", "customer_id")}, {_MEANS}
     SELECT * FROM decided JOIN means USING (customer_id) WHERE mean >= threshold)"""

@@ -70,7 +70,7 @@ class Warehouse:
         return self.table.read().select(*self.spec.columns, *extra)
 
     def last_load(self) -> Folder | None:
-        """The newest finished load, with ``landing``, ``staging``, ``load_check``, ``quarantine`` and ``row_counts``."""
+        """The newest finished load: ``landing``, ``staging``, ``load_check``, ``quarantine`` and ``row_counts``."""
         return (self.folder / "loads").newest_version("row_counts")
 
     def row_counts(self) -> DataFrame:
@@ -95,7 +95,8 @@ class Warehouse:
         rows, checks = screen_lines(landed, spec), load_checks(landed, [load], min_rows, spec)
         checks = folder.write_all({"load_check": checks, "quarantine": rows.rejected})["load_check"]
         refused = broadcast_if_small(checks.where(F.col("verdict") != quality.LOAD_OK).select(load))
-        staging = folder.write_table("staging", rows.accepted.join(refused, load, "left_anti").select(load, *spec.columns))
+        accepted = rows.accepted.join(refused, load, "left_anti")
+        staging = folder.write_table("staging", accepted.select(load, *spec.columns))
         self.publish(latest(staging, [spec.key], [load]))
         production, n_staging = self.production(), staging.agg(F.count("*")).scalar().alias("n_staging")
         counts = quality.base_rate(production, spec).select(n_staging, "n_labelled", "n_scoring")
