@@ -31,7 +31,9 @@ def chain_gradients(weights: Weights, features: np.ndarray, labels: np.ndarray)
     }
 
 
-def fit_chains(features: np.ndarray, labels: np.ndarray, n_labels: int, steps: int = 120, decay: float = 1e-4) -> Weights:
+def fit_chains(
+    features: np.ndarray, labels: np.ndarray, n_labels: int, steps: int = 120, decay: float = 1e-4
+) -> Weights:
     """Maximise the likelihood of equally long chains, with an L2 penalty of ``decay``."""
     weights = {"emission": np.zeros((features.shape[-1], n_labels)), "transition": np.zeros((n_labels, n_labels))}
     optimizer = Adam(weights)

@@ -106,7 +106,7 @@ def map_groups(df: DataFrame, key: str, work: Work, schema: str) -> DataFrame:
 
 
 def block_column(work: Work, schema: str, **inputs: Column | str) -> Column:
-    """A struct that ``work`` computes from blocks of ``inputs``, one of them ``text``. Other columns stay in the JVM."""
+    """A struct that ``work`` computes from blocks of ``inputs``, one of them ``text``. The rest stays in the JVM."""
     fields, names = StructType.fromDDL(schema), list(inputs)
     layout = to_arrow_schema(fields)
 

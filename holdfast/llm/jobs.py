@@ -28,8 +28,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence family that each document declares, if any."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = scan_licenses(docs, fit_license_classifier(docs))
-    summary = {"licenses": F.array_join("licenses", ","), "n_notices": F.size(F.filter("findings.confirmed", lambda c: c))}
-    return scanned.withColumns(summary).drop("findings")
+    n_notices = F.size(F.array_remove("findings.confirmed", False))
+    return scanned.withColumns({"licenses": F.array_join("licenses", ","), "n_notices": n_notices}).drop("findings")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

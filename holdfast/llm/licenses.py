@@ -11,7 +11,7 @@ import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +106,7 @@ def _examples(
     return examples
 
 
-def _regress(rows: np.ndarray, columns: np.ndarray, truth: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _regress(rows: np.ndarray, columns: np.ndarray, truth: np.ndarray, n_features: int) -> tuple[np.ndarray, ...]:
     model = {"weights": np.zeros((n_features, truth.shape[1])), "bias": np.zeros(truth.shape[1])}
     optimizer, steps = Adam(model), 80
     for step in range(steps):
@@ -165,7 +165,7 @@ def fit_license_classifier(
     sample = [row[1] for row in likely.select("draw", F.make_valid_utf8(line)).orderBy("draw").take(max_background)]
     first = train_license_classifier([], notices)
     _, similarity = first.classify(Texts.caseless(pa.array(sample, pa.string())).terms())
-    return train_license_classifier([line for line, near in zip(sample, similarity, strict=True) if near < 0.5], notices)
+    return train_license_classifier(list(compress(sample, similarity < 0.5)), notices)
 
 
 def _paragraph_edges(texts: Texts) -> np.ndarray:

@@ -51,7 +51,7 @@ class WordWindows(Windows):
 
 
 class Forest(NamedTuple):
-    """Suffix trees. Internal node ``i`` spells ``depth[i]`` symbols and has ``leaves[first[i]:][:size[i]]`` below it."""
+    """Suffix trees, whose node ``i`` spells ``depth[i]`` symbols and stands above ``leaves[first[i]:][:size[i]]``."""
 
     leaves: np.ndarray
     depth: np.ndarray

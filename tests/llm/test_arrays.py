@@ -53,7 +53,7 @@ def test_batches_are_recut_without_dividing_a_row_or_a_group():
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
-    rows = spark.range(20_000).withColumn("kind", F.expr("CASE WHEN id < 10 THEN 'rare' WHEN id < 900 THEN 'some' ELSE 'hot' END"))
+    rows = spark.range(20_000).withColumn("kind", F.expr("if(id < 10, 'rare', if(id < 900, 'some', 'hot'))"))
     sample = balanced_sample(rows, "kind", 210).collect()
     kinds = [row.kind for row in sample]
     assert (len(sample), kinds.count("rare")) == (210, 10)

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_ROWS, as_bag, documents, prose
 UNSEEN = {
     "This project is licensed under the terms of the MIT license.": "mit",
     "Copyright 2031 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
-    "# Licensed under the Apache License,\n# Version 2.0 (the “License”);\n# you may not use this file otherwise.": "apache",
+    "# Licensed under the Apache License,\n# Version 2.0 (the “License”);\n# you may not use it otherwise.": "apache",
     "The photos are licensed under CC BY-SA 3.0.": "cc-by-sa",
     "The photos are licensed under CC BY-NC 2.5.": "cc-by-nc",
     "The photos are licensed under CC BY 3.0.": "cc-by",
@@ -35,14 +35,15 @@ def test_unseen_wordings_are_classified_and_look_alikes_stay_unknown(spark, mode
 
 
 def test_every_notice_of_a_long_text_is_found_with_its_line(spark, model):
-    text = "\n".join([prose(1, 100_000) + ".", "Released under the MIT License.", "", prose(2, 50) + ".", "All rights reserved."])
+    text = f"{prose(1, 100_000)}.\nReleased under the MIT License.\n\n{prose(2, 50)}.\nAll rights reserved."
     (row,) = scan_licenses(documents(spark, [(1, text)]), model).collect()
     assert [(found.line, found.family) for found in row.findings if found.confirmed] == [(1, "mit"), (4, "proprietary")]
     assert (row.license, row.licenses) == ("mit", ["mit", "proprietary"])
 
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
-    (row,) = scan_licenses(documents(spark, [(1, "Released under the MIT License.")]), model, min_similarity=0.9).collect()
+    docs = documents(spark, [(1, "Released under the MIT License.")])
+    (row,) = scan_licenses(docs, model, min_similarity=0.9).collect()
     assert [(found.family, found.similarity, found.confirmed) for found in row.findings] == [("mit", 0.75, False)]
     assert (row.license, row.licenses) == ("unknown", [])
 
@@ -61,6 +62,6 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
 
 
 def test_the_job_finds_what_a_search_for_the_names_finds(spark, sample_data, sample_docs):
-    names = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU General", "mit": "MIT License", "proprietary": "rights"}
-    expected = {d.doc_id: ",".join(family for family in names if names[family] in d.text) for d in sample_docs.collect()}
+    names = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "rights"}
+    expected = {d.doc_id: ",".join(key for key in names if names[key] in d.text) for d in sample_docs.collect()}
     assert {row.doc_id: row.licenses for row in jobs.license_scan(spark, sample_data).collect()} == expected

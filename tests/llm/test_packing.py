@@ -85,6 +85,7 @@ def test_the_job_packs_every_document_with_little_padding(spark, sample_data, sa
     ids = {doc.doc_id: [*encode(doc.text), 1] for doc in sample_docs.collect()}
     pieces = jobs.packed_pieces(spark, sample_data).collect()
     assert assert_gapless(piece[:3] for piece in pieces) == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert all((p.ids_crc32, p.doc_tokens) == (crc(ids[p.doc_id][p.start :][: p.length]), len(ids[p.doc_id])) for p in pieces)
+    for doc_id, start, length, ids_crc32, doc_tokens, *_ in pieces:
+        assert (ids_crc32, doc_tokens) == (crc(ids[doc_id][start : start + length]), len(ids[doc_id]))
     sizes = assert_gapless((piece.sequence_id, piece.offset, piece.length) for piece in pieces).values()
     assert max(sizes) == 2048 and sum(sizes) > 0.99 * 2048 * len(sizes)
