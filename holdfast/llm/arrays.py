@@ -39,7 +39,9 @@ def totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def sum_rows(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
     """A matrix of ``size`` rows, into which each of ``rows`` was added at its ``index``."""
-    return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1).astype(rows.dtype)
+    sums, width = np.zeros((size, rows.shape[1]), rows.dtype), rows.shape[1]
+    np.add.at(sums.reshape(-1), (index[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums
 
 
 def changes(*keys: np.ndarray) -> np.ndarray:

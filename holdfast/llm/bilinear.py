@@ -34,25 +34,24 @@ def _predicted(projected: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 
 
 def contrastive_gradients(weights: Weights, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> Weights:
-    """The gradient of the mean loss of telling each of ``targets`` from the symbols ``noise``, drawn from the prior.
+    """The gradient of the mean loss of telling each of ``targets`` from its row of ``noise``, drawn from the prior.
 
     The prior cancels out of the log odds that a symbol is real, and no sum over the vocabulary is needed.
     """
-    n_symbols, log_ratio = len(weights["bias"]), float(np.log(len(noise)))
+    n_symbols, judged = len(weights["bias"]), np.column_stack([targets, noise])
     predicted = _predicted(weights["context"] @ weights["position"], contexts)
-    real, fake = weights["target"].take(targets, axis=0), weights["target"][noise]
-    real_error = sigmoid(np.einsum("ij,ij->i", predicted, real) + weights["bias"][targets] - log_ratio) - 1
-    fake_error = sigmoid(predicted @ fake.T + (weights["bias"][noise] - log_ratio))
+    vectors, offsets = weights["target"].take(judged, axis=0), weights["bias"] - float(np.log(noise.shape[1]))
+    errors = sigmoid(np.einsum("ij,ikj->ik", predicted, vectors) + offsets[judged])
+    errors[:, 0] -= 1
 
-    d_predicted = real_error[:, None] * real + fake_error @ fake
+    d_predicted = np.einsum("ik,ikj->ij", errors, vectors)
     d_projected = np.stack([sum_rows(d_predicted, symbols, n_symbols + 1) for symbols in contexts])
-    judged = np.concatenate([targets, noise])
-    d_judged = np.concatenate([real_error[:, None] * predicted, fake_error.T @ predicted])
+    d_vectors = np.einsum("ik,ij->ikj", errors, predicted).reshape(judged.size, -1)
     sums = {
         "context": (d_projected @ weights["position"].swapaxes(1, 2)).sum(axis=0),
         "position": weights["context"].T @ d_projected,
-        "target": sum_rows(d_judged, judged, n_symbols),
-        "bias": np.bincount(judged, np.concatenate([real_error, fake_error.sum(axis=0)]), n_symbols),
+        "target": sum_rows(d_vectors, judged.ravel(), n_symbols),
+        "bias": np.bincount(judged.ravel(), errors.ravel(), n_symbols),
     }
     return {name: value / len(targets) for name, value in sums.items()}
 

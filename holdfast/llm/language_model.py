@@ -32,6 +32,7 @@ N_CLASSES = 256
 CLASS_BYTES = 2
 COMMON_TOKEN_BYTES = 64
 _TEXT_BYTES = 4 << 20
+_URN_SIZE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Training:
 
     own_symbols: int = 1024
     width: int = 16
-    n_noise: int = 16
+    n_noise: int = 2
     batch: int = 2048
     rate: float = 0.03
     round_ends: tuple[float, ...] = (0.1, 1.0)
@@ -77,7 +78,7 @@ def _count(block: pa.RecordBatch) -> Columns:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bounded part of the counts: the ``common`` tokens, commonest first, and the smoothed ``mass`` of each symbol."""
+    """The bounded part of the counts: the ``common`` tokens, commonest first, and each symbol's smoothed ``mass``."""
 
     common: pa.BinaryArray
     counts: np.ndarray
@@ -123,17 +124,18 @@ def _train_copy(
     start: Weights, vocabulary: Vocabulary, training: Training, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     weights, n_seen = {name: value.copy() for name, value in start.items()}, 0
-    optimizer, cumulative = Adam(weights), np.cumsum(vocabulary.prior)[:-1]
+    optimizer, urn = Adam(weights), np.searchsorted(np.cumsum(vocabulary.prior)[:-1], np.linspace(0, 1, _URN_SIZE))
     random = np.random.default_rng([training.seed, TaskContext.get().partitionId()])
     for block in blocks(batches, _TEXT_BYTES):
         tokens = _tokens(block["text"])
         _, contexts, targets = vocabulary.read(tokens, tokens.binaries())
         n_steps = -(-len(targets) // training.batch)
         for step in range(n_steps):
-            noise, chosen = np.searchsorted(cumulative, random.random(training.n_noise)), slice(step, None, n_steps)
-            gradients = contrastive_gradients(weights, contexts[:, chosen].copy(), targets[chosen].copy(), noise)
+            chosen = np.arange(step, len(targets), n_steps)
+            noise = random.choice(urn, (len(chosen), training.n_noise))
+            gradients = contrastive_gradients(weights, contexts.take(chosen, axis=1), targets[chosen], noise)
             optimizer.step(gradients, rate / (1 + n_seen / (100 * training.batch)) ** 0.5)
-            n_seen += len(targets[chosen])
+            n_seen += len(chosen)
     if n_seen:
         yield [[n_seen] * len(weights), list(weights), [value.ravel() for value in weights.values()]]
 
@@ -144,7 +146,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> Norma
     turn = F.pmod(F.xxhash64("text"), F.lit(1000)) / 1000
     for number, (low, high) in enumerate(pairwise((0.0, *training.round_ends)), start=1):
         work = partial(_train_copy, dict(weights), vocabulary, training, training.rate / number)
-        copies = map_batches(texts.where((turn >= low) & (turn < high)), work, "n long, name string, values array<float>")
+        in_round = texts.where((turn >= low) & (turn < high))
+        copies = map_batches(in_round, work, "n long, name string, values array<float>")
         averaged = (
             copies.select("n", "name", F.posexplode("values"))
             .groupBy("name", "pos")
@@ -183,8 +186,8 @@ def score_texts(docs: DataFrame, held_out: Column, training: Training = Training
     rows = core(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     taught = rows.where("NOT held_out").select("text")
     with Scratch(docs.sparkSession) as scratch:
-        partial_counts = map_blocks(taught, _count, "token binary, class int, n long", size=_TEXT_BYTES)
-        counts = scratch.table(partial_counts.groupBy("token").agg(F.max("class").alias("class"), F.sum("n").alias("n")))
+        by_token = map_blocks(taught, _count, "token binary, class int, n long", size=_TEXT_BYTES).groupBy("token")
+        counts = scratch.table(by_token.agg(F.max("class").alias("class"), F.sum("n").alias("n")))
         vocabulary = Vocabulary.of(counts, training)
         work = partial(_score, vocabulary, train(taught, vocabulary, training))
         schema = "n_tokens long, per_count double, log_counts double, rare array<binary>"

@@ -28,11 +28,13 @@ def weights():
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss(weights):
-    contexts, targets, noise = np.array([[6, 6, 1, 2], [6, 1, 2, 2]]), np.array([1, 2, 2, 0]), np.array([0, 5, 5])
+    contexts, targets = np.array([[6, 6, 1, 2], [6, 1, 2, 2]]), np.array([1, 2, 2, 0])
+    noise = np.array([[0, 5, 5], [2, 3, 4], [1, 1, 0], [4, 0, 2]])
 
     def loss():
-        odds = logits(weights, contexts) - math.log(len(noise))
-        return (np.logaddexp(0, -odds[np.arange(4), targets]).sum() + np.logaddexp(0, odds[:, noise]).sum()) / 4
+        odds = logits(weights, contexts) - math.log(3)
+        real, fake = odds[np.arange(4), targets], np.take_along_axis(odds, noise, axis=1)
+        return (np.logaddexp(0, -real).sum() + np.logaddexp(0, fake).sum()) / 4
 
     assert_is_gradient(contrastive_gradients(weights, contexts, targets, noise), loss, weights)
 
@@ -57,7 +59,8 @@ def test_counts_cover_all_training_rows_whether_carried_or_joined(spark, common_
 
     scored = score_texts(documents(spark, rows), in_fold_zero(10), Training(common_tokens=common_tokens))
     exact = scored.drop("score", "perplexity")
-    assert_same_rows(exact, spark.createDataFrame([(n, held, *figures(tokens)) for n, held, tokens in read], exact.schema))
+    expected = [(doc_id, held_out, *figures(tokens)) for doc_id, held_out, tokens in read]
+    assert_same_rows(exact, spark.createDataFrame(expected, exact.schema))
     assert all(-math.inf < row.score < 0 and row.perplexity > 1 for row in scored.collect())
 
 
@@ -72,7 +75,13 @@ def test_word_order_is_learned(spark):
 
 def test_the_network_beats_counts_on_held_out_documents(spark, sample_data):
     held_out = jobs.language_model_scores(spark, sample_data).where("held_out").toPandas()
-    assert (held_out.score - held_out.base_score).sum() > 0.05 * held_out.n_tokens.sum()
+    assert (held_out.score - held_out.base_score).sum() > 0.2 * held_out.n_tokens.sum()
+
+
+def test_copies_that_train_for_many_steps_still_average_to_a_good_model(sample_docs):
+    scored = score_texts(sample_docs.repartition(3), in_fold_zero(10), Training(batch=128))
+    held_out = scored.where("held_out").toPandas()
+    assert (held_out.score - held_out.base_score).sum() > 0.2 * held_out.n_tokens.sum()
 
 
 def test_nothing_to_learn_from(spark, no_docs):
