@@ -21,13 +21,14 @@ from holdfast.llm.suffix_tree import remove_repeated_passages
 from holdfast.llm.tables import read_corpus_table
 from holdfast.llm.token_store import manifest, write_token_store
 from holdfast.llm.tokens import checksums
+from holdfast.session import spread
 from holdfast.sources.folder import Folder
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence family that each document declares, if any."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    scanned = scan_licenses(docs, fit_license_classifier(docs))
+    scanned = scan_licenses(spread(docs, "doc_id"), fit_license_classifier(docs))
     n_notices = F.size(F.array_remove("findings.confirmed", False))
     return scanned.withColumns({"licenses": F.array_join("licenses", ","), "n_notices": n_notices}).drop("findings")
 
@@ -64,7 +65,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a network that learned from the labels of four fifths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold_zero(5)
-    found = identify_languages(docs, fit_language_identifier(docs.where(~held_out)))
+    found = identify_languages(spread(docs, "doc_id"), fit_language_identifier(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -87,7 +88,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_path: str | N
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's share of content lines, by a model of the table ``labels``, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    judged = judge_quality(docs, fit_line_labeller(docs, labels))
+    judged = judge_quality(spread(docs, "doc_id"), fit_line_labeller(docs, labels))
     return judged.withColumn("n_boilerplate_lines", F.size("boilerplate_lines")).drop("boilerplate_lines")
 
 
