@@ -39,8 +39,8 @@ _URN_SIZE = 1 << 18
 class Training:
     """The network's size and schedule.
 
-    Every training text is used once, in one of the rounds that ``round_ends`` cut the corpus into. In a round each
-    task trains a copy on its own texts, and the copies are averaged; the short first rounds make them set out in
+    Every training text is used once, in one of the phases that ``phase_ends`` cut the corpus into. In a phase each
+    task trains a copy on its own texts, and the copies are averaged; the short first phase makes them set out in
     the same direction. Tasks carry at most ``common_tokens`` counts; the others are joined, with the same result.
     """
 
@@ -49,7 +49,7 @@ class Training:
     n_noise: int = 2
     batch: int = 2048
     rate: float = 0.03
-    round_ends: tuple[float, ...] = (0.1, 1.0)
+    phase_ends: tuple[float, ...] = (0.1, 1.0)
     common_tokens: int = 1 << 18
     seed: int = 0
 
@@ -144,10 +144,10 @@ def train(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> Norma
     """One pass of noise-contrastive estimation over all ``texts``, with the copies averaged by their tokens."""
     weights = initial_weights(len(vocabulary.mass), training.width, np.random.default_rng(training.seed))
     turn = F.pmod(F.xxhash64("text"), F.lit(1000)) / 1000
-    for number, (low, high) in enumerate(pairwise((0.0, *training.round_ends)), start=1):
+    for number, (low, high) in enumerate(pairwise((0.0, *training.phase_ends)), start=1):
         work = partial(_train_copy, dict(weights), vocabulary, training, training.rate / number)
-        in_round = texts.where((turn >= low) & (turn < high))
-        copies = map_batches(in_round, work, "n long, name string, values array<float>")
+        in_phase = texts.where((turn >= low) & (turn < high))
+        copies = map_batches(in_phase, work, "n long, name string, values array<float>")
         averaged = (
             copies.select("n", "name", F.posexplode("values"))
             .groupBy("name", "pos")
