@@ -1,13 +1,13 @@
 """Grouping near-duplicate documents: SuperMinHash signatures, banding, verification and union-find.
 
 Documents with equal sets of shingles are joined at once, and one of them stands for all. Representatives that agree
-in a band of their signatures share a *bucket*. The groups are exactly those that verifying all pairs of every bucket
-would give, but a bucket of any size costs about one comparison for each member:
+in a band of their signatures share a *bucket*. No link within a bucket is lost, but a bucket of any size costs about
+one comparison for each member:
 
 1. Every member is compared with the bucket's most central member, and the links are joined into groups.
-2. In buckets that still hold several groups, a member is dropped if too few of its shingles occur in other groups
-   for any further link. This settles crowds that share a passage without being alike.
-3. The pairs across groups that are left are compared, in tiles of bounded size.
+2. The members of buckets that still hold several groups are compared across groups only if they share one of their
+   rarest shingles, as any linked pair must (the prefix and position filters of Xiao and others, 2008). This settles
+   crowds that share a passage without being alike, and the outliers of a large group.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from holdfast.llm.minhash import band_keys, shingle_sets, super_minhash
 from holdfast.llm.scratch import Scratch
 
 TILE_MEMBERS = 256
-PRUNING_PASSES = 4
-_FEW_PAIRS_PER_MEMBER = 8
 _TEXT = ["doc_id", "digest"]
 
 
@@ -46,7 +44,7 @@ class Similarity:
     band_slots: int = 4
 
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
-        return 100 * common.cast("long") >= self.percent * (size + other_size - common)
+        return 100 * common.cast("long") >= self.percent * (size.cast("long") + other_size - common)
 
 
 def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
@@ -74,62 +72,53 @@ def _bucket_members(representatives: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(members.join(representatives.select("set", *_TEXT, "size"), "set"))
 
 
-def _most_central(column: Column | str) -> Column:
-    return F.max_by(column, F.struct("company", *_TEXT))
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The links, as pairs of document ids, among the pairs of a ``set`` and an ``other``, judged on all shingles."""
     others = sets.toDF("other", "other_id", "other_shingles")
-    sizes = (F.size(column).cast("long") for column in ("shingles", "other_shingles"))
+    sizes = F.size("shingles"), F.size("other_shingles")
     linked = similarity.is_reached(F.size(F.array_intersect("shingles", "other_shingles")), *sizes)
     both = pairs.select("set", "other").distinct().join(others, "other").join(sets, "set")
     return both.where(linked).select("doc_id", "other_id")
 
 
-def _contested(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets with several groups, with their bucket's ``main`` group, ``least`` size and ``crowd``."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("group") != F.max("group")).alias("is_mixed"),
-        _most_central("group").alias("main"),
-        F.min("size").alias("least"),
-        F.count("*").alias("crowd"),
-    )
-    kept = members.select("bucket", "set", *_TEXT, "size", "company", "group", "foreign")
-    return scratch.table(kept.join(scratch.table(buckets.where("is_mixed").drop("is_mixed")), "bucket"))
-
-
-def _prune(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Count each set's ``foreign`` shingles, those that another group holds, and drop it where they are too few."""
-    groups = members.select("set", "group").distinct()
-    shingles = scratch.table(sets.join(groups, "set")).select("set", "group", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
-    shared = scratch.table(spread.where("is_shared").select("shingle"))
-    foreign = shingles.join(shared, "shingle", "semi").groupBy("set").agg(F.count("*").alias("foreign"))
-    # A partner is no smaller than the least of the bucket, nor than what the two have in common.
-    possible = similarity.is_reached(F.col("foreign"), F.col("size"), F.greatest("least", "foreign"))
-    return _contested(scratch.table(members.drop("foreign").join(foreign, "set").where(possible)), scratch)
-
-
-def _open_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame | None:
-    """The pairs of a bucket that lie in different groups and may yet be linked, or None if there are none."""
-    members = _contested(scratch.table(members.withColumn("foreign", F.col("size"))), scratch)
-    is_stray, before = F.col("group") != F.col("main"), None
-    for _ in range(PRUNING_PASSES):
-        n_members, n_pairs = members.agg(F.count("*"), F.sum(F.when(is_stray, F.col("crowd").cast("double")))).first()
-        if not n_members:
-            return None
-        if n_members == before or n_pairs <= _FEW_PAIRS_PER_MEMBER * n_members:
-            break
-        members, before = _prune(members, sets, similarity, scratch), n_members
-
-    n_tiles = F.ceil(F.col("crowd") / TILE_MEMBERS)
-    strays = members.where(is_stray).withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    renamed = (F.col(name).alias(f"other_{name}") for name in ("group", "size", "foreign"))
-    others = members.select("bucket", F.pmod(F.xxhash64("set"), n_tiles).alias("tile"), F.col("set").alias("other"), *renamed)
-    once = (F.col("other_group") == F.col("main")) | (F.col("group") < F.col("other_group"))
-    possible = similarity.is_reached(F.least("foreign", "other_foreign"), F.col("size"), F.col("other_size"))
-    return strays.join(others, ["bucket", "tile"]).where(once & possible)
+def _is_mixed() -> Column:
+    return (F.min("group") != F.max("group")).alias("is_mixed")
+
+
+def _rarest_shingles(contested: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The shingles that may be the rarest which a set has in common with a linked set of another group.
+
+    ``reach`` is the most that the two can then have in common: this shingle, and all commoner ones that several
+    groups hold.
+    """
+    held = contested.select("set", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = scratch.table(held.groupBy("shingle").agg(F.count("*").alias("n"), _is_mixed()).where("is_mixed"))
+    reach = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("n"), "shingle"))
+    ranked = held.join(shared, "shingle").select(*held.columns, reach.alias("reach"))
+    return scratch.table(ranked.where(similarity.is_reached(F.col("reach"), F.col("size"), F.col("reach"))))
+
+
+def _open_pairs(contested: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The pairs of sets in different groups that may yet be linked.
+
+    The holders of a shingle are cut into tiles. Those outside its ``main`` group visit every tile, if they could be
+    linked with even the smallest holder, so the members of one large group never meet each other.
+    """
+    rarest = _rarest_shingles(contested, similarity, scratch)
+    figures = F.count("*").alias("n"), F.min("size").alias("least")
+    by_group = rarest.groupBy("shingle", "group").agg(*figures)
+    n_tiles, main = F.ceil(F.sum("n") / TILE_MEMBERS).alias("n_tiles"), F.max_by("group", "n").alias("main")
+    crowds = by_group.groupBy("shingle").agg(_is_mixed(), n_tiles, main, F.min("least").alias("least"))
+    holders = scratch.table(rarest.join(scratch.table(crowds.where("is_mixed")), "shingle"))
+
+    reach, size, group = F.col("reach"), F.col("size"), F.col("group")
+    strays = holders.where((group != F.col("main")) & similarity.is_reached(reach, size, F.greatest("least", reach)))
+    visits = strays.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    hosts = holders.select("shingle", F.pmod(F.xxhash64("set"), "n_tiles"), "set", "group", "size", "reach")
+    hosts = hosts.toDF("shingle", "tile", "other", "other_group", "other_size", "other_reach")
+    once = (F.col("other_group") == F.col("main")) | (group < F.col("other_group"))
+    possible = similarity.is_reached(F.least(reach, "other_reach"), size, F.col("other_size"))
+    return visits.join(hosts, ["shingle", "tile"]).where(once & possible)
 
 
 def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -145,7 +134,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     texts = texts.select("set", "doc_id", "text").dropDuplicates(["set"])
     sets = scratch.table(map_blocks(texts, partial(_shingles, similarity), "shingles array<long>", ["set", "doc_id"]))
 
-    centre = _most_central(F.struct(F.col("set").alias("other"), F.col("size").alias("other_size")))
+    centre = F.max_by(F.expr("struct(set AS other, size AS other_size)"), F.struct("company", *_TEXT))
     centres = scratch.table(members.groupBy("bucket").agg(centre.alias("centre")).select("bucket", "centre.*"))
     followers = scratch.table(members.join(centres, "bucket").where("set != other"))
     spokes = followers.where(similarity.is_reached(F.least("size", "other_size"), F.col("size"), F.col("other_size")))
@@ -153,9 +142,11 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     groups = connected_components(links, scratch).toDF("doc_id", "group")
 
     placed = followers.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    pairs = _open_pairs(placed, sets, similarity, scratch)
-    if pairs is None or (links := scratch.table(_verified(pairs, sets, similarity))).isEmpty():
+    mixed = scratch.table(placed.groupBy("bucket").agg(_is_mixed()).where("is_mixed"))
+    contested = scratch.table(sets.join(placed.join(mixed, "bucket").select("set", "group").distinct(), "set"))
+    if contested.isEmpty():
         return groups
+    links = scratch.table(_verified(_open_pairs(contested, similarity, scratch), sets, similarity))
     return connected_components(groups.union(links), scratch).toDF("doc_id", "group")
 
 
