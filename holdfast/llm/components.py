@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.frames import Columns, map_batches
 from holdfast.llm.scratch import Scratch
 
+LINKS_PER_TASK = 500_000
 _BATCHES_AT_ONCE = 64
 
 
@@ -41,16 +42,22 @@ def _to_stars(links: DataFrame) -> DataFrame:
     return map_batches(links, merge, "node long, root long")
 
 
+def _is_settled(forest: DataFrame) -> bool:
+    """Whether no id hangs below two roots, or is a root and hangs below another."""
+    roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (id, is_below)")
+    return not roles.groupBy("id").agg(F.expr("sum(is_below) > min(is_below) AS torn")).where("torn").count()
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For links given as two columns of ids, each ``node`` with the least id it reaches, ``root``, if that is another.
+    """For stored links in two columns of ids, each ``node`` with the least id it reaches, ``root``, if that is another.
 
-    A node leaves each task with at most one link for every 640,000 read, so no hub gathers its links in one place.
+    A task leaves one link for each node that it saw, so no hub gathers its links in one place. Tasks are given
+    ``LINKS_PER_TASK`` links, since the more each sees, the fewer passes are needed.
     """
-    forest = _to_stars(links)
-    while True:
-        forest = scratch.table(_to_stars(forest.repartition("node").sortWithinPartitions("node")))
-        roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (id, is_below)")
-        if not roles.groupBy("id").agg(F.expr("sum(is_below) > min(is_below) AS torn")).where("torn").count():
-            return forest
+    n_tasks = links.count() // LINKS_PER_TASK + 1
+    forest = scratch.table(_to_stars(links.coalesce(n_tasks)))
+    while not _is_settled(forest):
         parents = scratch.table(forest.groupBy("node").agg(F.min("root")).toDF("root", "above"))
-        forest = forest.join(parents, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        lifted = forest.join(parents, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        forest = scratch.table(_to_stars(lifted.repartition(n_tasks, "node").sortWithinPartitions("node")))
+    return forest

@@ -11,7 +11,6 @@ from holdfast.llm.minhash import EMPTY, super_minhash
 from holdfast.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from holdfast.llm.scratch import Scratch
 from tests.llm.corpora import ODD_ROWS, as_bag, documents, edited, lowered, prose, words_of
-from tests.support import configured
 
 
 def least_reachable(links):
@@ -54,10 +53,12 @@ def test_the_estimate_is_unbiased_and_varies_less_than_that_of_plain_minhash():
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 128
 
 
-def test_long_chains_and_hubs_are_joined_across_many_tasks(spark):
+def test_long_chains_and_hubs_are_joined_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.components.LINKS_PER_TASK", 50)
     ids = random.Random(2).sample(range(-500, 500), 400)
-    links = [*zip(ids[:200], ids[1:201]), *((999, node) for node in ids[201:330]), *zip(ids[330::2], ids[331::2]), (7, 7)]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), Scratch(spark) as scratch:
+    chain, hub = zip(ids[:200], ids[1:201]), ((999, node) for node in ids[201:330])
+    links = [*chain, *hub, *zip(ids[330::2], ids[331::2]), (7, 7)]
+    with Scratch(spark) as scratch:
         found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(8), scratch).collect()
     assert sorted(found) == sorted(least_reachable(links).items())
 
