@@ -19,13 +19,13 @@ from holdfast.functions.schemas import require_columns
 from holdfast.llm.arrays import from_lists, offsets_of, owners, padded, ranges, run_offsets, to_lists
 from holdfast.llm.frames import IDENTITY, Columns, identified, map_blocks
 from holdfast.llm.scratch import Scratch
+from holdfast.llm.sieve import passing, sieve_of
 from holdfast.llm.text import Texts, ngrams
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Passages overlap by half, so any run of STRIDE words lies wholly in one. Long items are aligned in overlapping parts.
 STRIDE, PART_WORDS, PART_STEP = 96, 72, 40
-MAX_FILTER_BITS = 1 << 28
 _PAIR_WORDS = 1 << 17
 
 
@@ -87,23 +87,9 @@ def _item_parts(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _bit_filter(grams: DataFrame) -> np.ndarray:
-    """A bit for each trigram, in at most ``MAX_FILTER_BITS``. A fuller filter lets more through but misses nothing."""
-    n_bits = min(MAX_FILTER_BITS, 1024 << grams.count().bit_length())
-    bit = F.col("gram").bitwiseAND(n_bits - 1)
-    cells = grams.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(gram & 63))"))).toArrow()
-    bits = np.zeros(n_bits // 64, np.int64)
-    bits[cells[0].to_numpy()] = cells[1].to_numpy()
-    return bits.view(np.uint64)
-
-
-def _passes(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(bits[(grams >> 6).view(np.int64) & len(bits) - 1] >> (grams & 63) & 1)
-
-
-def _count(bits: np.ndarray, block: pa.RecordBatch) -> Columns:
+def _count(sieve: np.ndarray, block: pa.RecordBatch) -> Columns:
     grams = _read(block)[2]
-    return np.unique(grams[_passes(bits, grams)], return_counts=True)
+    return np.unique(grams[passing(sieve, grams)], return_counts=True)
 
 
 def _seeds(parts: DataFrame, texts: DataFrame, evidence: Evidence, scratch: Scratch) -> DataFrame:
@@ -112,21 +98,22 @@ def _seeds(parts: DataFrame, texts: DataFrame, evidence: Evidence, scratch: Scra
     Rarity is a rank within the part, so an item that leaked into a great many documents keeps its seeds.
     """
     grams = parts.select("part", F.posexplode("grams").alias("place", "gram"))
-    seen = map_blocks(texts.select("text"), partial(_count, _bit_filter(grams)), "gram long, n long")
+    seen = map_blocks(texts.select("text"), partial(_count, sieve_of(grams.select("gram"))), "gram long, n long")
     counts = scratch.table(seen.union(grams.select("gram", F.lit(1))).groupBy("gram").agg(F.sum("n").alias("n")))
     run = max(evidence.least_words - SEED_WORDS + 1, 1)
     ahead = Window.partitionBy("part").orderBy("place").rowsBetween(0, run - 1)
     is_rare = F.percent_rank().over(Window.partitionBy("part").orderBy("n")) <= 2 / 3
     starts_run = (F.count("*").over(ahead) == run) | (F.col("place") == 0)
-    chosen = F.array(F.when(is_rare, F.col("gram")), F.when(starts_run, F.min(F.struct("n", "gram")).over(ahead)["gram"]))
+    rarest_ahead = F.min(F.struct("n", "gram")).over(ahead)["gram"]
+    chosen = F.array(F.when(is_rare, F.col("gram")), F.when(starts_run, rarest_ahead))
     listed = grams.join(counts, "gram").select("part", F.array_compact(chosen).alias("grams"))
     return scratch.table(listed.select("part", F.explode("grams").alias("gram")).distinct())
 
 
-def _passages(bits: np.ndarray, block: pa.RecordBatch) -> Columns:
+def _passages(sieve: np.ndarray, block: pa.RecordBatch) -> Columns:
     """The passages in which a seed may start, with those trigrams."""
     words, offsets, grams, firsts, gram_offsets = _read(block)
-    hits = _passes(bits, grams)
+    hits = passing(sieve, grams)
     row = owners(gram_offsets)[hits]
     later = (firsts[hits] - offsets[row]) // STRIDE
     last = np.maximum((np.diff(offsets)[row] - 1) // STRIDE - 1, 0)
@@ -160,7 +147,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataF
         parts = scratch.table(_item_parts(benchmark))
         seeds = _seeds(parts, texts, evidence, scratch)
         schema = "doc long, digest long, start long, words array<int>, grams array<long>"
-        passages = map_blocks(texts, partial(_passages, _bit_filter(seeds)), schema)
+        passages = map_blocks(texts, partial(_passages, sieve_of(seeds.select("gram"))), schema)
         passages = scratch.table(passages.withColumn("passage", F.monotonically_increasing_id()))
         hits = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
         pairs = hits.select("passage", "part").distinct().join(parts, "part").join(passages, "passage")

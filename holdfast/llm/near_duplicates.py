@@ -25,6 +25,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.frames import Columns, identified, map_blocks
 from holdfast.llm.minhash import band_keys, shingle_sets, super_minhash
 from holdfast.llm.scratch import Scratch
+from holdfast.llm.sieve import passing, sieve_of
 
 TILE_MEMBERS = 256
 _TEXT = ["doc_id", "digest"]
@@ -72,6 +73,17 @@ def _bucket_members(representatives: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(members.join(representatives.select("set", *_TEXT, "size"), "set"))
 
 
+def _sets_of(docs: DataFrame, wanted: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The ``shingles`` of each ``wanted`` set. Most other texts are sieved out before they are shuffled."""
+    sieve = sieve_of(wanted.select("digest"), bits_each=32)
+
+    def sift(block: pa.RecordBatch) -> Columns:
+        return block.take(passing(sieve, block["digest"].to_numpy())).columns
+
+    texts = map_blocks(docs, sift, "doc_id long, digest long, text string").join(wanted, _TEXT).dropDuplicates(["set"])
+    return scratch.table(map_blocks(texts, partial(_shingles, similarity), "shingles array<long>", ["set", "doc_id"]))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The links, as pairs of document ids, among the pairs of a ``set`` and an ``other``, judged on all shingles."""
     others = sets.toDF("other", "other_id", "other_shingles")
@@ -130,9 +142,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     copies = linkable.join(originals, "print").select("doc_id", "original").where("doc_id != original")
 
     members = _bucket_members(representatives, scratch)
-    texts = docs.select(*_TEXT, "text").join(scratch.table(members.select("set", *_TEXT).distinct()), _TEXT)
-    texts = texts.select("set", "doc_id", "text").dropDuplicates(["set"])
-    sets = scratch.table(map_blocks(texts, partial(_shingles, similarity), "shingles array<long>", ["set", "doc_id"]))
+    sets = _sets_of(docs, scratch.table(members.select("set", *_TEXT).distinct()), similarity, scratch)
 
     centre = F.max_by(F.expr("struct(set AS other, size AS other_size)"), F.struct("company", *_TEXT))
     centres = scratch.table(members.groupBy("bucket").agg(centre.alias("centre")).select("bucket", "centre.*"))

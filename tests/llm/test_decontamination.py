@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import decontamination, jobs
+from holdfast.llm import jobs
 from holdfast.llm.decontamination import GAP, MATCH, MISMATCH, drop_contaminated, find_contamination, smith_waterman
 from holdfast.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, as_bag, documents, edited, prose
@@ -49,14 +49,15 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
         "most of a short item": prose(3, 4),
     }
     cases = list((leaks | clean).items())
-    docs = documents(spark, [(n, f"{prose(50 + n, 37 * n)} {text} {prose(80 + n, 200)}") for n, (_, text) in enumerate(cases)])
+    embedded = [f"{prose(50 + n, 37 * n)} {text} {prose(80 + n, 200)}" for n, (_, text) in enumerate(cases)]
+    docs = documents(spark, enumerate(embedded))
     found = by_key(find_contamination(docs, benchmark(spark, enumerate([item, long_item, short_item]))), "doc_id")
     assert {name for n, (name, _) in enumerate(cases) if found[n].contaminated} == set(leaks)
     assert found[0][2:] == (1, 0, 1.0, 40)
 
 
 def test_an_item_is_found_whole_at_every_offset_and_however_often_it_leaked(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
+    monkeypatch.setattr("holdfast.llm.sieve.MAX_BITS", 64)
     item, filler = prose(1, 60), prose(2, 300).split()
     docs = documents(spark, [(n, " ".join([*filler[:n], item, *filler[n : n + n % 7 * 40]])) for n in range(300)])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -71,7 +72,8 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     verdicts = [(True, 2, 4, 1.0) if leak else (False, 0, None, 0.0) for leak in leaked]
     assert as_bag(found.collect()) == as_bag((row[0], *verdict) for row, verdict in zip(ODD_ROWS, verdicts))
     expected = documents(spark, [row for row, leak in zip(ODD_ROWS, leaked) if not leak])
-    assert as_bag(drop_contaminated(odd_docs, benchmark(spark, [(None, prose(7, 30))])).collect()) == as_bag(expected.collect())
+    kept = drop_contaminated(odd_docs, benchmark(spark, [(None, prose(7, 30))]))
+    assert as_bag(kept.collect()) == as_bag(expected.collect())
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
