@@ -51,7 +51,8 @@ class Similarity:
 def _sketch(similarity: Similarity, block: pa.RecordBatch) -> Columns:
     shingles, offsets = shingle_sets(block["text"], similarity.shingle_words)
     keys = band_keys(super_minhash(shingles, offsets, similarity.n_bands * similarity.band_slots), similarity.n_bands)
-    prints, steps = np.column_stack([totals(shingles, offsets), totals(mix(shingles), offsets)]), np.arange(len(offsets))
+    prints = np.column_stack([totals(shingles, offsets), totals(mix(shingles), offsets)])
+    steps = np.arange(len(offsets))
     return [
         np.diff(offsets),
         to_binaries(prints.view(np.uint8).ravel(), 16 * steps),
@@ -160,28 +161,29 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
     return connected_components(groups.union(links), scratch).toDF("doc_id", "group")
 
 
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id, digest, size, group`` for every row. The least document of a group has a null ``group``."""
+    rows = identified(docs).select(*_TEXT, "text")
+    with Scratch(docs.sparkSession) as scratch:
+        schema = "size long, print binary, buckets array<long>"
+        sketches = scratch.table(map_blocks(rows, partial(_sketch, similarity), schema, _TEXT))
+        groups = _groups(rows, sketches, similarity, scratch)
+        return scratch.result(sketches.select(*_TEXT, "size").join(groups, "doc_id", "left"))
+
+
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each document's ``n_shingles``, its ``component_id`` (the least id that links lead to) and whether it is ``kept``.
+    """Each document's ``n_shingles``, its ``component_id`` (the least id that links lead to) and if it is ``kept``.
 
     Words are separated by ASCII white space, and only A to Z are put in lower case. Every link is confirmed on the
     full sets, of 64-bit shingle hashes. A text without words is linked with nothing. Rows that share an id are one
     document, which has the links of all their texts. A row without an id is kept, with a null ``component_id``.
     """
-    rows = identified(docs).select(*_TEXT, "text")
-    with Scratch(docs.sparkSession) as scratch:
-        schema = "size long, print binary, buckets array<long>"
-        sketches = scratch.table(map_blocks(rows, partial(_sketch, similarity), schema, _TEXT))
-        return scratch.result(
-            sketches.join(_groups(rows, sketches, similarity, scratch), "doc_id", "left").select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("group", "doc_id").alias("component_id"),
-                F.col("group").isNull().alias("kept"),
-            )
-        )
+    return _grouped(docs, similarity).selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(group, doc_id) AS component_id", "group IS NULL AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps. Of rows with the same id and text, one stays."""
-    later = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    return identified(docs).join(later, "doc_id", "anti").select(*_TEXT, "row").dropDuplicates(_TEXT).select("row.*")
+    later = _grouped(docs, similarity).where("group IS NOT NULL")
+    return identified(docs).select(*_TEXT, "row").dropDuplicates(_TEXT).join(later, _TEXT, "anti").select("row.*")
