@@ -133,6 +133,11 @@ class Folder:
         entries = files.listStatus(path) if files.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. This is only for a folder that the same run has made."""
+        files, path = self._locate("")
+        files.delete(path, True)
+
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

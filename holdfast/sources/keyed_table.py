@@ -18,6 +18,11 @@ SNAPSHOT, CHANGES, ROLLUP = "snapshot", "changes", "rollup"
 # The table is rewritten only once the changes amount to this share of its rows.
 REWRITE_SHARE = 0.2
 
+# If the session sets this to a number, a run removes the superseded folders that it wrote itself, but for that many
+# of the newest, which readers may still be using. Unset, nothing is ever removed.
+RETENTION_SETTING = "spark.holdfast.supersededFoldersKept"
+_written_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -97,4 +102,10 @@ class KeyedTable:
 
     def _commit(self, kind: str, rows: DataFrame) -> None:
         number = max((int(name.partition("-")[0]) for name in self._commits()), default=0) + 1
-        self.folder.write_table(f"{number:09d}-{kind}", rows)
+        name = f"{number:09d}-{kind}"
+        self.folder.write_table(name, rows)
+        if (n_kept := self.folder.spark.conf.get(RETENTION_SETTING, None)) is not None:
+            _written_in_this_run.add(self.folder.path_of(name))
+            for path in _written_in_this_run.intersection(self.superseded()[::-1][int(n_kept) :]):
+                Folder(self.folder.spark, path).remove()
+                _written_in_this_run.remove(path)

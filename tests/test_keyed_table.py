@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.plans import loading, loading_sql
 from holdfast.sources.folder import Folder
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.keyed_table import RETENTION_SETTING, KeyedTable
 from holdfast.warehouse import update_quarantine
 from tests.support import assert_same_rows, configured, physical_plan, run_sql
 
@@ -41,6 +41,15 @@ def test_few_changes_never_rewrite_a_large_table(spark, table, tmp_path):
     assert len(list(tmp_path.iterdir())) - len(table.superseded()) <= table.max_pending
 
 
+def test_retention_removes_only_superseded_folders_that_the_run_wrote(spark, table, tmp_path):
+    spark.createDataFrame([("a", 0, "another run's")], SCHEMA).write.parquet(str(tmp_path / "000000001-snapshot"))
+    with configured(spark, {RETENTION_SETTING: "1"}):
+        for version in range(1, 5):
+            table.replace(spark.createDataFrame([("a", version, "own")], SCHEMA))
+    assert sorted(int(path.name[:9]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    assert table.read().collect() == [("a", 4, "own")]
+
+
 def test_looking_up_a_few_keys_shuffles_no_other_row(spark, table):
     table.replace(spark.createDataFrame([(name, None, "first") for name in (None, *"abc")], SCHEMA))
     for version in (2, 1):
