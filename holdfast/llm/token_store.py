@@ -42,8 +42,9 @@ def write_token_store(
             ids, offsets = encoder.encode(block["text"], end_id)
             yield [block["doc_id"], block["digest"], np.diff(offsets), to_lists(ids, offsets)]
 
-    # Sorting comes first, because choosing the ranges runs everything before it twice.
-    ordered = identified(docs).select(*IDENTITY, "doc_id", "text").orderBy(IDENTITY)
+    # Sorting comes first, because choosing the ranges runs everything before it twice. The split that a row was
+    # read in lets a crowd of identical rows be cut into several ranges.
+    ordered = identified(docs).drop("row").withColumn("split", F.spark_partition_id()).orderBy(*IDENTITY, "split")
     texts = ordered.select("doc_id", "digest", F.make_valid_utf8("text").alias("text"))
     options = {
         "compression": "zstd",
@@ -72,7 +73,7 @@ def manifest(stored: DataFrame) -> DataFrame:
         return [block["ids"].value_lengths(), checksums(block["ids"])]
 
     rows = map_blocks(stored.drop("n_tokens"), measure, "n_tokens long, ids_crc32 long", ["doc_id", "digest"], by="ids")
-    rows = checkpointed(rows.withColumn("doc", sort_id()))
-    place = F.struct(*IDENTITY)
-    summed = running_totals(rows, [], Ranges.of(rows, place).index(place), IDENTITY, {"end": F.col("n_tokens")})
+    rows = checkpointed(rows.withColumns({"doc": sort_id(), "copy": F.monotonically_increasing_id()}))
+    place = F.struct(*IDENTITY, "copy")
+    summed = running_totals(rows, [], Ranges.of(rows, place).index(place), [place], {"end": F.col("n_tokens")})
     return summed.select("doc_id", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
