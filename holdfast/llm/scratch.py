@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import checkpointed, shared_folder
+from holdfast.session import checkpointed
+from holdfast.sources.folder import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 << 20)}
@@ -36,20 +36,19 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._path = f"{shared_folder(spark)}/holdfast/scratch-{uuid.uuid4().hex}"
+        self._folder = Folder.for_job(spark, None, "scratch")
         self._steps = 0
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._folder.remove()
 
     def table(self, df: DataFrame) -> DataFrame:
         """Store ``df`` until the block ends."""
         self._steps += 1
-        path = f"{self._path}/{self._steps}"
+        path = self._folder.path_of(str(self._steps))
         with _freeing_shuffles(self._spark):
             df.write.options(**_PARQUET).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
