@@ -80,7 +80,9 @@ class Warehouse:
         """Replace production by ``customers``, filled, unless a null would remain in a filled column."""
         filled = fill_nulls(customers.select(*self.spec.columns), self.spec)
         if not filled.where(" OR ".join(f"{quoted(name)} IS NULL" for name in self.spec.fills) or "false").isEmpty():
-            raise DataQualityError(f"nulls remain among {list(self.spec.fills)}; are they all stored as text?")
+            nulls = quality.null_counts_wide(filled.select(*self.spec.fills), suffix="").first()
+            unfilled = [name for name in self.spec.fills if nulls[name]]
+            raise DataQualityError(f"nulls remain in the filled columns {unfilled}; are they stored as text?")
         self.table.replace(as_first_versions(filled))
 
     def build(self, lines: DataFrame, min_rows: int = quality.MIN_ROWS, load: str = "file_name") -> DataFrame:

@@ -6,7 +6,7 @@ from holdfast.operators import cleaning, quality
 from holdfast.plans import features
 from holdfast.sources.folder import Folder
 from holdfast.sources.tables import read_table
-from holdfast.warehouse import write_production
+from holdfast.warehouse import Warehouse
 from tests.support import assert_same_rows, load, store
 
 
@@ -82,4 +82,5 @@ def test_every_labelled_row_is_either_trained_on_or_quarantined(spark, awkward_d
 
 def test_production_is_refused_if_a_fill_did_not_take(spark, tiny_data, tmp_path):
     with pytest.raises(DataQualityError, match="online_backup"):
-        write_production(read_table(spark, tiny_data, "subscriber_dump"), Folder(spark, str(tmp_path)))
+        Warehouse(Folder(spark, str(tmp_path))).publish(read_table(spark, tiny_data, "subscriber_dump"))
+    assert not any(tmp_path.iterdir())
