@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +17,14 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from holdfast.errors import SettingsError
 from holdfast.llm.arrays import from_binaries, from_lists, offsets_of, ranges, run_offsets, to_binaries
-from holdfast.llm.text import SPACE
+from holdfast.llm.text import SPACE, between, is_space
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODER_BLOCK_BYTES = 4 << 20
 MEMORY_BYTES = 8 << 20
-_CALL_BYTES = 4 << 10
+_CALL_BYTES = 1 << 10
+_MARKER = r"[<\[][!-~]+"
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-žα-ωА-я]+$"
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -35,7 +40,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level BPE, which never merges a space and the word after it with what precedes."""
+    """Whether this is a plain byte-level BPE, whose added tokens are markers such as ``<|end|>``."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -46,10 +51,18 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(t.content.isascii() and not (t.lstrip or t.rstrip or " " in t.content) for t in added)
+        and all(re.fullmatch(_MARKER, t.content) and not (t.lstrip or t.rstrip or t.single_word) for t in added)
     )
 
 
+def _byte_characters() -> np.ndarray:
+    """The character for each byte in a byte-level vocabulary: itself, or else the next of those beyond 255."""
+    alphabet = np.sort([ord(character) for character in pre_tokenizers.ByteLevel.alphabet()])
+    characters = np.arange(256, dtype="<u2")
+    characters[~np.isin(characters, alphabet)] = alphabet[alphabet > 255]
+    return characters
+
+
 class Encoder:
     """One task's tokenizer. It gives the library's own ids, without special tokens added, cut or padded.
 
@@ -62,9 +75,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_before_words(self._tokenizer)
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > SPACE
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word[_SPACE_LEADS + added] = False
+        self._opens_word[_SPACE_LEADS + [token[0] for token in added]] = False
+        self._ends_word = np.isin(np.arange(256), list(set(string.punctuation.encode()).difference(*added)))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -80,36 +94,54 @@ class Encoder:
         rows = [np.array(encode([text], add_special_tokens=False)[0].ids, np.int32) for text in texts]
         return np.concatenate([np.empty(0, np.int32), *rows]), offsets_of(np.array(list(map(len, rows)), np.int64))
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.empty(0, np.int32), np.zeros(1, np.int64)
-
-    def _learn(self, words: pa.BinaryArray) -> None:
-        """Encode many words in each call, and divide the ids among them by the bytes that each token stands for."""
-        data, offsets = from_binaries(words)
-        starts = offsets[:-1]
-        joins = (np.diff(offsets) > 1) & (data[starts] == SPACE) & self._opens_word[data.take(starts + 1, mode="clip")]
-        calls = offsets[run_offsets(np.cumsum(~joins), starts // _CALL_BYTES)]
-        ids, _ = self._ask(to_binaries(data, calls).view(pa.string()).to_pylist())
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], "right")
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.append(self._offsets, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids)
-
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binaries(texts)
-        spaces, cut = np.flatnonzero(data[:-1] == SPACE), np.zeros(len(data) + 1, bool)
-        cut[spaces[self._opens_word[data[spaces + 1]]]] = cut[offsets] = True
-        edges = np.flatnonzero(cut)
+        edges = self._edges(data, offsets)
         if self._words.nbytes > MEMORY_BYTES:
             self._forget()
         n_known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, to_binaries(data, edges)]))
         self._learn(coded.dictionary[n_known:])
-        words = coded.indices.to_numpy()[n_known:]
-        starts = self._offsets[words]
-        lengths = self._offsets[words + 1] - starts
+        starts, lengths = self._places.take(coded.indices.to_numpy()[n_known:], axis=0).T
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(edges, offsets)]
 
+    def _edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places that no token spans: before the last white space ahead of a word, and between letter and mark."""
+        is_letter, cut = between(data | 0x20, "a", "z"), np.zeros(len(data) + 1, bool)
+        spaces, ends = np.flatnonzero(is_space(data[:-1])), np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        cut[spaces[self._opens_word[data[spaces + 1]]]] = cut[ends[self._ends_word[data[ends]]]] = cut[offsets] = True
+        return np.flatnonzero(cut)
+
+    def _forget(self) -> None:
+        """``_places`` has the start and the length in ``_ids`` of each of ``_words``."""
+        self._words, self._ids, self._places = pa.array([], pa.binary()), np.empty(0, np.int32), np.empty((0, 2), int)
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        """Encode new words in bulk, and divide the ids among them by the bytes that each token stands for."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = np.concatenate([self._merge_only(words.filter(is_plain)), self._split_and_merge(words.filter(~is_plain))])
+        order, places = np.argsort(~is_plain, kind="stable"), np.empty((len(words), 2), int)
+        word_edges = offsets_of(pc.binary_length(words).to_numpy()[order])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges)
+        places[order] = np.column_stack([len(self._ids) + offsets[:-1], np.diff(offsets)])
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate([self._ids, ids])
+        self._places = np.concatenate([self._places, places])
+
+    def _merge_only(self, words: pa.BinaryArray) -> np.ndarray:
+        """Runs of letters are never split, so they go straight to the library's model, which is twice as fast."""
+        data, offsets = from_binaries(words)
+        spelled = np.insert(_byte_characters()[data], offsets[1:], SPACE).tobytes().decode("utf-16-le").split()
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, spelled))
+        return np.fromiter(map(attrgetter("id"), tokens), np.int32)
+
+    def _split_and_merge(self, words: pa.BinaryArray) -> np.ndarray:
+        """A word that begins at white space encodes the same after any other, so many share one call."""
+        data, offsets = from_binaries(words)
+        starts = offsets[:-1]
+        joins = (np.diff(offsets) > 1) & is_space(data[starts]) & self._opens_word[data.take(starts + 1, mode="clip")]
+        calls = offsets[run_offsets(np.cumsum(~joins), starts // _CALL_BYTES)]
+        return self._ask(to_binaries(data, calls).view(pa.string()).to_pylist())[0]
+
 
 def checksums(column: pa.ListArray) -> list[int]:
     """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""

@@ -18,7 +18,7 @@ from holdfast.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpora import ODD_ROWS, as_bag, prose
 from tests.support import configured
 
-AWKWARD = [*" \n\t\r\x1c\x00 \u0085 　 a'sé1.<漢😀", "  ", " the", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x00 \u0085 　 a'sé1.!<漢😀×яЖς", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 def crc(ids):
