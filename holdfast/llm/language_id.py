@@ -25,7 +25,7 @@ from holdfast.llm.text import lower_ascii
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 EXAMPLE_BYTES = 1024
-_LANES = 256
+_LANES = 1024
 
 
 @dataclass(frozen=True)
