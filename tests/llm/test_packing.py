@@ -57,8 +57,8 @@ def test_costs_are_far_more_even_than_in_order_of_arrival():
 
 def test_slack_spares_documents_from_being_cut():
     lengths = np.random.default_rng(0).integers(5, 700, 3000).tolist()
-    tight, usual, loose = (len(assign(lengths, Packing(slack=slack))) for slack in (0, Packing.slack, 0.01))
-    assert tight > usual > loose
+    tight, middling, loose = (len(assign(lengths, Packing(slack=slack))) for slack in (0, 0.005, 0.01))
+    assert tight > middling > loose
     assert loose < 1.02 * len(lengths)
 
 
