@@ -20,6 +20,7 @@ from holdfast.session import collect_small
 
 BLOCK_BYTES = 1 << 20
 MAX_CLASSES = 1024
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 # What tells documents apart when ids are repeated or missing: the id, a missing one last, and a hash of the text.
 IDENTITY = ["doc", "digest"]
@@ -30,8 +31,14 @@ Work = Callable[[pa.RecordBatch], Columns]
 
 
 def core(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id`` and ``text`` in their usual types, and ``more``. Other columns cannot clash from here on."""
+    """``doc_id`` and ``text`` in their usual types, and ``more``. Other columns cannot clash from here on.
+
+    Spark's usual batches of 10,000 texts take hundreds of megabytes outside the heap, so a session that has no
+    ``BATCH_SETTING`` of its own is given one.
+    """
     require_columns(docs, ("doc_id", "text"), "documents")
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
