@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -134,7 +135,10 @@ def balanced_sample(df: DataFrame, label: str, limit: int) -> DataFrame:
         return df.limit(0)
     class_size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col(label)]
     place_in_class = F.shiftrightunsigned(F.xxhash64(*df.columns), 11) / 2.0**53 * class_size
-    return df.where(place_in_class < limit).orderBy(place_in_class).limit(limit)
+    # Tasks send only about twice the rows wanted, however many classes there are.
+    wanted, counts = 2 * limit + 100, [n_rows for _, n_rows in sizes]
+    depth = bisect_left(range(wanted), wanted, key=lambda each: sum(min(each, n_rows) for n_rows in counts))
+    return df.where(place_in_class < depth).orderBy(place_in_class).limit(limit)
 
 
 def fair_share(df: DataFrame, least: int, most: int) -> int:
