@@ -47,6 +47,7 @@ CLAIMS = "anchor long, print long, low int, high int"
 SPANS = "array<struct<start: long, end: long>>"
 MIN_GROUP, MAX_GROUP = 256, 8192
 _ELECTION_BLOCK = 1 << 15
+_SUSPECTS = "doc long, digest long, anchor long, print long, starts array<int>, n_windows int, lead int, content binary"
 
 Index = Callable[[DataFrame, int, Scratch], DataFrame]
 
@@ -147,15 +148,21 @@ def _suspects(windows: Windows, block: pa.RecordBatch) -> Columns:
     ]
 
 
+def _recurring_anchors(texts: DataFrame, windows: Windows, scratch: Scratch) -> DataFrame:
+    """Each document's ``anchors`` that occur again. The list of all anchors is large, so it goes as soon as it can."""
+    with Scratch(texts.sparkSession) as brief:
+        listed = brief.table(map_blocks(texts, partial(_anchors, windows), "anchors array<long>", IDENTITY))
+        anchors = listed.select(*IDENTITY, F.explode("anchors").alias("anchor"))
+        # Stored before the join, so that both its sides are plain shuffles and a hot anchor can be split.
+        recurring = brief.table(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+        by_document = anchors.join(recurring, "anchor", "semi").groupBy(IDENTITY)
+        return scratch.table(by_document.agg(F.collect_set("anchor").alias("anchors")))
+
+
 def _suspect_stretches(docs: DataFrame, windows: Windows, scratch: Scratch) -> DataFrame:
     texts = docs.select(*IDENTITY, "text")
-    listed = scratch.table(map_blocks(texts, partial(_anchors, windows), "anchors array<long>", IDENTITY))
-    anchors = listed.select(*IDENTITY, F.explode("anchors").alias("anchor"))
-    # Stored before the join, so that both its sides are plain shuffles and a hot anchor can be split.
-    recurring = scratch.table(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    marks = anchors.join(recurring, "anchor", "semi").groupBy(IDENTITY).agg(F.collect_set("anchor").alias("anchors"))
-    schema = "doc long, digest long, anchor long, print long, starts array<int>, n_windows int, lead int, content binary"
-    return scratch.table(map_blocks(texts.join(scratch.table(marks), IDENTITY), partial(_suspects, windows), schema))
+    marked = texts.join(_recurring_anchors(texts, windows, scratch), IDENTITY)
+    return scratch.table(map_blocks(marked, partial(_suspects, windows), _SUSPECTS))
 
 
 def _dissolve_crowds(stretches: DataFrame, windows: Windows, limit: int) -> DataFrame:
