@@ -126,19 +126,22 @@ def block_column(work: Work, schema: str, **inputs: Column | str) -> Column:
 
 
 def balanced_sample(df: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, shared about evenly among the values of ``label``, which is never null.
+    """At most ``limit`` distinct rows, shared about evenly among the values of ``label``, which is never null.
 
-    The choice and its order depend on the rows' values alone. A small class gives all its rows.
+    The choice and its order depend on the rows' values alone, not on how often each occurs, so a crowd of copies
+    can neither fill the sample nor hide the rest of its class. A small class gives all its distinct rows.
     """
-    sizes = collect_small(df.groupBy(label).count(), MAX_CLASSES, f"the list of values of {label}")
+    draw = F.xxhash64(*df.columns)
+    classes = df.groupBy(label).agg(F.approx_count_distinct(draw))
+    sizes = collect_small(classes, MAX_CLASSES, f"the list of values of {label}")
     if not sizes:
         return df.limit(0)
     class_size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col(label)]
-    place_in_class = F.shiftrightunsigned(F.xxhash64(*df.columns), 11) / 2.0**53 * class_size
+    place_in_class = F.shiftrightunsigned(draw, 11) / 2.0**53 * class_size
     # Tasks send only about twice the rows wanted, however many classes there are.
     wanted, counts = 2 * limit + 100, [n_rows for _, n_rows in sizes]
     depth = bisect_left(range(wanted), wanted, key=lambda each: sum(min(each, n_rows) for n_rows in counts))
-    return df.where(place_in_class < depth).orderBy(place_in_class).limit(limit)
+    return df.where(place_in_class < depth).distinct().orderBy(place_in_class).limit(limit)
 
 
 def fair_share(df: DataFrame, least: int, most: int) -> int:

@@ -56,8 +56,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows, shared evenly among the languages.
 
-    Each gives ``EXAMPLE_BYTES`` from a place that its hash picks. Rows with a null ``lang`` or without a letter are
-    not learned from; if no row is left, the model knows no language. Give many languages more units and steps.
+    Each gives ``EXAMPLE_BYTES`` from a place that its hash picks, and copies count once. Rows with a null ``lang``
+    or without a letter are not learned from; if no row is left, the model knows no language. Give many languages
+    more units and steps.
     """
     require_columns(labelled, ("text", "lang"), "the labelled documents")
     raw = F.col("text").cast("string").cast("binary")

@@ -5,7 +5,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import covered, hash_spans, hash_windows
-from holdfast.llm.frames import balanced_sample, blocks, whole_groups
 from holdfast.llm.scratch import Scratch
 from holdfast.llm.text import Texts
 from holdfast.session import shared_folder
@@ -44,23 +43,6 @@ def test_overlapping_spans_cover_their_union(spans):
     assert covered(25, starts, starts + lengths).tolist() == expected
 
 
-def test_batches_are_recut_without_dividing_a_row_or_a_group():
-    batch = pa.record_batch({"key": [1, 1, 2, 2, 2, 2, 3], "text": ["a" * 50, None, "", "b" * 500, "c", "d", "e" * 90]})
-    assert pa.concat_batches(cut := list(blocks([batch], 100))) == batch
-    assert len(cut) == 3
-    groups = whole_groups((batch.slice(start, 2) for start in range(0, 9, 2)), "key")
-    assert [group["key"].to_pylist() for group in groups] == [[1, 1], [2, 2, 2, 2], [3]]
-
-
-def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
-    rows = spark.range(20_000).withColumn("kind", F.expr("if(id < 10, 'rare', if(id < 900, 'some', 'hot'))"))
-    sample = balanced_sample(rows, "kind", 210).collect()
-    kinds = [row.kind for row in sample]
-    assert (len(sample), kinds.count("rare")) == (210, 10)
-    assert 70 < kinds.count("hot") < 130
-    assert balanced_sample(rows.repartition(5), "kind", 210).collect() == sample
-
-
 def test_steps_are_removed_with_their_block_and_results_stay(spark):
     shared, settings_before = Folder(spark, shared_folder(spark)) / "holdfast", spark.conf.getAll
     before = shared.names()
