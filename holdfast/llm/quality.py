@@ -129,13 +129,15 @@ def fit_line_labeller(docs: DataFrame, labels: DataFrame, max_examples: int = 40
 
     A labelled text may be a document or a single line. Each gives a run of up to ``RUN_LINES`` lines from a place
     that its hash picks, and the runs are spliced in random order, so that the chains show labels changing as well
-    as lasting. Other or null labels are ignored. Unless both kinds occur, the model takes every line for content.
+    as lasting. Rows that share an id give one example. Other or null labels are ignored. Unless both kinds occur,
+    the model takes every line for content.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (1 - F.col("quality")).alias("label"))
     chosen = F.broadcast(balanced_sample(marked.dropna(), "label", max_examples))
-    texts = core(docs).join(chosen, "doc_id").select("label", F.xxhash64("doc_id", "text").alias("draw"), "text")
-    runs = map_blocks(texts, _example_runs, "features array<double>", ["label", "draw"])
-    examples = runs.where(F.size("features") > 0).orderBy("draw", "label").limit(max_examples).collect()
+    texts = core(docs).join(chosen, "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
+    runs = map_blocks(texts, _example_runs, "features array<double>", ["doc_id", "label", "draw"])
+    first = F.min(F.struct("draw", "label", "features")).alias("run")
+    examples = sorted(row.run for row in runs.where("size(features) > 0").groupBy(chosen.columns).agg(first).collect())
     if len({example.label for example in examples}) < 2:
         return {"emission": np.zeros((N_FEATURES, 2)), "transition": np.zeros((2, 2))}
     features = np.concatenate([example.features for example in examples]).reshape(-1, N_FEATURES)
