@@ -13,6 +13,7 @@ from holdfast.functions.expressions import constant_rows, list_sql, quoted, unfu
 from holdfast.session import checkpointed, collect_if_small
 
 INLINE_LIMIT = 1024
+INLINE_TEXT_BYTES = 1 << 20
 STREAM_SALTS = 64
 
 
@@ -20,9 +21,9 @@ STREAM_SALTS = 64
 class CategoryLookup:
     """A number of type ``dtype``, such as a code or a weight, for each known ``feature, category``.
 
-    A feature with at most ``INLINE_LIMIT`` categories is a constant in the plan and costs no shuffle.
-    A larger one stays in ``table`` and is joined; Spark broadcasts it only if its size allows, and
-    otherwise splits a category that most customers share with its adaptive skew join.
+    A feature with at most ``INLINE_LIMIT`` categories, of ``INLINE_TEXT_BYTES`` in all, is a constant in the
+    plan and costs no shuffle. A larger one stays in ``table`` and is joined; Spark broadcasts it only if its
+    size allows, and otherwise splits a category that most customers share with its adaptive skew join.
     """
 
     dtype: str
@@ -45,8 +46,8 @@ class CategoryLookup:
         if rows is not None:
             return cls.of_rows(dtype, rows)
         table = checkpointed(table)
-        sizes = dict(table.groupBy("feature").count().collect())
-        large = sorted(name for name, size in sizes.items() if size > INLINE_LIMIT)
+        sizes = table.groupBy("feature").agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("category")))).collect()
+        large = sorted(name for name, n_rows, n_bytes in sizes if n_rows > INLINE_LIMIT or n_bytes > INLINE_TEXT_BYTES)
         small = cls.of_rows(dtype, table.where(~F.col("feature").isin(large)).collect())
         return replace(small, joined=tuple(large), table=table)
 

@@ -18,6 +18,7 @@ from holdfast.functions.expressions import quoted
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 BROADCAST_TEXT_BYTES = 64 << 20
+COLLECT_TEXT_BYTES = 16 << 20
 
 
 def build_session(master: str | None = None, options: Mapping[str, Any] | None = None) -> SparkSession:
@@ -86,28 +87,37 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if splits_per_core(scan) > 0.5 else scan.repartition(cores, *keys)
 
 
+def _text_bytes(df: DataFrame) -> Column:
+    """The bytes in all text columns of a row."""
+    lengths = (F.zeroifnull(F.octet_length(quoted(name))) for name, dtype in df.dtypes if dtype == "string")
+    return sum(lengths, F.lit(0).cast("long"))
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a join side of a few plain columns once, and have it broadcast if its rows and its text are few.
 
     A larger one is joined by a shuffle, in which Spark's adaptive skew join splits the hot keys.
     """
     side = checkpointed(df)
-    lengths = (f"zeroifnull(sum(octet_length({quoted(name)})))" for name, dtype in side.dtypes if dtype == "string")
-    n_rows, *text_bytes = side.selectExpr("count(*)", *lengths).first()
-    return F.broadcast(side) if n_rows <= BROADCAST_ROWS and sum(text_bytes) <= BROADCAST_TEXT_BYTES else side
+    n_rows, text_bytes = side.select(F.count("*"), F.zeroifnull(F.sum(_text_bytes(side)))).first()
+    return F.broadcast(side) if n_rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES else side
 
 
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
-    """All rows of ``df``, or None if it has more than ``limit``."""
-    rows = df.take(limit + 1)
-    return rows if len(rows) <= limit else None
+    """All rows of a table of plain columns, or None if it has more than ``limit`` or one of them is too long.
+
+    Each row may hold its share of ``COLLECT_TEXT_BYTES``. A longer one never leaves its executor.
+    """
+    fits = _text_bytes(df) <= COLLECT_TEXT_BYTES // (limit + 1)
+    rows = [row for (row,) in df.select(F.when(fits, F.struct("*"))).take(limit + 1)]
+    return rows if len(rows) <= limit and None not in rows else None
 
 
 def collect_small(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of ``df``, which is refused rather than cut short if it has more than ``limit``."""
+    """All rows of ``df``, which is refused rather than cut short if it is too large for ``collect_if_small``."""
     rows = collect_if_small(df, limit)
     if rows is None:
-        raise SizeLimitError(f"{what} has more than {limit} rows")
+        raise SizeLimitError(f"{what} has more than {limit} rows, or a text that is too long to collect")
     return rows
 
 

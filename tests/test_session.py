@@ -3,7 +3,15 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast import SettingsError, SizeLimitError
-from holdfast.session import broadcast_if_small, cached, collect_small, shared_folder, spread, together
+from holdfast.session import (
+    broadcast_if_small,
+    cached,
+    collect_if_small,
+    collect_small,
+    shared_folder,
+    spread,
+    together,
+)
 from holdfast.sources.folder import Folder
 from tests.support import configured, physical_plan
 
@@ -38,6 +46,13 @@ def test_a_table_that_should_be_small_is_refused_rather_than_cut_short(spark):
         collect_small(spark.range(6), 5, "the table")
 
 
+@pytest.mark.parametrize(("length", "collected"), [(50, True), (51, False)])
+def test_a_few_long_texts_are_not_collected_either(spark, monkeypatch, length, collected):
+    monkeypatch.setattr("holdfast.session.COLLECT_TEXT_BYTES", 300)
+    table = spark.range(2).selectExpr("id", f"repeat('é', int(id) * {length}) AS `a.b`", "string(null) AS blank")
+    assert collect_if_small(table, 2) == (table.collect() if collected else None)
+
+
 def test_the_cache_is_released_after_a_failure(spark):
     rows = spark.range(7)
     with pytest.raises(ZeroDivisionError), cached(rows):
