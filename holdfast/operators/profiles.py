@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.expressions import constant, quoted, sql_literal
@@ -22,8 +22,10 @@ from holdfast.spec import SUBSCRIBERS, TableSpec
 # Two churned-to-stayed ratios that differ by less than this tell the same story.
 TENURE_TOLERANCE = 0.10
 
-# Every scanning task sends its sketches to one merging task, so their number must not grow with the table.
-MAX_SKETCHING_TASKS = 4096
+QUANTILE_LANES = 256
+
+# A cut between two ranges of categories need not be a category itself, so a long one is shortened.
+CUT_CHARACTERS = 256
 
 
 def _total(df: DataFrame, aggregate: Column) -> Column:
@@ -141,7 +143,7 @@ def category_domains(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def numbered_categories(values: DataFrame) -> DataFrame:
     """``category_domains`` from the ``distinct_categories``, which are read several times."""
-    part = Ranges.of(values, "category").index(F.col("category"))
+    part = Ranges.of(values, F.substring("category", 1, CUT_CHARACTERS)).index(F.col("category"))
     numbered = running_totals(values, ["feature"], part, ["category"], {"position": F.lit(1)})
     return numbered.withColumn("position", F.col("position").cast("int"))
 
@@ -180,26 +182,41 @@ def class_means(df: DataFrame, spec: TableSpec = SUBSCRIBERS, tenure: str = "ten
     )
 
 
-def approx_quantiles(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], percents: Sequence[int], accuracy: int = 4000
-) -> DataFrame:
-    """Quantiles of each column's finite values in each group, to within ``1 / accuracy`` in rank."""
-    levels = constant([pct / 100 for pct in percents], "array<double>")
+def _lane_points(df: DataFrame, by: Sequence[str], columns: Sequence[str], n_points: int) -> DataFrame:
+    """For each group, column and lane of tasks, ``n_points`` of its ``n`` finite values, evenly spaced in rank."""
+    levels = constant([(step + 0.5) / n_points for step in range(n_points)], "array<double>")
     summaries = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(name, levels, accuracy).alias("quantiles"),
+            F.count(name).alias("n"),
+            F.percentile_approx(name, levels, 2 * n_points).alias("points"),
         )
         for name in columns
     ]
     return (
-        df.withColumns({name: finite(name) for name in columns})
-        .coalesce(MAX_SKETCHING_TASKS)
-        .groupBy(*by)
+        df.select(*by, *(finite(name).alias(name) for name in columns))
+        .withColumn("_lane", F.spark_partition_id() % QUANTILE_LANES)
+        .groupBy(*by, "_lane")
         .agg(F.array(*summaries).alias("summaries"))
         .select(*by, F.inline("summaries"))
-        .select(*by, "feature", "n_values", F.posexplode("quantiles").alias("level", "quantile"))
-        .withColumn("pct", F.get(constant(list(percents), "array<int>"), "level"))
-        .select(*by, "feature", "pct", "n_values", "quantile")
+        .select(*by, "feature", "n", F.explode("points").alias("point"))
+    )
+
+
+def approx_quantiles(
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], percents: Sequence[int], accuracy: int = 2000
+) -> DataFrame:
+    """Quantiles of each column's finite values in each group, to within ``1 / accuracy`` in rank.
+
+    The sketches of the scanning tasks are merged in ``QUANTILE_LANES`` lanes, so no task has to read them all.
+    Each lane hands on a fixed number of points, which count by its size. Either level takes half of the error.
+    """
+    group = Window.partitionBy(*by, "feature")
+    return (
+        _lane_points(df, by, columns, accuracy)
+        .withColumns({"reached": F.sum("n").over(group.orderBy("point")), "total": F.sum("n").over(group)})
+        .withColumn("pct", F.explode(constant(list(percents), "array<int>")))
+        .where("100 * reached >= pct * total")
+        .groupBy(*by, "feature", "pct")
+        .agg(F.expr(f"max(total) DIV {accuracy}").alias("n_values"), F.min("point").alias("quantile"))
     )

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, DataQualityError, SchemaError
-from holdfast.operators import quality
+from holdfast.operators import profiles, quality
 from holdfast.plans import auditing, profiling
 from holdfast.sources.folder import Folder
-from tests.support import by_key, load
+from tests.support import by_key, load, physical_plan
 
 
 def keys(spark, values):
@@ -83,3 +83,15 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, request, tables):
                 assert first <= last
                 assert first - slack <= len(values) * pct / 100 <= last + slack
     assert not found
+
+
+@pytest.mark.parametrize(("n_rows", "n_lanes"), [(7, 5), (200_000, 1), (200_000, 5), (200_000, 256)])
+def test_lanes_of_unequal_size_and_range_keep_the_error_of_the_quantiles(spark, monkeypatch, n_rows, n_lanes):
+    monkeypatch.setattr(profiles, "QUANTILE_LANES", n_lanes)
+    ranks = spark.range(1, n_rows // 2, 1, 1).union(spark.range(n_rows // 2, n_rows + 1, 1, 11))
+    found = profiles.approx_quantiles(ranks.selectExpr("double(id) AS rank"), [], ["rank"], range(101))
+    assert "Coalesce" not in physical_plan(found)
+    rows = by_key(found, "pct")
+    assert sorted(rows) == list(range(101))
+    assert {row.n_values for row in rows.values()} == {n_rows}
+    assert max(abs(row.quantile - n_rows * pct / 100) for pct, row in rows.items()) <= n_rows / 2000 + 1
