@@ -1,6 +1,6 @@
 """Finding benchmark items in training texts, even where they were edited, by seeding and local alignment.
 
-Every trigram of the benchmark is counted in the whole corpus, and each item's rarer trigrams become its seeds. A
+Every trigram of an item is a seed, however common, since a leak makes common the very trigrams that it keeps. A
 passage that holds a seed is joined to that item and aligned with it by the Smith-Waterman recurrence over words.
 Case and punctuation are ignored. The benchmark stays a table of any size: tasks carry only a bit filter of it.
 """
@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.schemas import require_columns
@@ -21,12 +21,14 @@ from holdfast.llm.frames import IDENTITY, Columns, identified, map_blocks
 from holdfast.llm.scratch import Scratch
 from holdfast.llm.sieve import passing, sieve_of
 from holdfast.llm.text import Texts, ngrams
+from holdfast.session import broadcast_if_small
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Passages overlap by half, so any run of STRIDE words lies wholly in one. Long items are aligned in overlapping parts.
 STRIDE, PART_WORDS, PART_STEP = 96, 72, 40
 _PAIR_WORDS = 1 << 17
+_LANE_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -87,29 +89,6 @@ def _item_parts(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _count(sieve: np.ndarray, block: pa.RecordBatch) -> Columns:
-    grams = _read(block)[2]
-    return np.unique(grams[passing(sieve, grams)], return_counts=True)
-
-
-def _seeds(parts: DataFrame, texts: DataFrame, evidence: Evidence, scratch: Scratch) -> DataFrame:
-    """The rarer two thirds of each part's trigrams, and the rarest within every ``least_words`` of its words.
-
-    Rarity is a rank within the part, so an item that leaked into a great many documents keeps its seeds.
-    """
-    grams = parts.select("part", F.posexplode("grams").alias("place", "gram"))
-    seen = map_blocks(texts.select("text"), partial(_count, sieve_of(grams.select("gram"))), "gram long, n long")
-    counts = scratch.table(seen.union(grams.select("gram", F.lit(1))).groupBy("gram").agg(F.sum("n").alias("n")))
-    run = max(evidence.least_words - SEED_WORDS + 1, 1)
-    ahead = Window.partitionBy("part").orderBy("place").rowsBetween(0, run - 1)
-    is_rare = F.percent_rank().over(Window.partitionBy("part").orderBy("n")) <= 2 / 3
-    starts_run = (F.count("*").over(ahead) == run) | (F.col("place") == 0)
-    rarest_ahead = F.min(F.struct("n", "gram")).over(ahead)["gram"]
-    chosen = F.array(F.when(is_rare, F.col("gram")), F.when(starts_run, rarest_ahead))
-    listed = grams.join(counts, "gram").select("part", F.array_compact(chosen).alias("grams"))
-    return scratch.table(listed.select("part", F.explode("grams").alias("gram")).distinct())
-
-
 def _passages(sieve: np.ndarray, block: pa.RecordBatch) -> Columns:
     """The passages in which a seed may start, with those trigrams."""
     words, offsets, grams, firsts, gram_offsets = _read(block)
@@ -132,6 +111,20 @@ def _passages(sieve: np.ndarray, block: pa.RecordBatch) -> Columns:
     ]
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every ``passage`` and ``part`` that share a trigram.
+
+    The parts of a widely shared trigram are dealt into lanes of about ``_LANE_PARTS``, and a passage visits each
+    lane. The join's input then grows with its work, so Spark's adaptive skew join can split what is still hot.
+    """
+    shared = seeds.groupBy("gram").agg(F.ceil(F.count("*") / _LANE_PARTS).alias("lanes"))
+    shared, lanes = broadcast_if_small(shared.where(F.col("lanes") > 1)), F.coalesce("lanes", F.lit(1))
+    seeds = seeds.join(shared, "gram", "left").select("part", "gram", F.pmod(F.xxhash64("part"), lanes).alias("lane"))
+    hits = passages.select("passage", F.explode("grams").alias("gram")).join(shared, "gram", "left")
+    hits = hits.select("passage", "gram", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    return hits.join(seeds, ["gram", "lane"]).select("passage", "part").distinct()
+
+
 def _align(pairs: pa.RecordBatch) -> Columns:
     sides = []
     for name, fill in (("item", -1), ("words", -2)):
@@ -145,12 +138,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataF
     texts = docs.select(*IDENTITY, F.make_valid_utf8("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         parts = scratch.table(_item_parts(benchmark))
-        seeds = _seeds(parts, texts, evidence, scratch)
+        seeds = scratch.table(parts.select("part", F.explode(F.array_distinct("grams")).alias("gram")))
         schema = "doc long, digest long, start long, words array<int>, grams array<long>"
         passages = map_blocks(texts, partial(_passages, sieve_of(seeds.select("gram"))), schema)
         passages = scratch.table(passages.withColumn("passage", F.monotonically_increasing_id()))
-        hits = passages.select("passage", F.explode("grams").alias("gram")).join(seeds, "gram")
-        pairs = hits.select("passage", "part").distinct().join(parts, "part").join(passages, "passage")
+        pairs = _candidates(passages, seeds).join(parts, "part").join(passages, "passage")
         pairs = pairs.select(*IDENTITY, "item_id", "start", F.size("item").alias("size"), "item", "words")
         aligned = map_blocks(pairs, _align, "points int, end int", pairs.columns[:-2], _PAIR_WORDS, by="words")
         matched, size = F.col("points") / MATCH, F.col("size")
@@ -169,7 +161,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     Returns ``doc_id``, ``contaminated``, ``n_items``, and for the best match its ``item_id``, its ``score`` (1 for
     a whole copy, 0 without a match) and ``end_word``, the number of the document's words up to its end. A copy is
-    sure to be aligned if it keeps over a third of the item's trigrams, or ``least_words`` of its words in a row.
+    sure to be aligned if it keeps any three of the item's words in a row, whatever the other documents hold.
 
     A null or empty text is clean, and an item of under three words matches nothing. Identical items count once,
     and a tie goes to the smaller ``item_id``. Every row is judged by its own text, whatever its id.

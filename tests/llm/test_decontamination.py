@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +66,31 @@ def test_an_item_is_found_whole_at_every_offset_and_however_often_it_leaked(spar
     assert sorted(found) == [(n, True, 1, 5, 1.0, n + 60) for n in range(300)]
 
 
+@pytest.mark.parametrize("n_copies", [1, 1000])
+def test_an_edited_copy_is_found_when_it_is_the_only_leak(spark, n_copies):
+    # The item and its damaged copy are made up for the test.
+    item = prose(1, 40)
+    copy = " ".join("other" if n % 4 == 0 else word for n, word in enumerate(item.split()))
+    docs = documents(spark, [(n, f"{prose(100 + n, 30)} {copy} {prose(2, 30)}") for n in range(n_copies)])
+    items = benchmark(spark, [(5, item)])
+    score = (30 * MATCH + 9 * MISMATCH) / MATCH / 40
+    assert sorted(find_contamination(docs, items).collect()) == [(n, True, 1, 5, score, 70) for n in range(n_copies)]
+    assert drop_contaminated(docs, items).count() == 0
+
+
+def test_one_trigram_finds_a_copy_however_many_items_and_documents_share_it(spark):
+    # Made up for the test: all items open alike, and their damaged copies keep no other three words in a row.
+    opening = "which of these"
+    items = [f"{opening} {prose(n, 36)}" for n in range(150)]
+    copies = [" ".join("other" if n and n % 3 == 0 else w for n, w in enumerate(item.split())) for item in items]
+    docs = documents(spark, enumerate(copies + [f"{opening} {prose(n, 36)}" for n in range(150, 300)]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = sorted(find_contamination(docs, benchmark(spark, enumerate(items))).collect())
+    score = (27 * MATCH + 12 * MISMATCH) / MATCH / 39
+    assert found[:150] == [(n, True, 1, n, score, 39) for n in range(150)]
+    assert found[150:] == [(n, False, 0, None, 0.0, None) for n in range(150, 300)]
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs):
     items = benchmark(spark, [(9, prose(7, 30)), (9, prose(7, 30)), (4, prose(7, 30)), (1, None), (2, ""), (3, "one")])
     found = find_contamination(odd_docs, items).drop("end_word")
