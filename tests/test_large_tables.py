@@ -117,3 +117,12 @@ def test_a_large_forest_ignores_tasks_passes_and_batches_and_survives_saving(spa
     assert roc_auc(data.rows.toPandas().label, pd.Series(expected)) > 0.9
     strangers = loaded.predict(data.rows.withColumn("state", F.lit("elsewhere"))).toPandas()
     assert strangers.churn_probability.between(0, 1).all()
+
+
+def test_a_large_balanced_forest_has_all_its_trees_and_weighs_both_labels_alike(data, monkeypatch):
+    count_as_large(monkeypatch)
+    fitted, label = candidates.RANDOM_FOREST_BALANCED.fit(data, 42), data.rows.toPandas().label
+    assert len(fitted.trees.trees) == 400
+    assert max(len(value) for *_, value in fitted.trees.trees) == 2**12
+    assert label.mean() < 0.4
+    assert pd.Series(probabilities(fitted, data)).groupby(label).mean().mean() == pytest.approx(0.5, abs=0.03)
