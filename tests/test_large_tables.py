@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, Settings, Split
-from holdfast.models import blocks, candidates, forests, trees
+from holdfast.models import blocks, boosting, candidates, forests, trees
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.candidates import TrainingSet, in_key_order
 from holdfast.operators.encoding import Encoder
@@ -126,3 +126,22 @@ def test_a_large_balanced_forest_has_all_its_trees_and_weighs_both_labels_alike(
     assert max(len(value) for *_, value in fitted.trees.trees) == 2**12
     assert label.mean() < 0.4
     assert pd.Series(probabilities(fitted, data)).groupby(label).mean().mean() == pytest.approx(0.5, abs=0.03)
+
+
+def test_each_boosted_tree_of_a_large_table_learns_from_its_own_sample(data, monkeypatch):
+    count_as_large(monkeypatch)
+    sizes, preset = [], candidates.SUBSAMPLED_BOOSTING
+
+    def summed(parts):
+        sums = blocks.summed(parts)
+        sizes.append(sums[0].real.sum())
+        return sums
+
+    monkeypatch.setattr(boosting, "summed", summed)
+    candidate = replace(preset, params=preset.params | {"maxIter": 4})
+    expected = probabilities(candidate.fit(data, 42), data)
+    assert sizes[::5] == pytest.approx([0.9 * data.n_rows] * 4, rel=0.02)
+    assert len(set(sizes[::5])) > 1
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    assert np.array_equal(probabilities(candidate.fit(data, 42), data), expected)
