@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,9 @@ from holdfast.models import blocks, boosting, candidates, forests, trees
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.candidates import TrainingSet, in_key_order
 from holdfast.operators.encoding import Encoder
+from holdfast.plans import training
 from holdfast.sources.folder import Folder
-from tests.support import configured, roc_auc
+from tests.support import configured, roc_auc, store
 
 SPEC = replace(SUBSCRIBERS, numeric=("age", "monthly_charge"), categorical=("gender", "contract", "state"))
 SETTINGS = Settings(SPEC, split=Split(folds=3))
@@ -145,3 +147,21 @@ def test_each_boosted_tree_of_a_large_table_learns_from_its_own_sample(data, mon
     monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 1000)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     assert np.array_equal(probabilities(candidate.fit(data, 42), data), expected)
+
+
+@pytest.fixture(scope="module")
+def subscribers(customers) -> pa.Table:
+    status = np.where(customers.index % 10 == 9, "Joined", np.where(customers.label, "Churned", "Stayed"))
+    others = {field.name: field.fill if field.default is None else field.default for field in SPEC.fields}
+    rows = pd.DataFrame(others | dict(customers) | {"customer_status": status, "age": customers.age.astype("int32")})
+    return pa.Table.from_pandas(rows[list(SPEC.columns)])
+
+
+def test_the_forest_analysis_of_a_large_table_lists_those_who_leave(spark, subscribers, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    data_dir, out = store(tmp_path / "data", subscribers=subscribers), Folder(spark, str(tmp_path))
+    rows = training.forest_target_list(spark, data_dir, out_dir=out.path, settings=SETTINGS).toPandas()
+    test, leaving = rows[rows.cohort == "test"], rows[(rows.cohort == "joined") & (rows.churn_probability > 0.5)]
+    assert len(rows) == len(subscribers)
+    assert roc_auc(test.label, test.churn_probability) > 0.8
+    assert sorted(out.read_csv("target_list").toPandas().customer_id) == sorted(leaving.customer_id) != []
