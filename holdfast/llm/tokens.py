@@ -109,7 +109,9 @@ class Encoder:
         """Places that no token spans: before the last white space ahead of a word, and between letter and mark."""
         is_letter, cut = between(data | 0x20, "a", "z"), np.zeros(len(data) + 1, bool)
         spaces, ends = np.flatnonzero(is_space(data[:-1])), np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
-        cut[spaces[self._opens_word[data[spaces + 1]]]] = cut[ends[self._ends_word[data[ends]]]] = cut[offsets] = True
+        cut[offsets] = True
+        ahead_of_word = self._opens_word[data[spaces + 1]] & ~cut[spaces + 1]
+        cut[spaces[ahead_of_word]] = cut[ends[self._ends_word[data[ends]]]] = True
         return np.flatnonzero(cut)
 
     def _forget(self) -> None:

@@ -40,6 +40,11 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, encode, tex
     assert as_lists(*encoder.encode(pa.array(texts, pa.string()), 7)) == [[*encode(text), 7] for text in texts]
 
 
+def test_white_space_at_the_end_of_a_text_ignores_the_next_text(encoder, encode):
+    texts = ["\n\n", "a\n\n", "b"]
+    assert as_lists(*encoder.encode(pa.array(texts), 7)) == [[*encode(text), 7] for text in texts]
+
+
 def test_forgetting_words_changes_no_id(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 20_000)
     for text in (prose(seed % 3, 1500) for seed in range(6)):
