@@ -165,3 +165,10 @@ def test_the_forest_analysis_of_a_large_table_lists_those_who_leave(spark, subsc
     assert len(rows) == len(subscribers)
     assert roc_auc(test.label, test.churn_probability) > 0.8
     assert sorted(out.read_csv("target_list").toPandas().customer_id) == sorted(leaving.customer_id) != []
+
+
+def test_a_large_forest_relies_on_the_features_that_decide_the_label(spark, subscribers, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    ranked = training.feature_importance(spark, store(tmp_path, subscribers=subscribers), settings=SETTINGS).toPandas()
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert set(ranked.feature[ranked.importance_rank <= 3]) == {"contract", "monthly_charge", "age"}
