@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, Settings, Split
-from holdfast.models import blocks, boosting, candidates, forests, trees
+from holdfast.models import blocks, boosting, candidates, forests, linear, trees
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.candidates import TrainingSet, in_key_order
 from holdfast.operators.encoding import Encoder
@@ -172,3 +172,13 @@ def test_a_large_forest_relies_on_the_features_that_decide_the_label(spark, subs
     ranked = training.feature_importance(spark, store(tmp_path, subscribers=subscribers), settings=SETTINGS).toPandas()
     assert ranked.importance.sum() == pytest.approx(1)
     assert set(ranked.feature[ranked.importance_rank <= 3]) == {"contract", "monthly_charge", "age"}
+
+
+@pytest.mark.parametrize("candidate", [candidates.SCORECARD, candidates.LOGISTIC_REGRESSION], ids=["plain", "balanced"])
+def test_a_large_linear_fit_reaches_the_optimum_of_mllib_in_a_few_passes(data, monkeypatch, candidate):
+    expected = probabilities(replace(candidate, params=candidate.params | {"tol": 1e-14}).fit(data, 1), data)
+    count_as_large(monkeypatch)
+    passes = []
+    monkeypatch.setattr(linear, "summed", lambda parts: passes.append(parts) or blocks.summed(parts))
+    assert probabilities(candidate.fit(data, 1), data) == pytest.approx(expected, abs=1e-5)
+    assert len(passes) <= 8
