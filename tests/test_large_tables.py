@@ -182,3 +182,10 @@ def test_a_large_linear_fit_reaches_the_optimum_of_mllib_in_a_few_passes(data, m
     monkeypatch.setattr(linear, "summed", lambda parts: passes.append(parts) or blocks.summed(parts))
     assert probabilities(candidate.fit(data, 1), data) == pytest.approx(expected, abs=1e-5)
     assert len(passes) <= 8
+
+
+def test_boosting_on_blocks_gives_the_probabilities_of_mllib(data, monkeypatch):
+    candidate = replace(candidates.GRADIENT_BOOSTING, params=candidates.GRADIENT_BOOSTING.params | {"maxIter": 12})
+    expected = probabilities(candidate.fit(data, 42), data)
+    count_as_large(monkeypatch)
+    assert probabilities(candidate.fit(data, 42), data) == pytest.approx(expected, abs=1e-6)
