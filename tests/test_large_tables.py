@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from holdfast import SUBSCRIBERS, Settings, Split
 from holdfast.models import blocks, boosting, candidates, forests, linear, trees
 from holdfast.models.bundle import ModelBundle
+from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import TrainingSet, in_key_order
 from holdfast.operators.encoding import Encoder
+from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
 from holdfast.sources.folder import Folder
 from tests.support import configured, roc_auc, store
@@ -189,3 +191,26 @@ def test_boosting_on_blocks_gives_the_probabilities_of_mllib(data, monkeypatch):
     expected = probabilities(candidate.fit(data, 42), data)
     count_as_large(monkeypatch)
     assert probabilities(candidate.fit(data, 42), data) == pytest.approx(expected, abs=1e-6)
+
+
+def test_folds_that_share_one_copy_see_what_their_own_encoders_make(data):
+    dealt, numbers = with_folds(data.rows, "customer_id", SETTINGS.split), range(1, 4)
+    encoders = Encoder.fit_folds(dealt, numbers, SPEC)
+
+    def whole(found) -> np.ndarray:
+        return np.hstack([[label, *inputs] for _, label, inputs in found.collect()])
+
+    assert len({encoder.vocabulary.n_slots for encoder in encoders}) == 2
+    with blocks.fold_blocks(dealt, encoders) as shared:
+        for fold, encoder, found in zip(numbers, encoders, shared, strict=True):
+            assert np.array_equal(whole(found), whole(blocks.blocks_of(dealt.where(F.col("fold") != fold), encoder)))
+
+
+def test_calibration_encodes_a_large_table_once(data, monkeypatch):
+    count_as_large(monkeypatch)
+    copies, blocks_of = [], blocks.blocks_of
+    for module in (blocks, candidates):
+        monkeypatch.setattr(module, "blocks_of", lambda *arguments: copies.append(1) or blocks_of(*arguments))
+    calibrated = fit_calibrated(candidates.LOGISTIC_REGRESSION, data.rows, SETTINGS)
+    assert (len(copies), len(calibrated.members)) == (1, 3)
+    assert probabilities(calibrated, data).mean() == pytest.approx(data.counts[1] / data.n_rows, abs=0.01)
