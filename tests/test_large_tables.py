@@ -13,6 +13,9 @@ from holdfast.models import blocks, boosting, candidates, forests, linear, trees
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import TrainingSet, in_key_order
+from holdfast.models.classifiers import CalibratedClassifier, LinearClassifier
+from holdfast.models.promotion import challenge
+from holdfast.models.registry import ServedScorecard, publish
 from holdfast.operators.encoding import Encoder
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
@@ -214,3 +217,14 @@ def test_calibration_encodes_a_large_table_once(data, monkeypatch):
     calibrated = fit_calibrated(candidates.LOGISTIC_REGRESSION, data.rows, SETTINGS)
     assert (len(copies), len(calibrated.members)) == (1, 3)
     assert probabilities(calibrated, data).mean() == pytest.approx(data.counts[1] / data.n_rows, abs=0.01)
+
+
+def test_a_challenger_from_a_large_table_replaces_a_model_that_flags_nobody(spark, subscribers, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    served, out = (Folder(spark, str(tmp_path / name)) for name in ("served", "out"))
+    blind = LinearClassifier(0.0)
+    publish(served, "blind", 0.5, blind, CalibratedClassifier([(blind, [(0.0, 0.1)])]))
+    rows = challenge(spark.createDataFrame(subscribers), served, out, SETTINGS).where("is_test").toPandas()
+    assert rows.promoted.all()
+    assert roc_auc(rows.label, rows.new_probability) > 0.8
+    assert ServedScorecard.find(spark, out.path).bundle.threshold == rows.new_threshold[0]
