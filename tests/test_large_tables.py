@@ -20,7 +20,7 @@ from holdfast.operators.encoding import Encoder
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
 from holdfast.sources.folder import Folder
-from tests.support import configured, roc_auc, store
+from tests.support import SMALL_CANDIDATES, configured, roc_auc, store
 
 SPEC = replace(SUBSCRIBERS, numeric=("age", "monthly_charge"), categorical=("gender", "contract", "state"))
 SETTINGS = Settings(SPEC, split=Split(folds=3))
@@ -228,3 +228,17 @@ def test_a_challenger_from_a_large_table_replaces_a_model_that_flags_nobody(spar
     assert rows.promoted.all()
     assert roc_auc(rows.label, rows.new_probability) > 0.8
     assert ServedScorecard.find(spark, out.path).bundle.threshold == rows.new_threshold[0]
+
+
+@pytest.mark.parametrize("candidate", SMALL_CANDIDATES[2:], ids=lambda candidate: candidate.name)
+def test_a_run_on_a_large_table_saves_trees_that_score_streams(spark, subscribers, monkeypatch, tmp_path, candidate):
+    count_as_large(monkeypatch)
+    data_dir, out = store(tmp_path / "data", subscribers=subscribers), Folder(spark, str(tmp_path))
+    rows = training.train_select_calibrate(spark, data_dir, out_dir=out.path, settings=SETTINGS, candidates=[candidate])
+    arriving = spark.readStream.schema(spark.read.parquet(data_dir).schema).parquet(data_dir)
+    sink = ModelBundle.load(out / "model").decide(arriving).writeStream.trigger(availableNow=True)
+    sink.start(out.path_of("served"), checkpointLocation=out.path_of("offsets")).awaitTermination()
+    both = rows.toPandas().merge(spark.read.parquet(out.path_of("served")).toPandas(), on="customer_id")
+    assert len(both) == 0.9 * len(subscribers)
+    assert both.churn_probability_x.equals(both.churn_probability_y)
+    assert roc_auc(both.label[both.is_test], both.churn_probability_x[both.is_test]) > 0.8
