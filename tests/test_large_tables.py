@@ -242,3 +242,13 @@ def test_a_run_on_a_large_table_saves_trees_that_score_streams(spark, subscriber
     assert len(both) == 0.9 * len(subscribers)
     assert both.churn_probability_x.equals(both.churn_probability_y)
     assert roc_auc(both.label[both.is_test], both.churn_probability_x[both.is_test]) > 0.8
+
+
+def test_a_large_delivery_is_loaded_and_learned_from_in_full(spark, subscribers, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    subscribers.to_pandas().to_csv(tmp_path / "extract.csv", index=False)
+    headline = training.load_and_train(
+        spark, str(tmp_path), csv_path=str(tmp_path / "extract.csv"), settings=SETTINGS, candidates=SMALL_CANDIDATES
+    ).first()
+    assert (headline.n_staging, headline.n_modelled) == (len(subscribers), 0.9 * len(subscribers))
+    assert headline.roc_auc > 0.8
