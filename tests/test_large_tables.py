@@ -252,3 +252,29 @@ def test_a_large_delivery_is_loaded_and_learned_from_in_full(spark, subscribers,
     ).first()
     assert (headline.n_staging, headline.n_modelled) == (len(subscribers), 0.9 * len(subscribers))
     assert headline.roc_auc > 0.8
+
+
+def test_boosted_folds_share_their_passes_and_grow_the_trees_of_separate_fits(data, monkeypatch):
+    count_as_large(monkeypatch)
+    candidate, passes = SMALL_CANDIDATES[-1], []
+    monkeypatch.setattr(boosting, "summed", lambda parts: passes.append(1) or blocks.summed(parts))
+    calibrated = fit_calibrated(candidate, data.rows, SETTINGS)
+    assert len(passes) == candidate.params["maxIter"] * candidate.params["maxDepth"]
+    assert len(calibrated.members) == 3
+    dealt = with_folds(data.rows, "customer_id", SETTINGS.split)
+    members = [member for member, _ in calibrated.members]
+    with blocks.fold_blocks(dealt, [member.encoder for member in members]) as shared:
+        for fold, (member, found) in enumerate(zip(members, shared, strict=True), start=1):
+            others = TrainingSet.of(dealt.where(F.col("fold") != fold), member.encoder)
+            alone = candidate.fit(replace(others, shared_blocks=found), SETTINGS.split.seed)
+            np.testing.assert_equal(member.trees.trees, alone.trees.trees)
+            assert member.impurity_shares() == alone.impurity_shares()
+
+
+def test_a_boosted_model_that_cannot_split_does_not_stop_the_one_beside_it(data, monkeypatch):
+    count_as_large(monkeypatch)
+    candidate = replace(candidates.GRADIENT_BOOSTING, params={"maxIter": 2, "maxDepth": 3})
+    alike = data.rows.withColumns(dict.fromkeys(SPEC.numeric, F.lit(1.0)) | dict.fromkeys(SPEC.categorical, F.lit("")))
+    stump, beside = candidate.fit_each([TrainingSet.of(alike, data.encoder, data.counts), data], 1, at_once=2)
+    assert all((cut == trees.NO_SPLIT).all() for _, cut, _ in stump.trees.trees)
+    np.testing.assert_equal(beside.trees.trees, candidate.fit(data, 1).trees.trees)
