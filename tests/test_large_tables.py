@@ -278,3 +278,41 @@ def test_a_boosted_model_that_cannot_split_does_not_stop_the_one_beside_it(data,
     stump, beside = candidate.fit_each([TrainingSet.of(alike, data.encoder, data.counts), data], 1, at_once=2)
     assert all((cut == trees.NO_SPLIT).all() for _, cut, _ in stump.trees.trees)
     np.testing.assert_equal(beside.trees.trees, candidate.fit(data, 1).trees.trees)
+
+
+def random_trees(bins: trees.Bins, depths) -> list[tuple]:
+    """Trees of ``slot, cut, leaf values`` in which every tenth node does not split."""
+    random, found = np.random.default_rng(1), []
+    for depth in depths:
+        slot = random.integers(len(bins.sizes), size=2**depth, dtype=np.int32)
+        cut = np.where(random.random(2**depth) < 0.1, trees.NO_SPLIT, random.integers(bins.sizes[slot] - 1))
+        found.append((slot, cut.astype(np.uint8), random.random(2**depth)))
+    return found
+
+
+def leaves(matrix: np.ndarray, slot: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    node = np.ones(matrix.shape[1], int)
+    while node[0] < len(slot):
+        node = 2 * node + (matrix[slot[node], np.arange(len(node))] > cut[node])
+    return node - len(slot)
+
+
+def count_tested_splits(monkeypatch) -> list:
+    tested, packbits = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda outcome: tested.append(1) or packbits(outcome))
+    return tested
+
+
+@pytest.mark.parametrize("n_edges", [7, 255])
+def test_the_trees_of_a_pass_share_their_tests_and_count_every_row_in_its_node(monkeypatch, n_edges):
+    random, bins = np.random.default_rng(0), trees.Bins([None, 5], [np.arange(n_edges), []])
+    packed = bins.pack([random.uniform(-1, n_edges, 1003), random.integers(-1, 5, 1003)])
+    label, matrix = random.integers(2, size=1003), bins.unpack(packed, range(6))
+    grown = enumerate(random_trees(bins, [*range(12)] * 3))
+    offers = {2 * number: (slot, cut, np.zeros((len(slot), 1), int)) for number, (slot, cut, _) in grown}
+    tested = count_tested_splits(monkeypatch)
+    counts = dict(forests._count_labels(bins, offers, None, [(0, 0, label, packed)]))
+    assert 0 < len(tested) <= bins.sizes.sum()
+    for number, (slot, cut, _) in offers.items():
+        cells = 2 * (leaves(matrix, slot, cut) * (n_edges + 1) + matrix[0]) + label
+        assert np.array_equal(counts[number], np.bincount(cells, minlength=2 * len(slot) * (n_edges + 1)))
