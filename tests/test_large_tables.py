@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, Settings, Split
-from holdfast.models import blocks, boosting, candidates, forests, linear, trees
+from holdfast.models import blocks, boosting, candidates, forests, linear, selection, trees
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import TrainingSet, in_key_order
@@ -316,3 +316,14 @@ def test_the_trees_of_a_pass_share_their_tests_and_count_every_row_in_its_node(m
     for number, (slot, cut, _) in offers.items():
         cells = 2 * (leaves(matrix, slot, cut) * (n_edges + 1) + matrix[0]) + label
         assert np.array_equal(counts[number], np.bincount(cells, minlength=2 * len(slot) * (n_edges + 1)))
+
+
+def test_the_candidates_of_a_run_encode_a_large_table_once(spark, data, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    copies, trials, forest = [], Folder(spark, str(tmp_path)), SMALL_CANDIDATES[2]
+    monkeypatch.setattr(candidates, "blocks_of", lambda *arguments: copies.append(1) or blocks.blocks_of(*arguments))
+    held_out = data.rows.selectExpr("*", "true AS is_test", "true AS is_tuning")
+    fitted = selection._try_candidates(SMALL_CANDIDATES, data.rows, held_out, SETTINGS, trials)
+    assert (len(copies), len(fitted)) == (1, len(SMALL_CANDIDATES))
+    alone = forest.fit(replace(data, encoder=fitted[forest.name].encoder), SETTINGS.split.seed)
+    np.testing.assert_equal(fitted[forest.name].trees.trees, alone.trees.trees)
