@@ -290,11 +290,11 @@ class Ensemble(NamedTuple):
     boosted: bool
 
     def margins(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
-        margin = np.zeros(len(inputs[0]))
+        margin, routes = np.zeros(len(inputs[0])), Routes([(slot, cut) for slot, cut, _ in self.trees])
         for part, matrix in self.bins.unpacked_parts(self.bins.pack(inputs)):
-            rows = np.arange(matrix.shape[1])
-            for slot, cut, value in self.trees:
-                margin[part] += value.take(descend(matrix, rows, slot, cut))
+            leaves_of = routes.over(matrix)
+            for number, (*_, value) in enumerate(self.trees):
+                margin[part] += value.take(leaves_of(number), mode="wrap")
         return margin
 
 

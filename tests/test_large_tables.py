@@ -327,3 +327,12 @@ def test_the_candidates_of_a_run_encode_a_large_table_once(spark, data, monkeypa
     assert (len(copies), len(fitted)) == (1, len(SMALL_CANDIDATES))
     alone = forest.fit(replace(data, encoder=fitted[forest.name].encoder), SETTINGS.split.seed)
     np.testing.assert_equal(fitted[forest.name].trees.trees, alone.trees.trees)
+
+
+def test_scoring_tests_a_split_once_for_all_trees_and_finds_every_leaf(monkeypatch):
+    random, bins = np.random.default_rng(0), trees.Bins([None, 5], [np.arange(7), []])
+    inputs, grown = [random.uniform(-1, 7, 1003), random.integers(-1, 5, 1003)], random_trees(bins, [*range(13)] * 3)
+    matrix, tested = bins.unpack(bins.pack(inputs), range(6)), count_tested_splits(monkeypatch)
+    margins = trees.Ensemble(bins, grown, np.zeros(6), boosted=False).margins(inputs)
+    assert 0 < len(tested) <= bins.sizes.sum()
+    assert np.array_equal(margins, sum(value[leaves(matrix, slot, cut)] for slot, cut, value in grown))
