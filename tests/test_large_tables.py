@@ -1,5 +1,6 @@
 """The learners for large tables: against MLlib and brute force, and how often they pass over the rows."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -336,3 +337,18 @@ def test_scoring_tests_a_split_once_for_all_trees_and_finds_every_leaf(monkeypat
     margins = trees.Ensemble(bins, grown, np.zeros(6), boosted=False).margins(inputs)
     assert 0 < len(tested) <= bins.sizes.sum()
     assert np.array_equal(margins, sum(value[leaves(matrix, slot, cut)] for slot, cut, value in grown))
+
+
+def test_counting_holds_one_unpacked_copy_of_a_block_and_its_whole_bootstrap_sample():
+    random, bins, n_rows = np.random.default_rng(0), trees.Bins([400], [[]]), 30_000
+    packed, label = bins.pack([random.integers(400, size=n_rows)]), random.integers(2, size=n_rows)
+    offers = next(forests._passes([trees.GrowingTree(bins, 1, random)], bins))
+    tracemalloc.start()
+    try:
+        ((_, counts),) = forests._count_labels(bins, offers, 42, [(0, 5, label, packed)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 400 * n_rows
+    draws = trees.random_stream(42, 0, 5).bit_generator.random_raw(n_rows // 4).view(np.uint16)
+    assert np.array_equal(counts.reshape(-1, 2).sum(axis=0), np.bincount(label, forests._poisson_table()[draws]))
