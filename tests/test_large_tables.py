@@ -352,3 +352,16 @@ def test_counting_holds_one_unpacked_copy_of_a_block_and_its_whole_bootstrap_sam
     assert peak < 1.5 * 400 * n_rows
     draws = trees.random_stream(42, 0, 5).bit_generator.random_raw(n_rows // 4).view(np.uint16)
     assert np.array_equal(counts.reshape(-1, 2).sum(axis=0), np.bincount(label, forests._poisson_table()[draws]))
+
+
+def test_boosting_caches_its_blocks_uncompressed_and_frees_them(data, monkeypatch):
+    count_as_large(monkeypatch)
+    read, grow = [], boosting._grow
+
+    def watched(growing, found, *rest):
+        read.append((found, found.getStorageLevel()))
+        grow(growing, found, *rest)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    replace(candidates.GRADIENT_BOOSTING, params={"maxIter": 3, "maxDepth": 2}).fit(data, 1)
+    assert [(level.deserialized, level.useDisk, found.is_cached) for found, level in read] == [(True, True, False)] * 3
