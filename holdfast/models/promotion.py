@@ -9,7 +9,7 @@ from holdfast.functions.metrics import Contacts, class_sizes, flag_counts
 from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import LOGISTIC_REGRESSION, SCORECARD, rows_to_fit
 from holdfast.models.registry import ServedScorecard, model_tables, publish
-from holdfast.models.selection import cheapest_threshold, holdout_frame
+from holdfast.models.selection import cheapest_threshold_of, holdout_frame
 from holdfast.session import checkpointed
 from holdfast.settings import Settings
 from holdfast.sources.folder import Folder
@@ -31,6 +31,8 @@ def challenge(customers: DataFrame, data: Folder, out: Folder, settings: Setting
     that judge them. Each combination of customers, settings and opponent has a folder under ``challenges`` with its
     ``quarantine``, ``scores`` and ``decision``. A challenge is decided once, and its model published at most once.
     """
+    # A production table with pending updates is merged anew by each of the four actions that read it.
+    customers = checkpointed(customers)
     name, served = f"refresh_{digest(customers, settings)}", _in_service(data, out, settings)
     is_published = served.bundle.model_name == name
     opponent = served.predecessor() if is_published else served
@@ -39,10 +41,11 @@ def challenge(customers: DataFrame, data: Folder, out: Folder, settings: Setting
         rows, old = holdout_frame(customers, folder, settings), opponent.calibrated()
         training = rows_to_fit(rows.where("NOT is_test"), settings)
         new = fit_calibrated(LOGISTIC_REGRESSION, training, settings)
-        threshold = cheapest_threshold(new, rows.where("NOT is_test"), settings.costs)
-        both = new.predict(old.classifier.predict(rows, "old_probability"), "new_probability")
+        both = new.predict_in_batches(old.classifier.predict_in_batches(rows, "old_probability"), "new_probability")
         columns = (settings.spec.key, "label", "is_test", "old_probability", "new_probability")
         scores = folder.write_table("scores", both.select(*columns))
+        tuning = scores.where("NOT is_test").withColumnRenamed("new_probability", "score")
+        threshold = cheapest_threshold_of(tuning, settings.costs)
         decision = checkpointed(_decide(scores.where("is_test"), old.threshold, threshold, settings))
         if decision.first().promoted and not is_published:
             plain = SCORECARD.fit_ordered(training, settings.spec, settings.split.seed)

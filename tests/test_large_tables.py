@@ -14,10 +14,11 @@ from holdfast.models import blocks, boosting, candidates, forests, linear, selec
 from holdfast.models.bundle import ModelBundle
 from holdfast.models.calibration import fit_calibrated
 from holdfast.models.candidates import TrainingSet, in_key_order
-from holdfast.models.classifiers import CalibratedClassifier, LinearClassifier
+from holdfast.models.classifiers import CalibratedClassifier, LinearClassifier, NumericTerm
 from holdfast.models.promotion import challenge
 from holdfast.models.registry import ServedScorecard, publish
 from holdfast.operators.encoding import Encoder
+from holdfast.operators.lookup import CategoryLookup
 from holdfast.operators.sampling import with_folds
 from holdfast.plans import training
 from holdfast.sources.folder import Folder
@@ -365,3 +366,33 @@ def test_boosting_caches_its_blocks_uncompressed_and_frees_them(data, monkeypatc
     monkeypatch.setattr(boosting, "_grow", watched)
     replace(candidates.GRADIENT_BOOSTING, params={"maxIter": 3, "maxDepth": 2}).fit(data, 1)
     assert [(level.deserialized, level.useDisk, found.is_cached) for found, level in read] == [(True, True, False)] * 3
+
+
+def test_scorecards_give_the_same_doubles_in_batches_as_row_by_row(spark, data):
+    def member(scale: float, *states: str) -> LinearClassifier:
+        weights = [("contract", "One Year", -scale), *(("state", name, scale / 3) for name in states)]
+        numeric = [NumericTerm("age", 30.0, 7.0, -3 * scale), NumericTerm("monthly_charge", 60.0, 90.0, 3 * scale)]
+        return LinearClassifier(0.5, numeric, CategoryLookup.of_rows("double", weights))
+
+    # These rows are made up for the test: gaps, a stranger, a margin on a knot, and margins that overflow.
+    odd = [(None, 1.0, "b"), (20.0, 1.0, None), (30.0, 60.0, "elsewhere"), (1e308, 1e308, "b"), (1e308, 0.0, "c")]
+    odd = spark.createDataFrame(odd, "age double, monthly_charge double, state string")
+    rows = data.rows.unionByName(odd, allowMissingColumns=True)
+    steps = [(-2.0, 0.0), (0.5, 0.3), (0.5, 0.4), (3.0, 0.9)]
+    members = [(member(1.1, "b", "c"), steps), (member(0.7, "d"), steps[1:]), (LinearClassifier(0.0), steps[1:2])]
+    for model in map(CalibratedClassifier, (members, members[2:], [])):
+        both = model.predict_in_batches(model.predict(rows, "by_row"), "by_batch").toArrow()
+        assert both["by_batch"].to_pylist() == both["by_row"].to_pylist()
+
+
+def test_a_challenge_reads_its_customers_once(spark, subscribers, monkeypatch, tmp_path):
+    count_as_large(monkeypatch)
+    served, out = (Folder(spark, str(tmp_path / name)) for name in ("served", "out"))
+    blind, n_read = LinearClassifier(0.0), spark.sparkContext.accumulator(0)
+    publish(served, "blind", 0.5, blind, CalibratedClassifier([(blind, [(0.0, 0.1)])]))
+    stored = spark.createDataFrame(subscribers)
+    counted = stored.mapInArrow(lambda batches: (n_read.add(len(rows)) or rows for rows in batches), stored.schema)
+    rows = challenge(counted, served, out, SETTINGS).where("NOT is_test").toPandas()
+    assert n_read.value == len(subscribers)
+    costs = [np.where(rows.new_probability >= step / 100, 1, 8 * rows.label).sum() for step in range(1, 100)]
+    assert rows.new_threshold[0] == (np.argmin(costs) + 1) / 100
