csv_reload: reuse earlier passes instead of rereading a load

Symptom: Loading CSV deliveries read their whole text five times, and then scanned staging only to count it.
Evidence: With 1.1 million customers, line counts, headers, open quotes, multi-line records and parsing each scanned the same 1,343,405 lines; 18,763,222 rows were read in all.
Fix: The pass that counts lines now also keeps the headers and the lines with an open quote, and the staging count comes from the per-load totals; the text is searched again only if a record spans three lines or more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1490 -> 1111 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 14.82 -> 7.57 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6123 -> 6246 s, shuffle 12.86 -> 12.88 GB, spill 6.46 -> 7.99 GB, read 88.44 -> 44.93 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 2013 -> 1208 MB; with hot keys, at 1 GB of input CPU 985 -> 1411 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 15.08 -> 7.67 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,6 +7,8 @@ damaged line from a sound one. Lines are matched against RFC 4180 instead, with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,11 @@ def _is_plain_number(text: str, field: Field) -> str:
     return f"{text} RLIKE {sql_literal(PLAIN_NUMBER)}"
 
 
+def may_be_header(line: Column, spec: TableSpec = SUBSCRIBERS) -> Column:
+    """Whether a line mentions every declared column: a cheap test that all lines with ``header_positions`` pass."""
+    return reduce(and_, (F.lower(line).contains(name.lower().replace('"', '""')) for name in spec.columns))
+
+
 def header_positions(header: Column, spec: TableSpec = SUBSCRIBERS) -> Column:
     """Where each declared column stands, from 0; null unless the header names exactly those, in any case."""
     names, declared = _split_record(F.lower(header)), F.lit([name.lower() for name in spec.columns])

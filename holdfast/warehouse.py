@@ -96,11 +96,14 @@ class Warehouse:
         landed = folder.write_table("landing", parse_lines(lines, spec, keep_sound_text=False))
         rows, checks = screen_lines(landed, spec), load_checks(landed, [load], min_rows, spec)
         checks = folder.write_all({"load_check": checks, "quarantine": rows.rejected})["load_check"]
-        refused = broadcast_if_small(checks.where(F.col("verdict") != quality.LOAD_OK).select(load))
+        # Rows without a load name match nothing in the join, so they are staged whatever their verdict.
+        is_refused = (F.col("verdict") != quality.LOAD_OK) & F.isnotnull(load)
+        refused = broadcast_if_small(checks.where(is_refused).select(load))
         accepted = rows.accepted.join(refused, load, "left_anti")
         staging = folder.write_table("staging", accepted.select(load, *spec.columns))
         self.publish(latest(staging, [spec.key], [load]))
-        production, n_staging = self.production(), staging.agg(F.count("*")).scalar().alias("n_staging")
+        production = self.production()
+        n_staging = checks.where(~is_refused).agg(F.zeroifnull(F.sum("n_rows"))).scalar().alias("n_staging")
         counts = quality.base_rate(production, spec).select(n_staging, "n_labelled", "n_scoring")
         together(
             folder.spark,

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from holdfast.session import build_session
+from holdfast.sources import folder
 from tests import awkward
+from tests.support import configured, physical_plan
 
 
 def _data_folder(name: str) -> str:
@@ -20,6 +22,17 @@ def spark():
     return session
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of everything that is checkpointed or written during the test."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint, writer = frame.checkpoint, folder._writer
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    monkeypatch.setattr(folder, "_writer", lambda df: plans.append(physical_plan(df)) or writer(df))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return _data_folder("sf0.001")

@@ -182,6 +182,55 @@ def test_quoted_line_breaks_are_kept_and_stray_quotes_take_no_other_line(spark,
     assert [row.problem or row.customer_status for row in parsed] == ["no_data", *records.values()]
 
 
+@pytest.mark.parametrize(("status", "n_passes"), [("x", 2), ("x\ny", 2), ("x\ny\nz", 3)])
+def test_headers_and_line_breaks_are_found_while_the_lines_are_counted(spark, tmp_path, stored_plans, status, n_passes):
+    # Made-up records, all alike, so that equal lines meet in one split.
+    text = ",".join(SMALL.columns) + "\n" + f'a,1,2,"{status}"\n' * 200
+    (tmp_path / "part.csv").write_text(text)
+    split_bytes = len(text) // (2 * spark.sparkContext.defaultParallelism)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        parsed = parse_lines(read_records(spark, str(tmp_path), SMALL), SMALL)
+        plans, rows = [*stored_plans, physical_plan(parsed)], parsed.collect()
+    records = sorted((row.line_no, row.customer_status) for row in rows if row.line_no > 1)
+    assert records == [(2 + n * len(status.splitlines()), status) for n in range(200)]
+    assert "".join(plans).count("FileScan text") == n_passes
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    # Made-up files with misplaced headers, and the problem of each of their lines.
+    header = ",".join(SMALL.columns)
+    files = {
+        "quoted": ('"Age","CHARGE","Customer_Id",customer_status\r\n1,2,a,x\r\n', ["no_data", None]),
+        "repeated": (f"{header}\n{header}\n\n,,,\n", ["no_data", "number", "no_data", None]),
+        "late": (f"\n{header}\na,1,2,x\n", ["bad_header"] * 3),
+        "unclosed": (f'"{header}\na,1,2,x\n', ["bad_header"] * 2),
+        "empty": ("", []),
+    }
+    for name, (text, _) in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    parsed = parse_lines(read_records(spark, str(tmp_path), SMALL), SMALL).orderBy("line_no").collect()
+    for name, (_, problems) in files.items():
+        assert [row.problem for row in parsed if row.file_name.endswith(name)] == problems
+
+
+@pytest.mark.parametrize(
+    ("keys", "n_staging"),
+    [
+        ({"first": "ab", "second": "bc", "short": "d", "twice": "ee", "keyless": ["f", ""], None: "ggh"}, 7),
+        ({"short": "a"}, 0),
+        ({}, 0),
+    ],
+)
+def test_the_staged_rows_are_counted_from_the_load_checks(spark, tmp_path, stored_plans, keys, n_staging):
+    # Made-up lines that hold nothing but a key.
+    blanks = "," * (len(SUBSCRIBERS.columns) - 1)
+    lines = [(name, n, key + blanks) for name in keys for n, key in enumerate(keys[name], start=2)]
+    warehouse = Warehouse(Folder(spark, str(tmp_path)))
+    staged = warehouse.build(spark.createDataFrame(lines, "file_name string, line_no long, raw_line string"), 2)
+    assert warehouse.row_counts().first().n_staging == staged.count() == n_staging
+    assert "n_staging" in stored_plans[-1] and "/staging" not in stored_plans[-1]
+
+
 def test_columns_are_bound_by_name_and_a_wrong_header_is_refused(spark, tmp_path):
     files = {
         "swapped": 'AGE,customer_status,"charge",customer_id\n30,Stayed,1.5,a\n',
