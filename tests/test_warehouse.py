@@ -2,6 +2,7 @@ import csv
 import io
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -164,6 +165,30 @@ def test_an_export_survives_its_own_and_a_foreign_reader(spark, awkward_data, tm
     assert sorted(records) == sorted(staging.select(*texts).fillna("").collect())
 
 
+def test_both_exported_summaries_share_one_scan(spark, tiny_data, tmp_path, stored_plans):
+    # Made-up customers under one repeated key, with missing, empty and misplaced values.
+    names = ("customer_status", "contract", "churn_category", "churn_reason")
+    customers = [
+        *[("Churned", "One Year", "Price", "Too dear")] * 3,
+        *[("Stayed", "One Year", None, None)] * 2,
+        ("Churned", None, "Price", "Too dear"),
+        ("Churned", None, None, None),
+        ("Churned", "", "Others", "Others"),
+        ("Churned", "", "Price", ""),
+        ("Stayed", "Two Year", "Price", "Too dear"),
+        ("Joined", "Trial", None, None),
+        (None, "One Year", "Price", "Too dear"),
+    ]
+    rows = [{"customer_id": "a", **dict(zip(names, values, strict=True))} for values in customers]
+    data_dir = store(tmp_path, subscribers=pa.Table.from_pylist(rows, load(tiny_data, "subscribers").schema))
+    export = Folder(spark, str(tmp_path / "export"))
+    assert_same_rows(loading.bi_export(spark, data_dir, out_dir=export.path), run_sql(loading_sql.BI_EXPORT, data_dir))
+    for name in ("churn_reasons", "churn_rate_by_contract"):
+        assert_same_rows(export.read_csv(name), run_sql(getattr(profiling_sql, name.upper()), data_dir))
+    # One more scan for each of production and the two cohorts.
+    assert "".join(stored_plans).count("FileScan") == 1 + 3
+
+
 def test_quoted_line_breaks_are_kept_and_stray_quotes_take_no_other_line(spark, tmp_path):
     # Made-up records with their last field, or their problem.
     records = {
