delivery_audit: compare whole rows only where a key repeats

Symptom: Auditing 21 MB of delivered lines wrote and read 108 MB of shuffle.
Evidence: 102 MB came from one stage, which shuffled all 32 fields of 449,239 rows just to count exact duplicates.
Fix: Repeated keys are found first, and only rows that may share one are shuffled and compared in full; the filter broadcasts hash buckets of files and keys, at most 65,536 of each at any data size. data_audit shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 353 -> 407 s, shuffle 1.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 252 -> 169 MB; at 6 GB of input CPU 1570 -> 1292 s, shuffle 6.60 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 330 -> 308 s, shuffle 1.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 252 -> 169 MB.

@@ -13,7 +13,8 @@ from holdfast.functions.numbers import finite_sql, numeric_text, reported
 from holdfast.functions.schemas import require_columns
 from holdfast.operators.cleaning import conform, conform_checked, labelled, outcome_label, violation_sql, with_numbers
 from holdfast.operators.profiles import class_mean, explained_by_tenure
-from holdfast.operators.reshape import stacked
+from holdfast.operators.reshape import possible_matches, stacked
+from holdfast.session import checkpointed
 from holdfast.spec import INTERNET_BLOCK, SUBSCRIBERS, TableSpec
 
 # A load with fewer rows than this is taken to have been cut off.
@@ -156,6 +157,22 @@ def has_bad_number(spec: TableSpec = SUBSCRIBERS) -> Column:
     return F.array_contains(F.array(F.lit(False), *offences), True)
 
 
+def _duplicate_counts(df: DataFrame, key: str, by: Sequence[str]) -> list[DataFrame]:
+    """For the groups ``by`` that have any, the rows beyond the first of each key, and of each whole row.
+
+    Equal rows have equal keys, so whole rows are shuffled and compared only where a key may be repeated.
+    """
+    repeated = checkpointed(duplicate_rows(df.select(*by, key)))
+    # Groups without a repeat stay out even when the others have too many for the filter on keys to help.
+    suspects = possible_matches(df, repeated, by) if by else df
+    suspects = possible_matches(suspects, repeated, [*by, key])
+    n_extra = F.sum(F.col("copies") - 1)
+    return [
+        repeated.groupBy(*by).agg(n_extra.alias("duplicate_customer_ids")),
+        duplicate_rows(suspects).groupBy(*by).agg(n_extra.alias("exact_duplicate_rows")),
+    ]
+
+
 def audit(
     df: DataFrame, spec: TableSpec = SUBSCRIBERS, by: Sequence[str] = (), groups: DataFrame | None = None
 ) -> DataFrame:
@@ -183,11 +200,7 @@ def audit(
     }
     aggregates = (figure.alias(name) for name, figure in (presence | gaps | means).items())
     measured = with_numbers(df, spec).withColumn("label", outcome_label(spec))
-    parts = [
-        measured.groupBy(*by).agg(*_cohort_sizes(spec), *aggregates),
-        df.select(*by, spec.key).distinct().groupBy(*by).agg(F.count("*").alias("n_keys")),
-        df.distinct().groupBy(*by).agg(F.count("*").alias("n_versions")),
-    ]
+    parts = [measured.groupBy(*by).agg(*_cohort_sizes(spec), *aggregates), *_duplicate_counts(df, spec.key, by)]
     figures = stacked(parts if groups is None else [groups, *parts])
     merged = figures.groupBy(*by).agg(*(F.max(name).alias(name) for name in figures.columns if name not in by))
     return merged.fillna(0, [name for name, dtype in merged.dtypes if dtype == "bigint" and name not in by]).select(
@@ -195,8 +208,8 @@ def audit(
         F.col("n_rows").alias("n_rows_raw"),
         F.expr("n_churned + n_stayed AS n_rows_modelling"),
         F.col("n_scoring").alias("n_rows_scoring"),
-        F.expr("n_rows - n_keys AS duplicate_customer_ids"),
-        F.expr("n_rows - n_versions AS exact_duplicate_rows"),
+        "duplicate_customer_ids",
+        "exact_duplicate_rows",
         *(F.expr(share).alias(name) for name, share in _CLASS_SHARES.items()),
         *presence,
         *gaps,

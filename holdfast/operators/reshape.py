@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.batches import first_rows
 from holdfast.functions.expressions import constant
 
+# Bounds the broadcast of ``possible_matches`` to about 3 MB, whatever the size of the tables.
+MATCH_BUCKETS = 1 << 16
+
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the columns ``by`` the way ``groupBy`` compares them: null matches null."""
@@ -21,6 +24,17 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def possible_matches(df: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All rows of ``df`` whose columns ``by`` occur in ``wanted``, and some others. Null matches null.
+
+    Only the hash buckets of the wanted values are broadcast, so ``df`` is never shuffled. The more buckets are
+    taken, the more other rows pass: this is a filter to put before an exact step.
+    """
+    bucket = F.pmod(F.xxhash64(*by), MATCH_BUCKETS)
+    taken = wanted.select(bucket.alias("_bucket")).distinct()
+    return df.join(F.broadcast(taken), bucket == F.col("_bucket"), "left_semi")
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with null for a column that a frame lacks."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,14 +1,16 @@
 import math
+import re
 from bisect import bisect_left, bisect_right
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import SUBSCRIBERS, DataQualityError, SchemaError
-from holdfast.operators import profiles, quality
-from holdfast.plans import auditing, profiling
+from holdfast.operators import profiles, quality, reshape
+from holdfast.plans import auditing, auditing_sql, profiling
 from holdfast.sources.folder import Folder
-from tests.support import by_key, load, physical_plan
+from tests.support import assert_same_rows, by_key, configured, load, physical_plan, run_sql, store
 
 
 def keys(spark, values):
@@ -55,6 +57,46 @@ def test_a_rerun_replaces_both_audit_reports(spark, tiny_data, awkward_data, tmp
     assert len(by_key(reports.read_csv("baselines"), "name")) == 4
 
 
+def test_whole_rows_are_filtered_before_the_audit_shuffles_them(spark, tiny_data, stored_plans):
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        auditing.delivery_audit(spark, tiny_data)
+    (below,) = re.findall(r"Exchange hashpartitioning\(.*gender.*\n.*HashAggregate.*\n(.*)", "".join(stored_plans))
+    assert re.search("BroadcastHashJoin.*customer_id.*LeftSemi", below)
+
+
+@pytest.mark.parametrize("n_buckets", [None, 1, 3])
+def test_duplicates_are_counted_exactly_however_their_hashes_collide(spark, tmp_path, monkeypatch, n_buckets):
+    # Made-up files, of whose records only the key and the gender are filled.
+    files = {
+        "clean": ["a,Male", "b,Male", ",Male"],
+        "copies": ["a,Male", '"a","Male"', "a,Male", "b,Male"],
+        "conflicts": ["a,Male", "a,male", "a,", "c,Male"],
+        "keyless": [",Male", '"",Male', ",Female", ",", ',""'],
+        "unreadable": ["a", "a"],
+        "empty": [],
+    }
+    blanks = "," * (len(SUBSCRIBERS.columns) - 2)
+    lines = [
+        {"file_name": name, "line_no": number, "raw_line": start + blanks}
+        for name, starts in files.items()
+        for number, start in enumerate(["customer_id,gender", *starts], start=1)
+    ]
+    data_dir = store(tmp_path, extract_lines=pa.Table.from_pylist(lines))
+    if n_buckets:
+        monkeypatch.setattr(reshape, "MATCH_BUCKETS", n_buckets)
+    audited = auditing.delivery_audit(spark, data_dir)
+    found = {row.file_name: (row.duplicate_customer_ids, row.exact_duplicate_rows) for row in audited.collect()}
+    assert found == dict.fromkeys(files, (0, 0)) | {"copies": (2, 2), "conflicts": (2, 0), "keyless": (4, 2)}
+    assert_same_rows(audited, run_sql(auditing_sql.DELIVERY_AUDIT, data_dir))
+
+
+def test_possible_matches_keeps_every_match_and_few_other_rows(spark):
+    rows = keys(spark, [None, None, "7", *map(str, range(1000))])
+    kept = reshape.possible_matches(rows, keys(spark, [None, "7", "7"]), ["customer_id"]).collect()
+    assert kept.count((None,)) == kept.count(("7",)) == 2
+    assert len(kept) < 10
+
+
 @pytest.mark.parametrize("tables", ["sample_data", "awkward_data", "empty_data"])
 def test_distinct_estimates_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
